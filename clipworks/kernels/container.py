@@ -1,0 +1,91 @@
+"""The raw video container, the one place that knows how video files are encoded.
+
+A file is the ASCII letters ``RVID``; fps, frame count, height and width as little-endian 16-bit
+numbers; and one zlib stream of frames, row by row, with bytes B, G, R for each pixel.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from functools import cached_property
+
+import numpy as np
+
+_MAGIC = b"RVID"
+_HEADER = struct.Struct("<4s4H")
+_MAX_DECLARED_FRAMES = 0xFFFF
+_INFLATED_BYTES_AT_ONCE = 32 << 20
+_FRAMES_AT_ONCE = 32
+
+
+@dataclass
+class Video:
+    """An open video. It is inflated piece by piece, so its length does not decide a task's memory."""
+
+    fps: int
+    declared_frames: int
+    height: int
+    width: int
+    stream: memoryview = field(repr=False)
+    _only_piece: np.ndarray | None = field(default=None, repr=False)
+
+    def _inflate(self) -> Iterator[np.ndarray]:
+        frame_bytes = self.height * self.width * 3
+        piece_bytes = max(1, _INFLATED_BYTES_AT_ONCE // frame_bytes) * frame_bytes
+        inflater, unread = zlib.decompressobj(), self.stream
+        while not inflater.eof:
+            piece = inflater.decompress(unread, piece_bytes)
+            unread = inflater.unconsumed_tail
+            if len(piece) < piece_bytes and not inflater.eof:
+                raise zlib.error("the stream is unfinished")
+            whole = len(piece) - len(piece) % frame_bytes
+            yield np.frombuffer(piece, np.uint8, whole).reshape(-1, self.height, self.width, 3)
+
+    @cached_property
+    def n_readable(self) -> int:
+        """The number of whole frames, whatever is declared; 0 if the stream is broken or unfinished."""
+        count = 0
+        try:
+            for piece in self._inflate():
+                self._only_piece = piece if count == 0 else None
+                count += len(piece)
+        except zlib.error:
+            return 0
+        return count
+
+    def frames(self, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield frame numbers and their frames, a few at a time.
+
+        ``wanted`` are numbers of readable frames that never fall but may repeat; by default all.
+        """
+        wanted = np.arange(self.n_readable) if wanted is None else wanted
+        pieces = self._inflate() if self._only_piece is None else iter([self._only_piece])
+        first = 0
+        while len(wanted):
+            piece = next(pieces)
+            here, wanted = np.split(wanted, [np.searchsorted(wanted, first + len(piece))])
+            for start in range(0, len(here), _FRAMES_AT_ONCE):
+                numbers = here[start : start + _FRAMES_AT_ONCE]
+                yield numbers, piece[numbers - first]
+            first += len(piece)
+
+
+def open_video(content: bytes | None) -> Video | None:
+    """The video in a file, or None unless it has a whole header and frames of some size."""
+    if content is None or len(content) < _HEADER.size:
+        return None
+    magic, fps, declared_frames, height, width = _HEADER.unpack_from(content)
+    if magic != _MAGIC or not height or not width:
+        return None
+    return Video(fps, declared_frames, height, width, memoryview(content)[_HEADER.size :])
+
+
+def encode_gray_video(pieces: Iterable[np.ndarray], fps: int, n_frames: int, height: int, width: int) -> bytes:
+    """A video file from gray frames. All three channels hold the gray value, so nothing is lost."""
+    deflater = zlib.compressobj(level=1)
+    body = [deflater.compress(np.repeat(piece, 3).tobytes()) for piece in pieces]
+    header = _HEADER.pack(_MAGIC, fps, min(n_frames, _MAX_DECLARED_FRAMES), height, width)
+    return b"".join([header, *body, deflater.flush()])

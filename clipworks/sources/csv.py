@@ -1,0 +1,33 @@
+"""Reading CSV manifests and logs back without loss."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+# A Unicode noncharacter. With it as the null marker, a bare empty field is null and "" is empty text.
+_NEVER_IN_TEXT = chr(0xFFFF)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, empty_as_null: bool = False) -> DataFrame:
+    """Read CSV files with a header under a declared schema, restoring lists like ``[1, 2, 3]``.
+
+    Ids keep their leading zeros and words such as ``null`` or ``NA`` stay text. Quoted fields may
+    span lines, so the work is split by file rather than within files.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    lists = [field.name for field in schema if isinstance(field.dataType, ArrayType)]
+    flat = StructType([StructField(f.name, StringType() if f.name in lists else f.dataType) for f in schema])
+    rows = spark.read.csv(
+        path,
+        schema=flat,
+        header=True,
+        escape='"',
+        multiLine=True,
+        lineSep="\n",
+        nullValue="" if empty_as_null else _NEVER_IN_TEXT,
+        recursiveFileLookup=True,
+        mode="FAILFAST",
+    )
+    return rows.withColumns({name: F.from_json(name, schema[name].dataType) for name in lists})
