@@ -69,7 +69,7 @@ def upsert_entries(index: DataFrame, updates: DataFrame) -> DataFrame:
     Known videos keep their ``row_no``. New ones follow them in the order of their files.
     """
     offered = updates.selectExpr("video_id", "file_no", "struct(subset, action) AS offered")
-    known = index.join(offered, "video_id", "left").selectExpr(
+    known = index.drop("file_no").join(offered, "video_id", "left").selectExpr(
         "video_id",
         "IF(offered IS NULL, subset, offered.subset) AS subset",
         "IF(offered IS NULL, action, offered.action) AS action",

@@ -1,11 +1,27 @@
-"""Queries stated independently in DuckDB's SQL, over views named like the collection's tables."""
+"""Queries stated independently in DuckDB's SQL, over views named like the collection's tables.
+
+A statement may also read the relations defined in ``shared/``, by their file names.
+"""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 
-def statements() -> dict[str, str]:
-    """The text of each statement by the name of its query."""
-    files = (file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+def _texts(folder: Traversable) -> dict[str, str]:
+    files = (file for file in folder.iterdir() if file.name.endswith(".sql"))
     return dict(sorted((file.name.removesuffix(".sql"), file.read_text(encoding="utf-8")) for file in files))
+
+
+def statements() -> dict[str, str]:
+    """Each statement, complete with the shared relations it reads, by the name of its query."""
+    folder = resources.files(__name__)
+    shared = _texts(folder / "shared")
+
+    def complete(text: str) -> str:
+        used = [f"{name} AS (\n{body})" for name, body in shared.items() if re.search(rf"\b{name}\b", text)]
+        return f"WITH {', '.join(used)}\nSELECT * FROM (\n{text})" if used else text
+
+    return {name: complete(text) for name, text in _texts(folder).items()}

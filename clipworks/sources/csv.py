@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+# A header, and doubled quotes as the only escape, so that backslashes and NUL are ordinary text.
+DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+
 # A Unicode noncharacter. With it as the null marker, a bare empty field is null and "" is empty text.
 _NEVER_IN_TEXT = chr(0xFFFF)
 
@@ -19,13 +22,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, empty_
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     lists = [field.name for field in schema if isinstance(field.dataType, ArrayType)]
     flat = StructType([StructField(f.name, StringType() if f.name in lists else f.dataType) for f in schema])
-    rows = spark.read.csv(
+    rows = spark.read.options(**DIALECT).csv(
         path,
         schema=flat,
-        header=True,
-        escape='"',
         multiLine=True,
-        lineSep="\n",
         nullValue="" if empty_as_null else _NEVER_IN_TEXT,
         recursiveFileLookup=True,
         mode="FAILFAST",
