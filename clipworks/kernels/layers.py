@@ -7,12 +7,29 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 # "<layer>.w" indexed [output, input, kernel positions], and "<layer>.b" with one bias per output.
 Weights = Mapping[str, np.ndarray]
 
 
+def _tile_transforms() -> tuple[np.ndarray, ...]:
+    """Winograd's transforms of a 6x6 input tile, a 3x3 kernel and a 4x4 output tile (Lavin and Gray, 2016).
+
+    They evaluate and interpolate polynomials at five small points and at infinity.
+    """
+    points = np.array([0, 1, -1, 2, -0.5])
+    scales = np.append((points[:, None] - points + np.eye(5)).prod(axis=1), 1)[:, None]
+    six, three, four = (np.vstack([np.vander(points, n, increasing=True), np.eye(n)[-1]]) for n in (6, 3, 4))
+    return tuple(np.kron(matrix, matrix) for matrix in (np.linalg.inv(six).T * scales, three / scales, four.T))
+
+
+_INPUT_TILE, _KERNEL_TILE, _OUTPUT_TILE = _tile_transforms()
+
+
+def _mix(transform: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return (transform.astype(x.dtype) @ x.reshape(transform.shape[1], -1)).reshape(len(transform), -1, x.shape[-1])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
@@ -27,6 +44,7 @@ class Layers:
         self.dtype, self.learning = dtype, learning
         self._shapes = {name: value.shape for name, value in weights.items()}
         self._values = {name: self._as_matrix(value).astype(dtype, order="C") for name, value in weights.items()}
+        self._tiled_kernels: dict[str, np.ndarray] = {}
         self._sums: dict[str, np.ndarray] = defaultdict(float)
         self._way_back: list[Callable[[np.ndarray], np.ndarray | None]] = []
 
@@ -79,21 +97,38 @@ class Layers:
     def linear(self, x: np.ndarray, layer: str, relu: bool = False) -> np.ndarray:
         return self._add_bias(self._product(x, layer), layer, relu)
 
-    def _patches(self, x: np.ndarray, pad: int) -> np.ndarray:
-        n, height, width, channels = x.shape
-        inner = np.s_[:, pad : pad + height, pad : pad + width]
-        padded = np.zeros((n, height + 2 * pad, width + 2 * pad, channels), self.dtype)
+    def _gray_conv(self, images: np.ndarray, layer: str, pad: int) -> np.ndarray:
+        """The first convolution of a model, which passes no gradient on."""
+        padded = np.pad(images[..., 0].astype(self.dtype), [(0, 0), (pad, pad), (pad, pad)])
+        height, width = padded.shape[1] - 2, padded.shape[2] - 2
+        patches = np.stack([padded[:, i : i + height, j : j + width] for i, j in np.ndindex(3, 3)])
+        return self._product(np.moveaxis(patches, 0, -1), layer)
+
+    def _tiled_conv(self, x: np.ndarray, layer: str, pad: int) -> np.ndarray:
+        """A convolution over many channels, in 4x4 tiles, which takes under half the arithmetic."""
+        if layer not in self._tiled_kernels:
+            self._tiled_kernels[layer] = _mix(_KERNEL_TILE, self._values[f"{layer}.w"].astype(float)).astype(self.dtype)
+        kernels = self._tiled_kernels[layer]
+        n, height, width = len(x), x.shape[1] + 2 * pad - 2, x.shape[2] + 2 * pad - 2
+        rows, columns = -(-height // 4), -(-width // 4)
+        inner = np.s_[:, pad : pad + x.shape[1], pad : pad + x.shape[2]]
+        places = [np.s_[:, i : i + 4 * rows : 4, j : j + 4 * columns : 4] for i in range(6) for j in range(6)]
+        padded = np.zeros((n, 4 * rows + 2, 4 * columns + 2, x.shape[3]), self.dtype)
         padded[inner] = x
-        patches = np.moveaxis(sliding_window_view(padded, (3, 3), axis=(1, 2)), 3, -1)
+        tiles = _mix(_INPUT_TILE, np.stack([padded[place] for place in places]))
+        y = _mix(_OUTPUT_TILE, tiles @ kernels).reshape(4, 4, n, rows, columns, -1).transpose(2, 3, 0, 4, 1, 5)
 
         def back(dy: np.ndarray) -> np.ndarray:
-            dy, dx = dy.reshape(patches.shape), np.zeros_like(padded)
-            for i, j in np.ndindex(3, 3):
-                dx[:, i : i + dy.shape[1], j : j + dy.shape[2]] += dy[:, :, :, i, j]
+            dy = np.pad(dy, [(0, 0), (0, 4 * rows - height), (0, 4 * columns - width), (0, 0)])
+            d_tiles = _mix(_OUTPUT_TILE.T, dy.reshape(n, rows, 4, columns, 4, -1).transpose(2, 4, 0, 1, 3, 5))
+            self._sums[f"{layer}.w"] += _mix(_KERNEL_TILE.T, tiles.mT @ d_tiles).reshape(-1, dy.shape[-1])
+            dx = np.zeros_like(padded)
+            for place, part in zip(places, _mix(_INPUT_TILE.T, d_tiles @ kernels.mT)):
+                dx[place] += part.reshape(n, rows, columns, -1)
             return dx[inner]
 
-        self._note(back)
-        return patches.reshape(*patches.shape[:3], -1)
+        self._note(back, has_weights=True)
+        return y.reshape(n, 4 * rows, 4 * columns, -1)[:, :height, :width]
 
     def _max_pool(self, x: np.ndarray, size: int) -> np.ndarray:
         rows, columns = x.shape[1] // size * size, x.shape[2] // size * size
@@ -113,7 +148,7 @@ class Layers:
 
     def image_conv(self, x: np.ndarray, layer: str, pad: int, pool: int) -> np.ndarray:
         """3x3 convolution, max-pool and ReLU. The bias comes after the pool, where there is less to add to."""
-        x = self._product(self._patches(x, pad), layer)
+        x = self._gray_conv(x, layer, pad) if x.shape[-1] == 1 else self._tiled_conv(x, layer, pad)
         return self._add_bias(self._max_pool(x, pool) if pool > 1 else x, layer, relu=True)
 
     def channel_means(self, x: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,11 @@ def head_shapes(head: str, n_features: int = N_FEATURES) -> dict[str, tuple[int,
     }[head]
 
 
+def output_layer(head: str, from_pixels: bool = False) -> str:
+    """The name of the linear layer that turns a head's vector into logits."""
+    return "encoder.out" if from_pixels and head == "pool" else f"{head}.out"
+
+
 class Packed(NamedTuple):
     """Sequences of vectors laid end to end, with each vector's share in the mean of its video."""
 
@@ -39,6 +45,12 @@ class Packed(NamedTuple):
     lengths: np.ndarray
     shares: np.ndarray
 
+    @classmethod
+    def whole(cls, vectors: np.ndarray, lengths: Sequence[int]) -> Packed:
+        """Sequences that are each a whole video."""
+        lengths = np.asarray(lengths)
+        return cls(vectors, lengths, (1 / lengths).repeat(lengths))
+
 
 def encode_frames(layers: Layers, frames: np.ndarray) -> np.ndarray:
     """128 features for each gray frame. A run of equal frames, as padding leaves, is encoded once."""

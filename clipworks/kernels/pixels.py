@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from clipworks.kernels.container import Video
+from clipworks.kernels.containers import Video
 
 # ITU-R BT.601 luma weights of blue, green and red, in thousandths.
 _LUMA_WEIGHTS = (114, 587, 299)

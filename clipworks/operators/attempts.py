@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipworks.operators.copies import drop_copies
 from clipworks.operators.joins import lookup
 from clipworks.operators.manifest import EXPORTED_SPLITS, flag_videos
 
@@ -24,7 +25,7 @@ def failures(log: DataFrame) -> DataFrame:
 
 
 def distinct_attempts(log: DataFrame) -> DataFrame:
-    return log.dropDuplicates(["attempt_id"])
+    return drop_copies(log, ["attempt_id"])
 
 
 def outcome_figures() -> dict[str, Column]:

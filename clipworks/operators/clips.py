@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from clipworks.functions.boxes import MARGIN_PERCENT, grow_box
 from clipworks.kernels import pixels
-from clipworks.kernels.container import open_video
+from clipworks.kernels.containers import open_video
 from clipworks.arrow import Record, map_records
-from clipworks.operators.index import clip_entries, last_boxes
+from clipworks.operators.index import clip_entries
 from clipworks.sources.media import read_video
 
 FRAMES_PER_CLIP = 32
@@ -46,10 +46,10 @@ class Cut(NamedTuple):
     gray: np.ndarray | None = None
 
 
-def clip_requests(index: DataFrame, annotations: DataFrame, clip_format: ClipFormat = STANDARD_FORMAT) -> DataFrame:
-    """Each index entry with its video's last whole ``bbox`` and the ``window`` to crop; null without one."""
-    boxes = last_boxes(annotations).withColumn("window", grow_box(F.col("bbox"), clip_format.margin_percent))
-    return clip_entries(index).join(boxes, "video_id", "left")
+def clip_requests(index: DataFrame, boxes: DataFrame, clip_format: ClipFormat = STANDARD_FORMAT) -> DataFrame:
+    """Each index entry with its video's ``bbox`` from ``last_boxes`` and the ``window`` to crop; null without one."""
+    windows = boxes.withColumn("window", grow_box(F.col("bbox"), clip_format.margin_percent))
+    return clip_entries(index).join(windows, "video_id", "left")
 
 
 def cut_clip(record: Record, clip_format: ClipFormat) -> Cut:

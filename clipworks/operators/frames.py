@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clipworks.functions.boxes import MARGIN_PERCENT, grow_box
 from clipworks.kernels import pixels
-from clipworks.kernels.container import Video, open_video
+from clipworks.kernels.containers import Video, open_video
 from clipworks.arrow import Record, map_records, spread
 from clipworks.operators.clips import FRAME_SIZE, FRAMES_PER_CLIP
 from clipworks.operators.joins import attach_media

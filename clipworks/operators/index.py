@@ -34,10 +34,14 @@ def attach_boxes(entries: DataFrame, annotations: DataFrame) -> DataFrame:
     return boxed_instances(annotations).join(entries, "video_id")
 
 
-def last_boxes(annotations: DataFrame) -> DataFrame:
-    """Each video's last whole box in annotation order: a later annotation corrects an earlier one."""
+def last_boxes(annotations: DataFrame, videos: DataFrame | None = None) -> DataFrame:
+    """Each video's last whole box in annotation order: a later annotation corrects an earlier one.
+
+    Naming the ``videos`` of interest lets Spark skip the others before it aggregates.
+    """
     whole = boxed_instances(annotations).where(is_whole_box("bbox"))
-    return whole.groupBy("video_id").agg(F.expr("max_by(bbox, struct(entry_no, pos)) AS bbox"))
+    boxes = whole.groupBy("video_id").agg(F.expr("max_by(bbox, struct(entry_no, pos)) AS bbox"))
+    return boxes if videos is None else boxes.join(videos.select("video_id"), "video_id", "left_semi")
 
 
 def keep_stored(entries: DataFrame, clips: DataFrame) -> DataFrame:

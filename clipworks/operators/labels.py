@@ -36,17 +36,16 @@ def _per_class(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return rows.where("class_id IS NOT NULL").groupBy("class_id").agg(*aggregates, *_counts())
 
 
-def _renumber(classes: DataFrame, name: str, kept: Column) -> DataFrame:
-    """Add ``name``: the number of kept classes below a kept class, and null for the others."""
-    block = key_block("class_id", bits=12)
-    numbered = number_rows(classes, name, ["class_id"], block=block, weight=kept.cast("int"))
-    return numbered.withColumn(name, F.when(kept, F.col(name).cast("int")))
+def _renumber(classes: DataFrame, **kept: Column) -> DataFrame:
+    """For each named condition, add the number of kept classes below a kept class; null for the others."""
+    numbered = number_rows(classes, kept, ["class_id"], block=key_block("class_id", bits=12))
+    return numbered.withColumns({name: F.when(is_kept, F.col(name).cast("int")) for name, is_kept in kept.items()})
 
 
-def class_mapping(rows: DataFrame, *aggregates: Column) -> DataFrame:
+def class_mapping(rows: DataFrame) -> DataFrame:
     """One row per class: its rows in each subset, whether it is ``common`` to all, and its ``new_label``."""
-    classes = _per_class(rows, F.expr("count(*) AS n_videos"), *aggregates).withColumn("common", _in_all_subsets())
-    return _renumber(classes, "new_label", F.col("common"))
+    classes = _per_class(rows, F.expr("count(*) AS n_videos")).withColumn("common", _in_all_subsets())
+    return _renumber(classes, new_label=F.col("common"))
 
 
 def apply_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -104,33 +103,32 @@ def class_coverage(rows: DataFrame) -> DataFrame:
 def aligned_summary(videos: DataFrame) -> DataFrame:
     """What alignment leaves in each subset: videos, manifest rows, classes and the label range.
 
-    ``videos`` has one row per video, with its number of manifest rows in ``n_rows``.
+    ``videos`` has one row per video, with its number of manifest rows in ``n_rows``. Aligned
+    labels are ranks, so their range follows from their number and one pass is enough.
     """
     row_counts = [F.expr(f"sum(n_rows) FILTER (WHERE subset = '{s}') AS rows_{s}") for s in SUBSETS]
     summaries = [
         f"""struct('{subset}' AS subset,
                    coalesce(sum(n_{subset}), 0) AS n_videos,
                    coalesce(sum(rows_{subset}), 0) AS n_rows,
-                   count(new_label) AS n_classes,
-                   min(new_label) AS min_label,
-                   max(new_label) AS max_label)"""
+                   count(*) AS n_classes,
+                   IF(count(*) > 0, 0, NULL) AS min_label,
+                   IF(count(*) > 0, int(count(*) - 1), NULL) AS max_label)"""
         for subset in SUBSETS
     ]
-    kept = class_mapping(videos, *row_counts).where("common")
+    kept = _per_class(videos, *row_counts).where(_in_all_subsets())
     return kept.selectExpr(f"array({', '.join(summaries)}) AS subsets").selectExpr("inline(subsets)")
 
 
 def label_shift(rows: DataFrame) -> DataFrame:
     """How each aligned class fares once the rows flagged ``excluded`` are gone: same, moved or dropped."""
-    classes = _per_class(
-        in_splits(rows, SUBSETS, "subset"), F.expr("count_if(excluded) AS n_removed"), *_counts("left", "NOT excluded")
-    ).where(_in_all_subsets())
-    renumbered = _renumber(_renumber(classes, "label_before", F.lit(True)), "label_after", _in_all_subsets("left"))
-    return renumbered.selectExpr(
+    classes = _per_class(rows, *_counts("left", "NOT excluded")).where(_in_all_subsets())
+    removed = " + ".join(f"n_{subset} - left_{subset}" for subset in SUBSETS)
+    return _renumber(classes, label_before=F.lit(True), label_after=_in_all_subsets("left")).selectExpr(
         "class_id",
         "label_before",
         "label_after",
-        "n_removed",
+        f"{removed} AS n_removed",
         """CASE WHEN label_after IS NULL THEN 'dropped'
                 WHEN label_after = label_before THEN 'same'
                 ELSE 'moved' END AS change""",

@@ -24,16 +24,6 @@ def flatten_annotations(annotations: DataFrame) -> DataFrame:
     )
 
 
-def number_instances(instances: DataFrame) -> DataFrame:
-    """Add a ``row_no`` that rises in annotation order, possibly with gaps.
-
-    Entries are numbered rather than instances, so a very long entry is no more work than a short one.
-    """
-    entries = instances.groupBy("entry_no").agg((F.max("pos").cast("long") + 1).alias("_length"))
-    starts = number_rows(entries, "_start", ["entry_no"], weight=F.col("_length"))
-    return lookup(instances, starts, "entry_no").selectExpr("_start + pos AS row_no", *instances.columns)
-
-
 def normalize_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("video_id", pad_id())
 
@@ -120,7 +110,7 @@ def with_label_lines(coded: DataFrame) -> DataFrame:
     Both are null for a row without a ``code``, and such a row leaves no gap.
     """
     has_code = F.col("code").isNotNull()
-    numbered = number_rows(coded, "line_no", ["row_no"], within=["split"], weight=has_code.cast("int"))
+    numbered = number_rows(coded, {"line_no": has_code}, ["row_no"], within=["split"])
     return numbered.select(
         *coded.columns,
         F.concat(video_file_name(), F.lit(" "), F.col("code").cast("string")).alias("line"),

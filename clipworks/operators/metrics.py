@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clipworks.functions.numbers import all_finite, argmax, div
 from clipworks.operators.batching import BATCH_SIZE
+from clipworks.operators.copies import drop_copies
 
 # Identifies a logged output. Rows that agree on it are copies.
 OUTPUT_KEY = ("run_id", "epoch", "phase", "seq_no")
@@ -57,7 +58,7 @@ def score_log(log: DataFrame) -> DataFrame:
     scored = with_loss(log.withColumn("logits", F.when(sound, F.col("logits"))))
     scores = ("predicted", "correct", "label_probability", "loss", "floored_loss")
     narrow = scored.selectExpr(*OUTPUT_KEY, *scores, "label", "logged_at", "array_size(logits) AS n_classes")
-    return narrow.dropDuplicates(list(OUTPUT_KEY))
+    return drop_copies(narrow, OUTPUT_KEY)
 
 
 def evaluate(scored: DataFrame, *keys: str) -> DataFrame:

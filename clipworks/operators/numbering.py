@@ -6,7 +6,7 @@ totals, one narrow row for thousands, meet in order to give every block its offs
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,29 +19,27 @@ def key_block(key: str, bits: int = 14) -> Column:
 
 def number_rows(
     rows: DataFrame,
-    name: str,
+    counts: str | Mapping[str, Column],
     order_by: Sequence[str],
     *,
     within: Sequence[str] = (),
     block: Column | None = None,
-    weight: Column | None = None,
 ) -> DataFrame:
-    """Add ``name``: how many rows, or how much ``weight``, come earlier in the row's group.
+    """Add a column that says how many rows come earlier in each row's group.
 
+    ``counts`` is its name, or maps several names to a condition that earlier rows must meet.
     ``order_by`` must be unique within a group, and the ``within`` columns must not be null.
     ``block`` must never fall as the order rises; the default suits row and line numbers.
     ``rows`` are read twice, so store them first if they are costly to compute.
     """
-    keys = [*within, "_block"]
-    blocked = rows.withColumns(
-        {"_block": key_block(order_by[0]) if block is None else block, "_weight": F.lit(1 if weight is None else weight)}
-    )
-
-    def weight_before(group: Sequence[str], order: Sequence[str]) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("_weight").over(so_far) - F.col("_weight")
-
-    totals = blocked.groupBy(*keys).agg(F.sum("_weight").alias("_weight"))
-    offsets = totals.select(*keys, weight_before(within, ["_block"]).alias("_offset"))
-    numbered = blocked.withColumn("_local", weight_before(keys, order_by)).join(offsets, keys)
-    return numbered.select(*rows.columns, F.expr("_offset + _local").alias(name))
+    counts = {counts: F.lit(True)} if isinstance(counts, str) else counts
+    keys = ["_block", *within]
+    blocked = rows.withColumn("_block", key_block(order_by[0]) if block is None else block)
+    earlier_blocks = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = blocked.groupBy(*keys).agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    offsets = totals.select(*keys, *(F.sum(name).over(earlier_blocks).alias(f"_{name}_offset") for name in counts))
+    local = blocked.withColumns({name: F.count_if(condition).over(earlier_rows) for name, condition in counts.items()})
+    numbers = [F.expr(f"coalesce(_{name}_offset, 0) + {name} AS {name}") for name in counts]
+    return local.join(offsets, keys).select(*rows.columns, *numbers)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clipworks.functions.boxes import MARGIN_PERCENT, fits_frame, grow_box, is_whole_box, parse_box
 from clipworks.functions.numbers import div
 from clipworks.kernels import pixels
-from clipworks.kernels.container import Video, encode_gray_video, open_video
+from clipworks.kernels.containers import Video, open_video
 from clipworks.arrow import Record, map_records, spread
 from clipworks.operators.joins import attach_media, lookup
 from clipworks.sinks.files import write_video
@@ -83,14 +83,15 @@ def crop_windows(instances: DataFrame, headers: DataFrame, margin_percent: int =
 
 
 def judge_rows(manifest: DataFrame, probed: DataFrame) -> DataFrame:
-    """Each manifest row's parsed ``box``, and the first ``error`` of its video or its box."""
-    boxed = manifest.select("row_no", "video_id", parse_box(F.col("bbox")).alias("box"))
+    """The first ``error`` of each manifest row's video or box, and the parsed ``box`` if the video is valid."""
+    verified = with_verdict(lookup(manifest.select("row_no", "video_id", "bbox"), probed, "video_id", "left"))
+    boxed = verified.withColumn("box", F.when(F.col("ok"), parse_box(F.col("bbox"))))
     error = F.coalesce(
-        F.expr(_VERDICT),
+        "error",
         F.when(F.col("box").isNull(), "Bbox parsing error"),
         F.when(~fits_frame("box", F.col("width"), F.col("height")), "Crop failed"),
     )
-    return lookup(boxed, probed, "video_id", "left").select("row_no", "video_id", "box", error.alias("error"))
+    return boxed.select("row_no", "video_id", "box", error.alias("error"))
 
 
 def _crop_to_boxes(record: Record, folder: str) -> Iterator[Record]:
@@ -109,7 +110,7 @@ def _crop_to_boxes(record: Record, folder: str) -> Iterator[Record]:
             by_time[:] += np.einsum("t,tyx->yx", numbers, gray)
             yield gray[windows[0]]
 
-    content = encode_gray_video(first_crop(), video.fps, video.n_readable, *total[windows[0]].shape)
+    content = video.encode_gray(first_crop(), *total[windows[0]].shape)
     location = write_video(folder, record["video_id"], content) if record["bundle"] == 0 else None
     for box, window in zip(record["boxes"], windows):
         height, width = total[window].shape

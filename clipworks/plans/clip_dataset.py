@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipworks.operators import clips as clip_operators
 from clipworks.operators.clips import CLIP_FOLDERS, STANDARD_FORMAT, STATUSES, ClipFormat, as_clip_table, clip_requests
-from clipworks.operators.index import attach_boxes, clip_entries, keep_stored
+from clipworks.operators.index import attach_boxes, clip_entries, keep_stored, last_boxes
 from clipworks.operators.joins import attach_media
 from clipworks.operators.labels import SUBSETS, apply_mapping, class_mapping, require_aligned
 from clipworks.operators.manifest import in_splits
@@ -28,7 +28,7 @@ def _save_clips(version: Version, requests: DataFrame, videos: DataFrame, clip_f
 def _prepare_index(
     version: Version, index: DataFrame, annotations: DataFrame, videos: DataFrame, clip_format: ClipFormat
 ) -> DataFrame:
-    requests = clip_requests(index, annotations, clip_format)
+    requests = clip_requests(index, last_boxes(annotations, videos), clip_format)
     n_indexed, prepared = concurrently(
         version.spark, index.count, lambda: _save_clips(version, requests, videos, clip_format)
     )
@@ -64,9 +64,9 @@ def prepare_remaining_clips(
     earlier = list(folder.newest_first())
     if earlier:
         index = index.join(read_across(earlier, "clips").select("video_id"), "video_id", "left_anti")
-    requests = clip_requests(index, annotations, clip_format).withColumn("run", F.lit(len(earlier) + 1))
+    requests = clip_requests(index, last_boxes(annotations, videos), clip_format)
     with folder.new_version() as version:
-        _save_clips(version, requests, videos, clip_format)
+        _save_clips(version, requests.withColumn("run", F.lit(len(earlier) + 1)), videos, clip_format)
     return version
 
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks.operators.index import newest_members, upsert_entries
+from clipworks.session import concurrently
 from clipworks.sinks.versions import OutputFolder, Version, tally
-from clipworks.sources.deliveries import accepted, index_members
+from clipworks.sources.deliveries import accepted, annotation_entries, index_members, vocabulary_lines
+from clipworks.sources.media import scan_folder, with_content
+from clipworks.sources.text import read_deliveries
 
 
 def _save_parsed(version: Version, parsed: DataFrame) -> DataFrame:
@@ -33,3 +39,38 @@ def merge_index(index: DataFrame, files: DataFrame, output: str | None = None) -
         changes = tally("change", ("inserted", "updated", "unchanged"))
         version.save("clip_index", upsert_entries(index, newest_members(members)), changes)
     return version
+
+
+def import_collection(
+    spark: SparkSession, paths: Mapping[str, str], video_dir: str, output: str | None = None
+) -> Version:
+    """Turn a dataset's original files into tables. The version's folder can then be read as a ``Collection``.
+
+    ``paths`` names a file or folder for any of the kinds annotations, index, missing and vocabulary;
+    the files of a folder follow each other by name. Every file is kept in ``inbox_files``, whether
+    or not it parses. The report counts the rows of each table.
+    """
+    kinds = [
+        read_deliveries(spark, path, kind).withColumn("file_no", F.col("file_no") * len(paths) + n)
+        for n, (kind, path) in enumerate(paths.items())
+    ]
+    with OutputFolder(spark, output).new_version() as version:
+
+        def save(name: str, rows: DataFrame) -> DataFrame:
+            return version.save(f"{name}.parquet", rows, {name: F.count("*")})
+
+        files = save("inbox_files", reduce(DataFrame.union, kinds))
+        tables = {
+            "annotations": accepted(annotation_entries(files)).selectExpr(
+                "shiftleft(file_no, 32) + entry_pos AS entry_no", "gloss", "instances"
+            ),
+            "clip_index": newest_members(accepted(index_members(files))).selectExpr(
+                "video_id", "subset", "action", "shiftleft(file_no, 32) + pos AS row_no"
+            ),
+            "vocabulary": vocabulary_lines(files)
+            .where("ok")
+            .selectExpr("shiftleft(file_no, 32) + line_no AS line_no", "code", "gloss"),
+            "videos": with_content(scan_folder(spark, video_dir)),
+        }
+        concurrently(spark, *(partial(save, name, rows) for name, rows in tables.items()))
+    return version

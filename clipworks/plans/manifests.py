@@ -14,12 +14,10 @@ from clipworks.operators.manifest import EXPORTED_SPLITS, in_splits, normalize_i
 from clipworks.session import concurrently
 from clipworks.sinks.text import write_csv, write_lines
 from clipworks.sinks.versions import OutputFolder, Version
-from clipworks.sources.csv import read_csv
+from clipworks.sources.text import read_csv
 from clipworks.workspace import materialize
 
-_ENCODED_MANIFEST = (
-    "entry_no bigint, pos int, video_id string, bbox array<int>, split string, gloss string, gloss_encode int"
-)
+_ENCODED_MANIFEST = "entry_no long, pos int, video_id string, bbox {box}, split string, gloss string, gloss_encode int"
 _FAILURE_LOG = "attempt_id bigint, video_id string, error string"
 
 
@@ -39,7 +37,12 @@ def build_manifest(
 
 
 def read_built_manifest(version: Version) -> DataFrame:
-    return read_csv(version.spark, version.path("manifest"), _ENCODED_MANIFEST)
+    return read_csv(version.spark, version.path("manifest"), _ENCODED_MANIFEST.format(box="array<int>"))
+
+
+def read_work_list(version: Version) -> DataFrame:
+    """A built manifest as the video jobs take it: with a ``row_no``, and its boxes left as text."""
+    return read_csv(version.spark, version.path("manifest"), _ENCODED_MANIFEST.format(box="string"), numbered=True)
 
 
 def exclude_missing(manifest: DataFrame, exclusions: DataFrame, output: str | None = None) -> Version:

@@ -14,12 +14,11 @@ from clipworks.operators.attempts import outcome_figures, video_status
 from clipworks.operators.joins import attach_media
 from clipworks.operators.manifest import EXPORTED_SPLITS, in_splits, normalize_ids
 from clipworks.operators.videos import crop_gray_videos, judge_rows, probe_videos, row_outcomes, verify_listed
-from clipworks.plans.manifests import build_manifest, read_built_manifest
+from clipworks.plans.manifests import build_manifest, read_work_list
 from clipworks.session import concurrently
 from clipworks.sinks.files import StagedVideos, copy_videos, write_descriptor
 from clipworks.sinks.text import write_csv, write_lines
 from clipworks.sinks.versions import OutputFolder, Version
-from clipworks.sources.csv import read_csv
 from clipworks.sources.media import video_columns
 from clipworks.workspace import materialize
 
@@ -128,16 +127,15 @@ def annotations_to_dataset(
             return OutputFolder(spark, version.path(name)).latest() or job(version.path(name))
 
         built = stage("built", lambda folder: build_manifest(annotations, exclusions, vocabulary, folder))
-        encoded = read_built_manifest(built)
-        work_list = manifests.number_instances(encoded).withColumn("bbox", F.col("bbox").cast("string"))
-        cleaned = stage("cleaned", lambda folder: clean_videos(materialize(work_list), videos, folder))
-        usable = read_csv(spark, cleaned.path("manifest"), work_list.schema)
+        work_list = materialize(read_work_list(built))
+        cleaned = stage("cleaned", lambda folder: clean_videos(work_list, videos, folder))
+        usable = manifests.keep_videos(work_list, processed_videos(cleaned))
         exported = stage(
             "exported", lambda folder: export_dataset(usable, processed_videos(cleaned), vocabulary, folder)
         )
         stages = {
             "n_instances": manifests.flatten_annotations(annotations),
-            "n_manifest": encoded,
+            "n_manifest": work_list,
             "n_cleaned": usable,
             "n_files": exported.table("files"),
             "n_lines": exported.table("rows").where("line IS NOT NULL"),

@@ -39,7 +39,7 @@ def sample_frames(spark: SparkSession, data_dir: str, output: str | None = None)
 def crop_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut the signer's window, with its margin, out of every frame of every annotated video."""
     tables = Collection(spark, data_dir)
-    cropped = frames.crop_frames(last_boxes(tables["annotations"]), tables["videos"])
+    cropped = frames.crop_frames(last_boxes(tables["annotations"], tables["videos"]), tables["videos"])
     return _stored(cropped, output).where("status = 'ok'").select("video_id", "t", "height", "width", "checksum")
 
 

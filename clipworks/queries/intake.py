@@ -4,23 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipworks.arrow import small_table
 from clipworks.operators.index import unpack_action
 from clipworks.operators.manifest import summarize_exclusions
-from clipworks.plans.intake import merge_index, store_deliveries
+from clipworks.plans import intake as jobs
 from clipworks.sources import deliveries
 from clipworks.sources.tables import Collection
 
 
+def import_collection(
+    spark: SparkSession,
+    video_dir: str,
+    annotations: str,
+    index: str | None = None,
+    missing: str | None = None,
+    vocabulary: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Turn a dataset's original JSON, text and video files into a collection, and count each table's rows."""
+    given = {"annotations": annotations, "index": index, "missing": missing, "vocabulary": vocabulary}
+    version = jobs.import_collection(spark, {kind: path for kind, path in given.items() if path}, video_dir, output)
+    counts = [{"table_name": name, "n_rows": n_rows} for name, n_rows in sorted(version.report.items())]
+    return small_table(spark, counts, "table_name string, n_rows bigint")
+
+
 def read_annotation_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read nested JSON annotation files into one row per instance, setting broken files aside."""
     parsed = deliveries.annotation_instances(Collection(spark, data_dir)["inbox_files"])
-    return deliveries.accepted(store_deliveries(parsed, output).table("parsed"))
+    return deliveries.accepted(jobs.store_deliveries(parsed, output).table("parsed"))
 
 
 def read_index_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read id-keyed JSON index files into rows with class, start and end, setting broken files aside."""
     parsed = deliveries.index_members(Collection(spark, data_dir)["inbox_files"])
-    return unpack_action(deliveries.accepted(store_deliveries(parsed, output).table("parsed")).drop("sent_at"))
+    return unpack_action(deliveries.accepted(jobs.store_deliveries(parsed, output).table("parsed")).drop("sent_at"))
 
 
 def read_exclusion_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +53,10 @@ def read_vocabulary_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_manifest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read CSV clip manifests into typed rows, flagging and quarantining malformed lines."""
     parsed = deliveries.manifest_lines(Collection(spark, data_dir)["inbox_files"])
-    return store_deliveries(parsed, output).table("parsed").drop("quarantined", "raw")
+    return jobs.store_deliveries(parsed, output).table("parsed").drop("quarantined", "raw")
 
 
 def merge_index_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert delivered index files into the clip index, so that each video's newest entry wins."""
     tables = Collection(spark, data_dir)
-    return merge_index(tables["clip_index"], tables["inbox_files"], output).table("clip_index").drop("row_no")
+    return jobs.merge_index(tables["clip_index"], tables["inbox_files"], output).table("clip_index").drop("row_no")

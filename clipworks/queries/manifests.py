@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipworks.operators import batching, index, manifest
 from clipworks.operators.manifest import in_splits, normalize_ids
 from clipworks.plans import manifests as jobs
-from clipworks.sources.csv import read_csv
+from clipworks.sources.text import read_csv
 from clipworks.sources.deliveries import exclusion_lines
 from clipworks.sources.tables import Collection
 

@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 from clipworks import storage
 from clipworks.workspace import fresh_folder
 
+# Without open writers, Spark sorts each task's rows by output folder, which would spill every pixel.
+OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -29,6 +32,7 @@ def create_session(name: str = "clipworks") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(map=OPEN_WRITERS)
         .getOrCreate()
     )
 

@@ -7,10 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
-from clipworks.session import preferring
-
-# Without open writers, Spark sorts each task's rows by folder, which would spill every pixel.
-OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+from clipworks.session import OPEN_WRITERS, preferring
 
 
 def parquet_options(schema: StructType) -> dict[str, str]:

@@ -27,6 +27,7 @@ MANIFEST_FIELDS = (
     "file_exists",
 )
 
+_INSTANCE = "video_id string, bbox array<int>, split string"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
@@ -53,23 +54,26 @@ def _json_documents(files: DataFrame, kind: str, schema: str, empty: str) -> Dat
     )
 
 
-def annotation_instances(files: DataFrame) -> DataFrame:
-    """One row per instance in the nested annotation files, with its entry's gloss.
-
-    ``entry_pos`` and ``pos`` are the 0-based places of the entry and of the instance within it.
-    """
-    entries = _json_documents(files, "annotations", "array<string>", "[]").select(
-        "file_no", "quarantined", "raw", F.posexplode_outer("document").alias("entry_pos", "entry")
+def annotation_entries(files: DataFrame) -> DataFrame:
+    """One row per entry of the nested annotation files: its 0-based ``entry_pos``, ``gloss`` and ``instances``."""
+    entries = (
+        _json_documents(files, "annotations", "array<string>", "[]")
+        .select("file_no", "quarantined", "raw", F.posexplode_outer("document").alias("entry_pos", "entry"))
+        .where("quarantined OR entry IS NOT NULL")
+        .withColumn("entry", F.from_json("entry", "gloss string, instances array<string>"))
     )
-    instances = (
-        entries.withColumn("entry", F.from_json("entry", "gloss string, instances array<string>"))
-        .select("*", F.posexplode_outer("entry.instances").alias("pos", "instance"))
+    parsed = F.transform("entry.instances", lambda item: F.from_json(item, _INSTANCE))
+    instances = F.transform(parsed, lambda item: item.withField("bbox", text.unless_any_null(item["bbox"])))
+    return entries.select("file_no", "entry_pos", "entry.gloss", instances.alias("instances"), "quarantined", "raw")
+
+
+def annotation_instances(files: DataFrame) -> DataFrame:
+    """One row per instance of ``annotation_entries``; ``pos`` is its 0-based place in its entry."""
+    return (
+        annotation_entries(files)
+        .select("*", F.posexplode_outer("instances").alias("pos", "instance"))
         .where("quarantined OR instance IS NOT NULL")
-        .withColumn("instance", F.from_json("instance", "video_id string, bbox array<int>, split string"))
-    )
-    bbox = text.unless_any_null(F.col("instance.bbox")).alias("bbox")
-    return instances.select(
-        "file_no", "entry_pos", "pos", "entry.gloss", "instance.video_id", bbox, "instance.split", "quarantined", "raw"
+        .select("file_no", "entry_pos", "pos", "gloss", "instance.*", "quarantined", "raw")
     )
 
 

@@ -70,6 +70,13 @@ def read_video(record: Record) -> bytes | None:
         return None
 
 
+def with_content(files: DataFrame) -> DataFrame:
+    """Read the files of ``scan_folder`` into rows of ``video_id, modified_at, content``."""
+    shared = files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism, "location")
+    carry = ["video_id", "modified_at"]
+    return map_records(shared, lambda record: [{"content": read_video(record)}], "content binary", carry)
+
+
 def clip_columns(clips: DataFrame) -> DataFrame:
     """Only ``path`` and what ``read_clip`` needs."""
     return clips.selectExpr("path", "shape", "data", "dtype" if "dtype" in clips.columns else "'float32' AS dtype")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from clipworks.functions.numbers import is_finite_vector
 from clipworks.kernels.layers import Weights
 from clipworks.operators.clips import FRAMES_PER_CLIP
+from clipworks.operators.copies import thin_copies
 from clipworks.operators.metrics import with_softmax
 from clipworks.session import ship_package
 from clipworks.sources.weights import SharedModel
@@ -44,8 +45,9 @@ def clip_scores(
             logits = model.layers().linear(total / n_frames, "pool.out") if complete else None
             yield pd.DataFrame({"video_id": [key[0]], "n_frames": [seen.sum()], "logits": [logits]})
 
+    sound = features.where(F.col("t").between(0, n_frames - 1) & is_finite_vector("features", width))
     progress = (
-        features.where(F.col("t").between(0, n_frames - 1) & is_finite_vector("features", width))
+        thin_copies(sound, ["video_id", "t"])
         .groupBy("video_id")
         .applyInPandasWithState(
             absorb,

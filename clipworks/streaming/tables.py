@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clipworks import storage
-from clipworks.session import preferring
-from clipworks.sinks.parquet import OPEN_WRITERS, parquet_options
+from clipworks.session import OPEN_WRITERS, preferring
+from clipworks.sinks.parquet import parquet_options
 from clipworks.sinks.versions import OutputFolder, Version
 
 # Rows count however late they come, so state cannot expire. It is kept on disk rather than on the heap.
@@ -47,12 +47,13 @@ class LiveTable(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Run in the background, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with preferring(self.spark, _STATE_ON_DISK | OPEN_WRITERS):
+        with preferring(self.spark, _STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+        with preferring(self.spark, OPEN_WRITERS):
+            self.start(availableNow=True).awaitTermination()
         return self.read()
 
 

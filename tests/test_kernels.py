@@ -1,9 +1,11 @@
+from unittest.mock import MagicMock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clipworks.kernels import container, networks, pixels
+from clipworks.kernels import containers, networks, pixels
 from clipworks.kernels.layers import Layers, cross_entropy
 from clipworks.training.clip_models import ClipModel
 from tests import naive
@@ -27,7 +29,7 @@ def test_a_single_slot_takes_the_first_frame():
 
 @pytest.mark.parametrize(("n_frames", "last"), [(40, 38), (100, 39)])
 def test_trimming_never_keeps_the_last_declared_frame(n_frames, last):
-    video = container.open_video(video_file(noise_frames(n_frames)))
+    video = containers.open_video(video_file(noise_frames(n_frames)))
     assert pixels.trim(video, 1, 40).tolist() == list(range(1, last + 1))
 
 
@@ -46,13 +48,13 @@ def test_resizing_is_exact(height, width, size):
 
 @pytest.mark.parametrize("piece_bytes", [1, 12 * 20 * 3 * 7, 12 * 20 * 3 * 70])
 def test_long_videos_are_decoded_in_pieces(monkeypatch, piece_bytes):
-    monkeypatch.setattr(container, "_INFLATED_BYTES_AT_ONCE", piece_bytes)
+    monkeypatch.setattr(containers, "_INFLATED_BYTES_AT_ONCE", piece_bytes)
     frames, wanted = noise_frames(70), np.array([0, 6, 7, 7, 40, 69, 69])
-    video = container.open_video(video_file(frames))
+    video = containers.open_video(video_file(frames))
     assert video.n_readable == 70
     assert (np.concatenate([piece for _, piece in video.frames()]) == frames).all()
     assert (np.concatenate([piece for _, piece in video.frames(wanted)]) == frames[wanted]).all()
-    assert container.open_video(video_file(frames)[:-1]).n_readable == 0
+    assert containers.open_video(video_file(frames)[:-1]).n_readable == 0
 
 
 @unhurried
@@ -60,10 +62,31 @@ def test_long_videos_are_decoded_in_pieces(monkeypatch, piece_bytes):
 def test_damaged_files_never_raise(place, junk, cut):
     whole = video_file(noise_frames(4, 2, 3))
     content = (whole[:place] + junk + whole[place + len(junk) :])[:cut]
-    video, expected = container.open_video(content), naive.decode(content)
+    video, expected = containers.open_video(content), naive.decode(content)
     assert (video and video.n_readable) == (expected and len(expected.frames))
 
 
+def test_mp4_goes_through_the_codec_package_and_keeps_frames_before_damage(monkeypatch):
+    # The file and the package are made up for the test: no real codec runs.
+    content, frames = b"\0\0\0\x18ftypisom", noise_frames(3)
+    monkeypatch.setattr(containers, "av", None)
+    assert containers.open_video(content) is None
+
+    def decode(video):
+        yield from (MagicMock(**{"to_ndarray.return_value": frame}) for frame in frames)
+        raise EOFError
+
+    av = MagicMock(FFmpegError=EOFError)
+    file = av.open.return_value.__enter__.return_value
+    file.streams.video, file.decode = [MagicMock(average_rate=29.97, frames=5, height=12, width=20)], decode
+    monkeypatch.setattr(containers, "av", av)
+    video = containers.open_video(content)
+    assert (video.fps, video.declared_frames, video.n_readable) == (30, 5, 3)
+    assert (np.concatenate([piece for _, piece in video.frames(np.array([0, 2, 2]))]) == frames[[0, 2, 2]]).all()
+    video.encode_gray([pixels.to_gray(frames)], 12, 20)
+    assert file.mux.call_count == 4
+
+
 @pytest.mark.parametrize("head", networks.HEADS)
 def test_gradients_agree_with_finite_differences(head):
     random = np.random.default_rng(1)
@@ -73,7 +96,7 @@ def test_gradients_agree_with_finite_differences(head):
     frames = random.random((6, 5, 7))[[0, 1, 1, 2, 2, 3, 4, 5]]
 
     def total_loss(layers):
-        packed = networks.Packed(networks.encode_frames(layers, frames), lengths, (1 / lengths).repeat(lengths))
+        packed = networks.Packed.whole(networks.encode_frames(layers, frames), lengths)
         losses, gradient = cross_entropy(layers.linear(networks.summarize(layers, head, packed), model.out_layer), labels)
         layers.backward(gradient)
         return losses.sum()

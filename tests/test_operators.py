@@ -51,13 +51,12 @@ def test_classes_of_one_size_fill_the_middle_bin_and_have_no_density(spark):
 def test_numbering_does_not_depend_on_the_size_of_blocks(spark, bits):
     random = np.random.default_rng(bits)
     keys = sorted({*random.integers(-500, 500, 300).tolist(), -(2**63), 2**63 - 1})
-    rows, totals, expected = [(key % 3, key, key % 4) for key in keys], Counter(), []
-    for group, key, weight in rows:
-        expected.append((group, key, weight, totals[group]))
-        totals[group] += weight
-    table = spark.createDataFrame(rows, "part int, key bigint, weight int").repartition(5)
-    options = {"within": ["part"], "block": key_block("key", bits), "weight": F.col("weight")}
-    assert_same_rows(number_rows(table, "before", ["key"], **options), expected)
+    rows = [(key % 3, key) for key in keys]
+    earlier = [[other for other in keys if other % 3 == group and other < key] for group, key in rows]
+    expected = [(*row, len(others), sum(other % 2 == 0 for other in others)) for row, others in zip(rows, earlier)]
+    table = spark.createDataFrame(rows, "part int, key bigint").repartition(5)
+    counts = {"n_rows": F.lit(True), "n_even": F.col("key") % 2 == 0}
+    assert_same_rows(number_rows(table, counts, ["key"], within=["part"], block=key_block("key", bits)), expected)
 
 
 def test_strict_label_checks_stop_on_raw_labels(spark, sample_dir):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from clipworks.operators import attempts, clips, manifest
+from clipworks.operators import attempts, clips, index, manifest
 from clipworks.operators.joins import attach_media
 from clipworks.queries import manifests
 from clipworks.sources.tables import Collection
@@ -42,7 +42,7 @@ def test_a_video_with_a_third_of_all_rows_is_split_among_tasks(spark, join):
 @pytest.mark.parametrize(("limit", "n_shuffles"), [(1 << 20, 0), (0, 1)])
 def test_media_are_shuffled_only_if_requests_are_too_large_to_broadcast(spark, awkward_dir, limit, n_shuffles):
     tables = Collection(spark, awkward_dir)
-    requests = clips.clip_requests(tables["clip_index"], tables["annotations"])
+    requests = clips.clip_requests(tables["clip_index"], index.last_boxes(tables["annotations"]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         videos = materialize(tables["videos"].repartition(4))
         attached = attach_media(requests, videos, "video_id", broadcast_limit=limit)
