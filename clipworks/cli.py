@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(query=query)
         for parameter in list(inspect.signature(query).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save", help="write the returned rows to this new Parquet folder instead of showing some")
+        command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its top")
     return parser
 
 

@@ -6,15 +6,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipworks.arrow import Record, map_slices, spread, to_lists, to_matrix
 from clipworks.functions.numbers import is_finite_vector
 from clipworks.kernels.layers import Weights
 from clipworks.kernels.networks import IMAGE_CLASSES, IMAGE_SIDE, image_logits
-from clipworks.arrow import Record, map_slices, spread, to_lists, to_matrix
 from clipworks.operators.metrics import with_loss
 from clipworks.sources.weights import SharedModel
 
 IMAGE_PIXELS = IMAGE_SIDE**2
 IMAGES_AT_ONCE = 64
+STATUSES = ("ok", "unsound")
 
 
 def classifier_layers(model: str) -> list[str]:

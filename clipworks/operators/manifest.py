@@ -93,9 +93,14 @@ def encode_labels(rows: DataFrame, codes: DataFrame, name: str = "gloss_encode")
 
 
 def with_first_gloss(manifest: DataFrame) -> DataFrame:
-    """Add ``first_gloss``: the gloss, even if null, of the video's first row in the same split."""
-    firsts = manifest.groupBy("video_id", "split").agg(F.expr("min_by(gloss, row_no) AS first_gloss"))
-    return lookup(manifest, firsts, ["video_id", "split"], match_nulls=True)
+    """Add ``first_gloss``: the gloss, even if null, of the video's first row in the same split.
+
+    Only videos that are listed more than once are looked up, which keeps that side of the join small.
+    """
+    keys = ["video_id", "split"]
+    firsts = manifest.groupBy(keys).agg(F.expr("min_by(gloss, row_no) AS _first"), F.expr("count(*) > 1 AS _repeated"))
+    joined = lookup(manifest, firsts.where("_repeated"), keys, "left", match_nulls=True)
+    return joined.select(*manifest.columns, F.expr("IF(_repeated, _first, gloss) AS first_gloss"))
 
 
 def with_first_code(manifest: DataFrame, vocabulary: DataFrame) -> DataFrame:

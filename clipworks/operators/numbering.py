@@ -24,22 +24,33 @@ def number_rows(
     *,
     within: Sequence[str] = (),
     block: Column | None = None,
+    group_size: str | None = None,
 ) -> DataFrame:
     """Add a column that says how many rows come earlier in each row's group.
 
     ``counts`` is its name, or maps several names to a condition that earlier rows must meet.
     ``order_by`` must be unique within a group, and the ``within`` columns must not be null.
     ``block`` must never fall as the order rises; the default suits row and line numbers.
+    ``group_size`` names a further column, for the number of rows in the whole group.
+
     ``rows`` are read twice, so store them first if they are costly to compute.
     """
     counts = {counts: F.lit(True)} if isinstance(counts, str) else counts
     keys = ["_block", *within]
     blocked = rows.withColumn("_block", key_block(order_by[0]) if block is None else block)
     earlier_blocks = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_rows = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
 
-    totals = blocked.groupBy(*keys).agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
-    offsets = totals.select(*keys, *(F.sum(name).over(earlier_blocks).alias(f"_{name}_offset") for name in counts))
-    local = blocked.withColumns({name: F.count_if(condition).over(earlier_rows) for name, condition in counts.items()})
-    numbers = [F.expr(f"coalesce(_{name}_offset, 0) + {name} AS {name}") for name in counts]
-    return local.join(offsets, keys).select(*rows.columns, *numbers)
+    tallies = {name: F.count_if(condition) for name, condition in counts.items()}
+    totals = blocked.groupBy(*keys).agg(F.count("*").alias("_size"), *(n.alias(name) for name, n in tallies.items()))
+    offsets = totals.select(
+        *keys,
+        *(F.sum(name).over(earlier_blocks).alias(f"_{name}_offset") for name in counts),
+        F.sum("_size").over(all_blocks).alias("_size"),
+    )
+    local = blocked.withColumns({name: tally.over(earlier_rows) for name, tally in tallies.items()})
+    added = [F.expr(f"coalesce(_{name}_offset, 0) + {name} AS {name}") for name in counts]
+    if group_size:
+        added.append(F.col("_size").alias(group_size))
+    return local.join(offsets, keys).select(*rows.columns, *added)

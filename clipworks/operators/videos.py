@@ -8,11 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipworks.arrow import Record, map_records, spread
 from clipworks.functions.boxes import MARGIN_PERCENT, fits_frame, grow_box, is_whole_box, parse_box
 from clipworks.functions.numbers import div
 from clipworks.kernels import pixels
 from clipworks.kernels.containers import Video, open_video
-from clipworks.arrow import Record, map_records, spread
 from clipworks.operators.joins import attach_media, lookup
 from clipworks.sinks.files import write_video
 from clipworks.sources.media import read_video, video_columns
@@ -66,10 +66,10 @@ def verify_listed(manifest: DataFrame, probed: DataFrame) -> DataFrame:
     return with_verdict(listed.join(probed, "video_id", "left"))
 
 
-def count_references(files: DataFrame, manifest: DataFrame) -> DataFrame:
+def count_listings(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Add to each file how many manifest rows list it, as ``n_manifest_rows``."""
-    references = manifest.groupBy("video_id").agg(F.count("*").alias("n_manifest_rows"))
-    return files.join(references, "video_id", "left").fillna({"n_manifest_rows": 0})
+    listings = manifest.groupBy("video_id").agg(F.count("*").alias("n_manifest_rows"))
+    return files.join(listings, "video_id", "left").fillna({"n_manifest_rows": 0})
 
 
 def crop_windows(instances: DataFrame, headers: DataFrame, margin_percent: int = MARGIN_PERCENT) -> DataFrame:

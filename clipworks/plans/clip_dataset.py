@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,26 +56,40 @@ def prepare_clips(
 
 
 def prepare_remaining_clips(
-    index: DataFrame, annotations: DataFrame, videos: DataFrame, output: str, clip_format: ClipFormat = STANDARD_FORMAT
-) -> Version:
+    index: DataFrame,
+    annotations: DataFrame,
+    instalments: Sequence[DataFrame],
+    output: str,
+    clip_format: ClipFormat = STANDARD_FORMAT,
+) -> list[Version]:
     """Prepare only the videos for which ``output`` records no outcome yet; failures are not retried.
 
-    Here versions add up instead of replacing each other, and ``recorded_clips`` reads them all.
-    Every row notes its ``run``. What a stopped run left behind is unpublished and counts for nothing.
+    ``instalments`` are disjoint parts of the video table. Each is published as a version of its
+    own, so a stop costs at most one, and what it left half-written counts for nothing. These
+    versions add up instead of replacing each other: ``recorded_clips`` reads them all, and every
+    row notes its ``run``.
     """
     folder = OutputFolder(index.sparkSession, output)
-    earlier = list(folder.newest_first())
+    earlier, run = list(folder.newest_first()), 1
     if earlier:
         index = index.join(read_across(earlier, "clips").select("video_id"), "video_id", "left_anti")
-    requests = clip_requests(index, last_boxes(annotations, videos), clip_format)
-    with folder.new_version() as version:
-        _save_clips(version, requests.withColumn("run", F.lit(len(earlier) + 1)), videos, clip_format)
-    return version
+        run += earlier[0].report["run"]
+    boxes = last_boxes(annotations, reduce(DataFrame.unionByName, instalments))
+    requests = clip_requests(index, boxes, clip_format).withColumn("run", F.lit(run))
+    if len(instalments) > 1:
+        requests = materialize(requests)
+    versions = []
+    for videos in instalments:
+        with folder.new_version() as version:
+            version.report["run"] = run
+            _save_clips(version, requests, videos, clip_format)
+        versions.append(version)
+    return versions
 
 
 def recorded_clips(spark: SparkSession, output: str) -> DataFrame:
-    """The outcomes and clips of all finished runs of ``prepare_remaining_clips``."""
-    return read_across(list(OutputFolder(spark, output).newest_first()), "clips")
+    """The outcomes and clips that ``prepare_remaining_clips`` has published so far."""
+    return read_across(OutputFolder(spark, output).newest_first(), "clips")
 
 
 def save_class_mapping(version: Version, rows: DataFrame) -> DataFrame:

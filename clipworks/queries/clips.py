@@ -8,7 +8,7 @@ from clipworks.operators import tensors
 from clipworks.operators.clips import FRAMES_PER_CLIP
 from clipworks.operators.index import clip_entries
 from clipworks.plans import clip_dataset
-from clipworks.sinks.versions import publish
+from clipworks.sinks.versions import only_ok, publish
 from clipworks.sources.tables import Collection
 
 
@@ -25,7 +25,9 @@ def prepare_clips(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def resume_clip_preparation(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Prepare only the videos that have no outcome in the output folder yet, and return all outcomes."""
-    clip_dataset.prepare_remaining_clips(*_inputs(spark, data_dir), output)
+    tables = Collection(spark, data_dir)
+    instalments = tables.instalments("videos")
+    clip_dataset.prepare_remaining_clips(tables["clip_index"], tables["annotations"], instalments, output)
     return clip_dataset.recorded_clips(spark, output).select("video_id", "subset", "status", "checksum", "run")
 
 
@@ -49,7 +51,7 @@ def check_clips(
 ) -> DataFrame:
     """Check the shape and value range of every stored clip."""
     checked = tensors.check_clips(Collection(spark, data_dir)["stored_clips"], (n_frames, size, size))
-    verdicts = publish(checked, output, "verdicts", tensors.VERDICTS).table("verdicts")
+    verdicts = publish(checked, output, "verdicts", tensors.VERDICTS)
     return verdicts.selectExpr("path", "status AS verdict", "min_value", "max_value", "mean_value")
 
 
@@ -62,4 +64,4 @@ def load_labelled_clips(spark: SparkSession, data_dir: str, output: str | None =
     """Load each indexed video's clip with three channels and its label, and report those that cannot be."""
     tables = Collection(spark, data_dir)
     loaded = tensors.load_labelled_clips(clip_entries(tables["clip_index"]), tables["stored_clips"], keep_data=False)
-    return publish(loaded, output, "loaded", tensors.LOAD_STATUSES).table("loaded").where("status = 'ok'").drop("status")
+    return only_ok(publish(loaded, output, "loaded", tensors.LOAD_STATUSES))

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from clipworks.operators import frames
 from clipworks.operators.clips import STATUSES
 from clipworks.operators.index import last_boxes, unpack_action
-from clipworks.sinks.versions import publish
+from clipworks.sinks.versions import only_ok, publish
 from clipworks.sources.tables import Collection
 
 
 def _stored(rows: DataFrame, output: str | None) -> DataFrame:
     """Frames lie in ``frames/status=ok``. The other folders hold, and the report counts, the videos without any."""
-    return publish(rows, output, "frames", STATUSES).table("frames")
+    return publish(rows, output, "frames", STATUSES)
 
 
 def decode_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Expand every video into a table of frames."""
     decoded = frames.decode_frames(Collection(spark, data_dir)["videos"])
-    return _stored(decoded, output).where("status = 'ok'").select("video_id", "t", "height", "width", "checksum")
+    return only_ok(_stored(decoded, output)).select("video_id", "t", "height", "width", "checksum")
 
 
 def trim_videos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,17 +33,17 @@ def sample_frames(spark: SparkSession, data_dir: str, output: str | None = None)
     """Pick 32 evenly spaced frames from each trimmed video, repeating the last frame of short ones."""
     tables = Collection(spark, data_dir)
     sampled = frames.sample_frames(unpack_action(tables["clip_index"]), tables["videos"])
-    return _stored(sampled, output).where("status = 'ok'").select("video_id", "slot", "t", "padded", "checksum")
+    return only_ok(_stored(sampled, output)).select("video_id", "slot", "t", "padded", "checksum")
 
 
 def crop_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut the signer's window, with its margin, out of every frame of every annotated video."""
     tables = Collection(spark, data_dir)
     cropped = frames.crop_frames(last_boxes(tables["annotations"], tables["videos"]), tables["videos"])
-    return _stored(cropped, output).where("status = 'ok'").select("video_id", "t", "height", "width", "checksum")
+    return only_ok(_stored(cropped, output)).select("video_id", "t", "height", "width", "checksum")
 
 
 def resize_gray_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn every frame gray and resize it to 112x112."""
     resized = _stored(frames.resize_gray_frames(Collection(spark, data_dir)["videos"]), output)
-    return resized.where("status = 'ok'").selectExpr("video_id", "t", "gray_checksum", "checksum AS resized_checksum")
+    return only_ok(resized).selectExpr("video_id", "t", "gray_checksum", "checksum AS resized_checksum")

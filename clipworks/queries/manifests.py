@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from clipworks.operators import batching, index, manifest
 from clipworks.operators.manifest import in_splits, normalize_ids
 from clipworks.plans import manifests as jobs
-from clipworks.sources.text import read_csv
 from clipworks.sources.deliveries import exclusion_lines
 from clipworks.sources.tables import Collection
+from clipworks.sources.text import read_csv
 
 
 def build_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten the annotations, drop excluded videos, encode each gloss and write the manifest as CSV."""
     tables = Collection(spark, data_dir)
     exclusions = exclusion_lines(tables["inbox_files"])
-    return jobs.read_built_manifest(jobs.build_manifest(tables["annotations"], exclusions, tables["vocabulary"], output))
+    version = jobs.build_manifest(tables["annotations"], exclusions, tables["vocabulary"], output)
+    return jobs.read_built_manifest(version)
 
 
 def parse_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def reconcile_clip_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_evaluation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group validation and test clips into batches of 8 in index order."""
     rows = in_splits(Collection(spark, data_dir)["clip_index"], ("val", "test"), "subset")
-    return batching.evaluation_batches(rows).drop("action", "row_no")
+    return batching.ordered_batches(rows).drop("action", "row_no")
 
 
 def shuffle_training_batches(spark: SparkSession, data_dir: str, epochs: int = 20, seed: int = 0) -> DataFrame:

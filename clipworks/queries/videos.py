@@ -15,7 +15,7 @@ from clipworks.sources.tables import Collection
 def scan_media(spark: SparkSession, data_dir: str, video_dir: str) -> DataFrame:
     """List a folder of video files with their sizes, and count the manifest rows that refer to each."""
     files = scan_folder(spark, video_dir).select("video_id", "file_name", "length")
-    return videos.count_references(files, normalize_ids(Collection(spark, data_dir)["manifest_rows"]))
+    return videos.count_listings(files, normalize_ids(Collection(spark, data_dir)["manifest_rows"]))
 
 
 def verify_media(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -120,13 +120,17 @@ class OutputFolder:
         logger.info("Published %s: %s", version.folder, version.report)
 
 
-def publish(rows: DataFrame, output: str | None, name: str, statuses: Sequence[str] = ()) -> Version:
-    """Publish a version that holds one table.
+def publish(rows: DataFrame, output: str | None, name: str, statuses: Sequence[str] = ()) -> DataFrame:
+    """Publish a version that holds one table, and return the table as read from storage.
 
     With ``statuses``, the table gets a folder for each value of its ``status`` column, which sets
     rejected input apart from the results, and the report counts the rows with each of them.
     """
     with OutputFolder(rows.sparkSession, output).new_version() as version:
         figures = {"n_rows": F.count("*"), **tally("status", statuses)}
-        version.save(name, rows, figures, partition_by=["status"] if statuses else [])
-    return version
+        return version.save(name, rows, figures, partition_by=["status"] if statuses else [])
+
+
+def only_ok(published: DataFrame) -> DataFrame:
+    """The results in a table published with statuses. The other folders are not read."""
+    return published.where("status = 'ok'").drop("status")

@@ -9,7 +9,7 @@ tell them apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipworks.functions import text
@@ -47,8 +47,8 @@ def _json_documents(files: DataFrame, kind: str, schema: str, empty: str) -> Dat
     ``[<body>, <empty>]`` and demanding both elements rejects cut-off files and trailing junk alike.
     Nested values stay text and are parsed one by one, so that a mistyped one spoils only itself.
     """
-    wrapped = F.concat(F.lit("["), "body", F.lit(f",{empty}]"))
-    pairs = files.where(F.col("kind") == kind).withColumn("pair", F.from_json(wrapped, f"array<{schema}>", _STRICT_JSON))
+    pair = F.from_json(F.concat(F.lit("["), "body", F.lit(f",{empty}]")), f"array<{schema}>", _STRICT_JSON)
+    pairs = files.where(F.col("kind") == kind).withColumn("pair", pair)
     return pairs.selectExpr("file_no", "sent_at", "body", "IF(size(pair) = 2, pair[0], NULL) AS document").selectExpr(
         "file_no", "sent_at", "document", "document IS NULL AS quarantined", "IF(document IS NULL, body, NULL) AS raw"
     )

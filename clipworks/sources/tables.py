@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,10 +39,19 @@ class Collection:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def instalments(self, name: str, most: int = 16) -> list[DataFrame]:
+        """The table cut between files into parts that each still have a file for every core."""
+        table = self[name]
+        files = sorted(unquote(location) for location in table.inputFiles())
+        n_parts = min(most, len(files) // self.spark.sparkContext.defaultParallelism)
+        if n_parts < 2:
+            return [table]
+        reader = self.spark.read.schema(SCHEMAS[name]).option("basePath", f"{self.folder}/{name}.parquet")
+        return [reader.parquet(*files[first::n_parts]) for first in range(n_parts)]
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that are, or later land, in it."""
-        # The file source refuses the path of a single file, but accepts a pattern that matches one.
-        folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(self.folder))
         batch_bytes = _STREAM_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        # The file source refuses the path of a single file, but accepts a pattern that matches one.
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

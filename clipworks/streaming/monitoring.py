@@ -21,9 +21,10 @@ def video_status(log: DataFrame, output: str | None = None) -> UpsertedTable:
 
 def outcome_progress(log: DataFrame, output: str | None = None) -> UpsertedTable:
     """Attempts, successes and failures for each UTC hour in which an attempt finished."""
-    finished = attempts.distinct_attempts(log.where("finished_at IS NOT NULL").select("attempt_id", "ok", "finished_at"))
+    finished = log.where("finished_at IS NOT NULL").select("attempt_id", "ok", "finished_at")
     hour_start = F.window("finished_at", "1 hour")["start"].alias("hour_start")
-    return UpsertedTable(attempts.summarize_outcomes(finished, hour_start), output, ["hour_start"])
+    figures = attempts.summarize_outcomes(attempts.distinct_attempts(finished), hour_start)
+    return UpsertedTable(figures, output, ["hour_start"])
 
 
 def training_metrics(log: DataFrame, output: str | None = None, every: str = "10 minutes") -> UpsertedTable:

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipworks.arrow import map_partitions, slices, small_table, spread, to_matrix
 from clipworks.kernels.layers import Layers, Weights, cross_entropy
 from clipworks.kernels.networks import image_logits
-from clipworks.arrow import map_partitions, slices, small_table, spread, to_matrix
 from clipworks.operators.images import IMAGE_PIXELS, IMAGES_AT_ONCE, examples
 from clipworks.operators.metrics import PROBABILITY_FLOOR
 from clipworks.operators.numbering import number_rows
@@ -30,8 +30,8 @@ class Descent:
     """Batches hold ``min_batch`` images, or as many as it takes to finish in ``max_steps``.
 
     Steps depend on each other, so only the images of one batch can be worked on side by side.
-    A batch of over ``task_images`` is shared among tasks. Smaller ones would cost more to share
-    than to compute, so a task takes as many in a row as fit within that bound.
+    Large batches are shared among tasks. Small ones would cost more to share than to compute, so
+    one task takes several in a row, though never more than ``task_images`` images.
     """
 
     rates: Sequence[float] = (5.0, 0.1)
@@ -40,6 +40,11 @@ class Descent:
     record_every: int = 100
     task_images: int = 2048
 
+    def steps_per_job(self, batch_size: int) -> int:
+        """As many as fit in one task, such that a job ends at every recorded step."""
+        fitting = range(1, self.task_images // batch_size + 1)
+        return max((n for n in fitting if self.record_every % n == 0), default=1)
+
 
 def _gradient_sums(model: str, weights: Weights, batches: Iterable[pa.RecordBatch]) -> tuple[Weights, int]:
     layers, count = Layers(weights, learning=True), 0
@@ -94,18 +99,22 @@ def _several_steps(model: str, batch_size: int, candidates: Candidates, batches:
     return {"candidates": candidates}
 
 
-def descend(images: DataFrame, start: Weights, model: str, descent: Descent) -> dict[int, Candidates]:
-    """Train at all rates in the same pass. Returns the weights by steps finished: 0, each recorded step and the last."""
-    spark = images.sparkSession
+def _in_id_ranges(images: DataFrame) -> DataFrame:
+    """The train examples, stored in ranges of ids whose sizes are even however the ids are spread."""
     ranges = examples(images, "train").select("image_id", "pixels", "label").repartitionByRange("image_id")
-    ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
-    n_images = ranges.count()
-    batch_size = max(descent.min_batch, math.ceil(n_images / descent.max_steps))
-    n_steps = math.ceil(n_images / batch_size)
-    divisors = (n for n in range(1, descent.record_every + 1) if descent.record_every % n == 0)
-    steps_per_job = max((n for n in divisors if n * batch_size <= descent.task_images), default=1)
+    return materialize(ranges.withColumn("range_no", F.spark_partition_id()))
 
-    numbered = number_rows(ranges, "position", ["image_id"], block=F.col("range_no"))
+
+def descend(images: DataFrame, start: Weights, model: str, descent: Descent) -> dict[int, Candidates]:
+    """Train at all rates in one pass, and return the weights at step 0, each recorded step and the last.
+
+    The examples are first stored in a folder for each Spark job, so that a job reads only its own.
+    """
+    train = _in_id_ranges(images)
+    n_images = train.count()
+    batch_size = max(descent.min_batch, math.ceil(n_images / descent.max_steps))
+    n_steps, steps_per_job = math.ceil(n_images / batch_size), descent.steps_per_job(batch_size)
+    numbered = number_rows(train, "position", ["image_id"], block=F.col("range_no"))
     job_no = f"int(position div {batch_size * steps_per_job}) AS job_no"
     by_job = materialize(numbered.selectExpr("position", "pixels", "label", job_no), "job_no")
 
@@ -113,12 +122,12 @@ def descend(images: DataFrame, start: Weights, model: str, descent: Descent) ->
     recorded = {0: candidates}
     for job, first_step in enumerate(range(0, n_steps, steps_per_job)):
         rows = by_job.where(F.col("job_no") == job)
-        if batch_size <= descent.task_images:
+        if steps_per_job > 1:
             work = partial(_several_steps, model, batch_size)
             candidates = sum_over_tasks(rows.coalesce(1), 1, work, candidates)["candidates"]
         else:
-            n_tasks = min(math.ceil(batch_size / IMAGES_AT_ONCE), spark.sparkContext.defaultParallelism)
-            sums = sum_over_tasks(rows.repartition(n_tasks, "position"), n_tasks, partial(_batch_sums, model), candidates)
+            n_tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+            sums = sum_over_tasks(spread(rows), n_tasks, partial(_batch_sums, model), candidates)
             candidates = _step(candidates, sums)
         finished = min(first_step + steps_per_job, n_steps)
         if finished % descent.record_every == 0 or finished == n_steps:

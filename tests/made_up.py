@@ -9,7 +9,8 @@ import numpy as np
 
 NAN, INF, INT_MAX = float("nan"), float("inf"), 2**31 - 1
 SUBSETS = ("train", "val", "test")
-NASTY_TEXTS = ["", " padded ", 'a "quoted", word', "back\\slash\\", "two\nlines", "dos\r\nline", "null", "NA", "007", "é👋"]
+NASTY_TEXTS = ["", " padded ", 'a "quoted", word', "back\\slash\\", "two\nlines", "dos\r\nline"]
+NASTY_TEXTS += ["null", "NA", "007", "é👋"]
 
 _LAYERS = {
     "encoder.conv1": (32, 1, 3, 3),
@@ -107,9 +108,9 @@ def _clip_index(odd_ids):
 
 
 def _manifest(odd_ids):
-    boxes = ["[1, 2, 9, 8]", "1,2,9,8", "]][ +1 ,02, 20 ,12[", "[0, 0, 21, 12]", "[5, 5, 5, 9]", "[-1, 0, 4, 4]", None, "[]"]
+    boxes = ["[1, 2, 9, 8]", "1,2,9,8", "]][ +1 ,02, 20 ,12[", "[0, 0, 21, 12]", "[5, 5, 5, 9]", "[-1, 0, 4, 4]"]
     boxes += ["", " [1, 2, 3, 4]", "[1.0, 2, 3, 4]", "[1, 2, 3]", "[1, 2, 3, 4,]", "[1, 2, 3, 4]\n", "[1,\t2, 3, 4]"]
-    boxes += [f"[{-INT_MAX - 1}, 0, {INT_MAX}, 1]", f"[0, 0, {INT_MAX + 1}, 1]", "[١, 2, 3, 4]"]
+    boxes += [f"[{-INT_MAX - 1}, 0, {INT_MAX}, 1]", f"[0, 0, {INT_MAX + 1}, 1]", "[١, 2, 3, 4]", None, "[]"]
     rows = [("5", box, SUBSETS[n % 3], "ab"[n % 2], None) for n, box in enumerate(boxes)]
     rows += [(video_id, "[0, 0, 1, 1]", "test", "a", "") for video_id in [*odd_ids, None, "", "42", "7 ", "123456"]]
     rows += [(str(n), "[0, 0, 3, 3]", "train", text, text) for n, text in enumerate(NASTY_TEXTS)]
@@ -162,7 +163,7 @@ def _transcode_log():
 
 
 def _stored_clips(random):
-    clips = [stored_clip(f"clips/{SUBSETS[n % 3]}/{n:05d}.pt", random.random((3 + n % 2, 9, 6 + n % 3))) for n in range(9)]
+    small = {f"clips/{SUBSETS[n % 3]}/{n:05d}.pt": random.random((3 + n % 2, 9, 6 + n % 3)) for n in range(9)}
     usual = random.random((32, 16, 16))
     odd = {
         "clips/train/00009.pt": usual * 255,
@@ -175,7 +176,7 @@ def _stored_clips(random):
     }
     unreadable = [(None, b"1234"), ([1, 1, 1], None), ([1, 1], b"1234"), ([1, None, 1], b"1234"), ([0, 4, 4], b"")]
     unreadable += [([-1, -1, 1], b"1234"), ([1, 1, 1], b"12345"), ([INT_MAX] * 3, b"1234")]
-    clips += [stored_clip(path, values) for path, values in odd.items()]
+    clips = [stored_clip(path, values) for path, values in (small | odd).items()]
     return clips + [(f"unreadable{n}", *row) for n, row in enumerate(unreadable)]
 
 
@@ -191,13 +192,15 @@ def _frame_features(random):
 
 
 def _logit_log(random):
-    passes = [(1, 1, "train"), (1, 1, "val"), (1, 2, "train"), (1, 2, "val"), (1, 3, "train"), (2, 1, "val"), (3, 1, "dev")]
+    passes = [(1, 1, "train"), (1, 1, "val"), (1, 2, "train"), (1, 2, "val"), (1, 3, "train")]
+    passes += [(2, 1, "val"), (3, 1, "dev")]
     rows = [
         (*key, n, None, int(random.integers(3)), random.integers(-2, 3, 3).astype(float).tolist(), at(3 * n))
         for key in passes
         for n in range(11)
     ]
-    odd = [(0, [3e38, -3e38]), (1, [1e4, -1e4]), (1, [-0.0, 0.0]), (0, []), (0, None), (None, [1.0]), (-1, [1.0]), (1, [1.0])]
+    odd = [(0, [3e38, -3e38]), (1, [1e4, -1e4]), (1, [-0.0, 0.0]), (0, []), (0, None)]
+    odd += [(None, [1.0]), (-1, [1.0]), (1, [1.0])]
     odd += [(0, [1.0, bad]) for bad in (None, NAN, INF, -INF)]
     rows += [(4, 1 + n // 3, "val", n, "00001", label, logits, at(10 * n)) for n, (label, logits) in enumerate(odd)]
     return rows + rows[::4]

@@ -200,7 +200,8 @@ def loss(logits, label):
 def convolve(w, layer, planes):
     height, width = planes.shape[1] - 2, planes.shape[2] - 2
     shifted = (
-        np.tensordot(w[f"{layer}.w"][:, :, i, j], planes[:, i : i + height, j : j + width], 1) for i, j in np.ndindex(3, 3)
+        np.tensordot(w[f"{layer}.w"][:, :, i, j], planes[:, i : i + height, j : j + width], 1)
+        for i, j in np.ndindex(3, 3)
     )
     return sum(shifted) + w[f"{layer}.b"][:, None, None]
 

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clipworks.operators import tensors
 from clipworks.operators.clips import ClipFormat, as_clip_table
@@ -10,7 +11,8 @@ from clipworks.sinks.versions import OutputFolder, Version
 from clipworks.sources.media import read_clip
 from clipworks.sources.tables import Collection
 from tests import naive
-from tests.support import assert_same_rows, csv_rows, read_rows
+from tests.made_up import at
+from tests.support import assert_same_rows, csv_rows, read_rows, write_rows
 
 
 def expected_outcomes(data_dir):
@@ -27,7 +29,7 @@ def test_prepared_clips_load_as_normalized_float32(spark, data_dir, output):
     version = OutputFolder(spark, output).latest()
     assert version.report["n_without_file"] == len(read_rows(data_dir, "clip_index")) - len(expected)
     train = spark.read.parquet(version.path("clips/ok=true/part=train")).toArrow().to_pylist()
-    wanted = {entry["video_id"]: clip for entry, status, _, clip in expected if (status, entry["subset"]) == ("ok", "train")}
+    wanted = {e["video_id"]: clip for e, status, _, clip in expected if status == "ok" and e["subset"] == "train"}
     assert sorted(row["video_id"] for row in train) == sorted(wanted)
     for row in train:
         np.testing.assert_array_equal(read_clip(row), wanted[row["video_id"]].astype(np.float32) / 255, strict=True)
@@ -41,31 +43,42 @@ def test_clips_of_another_format_pass_the_clip_check(spark, awkward_dir):
 
 
 def test_resuming_handles_each_video_once(spark, awkward_dir, output, monkeypatch):
-    tables = Collection(spark, awkward_dir)
+    tables, save = Collection(spark, awkward_dir), Version.save
+    early = F.col("video_id") < "00010"
 
-    def run(videos):
-        return clip_dataset.prepare_remaining_clips(tables["clip_index"], tables["annotations"], videos, output)
+    def run(*instalments):
+        return clip_dataset.prepare_remaining_clips(tables["clip_index"], tables["annotations"], instalments, output)
 
-    def stop_before_publishing(*_):
-        raise InterruptedError
+    def stop_before_publishing_the_second(version, *arguments, **options):
+        save(version, *arguments, **options)
+        if version.number == 2:
+            raise InterruptedError
 
-    run(tables["videos"].where("video_id < '00010'"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        save = Version.save
-        patch.setattr(Version, "save", lambda *args, **options: stop_before_publishing(save(*args, **options)))
-        run(tables["videos"])
-    run(tables["videos"].selectExpr("video_id", "IF(video_id < '00010', X'00', content) AS content"))
-    assert run(tables["videos"]).report["n_with_file"] == 0
+        patch.setattr(Version, "save", stop_before_publishing_the_second)
+        run(tables["videos"].where(early), tables["videos"].where(~early))
+    run(tables["videos"].withColumn("content", F.when(early, F.lit(b"")).otherwise(F.col("content"))))
+    assert run(tables["videos"])[0].report["n_with_file"] == 0
 
-    expected = [(v, subset, status, total, 1 + (v >= "00010")) for v, subset, status, _, total in expected_outcomes(awkward_dir)]
+    outcomes = expected_outcomes(awkward_dir)
+    expected = [(v, subset, status, checksum, 1 + (v >= "00010")) for v, subset, status, _, checksum in outcomes]
     assert_same_rows(clips.resume_clip_preparation(spark, awkward_dir, output), expected)
     written = clip_dataset.recorded_clips(spark, output).where("data IS NOT NULL").select("video_id")
     assert_same_rows(written, [row[:1] for row in expected if row[2] == "ok"])
 
 
+def test_instalments_hold_every_file_once(spark, tmp_path):
+    n_files = 3 * spark.sparkContext.defaultParallelism + 1
+    for n in range(n_files):
+        write_rows(tmp_path / "videos.parquet" / f"part {n}.parquet", "videos", [(str(n), at(n), b"")])
+    instalments = Collection(spark, str(tmp_path)).instalments("videos")
+    assert len(instalments) == 3
+    assert sorted(int(row.video_id) for part in instalments for row in part.collect()) == list(range(n_files))
+
+
 def test_index_to_dataset_ignores_earlier_output(spark, sample_dir, awkward_dir, empty_dir, output):
     for data_dir in (sample_dir, awkward_dir, empty_dir):
-        ok = [entry for entry, status, _, _ in naive.clips(data_dir) if status == "ok" and entry["subset"] in naive.SUBSETS]
+        ok = [e for e, status, _, _ in naive.clips(data_dir) if status == "ok" and e["subset"] in naive.SUBSETS]
         classes = naive.common_classes(ok)
         expected = [
             (entry["video_id"], entry["subset"], old, classes.index(old), naive.path_of(entry))

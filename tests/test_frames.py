@@ -33,10 +33,11 @@ def test_trimming(spark, data_dir):
     def fit(n):
         return "rejected" if n == 0 else "padded" if n < 32 else "exact" if n == 32 else "thinned"
 
-    assert_same_rows(
-        frames.trim_videos(spark, data_dir),
-        [(v, len(ts), min(ts, default=None), max(ts, default=None), fit(len(ts))) for v, ts in trimmed(data_dir).items()],
-    )
+    expected = [
+        (video_id, len(kept), min(kept, default=None), max(kept, default=None), fit(len(kept)))
+        for video_id, kept in trimmed(data_dir).items()
+    ]
+    assert_same_rows(frames.trim_videos(spark, data_dir), expected)
 
 
 def test_sampling(spark, data_dir):

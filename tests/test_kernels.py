@@ -97,7 +97,8 @@ def test_gradients_agree_with_finite_differences(head):
 
     def total_loss(layers):
         packed = networks.Packed.whole(networks.encode_frames(layers, frames), lengths)
-        losses, gradient = cross_entropy(layers.linear(networks.summarize(layers, head, packed), model.out_layer), labels)
+        logits = layers.linear(networks.summarize(layers, head, packed), model.out_layer)
+        losses, gradient = cross_entropy(logits, labels)
         layers.backward(gradient)
         return losses.sum()
 

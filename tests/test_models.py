@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, read_rows, write_collection
 
 
 def test_frame_embeddings(spark, awkward_dir, output):
-    w, usable = naive.weights(awkward_dir), {p: c for p, c in naive.sound_clips(awkward_dir).items() if min(c.shape[1:]) >= 4}
+    w = naive.weights(awkward_dir)
+    usable = {path: clip for path, clip in naive.sound_clips(awkward_dir).items() if min(clip.shape[1:]) >= 4}
     expected = [(path, t, naive.encode(w, frame)) for path, clip in usable.items() for t, frame in enumerate(clip)]
     assert_same_rows(models.embed_frames(spark, awkward_dir, output), expected, rel=2e-7, tolerance=2e-6)
     skipped = OutputFolder(spark, output).latest().report["unusable_clip"]
@@ -87,9 +88,9 @@ def test_clip_scores(spark, data_dir):
 def test_splitting_sequences_into_pieces_changes_nothing(spark, awkward_dir, head, piece_slots):
     tables, w = Collection(spark, awkward_dir), naive.weights(awkward_dir)
     gathered = sequences.gather(tables["frame_features"], piece_slots=piece_slots)
-    actual = sequences.classify(gathered, head, load_weights(tables["model_weights"], sequences.classifier_layers(head)))
+    saved = load_weights(tables["model_weights"], sequences.classifier_layers(head))
     expected = [(v, len(ts), naive.head_logits(w, head, x)) for v, (ts, x) in naive.sequences(awkward_dir).items()]
-    assert_same_rows(actual, expected)
+    assert_same_rows(sequences.classify(gathered, head, saved), expected)
 
 
 def test_comparing_heads(spark, data_dir):
@@ -117,7 +118,8 @@ def test_image_scores(spark, data_dir, output):
 def test_image_evaluation(spark, data_dir):
     w, splits, expected = naive.weights(data_dir), [image["split"] for image in read_rows(data_dir, "hand_images")], []
     for split in set(splits):
-        scored = [(naive.image_pass(w, "image", i["pixels"])[0], i["label"]) for i in naive.image_examples(data_dir, split)]
+        images = naive.image_examples(data_dir, split)
+        scored = [(naive.image_pass(w, "image", image["pixels"])[0], image["label"]) for image in images]
         loss, accuracy = naive.figures(scored, floor=True)
         expected.append((split, len(scored), splits.count(split) - len(scored), accuracy, loss))
     assert_same_rows(models.evaluate_image_classifier(spark, data_dir), expected)

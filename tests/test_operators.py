@@ -65,7 +65,8 @@ def test_strict_label_checks_stop_on_raw_labels(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("train", "val", "test"), [([1, 2], [1, 2], [1, 2]), ([0, 2], [0, 2], [0, 2]), ([0, 1], [0], [0, 1]), ([], [0], [0])]
+    ("train", "val", "test"),
+    [([1, 2], [1, 2], [1, 2]), ([0, 2], [0, 2], [0, 2]), ([0, 1], [0], [0, 1]), ([], [0], [0])],
 )
 def test_unaligned_labels_are_refused(spark, train, val, test):
     rows = [(label, subset) for subset, found in zip(labels.SUBSETS, (train, val, test)) for label in found]

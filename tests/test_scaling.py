@@ -32,7 +32,10 @@ NOTHING_IS_SMALL = {
 )
 def test_a_video_with_a_third_of_all_rows_is_split_among_tasks(spark, join):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
-        "id AS row_no", "nullif(IF(id % 3 = 0, 'hot', string(id)), '1') AS video_id", "'val' AS split", "md5(string(id)) AS gloss"
+        "id AS row_no",
+        "nullif(IF(id % 3 = 0, 'hot', string(id)), '1') AS video_id",
+        "'val' AS split",
+        "md5(string(id)) AS gloss",
     )
     others = spark.range(0, 60_000, 7).selectExpr("string(id) AS video_id")
     with settings(spark, NOTHING_IS_SMALL):

@@ -120,7 +120,8 @@ def test_export_holds_copies_labels_and_descriptor_after_every_run(spark, data_d
         for split in ("train", "test"):
             rows = [row for row in expected if row["split"] == split]
             lines = [row["line"] for row in rows if row["line"]]
-            assert files_in(version.path(f"data/videos/{split}")) == {r["video_id"]: contents[r["video_id"]] for r in rows}
+            copies = {row["video_id"]: contents[row["video_id"]] for row in rows}
+            assert files_in(version.path(f"data/videos/{split}")) == copies
             assert text_lines(version.path(f"data/labels/split={split}")) == lines
             n_listed = sum(row["split"] == split for row in read_rows(data_dir, "manifest_rows"))
             counts = {"copied": len(rows), "missing": n_listed - len(rows), "unlabelled": len(rows) - len(lines)}
