@@ -19,10 +19,17 @@ _OUTPUT_BYTES = 4 << 20
 _OUTPUT_ROWS = 4096
 
 
-def spread(rows: DataFrame, tasks_per_core: int = 1) -> DataFrame:
-    """Share a small scan among all cores before costly work. Large scans stay where they are."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism * tasks_per_core
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks)
+def task_count(scan: DataFrame, tasks_per_core: int = 1) -> int:
+    """A task for each split of a scan, but at least enough to keep every core busy."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism * tasks_per_core)
+
+
+def spread(scan: DataFrame, tasks_per_core: int = 1) -> DataFrame:
+    """Share a small scan among all cores before costly work. Large scans and streams stay where they are."""
+    if scan.isStreaming:
+        return scan
+    tasks = task_count(scan, tasks_per_core)
+    return scan if tasks == scan.rdd.getNumPartitions() else scan.repartition(tasks)
 
 
 def map_partitions(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clipworks.arrow import spread, task_count
 from clipworks.workspace import materialize
 
 # Requests up to this measured size are broadcast, which spares the media a shuffle.
@@ -40,16 +41,15 @@ def attach_media(
 ) -> DataFrame:
     """Inner-join narrow ``requests`` to a scan of ``media``, which has one heavy row per key.
 
-    Media are never broadcast or sorted. If their scan has enough splits to fill the cluster and
-    the requests measure small enough to broadcast, they are not moved at all. Otherwise they are
-    shuffled once, still encoded, into partitions no larger than their splits.
+    The requests that have media are stored and measured. If they are small enough to broadcast,
+    a large scan of media does not move at all. Otherwise it is shuffled once, still encoded and
+    never sorted, into partitions no larger than its splits.
     """
-    requests = requests.join(media.select(key), key, "left_semi")
-    splits = media.rdd.getNumPartitions()
-    tasks = media.sparkSession.sparkContext.defaultParallelism * tasks_per_core
-    if splits >= tasks:
-        requests = materialize(requests)
-        if (requests.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= broadcast_limit:
-            return media.join(F.broadcast(requests), key)
-    tasks = max(tasks, splits)
-    return media.repartition(tasks, key).join(requests.repartition(tasks, key).hint("shuffle_hash"), key)
+    size = Observation()
+    served = requests.join(media.select(key), key, "left_semi")
+    row_bytes = F.octet_length(F.to_json(F.struct(served.columns)))
+    served = materialize(served.observe(size, F.sum(row_bytes).alias("bytes")))
+    if (size.get["bytes"] or 0) <= broadcast_limit:
+        return spread(media, tasks_per_core).join(F.broadcast(served), key)
+    tasks = task_count(media, tasks_per_core)
+    return media.repartition(tasks, key).join(served.repartition(tasks, key).hint("shuffle_hash"), key)

@@ -19,34 +19,36 @@ from clipworks.workspace import fresh_folder
 
 # Without open writers, Spark sorts each task's rows by output folder, which would spill every pixel.
 OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Spark's default batches suit rows of bytes, not of megabytes.
+_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "128", "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
+def _apply_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the user has not chosen a value for, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def create_session(name: str = "clipworks") -> SparkSession:
-    """A session for unattended jobs. Cluster size and the shared folder come from spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .config(map=OPEN_WRITERS)
-        .getOrCreate()
-    )
+    """A session for unattended jobs. Cluster size, memory and the shared folder come from spark-submit."""
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    _apply_unset(spark, _LARGE_ROWS | OPEN_WRITERS)
+    return spark
 
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the user has not chosen a value for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Use ``settings`` within the block, except where the user has chosen otherwise."""
+    applied = _apply_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 

@@ -19,6 +19,7 @@ from clipworks import storage
 from clipworks.session import OPEN_WRITERS, preferring
 from clipworks.sinks.parquet import parquet_options
 from clipworks.sinks.versions import OutputFolder, Version
+from clipworks.workspace import is_local
 
 # Rows count however late they come, so state cannot expire. It is kept on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -45,9 +46,16 @@ class LiveTable(ABC):
         return self.spark.createDataFrame([], self.stream.schema)
 
     def start(self, **trigger: Any) -> StreamingQuery:
-        """Run in the background, with the arguments of ``DataStreamWriter.trigger``."""
+        """Run in the background, with the arguments of ``DataStreamWriter.trigger``.
+
+        Streams do not coalesce their shuffles, so on one machine they get a partition per core
+        in place of Spark's default of 200.
+        """
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with preferring(self.spark, _STATE_ON_DISK):
+        settings = dict(_STATE_ON_DISK)
+        if is_local(self.spark):
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with preferring(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipworks.arrow import map_partitions, slices, small_table, spread, to_matrix
+from clipworks.arrow import map_partitions, slices, small_table, spread, task_count, to_matrix
 from clipworks.kernels.layers import Layers, Weights, cross_entropy
 from clipworks.kernels.networks import image_logits
 from clipworks.operators.images import IMAGE_PIXELS, IMAGES_AT_ONCE, examples
@@ -126,8 +126,7 @@ def descend(images: DataFrame, start: Weights, model: str, descent: Descent) ->
             work = partial(_several_steps, model, batch_size)
             candidates = sum_over_tasks(rows.coalesce(1), 1, work, candidates)["candidates"]
         else:
-            n_tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-            sums = sum_over_tasks(spread(rows), n_tasks, partial(_batch_sums, model), candidates)
+            sums = sum_over_tasks(spread(rows), task_count(rows), partial(_batch_sums, model), candidates)
             candidates = _step(candidates, sums)
         finished = min(first_step + steps_per_job, n_steps)
         if finished % descent.record_every == 0 or finished == n_steps:
