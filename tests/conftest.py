@@ -10,9 +10,9 @@ from tests.support import write_collection
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A time zone with an odd offset shows up any result that wrongly depends on the session's."""
+    """Tasks may be retried once. The odd time zone shows up any result that wrongly depends on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
