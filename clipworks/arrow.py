@@ -61,7 +61,7 @@ def map_records(
             carried = {name: record[name] for name in carry}
             for result in work(record):
                 pending.append(carried | result)
-                size += sum(len(value) for value in result.values() if isinstance(value, bytes))
+                size += sum(len(value) for value in pending[-1].values() if isinstance(value, bytes))
                 if size >= _OUTPUT_BYTES or len(pending) >= _OUTPUT_ROWS:
                     yield pa.RecordBatch.from_pylist(pending, layout)
                     pending, size = [], 0

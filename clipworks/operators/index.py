@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clipworks.functions.boxes import is_whole_box
 from clipworks.functions.ids import tensor_path
 from clipworks.operators.manifest import flatten_annotations
-from clipworks.operators.numbering import key_block, number_rows
 
 
 def unpack_action(index: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def newest_members(members: DataFrame) -> DataFrame:
 def upsert_entries(index: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply ``newest_members`` to the index, noting each row's source ``file_no`` and ``change``.
 
-    Known videos keep their ``row_no``. New ones follow them in the order of their files.
+    Known videos keep their ``row_no``. New ones follow them, perhaps with gaps, in the order of their files.
     """
     offered = updates.selectExpr("video_id", "file_no", "struct(subset, action) AS offered")
     known = index.drop("file_no").join(offered, "video_id", "left").selectExpr(
@@ -81,9 +80,6 @@ def upsert_entries(index: DataFrame, updates: DataFrame) -> DataFrame:
         "file_no",
         "IF(offered IS NULL OR offered <=> struct(subset, action), 'unchanged', 'updated') AS change",
     )
-    unknown = updates.join(index, "video_id", "left_anti")
-    next_row_no = index.selectExpr("coalesce(max(row_no) + 1, 0)").scalar()
-    inserted = number_rows(unknown, "row_no", ["file_no", "pos"], block=key_block("file_no", bits=6)).withColumns(
-        {"row_no": F.col("row_no") + next_row_no, "change": F.lit("inserted")}
-    )
-    return known.unionByName(inserted.drop("pos"))
+    row_no = index.selectExpr("coalesce(max(row_no) + 1, 0)").scalar() + F.monotonically_increasing_id()
+    inserted = updates.join(index, "video_id", "left_anti").orderBy("file_no", "pos").drop("pos")
+    return known.unionByName(inserted.withColumns({"row_no": row_no, "change": F.lit("inserted")}))

@@ -17,6 +17,7 @@ from clipworks.operators.joins import attach_media, lookup
 from clipworks.sinks.files import write_video
 from clipworks.sources.media import read_video, video_columns
 
+# The reasons for which a video is rejected, in the order in which they are checked.
 _VERDICT = """
     CASE WHEN length IS NULL THEN 'File not found'
          WHEN fps IS NULL THEN 'Cannot open video'
@@ -41,8 +42,11 @@ def read_headers(videos: DataFrame) -> DataFrame:
     return map_records(video_columns(videos), read, _HEADER, carry=["video_id"])
 
 
-def probe_videos(videos: DataFrame) -> DataFrame:
-    """Each file's ``length``, number of readable frames and, if it opens, its header."""
+def probe_videos(videos: DataFrame, *, keep_media: bool = False) -> DataFrame:
+    """Each file's ``length``, number of readable frames and, if it opens, its header.
+
+    With ``keep_media`` the result is still a video table.
+    """
 
     def probe(record: Record) -> Iterator[Record]:
         content = read_video(record)
@@ -51,8 +55,9 @@ def probe_videos(videos: DataFrame) -> DataFrame:
             found |= _header(video) | {"n_readable": video.n_readable}
         yield found
 
-    adds = f"length bigint, n_readable int, {_HEADER}"
-    return map_records(spread(video_columns(videos)), probe, adds, carry=["video_id"])
+    videos = video_columns(videos)
+    carry = videos.columns if keep_media else ["video_id"]
+    return map_records(spread(videos), probe, f"length bigint, n_readable int, {_HEADER}", carry)
 
 
 def with_verdict(probed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parsers for delivered text files, given as rows of ``file_no, kind, sent_at, body``.
 
-Each parser takes the files of its own kind. None of them shuffles, so all work on streams too.
+Each parser takes the files of its own kind, and works on streams too. A file is cut into records
+where it lies; the records are then shared out, so that one huge file is not parsed by one task.
 
 Parsers that can reject input return it alongside the good rows, with ``quarantined`` true and the
 rejected text in ``raw``. One pass and one commit thus store both; ``accepted`` and ``quarantined``
@@ -9,7 +10,7 @@ tell them apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipworks.functions import text
@@ -30,6 +31,18 @@ MANIFEST_FIELDS = (
 _INSTANCE = "video_id string, bbox array<int>, split string"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
+# A key that is repeated within a file keeps its first place and its last value. Sorting the
+# members by key puts repeats side by side, so the ends of each run give both in O(n log n).
+_MEMBERS_BY_KEY = """
+    sort_array(transform(map_entries(document), (m, place) -> struct(m.key AS key, place, m.value AS value)))
+"""
+_DISTINCT_MEMBERS = """
+    sort_array(zip_with(
+        filter(members, (m, i) -> NOT m.key <=> get(members, i - 1).key),
+        filter(members, (m, i) -> NOT m.key <=> get(members, i + 1).key),
+        (earliest, latest) -> struct(earliest.place AS place, earliest.key AS key, latest.value AS value)))
+"""
+
 
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT quarantined").drop("quarantined", "raw")
@@ -40,6 +53,11 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where("quarantined").select([c for c in ("file_no", "line_no", "raw") if c in parsed.columns])
 
 
+def _share_out(records: DataFrame, *places: str) -> DataFrame:
+    """Deal out runs of neighbouring records, which keeps a small file together."""
+    return records.repartition("file_no", *(F.shiftright(place, 8) for place in places))
+
+
 def _json_documents(files: DataFrame, kind: str, schema: str, empty: str) -> DataFrame:
     """Parse the top level of each file into ``document``, which is null unless the file is complete.
 
@@ -49,62 +67,60 @@ def _json_documents(files: DataFrame, kind: str, schema: str, empty: str) -> Dat
     """
     pair = F.from_json(F.concat(F.lit("["), "body", F.lit(f",{empty}]")), f"array<{schema}>", _STRICT_JSON)
     pairs = files.where(F.col("kind") == kind).withColumn("pair", pair)
-    return pairs.selectExpr("file_no", "sent_at", "body", "IF(size(pair) = 2, pair[0], NULL) AS document").selectExpr(
-        "file_no", "sent_at", "document", "document IS NULL AS quarantined", "IF(document IS NULL, body, NULL) AS raw"
+    return pairs.selectExpr("file_no", "sent_at", "body", "IF(size(pair) = 2, pair[0], NULL) AS document")
+
+
+def _top_level(documents: DataFrame, items: str, place: str) -> DataFrame:
+    """A row for each non-null ``item`` of the array ``items``, and a quarantined row for each broken file."""
+    return (
+        documents.selectExpr("*", "document IS NULL AS broken", "IF(document IS NULL, body, NULL) AS raw")
+        .selectExpr("file_no", "sent_at", "broken", "raw", f"posexplode_outer({items}) AS ({place}, item)")
+        .where("broken OR item IS NOT NULL")
+        .selectExpr("file_no", "sent_at", place, "item", "item IS NULL AS quarantined", "raw")
     )
 
 
+def _fields(item: str, schema: str) -> Column:
+    """The fields of a JSON object. As a generator, it keeps later filters from parsing the text again."""
+    return F.inline(F.array(F.from_json(item, schema)))
+
+
+def _entries(files: DataFrame) -> DataFrame:
+    entries = _top_level(_json_documents(files, "annotations", "array<string>", "[]"), "document", "entry_pos")
+    fields = _fields("item", "gloss string, instances array<string>")
+    return entries.select("file_no", "entry_pos", fields, "quarantined", "raw")
+
+
 def annotation_entries(files: DataFrame) -> DataFrame:
     """One row per entry of the nested annotation files: its 0-based ``entry_pos``, ``gloss`` and ``instances``."""
-    entries = (
-        _json_documents(files, "annotations", "array<string>", "[]")
-        .select("file_no", "quarantined", "raw", F.posexplode_outer("document").alias("entry_pos", "entry"))
-        .where("quarantined OR entry IS NOT NULL")
-        .withColumn("entry", F.from_json("entry", "gloss string, instances array<string>"))
-    )
-    parsed = F.transform("entry.instances", lambda item: F.from_json(item, _INSTANCE))
+    parsed = F.transform("instances", lambda item: F.from_json(item, _INSTANCE))
     instances = F.transform(parsed, lambda item: item.withField("bbox", text.unless_any_null(item["bbox"])))
-    return entries.select("file_no", "entry_pos", "entry.gloss", instances.alias("instances"), "quarantined", "raw")
+    return _share_out(_entries(files), "entry_pos").withColumn("instances", instances)
 
 
 def annotation_instances(files: DataFrame) -> DataFrame:
-    """One row per instance of ``annotation_entries``; ``pos`` is its 0-based place in its entry."""
+    """One row per instance of the nested annotation files; ``pos`` is its 0-based place in its entry."""
+    items = _entries(files).select("*", F.posexplode_outer("instances").alias("pos", "item"))
     return (
-        annotation_entries(files)
-        .select("*", F.posexplode_outer("instances").alias("pos", "instance"))
-        .where("quarantined OR instance IS NOT NULL")
-        .select("file_no", "entry_pos", "pos", "gloss", "instance.*", "quarantined", "raw")
+        _share_out(items.where("quarantined OR item IS NOT NULL"), "entry_pos", "pos")
+        .select("file_no", "entry_pos", "pos", "gloss", _fields("item", _INSTANCE), "quarantined", "raw")
+        .withColumn("bbox", text.unless_any_null(F.col("bbox")))
     )
 
 
-# A key that is repeated within a file keeps its first place and its last value. Sorting the
-# members by key puts repeats side by side, so the ends of each run give both in O(n log n).
-_MEMBERS_BY_KEY = """
-    sort_array(transform(map_entries(document), (m, place) -> struct(m.key AS key, place, m.value AS value)))
-"""
-_DISTINCT_MEMBERS = """
-    sort_array(zip_with(
-        filter(members, (m, i) -> NOT m.key <=> get(members, i - 1).key),
-        filter(members, (m, i) -> NOT m.key <=> get(members, i + 1).key),
-        (earliest, latest) -> struct(earliest.place AS place, earliest.key AS key, latest.value AS value)))
-"""
-
-
 def index_members(files: DataFrame) -> DataFrame:
     """One row per file and distinct video id in the id-keyed index files.
 
     ``pos`` is the id's 0-based place among the file's distinct ids.
     """
-    members = (
-        _json_documents(files, "index", "map<string, string>", "{}")
-        .withColumn("members", F.expr(_MEMBERS_BY_KEY))
-        .select("*", F.posexplode_outer(F.expr(_DISTINCT_MEMBERS)).alias("pos", "member"))
-        .where("quarantined OR member IS NOT NULL")
-        .withColumn("entry", F.from_json("member.value", "subset string, action array<int>"))
+    documents = _json_documents(files, "index", "map<string, string>", "{}")
+    members = _top_level(documents.withColumn("members", F.expr(_MEMBERS_BY_KEY)), _DISTINCT_MEMBERS, "pos")
+    video_id, fields = F.col("item.key").alias("video_id"), _fields("item.value", "subset string, action array<int>")
+    return (
+        _share_out(members, "pos")
+        .select("file_no", "sent_at", video_id, "pos", fields, "quarantined", "raw")
+        .withColumn("action", text.unless_any_null(F.col("action")))
     )
-    video_id = F.col("member.key").alias("video_id")
-    action = text.unless_any_null(F.col("entry.action")).alias("action")
-    return members.select("file_no", "sent_at", video_id, "pos", "entry.subset", action, "quarantined", "raw")
 
 
 def _lines(files: DataFrame, kind: str) -> DataFrame:
@@ -146,8 +162,7 @@ def manifest_lines(files: DataFrame) -> DataFrame:
     line, ok = F.col("line"), F.col("ok")
     as_text = ", ".join(f"{name} string" for name in MANIFEST_FIELDS)
     records = (
-        _lines(files, "manifest")
-        .where("line_no > 0")
+        _share_out(_lines(files, "manifest").where("line_no > 0"), "line_no")
         .withColumn("ok", text.is_csv_record(line, len(MANIFEST_FIELDS)))
         .withColumn("record", F.when(ok, F.from_csv(line, as_text, {"escape": '"'})))
         .selectExpr("file_no", "line_no", "ok", "record.*", "NOT ok AS quarantined", "IF(ok, NULL, line) AS raw")
