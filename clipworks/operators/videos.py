@@ -90,7 +90,8 @@ def crop_windows(instances: DataFrame, headers: DataFrame, margin_percent: int =
 def judge_rows(manifest: DataFrame, probed: DataFrame) -> DataFrame:
     """The first ``error`` of each manifest row's video or box, and the parsed ``box`` if the video is valid."""
     verified = with_verdict(lookup(manifest.select("row_no", "video_id", "bbox"), probed, "video_id", "left"))
-    boxed = verified.withColumn("box", F.when(F.col("ok"), parse_box(F.col("bbox"))))
+    # As a generator, the parse runs once. Spark would copy a plain expression into every filter on it.
+    boxed = verified.withColumn("box", F.explode(F.array(F.when(F.col("ok"), parse_box(F.col("bbox"))))))
     error = F.coalesce(
         "error",
         F.when(F.col("box").isNull(), "Bbox parsing error"),
