@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame
 from clipworks.queries import clips, frames, intake, labels, manifests, models, reports, runs, streams, training, videos
 from clipworks.session import create_session
 
+_HELP = {
+    "data_dir": "the folder that holds the collection's tables",
+    "output": "the folder in which to publish a new version; by default a new one under spark.checkpoint.dir",
+    "clips_dir": "the output of prepare_clips or index_to_dataset, to use in place of the collection's clips",
+    "model_dir": "the output of a training job, to use in place of the collection's models",
+    "backbone": "an ONNX file that maps frames of shape [n, 3, height, width] to features",
+    "video_dir": "a folder of files named <video_id>.mp4",
+}
+
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query by name."""
@@ -26,7 +35,7 @@ def catalogue() -> dict[str, Callable[..., DataFrame]]:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if default is parameter.empty or default is None:
-        parser.add_argument(flag, required=default is parameter.empty)
+        parser.add_argument(flag, required=default is parameter.empty, help=_HELP.get(parameter.name))
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipworks.operators.copies import drop_copies
 from clipworks.operators.joins import lookup
 from clipworks.operators.manifest import EXPORTED_SPLITS, flag_videos
 
+ATTEMPT_KEY = ("attempt_id",)
+
 
 def successes(log: DataFrame) -> DataFrame:
     return log.where("ok")
@@ -24,10 +25,6 @@ def failures(log: DataFrame) -> DataFrame:
     return log.where("ok IS NOT TRUE").select("run_id", "attempt_id", "video_id", "error").distinct()
 
 
-def distinct_attempts(log: DataFrame) -> DataFrame:
-    return drop_copies(log, ["attempt_id"])
-
-
 def outcome_figures() -> dict[str, Column]:
     """Aggregates over rows with an ``ok`` flag. The percentage is null without rows."""
     return {

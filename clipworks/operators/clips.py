@@ -21,7 +21,7 @@ FRAMES_PER_CLIP = 32
 FRAME_SIZE = 112
 STATUSES = ("ok", "no_box", "no_frames", "empty_crop")
 # The columns by which prepared clips are stored.
-CLIP_FOLDERS = ("ok", "part")
+CLIP_FOLDERS = ("status", "part")
 
 
 @dataclass(frozen=True)
@@ -95,9 +95,10 @@ def prepare_clips(requested: DataFrame, clip_format: ClipFormat = STANDARD_FORMA
         carry=[name for name in requested.columns if name not in ("content", "location", "window")],
     )
     part = r"IF(status = 'ok' AND subset RLIKE r'\A[\w-]{1,64}\z', subset, 'other') AS part"
-    return prepared.selectExpr("*", "status = 'ok' AS ok", part)
+    return prepared.selectExpr("*", part)
 
 
 def as_clip_table(prepared: DataFrame) -> DataFrame:
     """The successes of ``prepare_clips`` as a clip table, ready for checking, embedding or training."""
-    return prepared.where("ok AND tensor_path IS NOT NULL").selectExpr("tensor_path AS path", "shape", "dtype", "data")
+    successes = prepared.where("status = 'ok' AND tensor_path IS NOT NULL")
+    return successes.selectExpr("tensor_path AS path", "shape", "dtype", "data")

@@ -23,10 +23,15 @@ def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return map_partitions(rows, thin, rows.schema)
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def drop_copies(rows: DataFrame, key: Sequence[str], watermark: tuple[str, str] | None = None) -> DataFrame:
     """Keep one row for each ``key``.
 
     In a batch query Spark drops copies in every task before it shuffles. In a stream it does not,
-    and a flood of copies of one row would all reach one task, so streams are thinned first.
+    and a flood of copies of one row would all reach one task, so streams are thinned first. A
+    stream remembers its keys forever, unless given a ``watermark`` of a time column and a delay.
     """
-    return (thin_copies(rows, key) if rows.isStreaming else rows).dropDuplicates(list(key))
+    if rows.isStreaming:
+        rows = thin_copies(rows, key)
+    if watermark:
+        rows, key = rows.withWatermark(*watermark), [*key, watermark[0]]
+    return rows.dropDuplicates(list(key))

@@ -49,7 +49,7 @@ def with_loss(rows: DataFrame) -> DataFrame:
     )
 
 
-def score_log(log: DataFrame) -> DataFrame:
+def score_log(log: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
     """Score each logged output once. Scores are null unless the logits are finite and hold the label.
 
     Rows are scored before copies are dropped, so the shuffle carries a few numbers and no logits.
@@ -58,7 +58,7 @@ def score_log(log: DataFrame) -> DataFrame:
     scored = with_loss(log.withColumn("logits", F.when(sound, F.col("logits"))))
     scores = ("predicted", "correct", "label_probability", "loss", "floored_loss")
     narrow = scored.selectExpr(*OUTPUT_KEY, *scores, "label", "logged_at", "array_size(logits) AS n_classes")
-    return drop_copies(narrow, OUTPUT_KEY)
+    return drop_copies(narrow, OUTPUT_KEY, watermark)
 
 
 def evaluate(scored: DataFrame, *keys: str) -> DataFrame:

@@ -16,7 +16,7 @@ from clipworks.operators.labels import SUBSETS, apply_mapping, class_mapping, re
 from clipworks.operators.manifest import in_splits
 from clipworks.session import concurrently
 from clipworks.sinks.text import write_csv
-from clipworks.sinks.versions import OutputFolder, Version, read_across, tally
+from clipworks.sinks.versions import OutputFolder, Version, only_ok, read_across, tally
 from clipworks.sources.deliveries import MANIFEST_FIELDS
 from clipworks.sources.media import video_columns
 from clipworks.workspace import materialize
@@ -48,7 +48,7 @@ def prepare_clips(
 ) -> Version:
     """Publish the table ``clips``: an outcome for each indexed video that has a file, with its clip if 'ok'.
 
-    Clips lie under ``ok=true/part=<subset>``. The report counts each status and the missing files.
+    Clips lie under ``status=ok/part=<subset>``. The report counts each status and the missing files.
     """
     with OutputFolder(index.sparkSession, output).new_version() as version:
         _prepare_index(version, index, annotations, videos, clip_format)
@@ -150,7 +150,7 @@ def index_to_dataset(
     """``prepare_clips`` and ``finalize_splits`` in one version, so only this run's successes count."""
     with OutputFolder(index.sparkSession, output).new_version() as version:
         prepared = _prepare_index(version, index, annotations, videos, clip_format)
-        cleaned = in_splits(prepared.where("ok"), SUBSETS, "subset").withColumn("file_exists", F.lit(True))
+        cleaned = in_splits(only_ok(prepared), SUBSETS, "subset").withColumn("file_exists", F.lit(True))
         final = _finalize(version, cleaned.select("row_no", *MANIFEST_FIELDS), ["row_no"])
         paths = as_clip_table(prepared).selectExpr("path AS tensor_path")
         if not final.join(paths, "tensor_path", "left_anti").isEmpty():

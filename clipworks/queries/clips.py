@@ -8,6 +8,7 @@ from clipworks.operators import tensors
 from clipworks.operators.clips import FRAMES_PER_CLIP
 from clipworks.operators.index import clip_entries
 from clipworks.plans import clip_dataset
+from clipworks.queries.inputs import clip_table
 from clipworks.sinks.versions import only_ok, publish
 from clipworks.sources.tables import Collection
 
@@ -47,17 +48,22 @@ def index_to_dataset(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def check_clips(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_frames: int = FRAMES_PER_CLIP, size: int = 16
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    clips_dir: str | None = None,
+    n_frames: int = FRAMES_PER_CLIP,
+    size: int = 16,
 ) -> DataFrame:
     """Check the shape and value range of every stored clip."""
-    checked = tensors.check_clips(Collection(spark, data_dir)["stored_clips"], (n_frames, size, size))
+    checked = tensors.check_clips(clip_table(Collection(spark, data_dir), clips_dir), (n_frames, size, size))
     verdicts = publish(checked, output, "verdicts", tensors.VERDICTS)
     return verdicts.selectExpr("path", "status AS verdict", "min_value", "max_value", "mean_value")
 
 
-def frame_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_differences(spark: SparkSession, data_dir: str, clips_dir: str | None = None) -> DataFrame:
     """Measure the change between consecutive frames of each stored clip, to reveal frozen or padded clips."""
-    return tensors.frame_differences(Collection(spark, data_dir)["stored_clips"])
+    return tensors.frame_differences(clip_table(Collection(spark, data_dir), clips_dir))
 
 
 def load_labelled_clips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipworks.operators import attempts, statistics
 from clipworks.operators.clips import FRAMES_PER_CLIP
+from clipworks.operators.copies import drop_copies
 from clipworks.operators.index import unpack_action
 from clipworks.operators.manifest import normalize_ids
 from clipworks.sources.deliveries import exclusion_lines
@@ -61,7 +62,7 @@ def approx_frequent_glosses(spark: SparkSession, data_dir: str, share: float = 0
 def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the attempts, successes, failures and success percentage of each processing run."""
     log = Collection(spark, data_dir)["transcode_log"]
-    return attempts.summarize_outcomes(attempts.distinct_attempts(log), "run_id")
+    return attempts.summarize_outcomes(drop_copies(log, attempts.ATTEMPT_KEY), "run_id")
 
 
 def first_failures(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -17,6 +17,13 @@ from pyspark.sql import SparkSession
 from clipworks import storage
 from clipworks.workspace import fresh_folder
 
+# Jobs here are long series of queries. Keep their generated code, and do not record a Python
+# call site for every column expression. These can only be set before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 # Without open writers, Spark sorts each task's rows by output folder, which would spill every pixel.
 OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 # Spark's default batches suit rows of bytes, not of megabytes.
@@ -36,7 +43,7 @@ def _apply_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 def create_session(name: str = "clipworks") -> SparkSession:
     """A session for unattended jobs. Cluster size, memory and the shared folder come from spark-submit."""
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
     _apply_unset(spark, _LARGE_ROWS | OPEN_WRITERS)
     return spark
 

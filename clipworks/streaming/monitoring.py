@@ -1,7 +1,8 @@
 """Streams over the logs of processing and training runs.
 
-Copies of a row count once and late rows count in full, however far apart they arrive, so these
-streams use no watermark. Their state is one key for each distinct log row.
+Copies of a row count once and late rows count in full, however far apart they arrive. The price
+is one key of state for each distinct log row. Windowed streams can bound that with ``late_after``,
+such as '2 days': state then expires, and rows that are further behind the newest are ignored.
 """
 
 from __future__ import annotations
@@ -10,34 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipworks.operators import attempts
+from clipworks.operators.copies import drop_copies
 from clipworks.operators.metrics import score_log
 from clipworks.streaming.tables import UpsertedTable
 
 
+def _name_window_start(figures: DataFrame, name: str) -> DataFrame:
+    return figures.withColumn("window", F.col("window.start")).withColumnRenamed("window", name)
+
+
 def video_status(log: DataFrame, output: str | None = None) -> UpsertedTable:
     """Each video's latest attempt, with its numbers of attempts and failures."""
-    return UpsertedTable(attempts.video_status(attempts.distinct_attempts(log.drop("run_id"))), output, ["video_id"])
+    distinct = drop_copies(log.drop("run_id"), attempts.ATTEMPT_KEY)
+    return UpsertedTable(attempts.video_status(distinct), output, ["video_id"])
 
 
-def outcome_progress(log: DataFrame, output: str | None = None) -> UpsertedTable:
+def outcome_progress(log: DataFrame, output: str | None = None, late_after: str | None = None) -> UpsertedTable:
     """Attempts, successes and failures for each UTC hour in which an attempt finished."""
     finished = log.where("finished_at IS NOT NULL").select("attempt_id", "ok", "finished_at")
-    hour_start = F.window("finished_at", "1 hour")["start"].alias("hour_start")
-    figures = attempts.summarize_outcomes(attempts.distinct_attempts(finished), hour_start)
-    return UpsertedTable(figures, output, ["hour_start"])
+    distinct = drop_copies(finished, attempts.ATTEMPT_KEY, ("finished_at", late_after) if late_after else None)
+    figures = attempts.summarize_outcomes(distinct, F.window("finished_at", "1 hour"))
+    return UpsertedTable(_name_window_start(figures, "hour_start"), output, ["hour_start"])
 
 
-def training_metrics(log: DataFrame, output: str | None = None, every: str = "10 minutes") -> UpsertedTable:
+def training_metrics(
+    log: DataFrame, output: str | None = None, late_after: str | None = None, every: str = "10 minutes"
+) -> UpsertedTable:
     """Accuracy, loss and broken outputs for each run, phase and window of time."""
-    window_start = F.window("logged_at", every)["start"].alias("window_start")
-    figures = (
-        score_log(log)
-        .groupBy("run_id", "phase", window_start)
-        .agg(
-            F.expr("count(loss) AS n"),
-            F.expr("count_if(loss IS NULL) AS n_broken"),
-            F.expr("avg(int(correct)) AS accuracy"),
-            F.expr("avg(loss) AS mean_loss"),
-        )
+    scored = score_log(log, ("logged_at", late_after) if late_after else None)
+    figures = scored.groupBy("run_id", "phase", F.window("logged_at", every)).agg(
+        F.expr("count(loss) AS n"),
+        F.expr("count_if(loss IS NULL) AS n_broken"),
+        F.expr("avg(int(correct)) AS accuracy"),
+        F.expr("avg(loss) AS mean_loss"),
     )
-    return UpsertedTable(figures, output, ["run_id", "phase", "window_start"])
+    return UpsertedTable(_name_window_start(figures, "window_start"), output, ["run_id", "phase", "window_start"])

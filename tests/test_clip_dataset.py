@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipworks.operators import tensors
-from clipworks.operators.clips import ClipFormat, as_clip_table
+from clipworks.operators.clips import ClipFormat
 from clipworks.operators.index import clip_entries
 from clipworks.plans import clip_dataset
 from clipworks.queries import clips
@@ -28,18 +28,20 @@ def test_prepared_clips_load_as_normalized_float32(spark, data_dir, output):
 
     version = OutputFolder(spark, output).latest()
     assert version.report["n_without_file"] == len(read_rows(data_dir, "clip_index")) - len(expected)
-    train = spark.read.parquet(version.path("clips/ok=true/part=train")).toArrow().to_pylist()
+    train = spark.read.parquet(version.path("clips/status=ok/part=train")).toArrow().to_pylist()
     wanted = {e["video_id"]: clip for e, status, _, clip in expected if status == "ok" and e["subset"] == "train"}
     assert sorted(row["video_id"] for row in train) == sorted(wanted)
     for row in train:
         np.testing.assert_array_equal(read_clip(row), wanted[row["video_id"]].astype(np.float32) / 255, strict=True)
 
 
-def test_clips_of_another_format_pass_the_clip_check(spark, awkward_dir):
+def test_clips_of_another_format_pass_the_clip_check(spark, awkward_dir, output):
     tables, small = Collection(spark, awkward_dir), ClipFormat(n_frames=40, size=6, margin_percent=0)
-    version = clip_dataset.prepare_clips(tables["clip_index"], tables["annotations"], tables["videos"], None, small)
-    verdicts = tensors.check_clips(as_clip_table(version.table("clips")), small.shape)
-    assert {row.status for row in verdicts.collect()} == {"ok"}
+    with pytest.raises(FileNotFoundError):
+        clips.check_clips(spark, awkward_dir, clips_dir=output)
+    clip_dataset.prepare_clips(tables["clip_index"], tables["annotations"], tables["videos"], output, small)
+    verdicts = clips.check_clips(spark, awkward_dir, clips_dir=output, n_frames=40, size=6)
+    assert {row.verdict for row in verdicts.collect()} == {"ok"}
 
 
 def test_resuming_handles_each_video_once(spark, awkward_dir, output, monkeypatch):
