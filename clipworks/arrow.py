@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from clipworks.session import ship_package
 
 Record = dict[str, Any]
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _OUTPUT_BYTES = 4 << 20
 _OUTPUT_ROWS = 4096
@@ -32,9 +33,7 @@ def spread(scan: DataFrame, tasks_per_core: int = 1) -> DataFrame:
     return scan if tasks == scan.rdd.getNumPartitions() else scan.repartition(tasks)
 
 
-def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
-) -> DataFrame:
+def map_partitions(rows: DataFrame, work: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(work, schema)
@@ -78,14 +77,14 @@ def slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Record
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Record], adds: str, carry: Sequence[str] = (), *, n_rows: int
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Record], adds: str, carry: Sequence[str], cut: BatchFunction
 ) -> DataFrame:
-    """Compute the columns in ``adds`` for ``n_rows`` rows at a time, keeping the ``carry`` columns."""
+    """Compute the columns in ``adds`` for each of the slices that ``cut`` makes, keeping the ``carry`` columns."""
     schema = _output_schema(rows, carry, adds)
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, n_rows):
+        for batch in cut(batches):
             yield pa.RecordBatch.from_pydict({name: batch[name] for name in carry} | work(batch), layout)
 
     return map_partitions(rows, run, schema)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipworks.arrow import Record, map_slices, spread, to_lists, to_matrix
+from clipworks.arrow import Record, map_slices, slices, spread, to_lists, to_matrix
 from clipworks.functions.numbers import is_finite_vector
 from clipworks.kernels.layers import Weights
 from clipworks.kernels.networks import IMAGE_CLASSES, IMAGE_SIDE, image_logits
@@ -43,8 +45,8 @@ def score_images(images: DataFrame, weights: Weights, model: str) -> DataFrame:
         return {"logits": logits.take(pa.array(sound.cumsum() - 1, mask=~sound))}
 
     checked = spread(images).withColumn("pixels", F.when(is_sound(), F.col("pixels")))
-    carry = ["image_id", "split", "label"]
-    scored = map_slices(checked.select(*carry, "pixels"), score, "logits array<double>", carry, n_rows=IMAGES_AT_ONCE)
+    carry, cut = ["image_id", "split", "label"], partial(slices, n_rows=IMAGES_AT_ONCE)
+    scored = map_slices(checked.select(*carry, "pixels"), score, "logits array<double>", carry, cut)
     return with_loss(scored).selectExpr("*", "IF(logits IS NULL, 'unsound', 'ok') AS status")
 
 

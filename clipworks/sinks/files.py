@@ -66,8 +66,9 @@ class StagedVideos:
                     return
             yield {"deleted": True}
 
-        targets = unwanted.drop("location").join(self._written, "video_id", "left")
-        return map_records(targets, delete, "deleted boolean, delete_error string", carry=targets.columns[:-1])
+        unwanted, cores = unwanted.drop("location"), unwanted.sparkSession.sparkContext.defaultParallelism
+        targets = unwanted.join(self._written, "video_id", "left").repartition(cores)
+        return map_records(targets, delete, "deleted boolean, delete_error string", carry=unwanted.columns)
 
 
 def _yaml_text(text: str | None) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clipworks.functions import text
 from clipworks.functions.ids import pad_id
+from clipworks.sources.text import CSV_QUOTING
 
 MANIFEST_FIELDS = (
     "video_id",
@@ -164,7 +165,7 @@ def manifest_lines(files: DataFrame) -> DataFrame:
     records = (
         _share_out(_lines(files, "manifest").where("line_no > 0"), "line_no")
         .withColumn("ok", text.is_csv_record(line, len(MANIFEST_FIELDS)))
-        .withColumn("record", F.when(ok, F.from_csv(line, as_text, {"escape": '"'})))
+        .withColumn("record", F.when(ok, F.from_csv(line, as_text, CSV_QUOTING)))
         .selectExpr("file_no", "line_no", "ok", "record.*", "NOT ok AS quarantined", "IF(ok, NULL, line) AS raw")
     )
     conversions = {

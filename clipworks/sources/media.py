@@ -19,6 +19,7 @@ from clipworks import storage
 from clipworks.arrow import Record, map_records
 from clipworks.functions.ids import VIDEO_SUFFIX
 from clipworks.kernels.pixels import load_tensor
+from clipworks.workspace import materialize
 
 _LISTING = "location string, is_folder boolean, file_name string, length bigint, modified_at timestamp"
 
@@ -46,13 +47,16 @@ def scan_folder(spark: SparkSession, folder: str, suffix: str = VIDEO_SUFFIX) ->
     """A video table of the files in and below ``folder``, with ``file_name``, ``length`` and ``modified_at``.
 
     Executors do the listing, sharing the subfolders among them, and open no file. Spark's own
-    binary file source would leave out empty files, which an audit has to see.
+    binary file source would leave out empty files, which an audit has to see. The listing is
+    stored in even parts, so that all steps of a job see the same files and share them evenly.
     """
+    cores = spark.sparkContext.defaultParallelism
     root = spark.range(1, numPartitions=1).select(F.lit(storage.qualify(spark, folder)).alias("location"))
-    top = map_records(root, _children, _LISTING).repartition(spark.sparkContext.defaultParallelism, "location")
+    top = map_records(root, _children, _LISTING).repartition(cores, "location")
     files = map_records(top, _files_below, _LISTING).where(F.col("file_name").endswith(suffix))
     video_id = f"left(file_name, length(file_name) - {len(suffix)}) AS video_id"
-    return files.selectExpr(video_id, "file_name", "length", "modified_at", "location")
+    listing = files.selectExpr(video_id, "file_name", "length", "modified_at", "location")
+    return materialize(listing.repartition(cores, "location"))
 
 
 def video_columns(videos: DataFrame) -> DataFrame:
@@ -72,9 +76,8 @@ def read_video(record: Record) -> bytes | None:
 
 def with_content(files: DataFrame) -> DataFrame:
     """Read the files of ``scan_folder`` into rows of ``video_id, modified_at, content``."""
-    shared = files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism, "location")
     carry = ["video_id", "modified_at"]
-    return map_records(shared, lambda record: [{"content": read_video(record)}], "content binary", carry)
+    return map_records(files, lambda record: [{"content": read_video(record)}], "content binary", carry)
 
 
 def clip_columns(clips: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from clipworks.arrow import small_table
 
-# A header, and doubled quotes as the only escape, so that backslashes and NUL are ordinary text.
-CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+# Doubled quotes are the only escape, so that backslashes and NUL are ordinary text.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_DIALECT = {"header": True, "lineSep": "\n", **CSV_QUOTING}
 
 # A Unicode noncharacter. With it as the null marker, a bare empty field is null and "" is empty text.
 _NEVER_IN_TEXT = chr(0xFFFF)

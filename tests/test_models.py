@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from clipworks.kernels.networks import HEADS
-from clipworks.operators import embedding, sequences
+from clipworks.operators import embedding, recurrence, sequences
 from clipworks.queries import models
 from clipworks.sinks.versions import OutputFolder
 from clipworks.sources.tables import Collection
@@ -93,6 +93,14 @@ def test_splitting_sequences_into_pieces_changes_nothing(spark, awkward_dir, hea
     assert_same_rows(sequences.classify(gathered, head, saved), expected)
 
 
+def test_an_lstm_that_forgets_never_needs_one_task_for_a_long_video(spark, awkward_dir, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(3000, 128)).astype(np.float32)
+    data_dir = write_collection(tmp_path, frame_features=[("long0", t, vector) for t, vector in enumerate(vectors)])
+    monkeypatch.setattr(recurrence, "_in_order", None)
+    w, gathered = naive.weights(awkward_dir), sequences.gather(Collection(spark, data_dir)["frame_features"])
+    assert_same_rows(sequences.summarize(gathered, "lstm", w), [("long0", 3000, naive.recurrent(w, vectors))])
+
+
 def test_comparing_heads(spark, data_dir):
     w, found, scored = naive.weights(data_dir), naive.sequences(data_dir), defaultdict(list)
     for entry in read_rows(data_dir, "clip_index"):
