@@ -97,3 +97,11 @@ def load_tensor(shape: Sequence[int | None] | None, data: bytes | None, dtype: s
 
 def normalize(gray: np.ndarray) -> np.ndarray:
     return gray / np.float32(255)
+
+
+def into_range(frames: np.ndarray) -> np.ndarray:
+    """Scale down frames that were stored without being normalized, and leave all others as they are.
+
+    In training, the gradient of one such clip would swamp those of its whole batch.
+    """
+    return frames / max(1, np.abs(frames).max())
