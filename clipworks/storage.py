@@ -7,6 +7,7 @@ video or one summary file, and works the same inside and outside tasks.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable
 from functools import lru_cache
@@ -14,6 +15,8 @@ from functools import lru_cache
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Scheme, authority and path. Hadoop does not escape paths, so they cannot be parsed as URLs.
+_LOCATION = re.compile(r"(?:([a-z][a-z0-9]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 # Hadoop's names for stores that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Stores that show a file while it is being written. Object stores show it only when complete.
@@ -34,14 +37,11 @@ def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``uri``, and the path within it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    scheme, separator, rest = uri.partition("://")
-    if not separator:
-        return fs.LocalFileSystem(), uri
-    authority, _, key = rest.partition("/")
-    system, root = _connect(scheme, authority)
-    return system, f"{root.rstrip('/')}/{key}"
+    scheme, authority, path = _LOCATION.fullmatch(uri).groups()
+    if scheme in (None, "file"):
+        return fs.LocalFileSystem(), path
+    system, root = _connect(scheme, authority or "")
+    return system, root.rstrip("/") + path
 
 
 def child(folder: str, name: str) -> str:
