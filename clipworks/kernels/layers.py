@@ -27,6 +27,7 @@ _INPUT_TILE, _KERNEL_TILE, _OUTPUT_TILE = _tile_transforms()
 
 
 def _mix(transform: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Apply a tile transform along the leading axes of ``x``, giving [places, tiles, channels]."""
     return (transform.astype(x.dtype) @ x.reshape(transform.shape[1], -1)).reshape(len(transform), -1, x.shape[-1])
 
 
@@ -50,6 +51,7 @@ class Layers:
 
     @staticmethod
     def _as_matrix(value: np.ndarray) -> np.ndarray:
+        """Weights with a row for each kernel position and input, and a column for each output."""
         return value if value.ndim == 1 else np.moveaxis(value, (0, 1), (-1, -2)).reshape(-1, len(value))
 
     def _note(self, back: Callable[[np.ndarray], np.ndarray | None], has_weights: bool = False) -> None:
@@ -131,6 +133,7 @@ class Layers:
         return y.reshape(n, 4 * rows, 4 * columns, -1)[:, :height, :width]
 
     def _max_pool(self, x: np.ndarray, size: int) -> np.ndarray:
+        """Drops the remainder. While learning it returns a copy, as the bias is then added in place."""
         rows, columns = x.shape[1] // size * size, x.shape[2] // size * size
         places = [np.s_[:, i:rows:size, j:columns:size] for i, j in np.ndindex(size, size)]
         largest = reduce(np.maximum, (x[place] for place in places))

@@ -101,9 +101,10 @@ def judge_rows(manifest: DataFrame, probed: DataFrame) -> DataFrame:
 
 
 def _crop_to_boxes(record: Record, folder: str) -> Iterator[Record]:
-    """Decode a video once for all its boxes.
+    """Decode a video once for a bundle of its boxes, newest first. The very newest gives the file.
 
-    A crop's checksum is linear in its pixels, so two sums over time are enough for any box.
+    A crop's checksum is linear in its pixels, so two sums over time, which are gathered while the
+    frames pass to the encoder, are enough for any box.
     """
     video = open_video(read_video(record))
     total, by_time = np.zeros((2, video.height, video.width), np.int64)
