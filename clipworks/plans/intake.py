@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clipworks.operators.index import newest_members, upsert_entries
 from clipworks.session import concurrently
 from clipworks.sinks.versions import OutputFolder, Version, tally
-from clipworks.sources.deliveries import accepted, annotation_entries, index_members, vocabulary_lines
+from clipworks.sources.deliveries import accepted, annotation_entries, annotation_instances, index_members, vocabulary_lines
 from clipworks.sources.media import scan_folder, with_content
 from clipworks.sources.text import read_deliveries
 
@@ -41,14 +41,34 @@ def merge_index(index: DataFrame, files: DataFrame, output: str | None = None) -
     return version
 
 
+def _label_tables(files: DataFrame) -> dict[str, DataFrame]:
+    """The tables that text files give. Rows are numbered by file and then by their place within it."""
+
+    def numbered(place: str, name: str) -> str:
+        return f"shiftleft(file_no, 32) + {place} AS {name}"
+
+    entries = accepted(annotation_entries(files))
+    instances = accepted(annotation_instances(files)).orderBy("file_no", "entry_pos", "pos")
+    members = newest_members(accepted(index_members(files)).withColumn("sent_at", F.lit(None)))
+    lines = vocabulary_lines(files).where("ok")
+    as_text = ["video_id", "string(bbox) AS bbox", "split", "gloss", "string(NULL) AS url"]
+    return {
+        "annotations": entries.selectExpr(numbered("entry_pos", "entry_no"), "gloss", "instances"),
+        "manifest_rows": instances.selectExpr("monotonically_increasing_id() AS row_no", *as_text),
+        "clip_index": members.selectExpr("video_id", "subset", "action", numbered("pos", "row_no")),
+        "vocabulary": lines.selectExpr(numbered("line_no", "line_no"), "code", "gloss"),
+    }
+
+
 def import_collection(
     spark: SparkSession, paths: Mapping[str, str], video_dir: str, output: str | None = None
 ) -> Version:
     """Turn a dataset's original files into tables. The version's folder can then be read as a ``Collection``.
 
-    ``paths`` names a file or folder for any of the kinds annotations, index, missing and vocabulary;
-    the files of a folder follow each other by name. Every file is kept in ``inbox_files``, whether
-    or not it parses. The report counts the rows of each table.
+    ``paths`` names a file or folder for any of the kinds annotations, index, missing and vocabulary.
+    The files of a folder follow each other by name, whenever they were written, and a video's
+    entry in the last index file wins. Every file is kept in ``inbox_files``, whether or not it
+    parses. The report counts the rows of each table.
     """
     kinds = [
         read_deliveries(spark, path, kind).withColumn("file_no", F.col("file_no") * len(paths) + n)
@@ -60,17 +80,6 @@ def import_collection(
             return version.save(f"{name}.parquet", rows, {name: F.count("*")})
 
         files = save("inbox_files", reduce(DataFrame.union, kinds))
-        tables = {
-            "annotations": accepted(annotation_entries(files)).selectExpr(
-                "shiftleft(file_no, 32) + entry_pos AS entry_no", "gloss", "instances"
-            ),
-            "clip_index": newest_members(accepted(index_members(files))).selectExpr(
-                "video_id", "subset", "action", "shiftleft(file_no, 32) + pos AS row_no"
-            ),
-            "vocabulary": vocabulary_lines(files)
-            .where("ok")
-            .selectExpr("shiftleft(file_no, 32) + line_no AS line_no", "code", "gloss"),
-            "videos": with_content(scan_folder(spark, video_dir)),
-        }
+        tables = _label_tables(files) | {"videos": with_content(scan_folder(spark, video_dir))}
         concurrently(spark, *(partial(save, name, rows) for name, rows in tables.items()))
     return version

@@ -18,7 +18,8 @@ from clipworks import storage
 from clipworks.workspace import fresh_folder
 
 # Jobs here are long series of queries. Keep their generated code, and do not record a Python
-# call site for every column expression. These can only be set before Spark starts.
+# call site for every column expression. Unattended, they need no web page either. These can only
+# be set before Spark starts.
 STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

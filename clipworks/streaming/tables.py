@@ -21,7 +21,7 @@ from clipworks.sinks.parquet import parquet_options
 from clipworks.sinks.versions import OutputFolder, Version
 from clipworks.workspace import is_local
 
-# Rows count however late they come, so state cannot expire. It is kept on disk rather than on the heap.
+# State grows for as long as late rows must count, so it is kept on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +31,8 @@ _STATE_ON_DISK = {
 
 
 class LiveTable(ABC):
+    """A streaming DataFrame together with the folder that it is written to."""
+
     def __init__(self, stream: DataFrame, output: str | None):
         self.stream, self.spark = stream, stream.sparkSession
         self.folder = OutputFolder(self.spark, output).folder

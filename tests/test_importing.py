@@ -1,6 +1,6 @@
 import json
 
-from clipworks.queries import clips, intake, manifests
+from clipworks.queries import clips, intake, manifests, videos
 from clipworks.sinks.versions import OutputFolder
 from clipworks.sources.text import read_csv
 from tests.made_up import instance, noise_frames, video_file
@@ -12,7 +12,8 @@ def test_an_imported_dataset_is_a_collection_that_jobs_can_read(spark, tmp_path,
         "labels/b 2.json": json.dumps([{"gloss": "river", "instances": [instance("00042", [1, 1, 9, 9], "test")]}]),
         "labels/a.json": json.dumps([{"gloss": "no", "instances": [instance(42, [0, 0, 0, 0]), instance("7", None)]}]),
         "labels/c.json": "[",
-        "index.json": json.dumps({"00042": {"subset": "test", "action": [3, 1, 9]}}),
+        "index/2.json": json.dumps({"00042": {"subset": "test", "action": [3, 1, 9]}}),
+        "index/1.json": json.dumps({"00042": {"subset": "val", "action": [3, 1, 2]}}),
         "missing.txt": "7\n",
         "classes.txt": "3\triver\n4\tno\n",
         "videos/00042.mp4": video_file(noise_frames(6)),
@@ -21,13 +22,15 @@ def test_an_imported_dataset_is_a_collection_that_jobs_can_read(spark, tmp_path,
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
 
-    paths = (str(tmp_path / name) for name in ("videos", "labels", "index.json", "missing.txt", "classes.txt"))
+    paths = (str(tmp_path / name) for name in ("videos", "labels", "index", "missing.txt", "classes.txt"))
     counts = dict(intake.import_collection(spark, *paths, output).collect())
-    assert counts == {"annotations": 2, "clip_index": 1, "inbox_files": 6, "videos": 1, "vocabulary": 2}
+    assert counts == dict(annotations=2, clip_index=1, inbox_files=7, manifest_rows=3, videos=1, vocabulary=2)
     collection = OutputFolder(spark, output).latest().folder
     manifest = manifests.build_manifest(spark, collection).orderBy("entry_no").select("video_id", "gloss_encode")
     assert manifest.collect() == [("00042", 4), ("00042", 3)]
     assert_same_rows(clips.prepare_clips(spark, collection).drop("checksum"), [("00042", "test", "ok", 4)])
+    outcomes = videos.clean_videos(spark, collection).orderBy("row_no").collect()
+    assert [row.error for row in outcomes] == ["Crop failed", "File not found", None]
 
 
 def test_csv_rows_are_numbered_through_their_files_in_name_order(spark, tmp_path):
