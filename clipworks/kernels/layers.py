@@ -73,6 +73,22 @@ class Layers:
             shaped[name] = np.moveaxis(shaped[name].reshape(*kernel, n_in, n_out), (-1, -2), (0, 1)).copy()
         return shaped
 
+    def in_chunks(self, first_layers: Callable[[np.ndarray], np.ndarray], x: np.ndarray, size: int) -> np.ndarray:
+        """Apply a model's first layers to ``size`` rows at a time, which keeps their arrays in cache."""
+        cuts, outputs, ways_back = range(size, len(x), size), [], []
+        for chunk in np.split(x, cuts):
+            outputs.append(first_layers(chunk))
+            ways_back.append(self._way_back)
+            self._way_back = []
+
+        def back(dy: np.ndarray) -> None:
+            for part in reversed(np.split(dy, cuts)):
+                self._way_back = ways_back.pop()
+                self.backward(part)
+
+        self._note(back, has_weights=True)
+        return np.concatenate(outputs)
+
     def _product(self, x: np.ndarray, layer: str) -> np.ndarray:
         matrix, flat, is_first = self._values[f"{layer}.w"], x.reshape(-1, x.shape[-1]), not self._way_back
 

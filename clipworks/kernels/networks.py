@@ -54,15 +54,15 @@ class Packed(NamedTuple):
 
 def encode_frames(layers: Layers, frames: np.ndarray) -> np.ndarray:
     """128 features for each gray frame. A run of equal frames, as padding leaves, is encoded once."""
-    starts = np.flatnonzero(np.append(True, (frames[1:] != frames[:-1]).any(axis=(1, 2))))
-    at_once = len(starts) if layers.learning else max(1, _PIXELS_AT_ONCE // frames[0].size)
-    features = []
-    for first in range(0, len(starts), at_once):
-        x = frames[starts[first : first + at_once], :, :, None]
+
+    def encode(x: np.ndarray) -> np.ndarray:
         for layer, pool in zip(ENCODER_SHAPES, (2, 2, 1)):
             x = layers.image_conv(x, layer, pad=1, pool=pool)
-        features.append(layers.channel_means(x))
-    return layers.repeat(np.concatenate(features), np.diff(starts, append=len(frames)))
+        return layers.channel_means(x)
+
+    starts = np.flatnonzero(np.append(True, (frames[1:] != frames[:-1]).any(axis=(1, 2))))
+    features = layers.in_chunks(encode, frames[starts, :, :, None], max(1, _PIXELS_AT_ONCE // frames[0].size))
+    return layers.repeat(features, np.diff(starts, append=len(frames)))
 
 
 def motion_features(layers: Layers, packed: Packed) -> np.ndarray:

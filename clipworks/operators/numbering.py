@@ -54,3 +54,15 @@ def number_rows(
     if group_size:
         added.append(F.col("_size").alias(group_size))
     return local.join(offsets, keys).select(*rows.columns, *added)
+
+
+def number_at_random(rows: DataFrame, name: str, within: str, seed: int = 0) -> DataFrame:
+    """Number the videos of each group from 0, in the order of a hash of seed, group and id.
+
+    The order therefore survives task retries, and does not depend on how the rows are stored or
+    on how many tasks number them.
+    """
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), within, "video_id"))
+    n_blocks = 16 * rows.sparkSession.sparkContext.defaultParallelism
+    block = key_block("_draw", bits=64 - n_blocks.bit_length())
+    return number_rows(drawn, name, ["_draw", "video_id"], within=[within], block=block).drop("_draw")

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from clipworks.operators.index import newest_members, upsert_entries
 from clipworks.session import concurrently
 from clipworks.sinks.versions import OutputFolder, Version, tally
-from clipworks.sources.deliveries import accepted, annotation_entries, annotation_instances, index_members, vocabulary_lines
+from clipworks.sources.deliveries import (
+    accepted,
+    annotation_entries,
+    annotation_instances,
+    index_members,
+    vocabulary_lines,
+)
 from clipworks.sources.media import scan_folder, with_content
 from clipworks.sources.text import read_deliveries
 
