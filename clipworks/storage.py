@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable
 from functools import lru_cache
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -23,11 +24,23 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SHOW_PARTIAL_FILES = {"local", "hdfs"}
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system through which Spark reaches ``path``, and the path as an object of it."""
+    context = spark.sparkContext
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Spell out the file system that Spark would use for ``path``, so that tasks use the same."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    system, location = hadoop_path(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder, in any store that Spark can read."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 @lru_cache(maxsize=32)
