@@ -27,6 +27,15 @@ def is_finite_vector(values: Column | str, length: int) -> Column:
     return F.coalesce((F.array_size(values) == length) & all_finite(values), F.lit(False))
 
 
+def bisect(bounds: Column, value: Column, n_bounds: int) -> Column:
+    """How many of at most ``n_bounds`` ascending ``bounds`` do not exceed ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(n_bounds.bit_length()))]), F.lit(0), advance)
+
+
 def argmax(values: Column | str) -> Column:
     """The 0-based place of the largest value, the lowest on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -31,7 +31,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(keys), equal, how).drop(*keys.values())
 
 
-def attach_media(
+def attach_media(requests: DataFrame, media: DataFrame, key: str, **options: int) -> DataFrame:
+    """``join_media`` for requests of which many may have no media. Those are dropped before the rest is measured."""
+    return join_media(requests.join(media.select(key), key, "left_semi"), media, key, **options)
+
+
+def join_media(
     requests: DataFrame,
     media: DataFrame,
     key: str,
@@ -41,14 +46,13 @@ def attach_media(
 ) -> DataFrame:
     """Inner-join narrow ``requests`` to a scan of ``media``, which has one heavy row per key.
 
-    The requests that have media are stored and measured. If they are small enough to broadcast,
-    a large scan of media does not move at all. Otherwise it is shuffled once, still encoded and
-    never sorted, into partitions no larger than its splits.
+    The requests are stored and measured. If they are small enough to broadcast, a large scan of
+    media does not move at all. Otherwise it is shuffled once, still encoded and never sorted, into
+    partitions no larger than its splits.
     """
     size = Observation()
-    served = requests.join(media.select(key), key, "left_semi")
-    row_bytes = F.octet_length(F.to_json(F.struct(served.columns)))
-    served = materialize(served.observe(size, F.sum(row_bytes).alias("bytes")))
+    row_bytes = F.octet_length(F.to_json(F.struct(requests.columns)))
+    served = materialize(requests.observe(size, F.sum(row_bytes).alias("bytes")))
     if (size.get["bytes"] or 0) <= broadcast_limit:
         return spread(media, tasks_per_core).join(F.broadcast(served), key)
     tasks = task_count(media, tasks_per_core)

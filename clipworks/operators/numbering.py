@@ -11,12 +11,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipworks.functions.numbers import bisect
+from clipworks.workspace import materialize
+
+_BLOCKS_PER_CORE = 16
+
 
 def key_block(key: str, bits: int = 14) -> Column:
     """Blocks of ``2 ** bits`` consecutive integers. If the key is unique, no block has more rows."""
     return F.shiftright(key, bits)
 
 
+def _quantile_block(rows: DataFrame, key: str) -> Column:
+    """Blocks of about equally many rows, however dense or sparse the integers in ``key`` are."""
+    n_blocks = _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    shares = F.expr(f"array({', '.join(f'{n / n_blocks}D' for n in range(1, n_blocks))})")
+    bounds = rows.agg(F.percentile_approx(key, shares, 10 * n_blocks)).first()[0] or [0]
+    return bisect(F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})"), F.col(key), len(bounds))
+
+
 def number_rows(
     rows: DataFrame,
     counts: str | Mapping[str, Column],
@@ -30,14 +43,14 @@ def number_rows(
 
     ``counts`` is its name, or maps several names to a condition that earlier rows must meet.
     ``order_by`` must be unique within a group, and the ``within`` columns must not be null.
-    ``block`` must never fall as the order rises; the default suits row and line numbers.
+    ``block`` must never fall as the order rises; by default an integer key is cut at its quantiles.
     ``group_size`` names a further column, for the number of rows in the whole group.
 
-    ``rows`` are read twice, so store them first if they are costly to compute.
+    ``rows`` are read several times, so store them first if they are costly to compute.
     """
     counts = {counts: F.lit(True)} if isinstance(counts, str) else counts
     keys = ["_block", *within]
-    blocked = rows.withColumn("_block", key_block(order_by[0]) if block is None else block)
+    blocked = rows.withColumn("_block", _quantile_block(rows, order_by[0]) if block is None else block)
     earlier_blocks = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_rows = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
@@ -56,6 +69,12 @@ def number_rows(
     return local.join(offsets, keys).select(*rows.columns, *added)
 
 
+def number_by(rows: DataFrame, name: str, key: str) -> DataFrame:
+    """Number rows from 0 by a unique ``key`` of any type. They are computed once, into sampled ranges of it."""
+    ranges = materialize(rows.repartitionByRange(key).withColumn("_range", F.spark_partition_id()))
+    return number_rows(ranges, name, [key], block=F.col("_range")).drop("_range")
+
+
 def number_at_random(rows: DataFrame, name: str, within: str, seed: int = 0) -> DataFrame:
     """Number the videos of each group from 0, in the order of a hash of seed, group and id.
 
@@ -63,6 +82,6 @@ def number_at_random(rows: DataFrame, name: str, within: str, seed: int = 0) ->
     on how many tasks number them.
     """
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), within, "video_id"))
-    n_blocks = 16 * rows.sparkSession.sparkContext.defaultParallelism
+    n_blocks = _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     block = key_block("_draw", bits=64 - n_blocks.bit_length())
     return number_rows(drawn, name, ["_draw", "video_id"], within=[within], block=block).drop("_draw")

@@ -45,10 +45,18 @@ def _apply_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 def create_session(name: str = "clipworks") -> SparkSession:
     """A session for unattended jobs. Cluster size, memory and the shared folder come from spark-submit."""
     spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
-    _apply_unset(spark, _LARGE_ROWS | OPEN_WRITERS)
+    _apply_unset(spark, OPEN_WRITERS)
     return spark
 
 
+def expect_large_rows(spark: SparkSession) -> None:
+    """Make batches small enough for rows of media from now on, unless the user has chosen their sizes.
+
+    A DataFrame may be computed long after it was built, so this cannot be limited to a block.
+    """
+    _apply_unset(spark, _LARGE_ROWS)
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use ``settings`` within the block, except where the user has chosen otherwise."""

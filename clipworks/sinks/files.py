@@ -39,7 +39,7 @@ def copy_videos(videos: DataFrame, folder: str, folder_per: str | None = None) -
 class StagedVideos:
     """Videos written to a new folder of their own, from which they can be withdrawn again.
 
-    This is the only place where the library deletes files, and it deletes only those it wrote.
+    It deletes only files that it wrote itself.
     """
 
     def __init__(self, videos: DataFrame):

@@ -26,8 +26,9 @@ def parquet_options(schema: StructType) -> dict[str, str]:
     return options
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new table. An existing ``path`` is an error and is left as it is."""
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new table and return it as read from storage. An existing ``path`` is an error and is left as it is."""
     writer = rows.write.options(**parquet_options(rows.schema))
     with preferring(rows.sparkSession, OPEN_WRITERS if partition_by else {}):
         writer.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

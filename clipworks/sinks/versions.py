@@ -3,7 +3,8 @@
 Every run of a job writes into a new numbered subfolder and ends by writing ``summary.json`` there.
 Readers take the highest number that has a summary. So they see the old result until the new one
 is complete, a stopped run is never mistaken for a finished one, and no stale file can leak into a
-result. Old versions are left to the owner's retention policy.
+result. A version may also say that it *adds* to the one before it, which readers then take too. Old
+versions are left to the owner's retention policy.
 
 One job at a time may write to a folder.
 """
@@ -13,10 +14,10 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +30,7 @@ from clipworks.workspace import fresh_folder
 logger = logging.getLogger(__name__)
 
 _SUMMARY = "summary.json"
+_INPUTS = "inputs.txt"
 
 
 def tally(column: str, values: Iterable[str]) -> dict[str, Column]:
@@ -36,6 +38,13 @@ def tally(column: str, values: Iterable[str]) -> dict[str, Column]:
     return {value: F.count_if(F.col(column) == value) for value in values}
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A text that changes when any value in ``tables`` does, but not with the order or layout of their rows."""
+    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)")))
+    digests = (table.agg(F.lit(place), digest) for place, table in enumerate(tables))
+    return " ".join(row[1] for row in sorted(reduce(DataFrame.union, digests).collect()))
+
+
 @dataclass
 class Version:
     """The output of one run: named tables, other files and a report of figures."""
@@ -45,6 +54,7 @@ class Version:
     number: int
     report: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict, repr=False)
+    adds: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -66,16 +76,22 @@ class Version:
         if figures:
             observation = Observation()
             rows = rows.observe(observation, *(figure.alias(key) for key, figure in figures.items()))
-        write_parquet(rows, self.path(name), partition_by)
+        stored = write_parquet(rows, self.path(name), partition_by)
         if figures:
             self.report.update(observation.get)
         self.schemas[name] = rows.schema.toNullable().toDDL()
-        return self.table(name)
+        return stored
 
+    def stage(self, name: str, inputs: str, job: Callable[[str], Version]) -> Version:
+        """Run ``job`` with the subfolder ``name`` as its output, unless it has finished there on the same ``inputs``.
 
-def read_across(versions: Iterable[Version], name: str) -> DataFrame:
-    """The rows of the table ``name`` in all of ``versions``."""
-    return reduce(DataFrame.unionByName, (version.table(name) for version in versions))
+        ``inputs`` must name all that the result depends on: a ``fingerprint``, settings, earlier stages' folders.
+        """
+        done = OutputFolder(self.spark, self.path(name)).latest()
+        if not (done and storage.exists(noted := done.path(_INPUTS)) and storage.read_bytes(noted) == inputs.encode()):
+            done = job(self.path(name))
+            storage.write_bytes(done.path(_INPUTS), inputs.encode())
+        return done
 
 
 class OutputFolder:
@@ -99,14 +115,31 @@ class OutputFolder:
             if storage.exists(version.path(_SUMMARY)):
                 summary = json.loads(storage.read_bytes(version.path(_SUMMARY)))
                 version.report, version.schemas = summary["report"], summary["tables"]
+                version.adds = summary.get("adds", False)
                 yield version
 
     def latest(self) -> Version | None:
         """The current result, if any run has finished."""
         return next(self.newest_first(), None)
 
+    def current(self) -> list[Version]:
+        """The latest version and, for as long as one adds to its predecessor, those before it."""
+        versions = []
+        for version in self.newest_first():
+            versions.append(version)
+            if not version.adds:
+                break
+        return versions
+
+    def table(self, name: str) -> DataFrame:
+        """The current rows of a table, from all the versions that hold some."""
+        versions = self.current()
+        if not versions or any(name not in version.schemas for version in versions):
+            raise FileNotFoundError(f"No job has published {name} in {self.folder}.")
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (x.table(name) for x in versions))
+
     @contextmanager
-    def new_version(self, *, resume: bool = False) -> Iterator[Version]:
+    def new_version(self, *, resume: bool = False, adds: bool = False) -> Iterator[Version]:
         """An empty version, published if the block ends without an error.
 
         With ``resume``, the folder of a last run that did not finish is taken over instead.
@@ -114,8 +147,9 @@ class OutputFolder:
         last = self._version(max(self._numbers(), default=0))
         stopped = last.number > 0 and not storage.exists(last.path(_SUMMARY))
         version = last if resume and stopped else self._version(last.number + 1)
+        version.adds = adds
         yield version
-        summary = {"report": version.report, "tables": version.schemas}
+        summary = {"report": version.report, "tables": version.schemas, "adds": adds}
         storage.write_bytes(version.path(_SUMMARY), json.dumps(summary, indent=2).encode())
         logger.info("Published %s: %s", version.folder, version.report)
 

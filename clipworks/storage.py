@@ -6,10 +6,11 @@ video or one summary file, and works the same inside and outside tasks.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
@@ -68,10 +69,17 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def list_folder(uri: str) -> list[fs.FileInfo]:
-    """The direct children of a folder; none if it does not exist."""
+def list_folder(uri: str) -> Iterator[fs.FileInfo]:
+    """The direct children of a folder; none if it does not exist.
+
+    A mounted folder is streamed, whatever its size. Arrow lists a folder of any other store at once.
+    """
     system, path = resolve(uri)
-    return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    if system.type_name != "local":
+        yield from system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    elif exists(uri):
+        with os.scandir(path) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
 
 
 def read_bytes(uri: str) -> bytes:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,26 +12,21 @@ from clipworks import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-@cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="clipworks-", ignore_cleanup_errors=True)
-
-
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset. It then gets a folder that lasts as long as the process.
+    Only a local session may leave it unset. It then gets a folder in its warehouse.
     """
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return _single_machine_folder().name
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/clipworks"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,9 +34,26 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return storage.qualify(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:16]}")
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which cuts their lineage."""
     spark = rows.sparkSession
     location = fresh_folder(spark, "table")
-    rows.write.parquet(location, partitionBy=list(partition_by) or None)
+    rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+class Scratch:
+    """Hands out new folders that are needed only within a ``with`` block, and removes just those when it ends."""
+
+    def __enter__(self) -> Self:
+        self._made = []
+        return self
+
+    def folder(self, spark: SparkSession) -> str:
+        location = fresh_folder(spark, "scratch")
+        self._made.append(storage.hadoop_path(spark, location))
+        return location
+
+    def __exit__(self, *_) -> None:
+        for system, path in self._made:
+            system.delete(path, True)
