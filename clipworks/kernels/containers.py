@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import io
 import struct
+import sys
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 
@@ -18,14 +18,22 @@ try:
 except ImportError:
     av = None
 
-_RAW_MAGIC = b"RVID"
-_RAW_HEADER = struct.Struct("<4s4H")
+RAW_MAGIC = b"RVID"
+RAW_HEADER = struct.Struct("<4s4H")
 _RAW_MAX_DECLARED_FRAMES = 0xFFFF
 _INFLATED_BYTES_AT_ONCE = 32 << 20
 _FRAMES_AT_ONCE = 32
+_NO_END = sys.maxsize
 # H.264 settings for cropped videos: the quickest preset, at the encoder's usual quality.
 _H264_OPTIONS = {"preset": "ultrafast", "crf": "23"}
 
+# The number of a first frame, and frames of shape [n, height, width, 3] that hold B, G, R.
+_Piece = tuple[int, np.ndarray]
+
+
+class EncodingError(Exception):
+    """The encoder refused a video or failed on it."""
+
 
 class _BrokenStream(Exception):
     """None of the video's frames can be trusted, not even those decoded so far."""
@@ -40,43 +48,63 @@ class Video(ABC):
     declared_frames: int
     height: int
     width: int
-    _only_piece: np.ndarray | None = field(default=None, init=False, repr=False)
+    _counted: range = field(default=range(0), init=False, repr=False)
+    _kept: list[_Piece] = field(default_factory=list, init=False, repr=False)
 
     @abstractmethod
-    def _decode(self) -> Iterator[np.ndarray]:
-        """All frames in order, in arrays of shape [n, height, width, 3] that hold B, G, R."""
+    def _decode(self, start: int, stop: int) -> Iterator[_Piece]:
+        """The frames numbered from ``start`` to before ``stop``, in order."""
 
     @abstractmethod
     def encode_gray(self, pieces: Iterable[np.ndarray], height: int, width: int) -> bytes:
-        """A file of this format and frame rate, with a gray frame in place of each readable one."""
+        """A file of this format and frame rate that holds the given gray frames. May raise ``EncodingError``."""
 
-    @cached_property
-    def n_readable(self) -> int:
-        """The number of frames that decode, whatever is declared."""
-        count = 0
+    def readable(self, start: int = 0, stop: int = _NO_END) -> np.ndarray:
+        """The numbers in a range of the frames that decode, whatever is declared.
+
+        Unless they are too large, the frames are kept, so that reading them takes no second pass.
+        """
+        kept, end = [], start
         try:
-            for piece in self._decode():
-                self._only_piece = piece if count == 0 else None
-                count += len(piece)
+            for first, piece in self._decode(start, stop) if start < stop else ():
+                end = first + len(piece)
+                if (end - start) * piece[0].nbytes <= _INFLATED_BYTES_AT_ONCE:
+                    kept.append((first, piece))
         except _BrokenStream:
-            return 0
-        return count
+            return np.arange(0)
+        self._counted, self._kept = range(start, start + sum(len(piece) for _, piece in kept)), kept
+        return np.arange(start, end)
+
+    @property
+    def n_readable(self) -> int:
+        return len(self.readable())
 
     def frames(self, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield frame numbers and their frames, a few at a time.
 
         ``wanted`` are numbers of readable frames that never fall but may repeat; by default all.
         """
-        wanted = np.arange(self.n_readable) if wanted is None else wanted
-        pieces = self._decode() if self._only_piece is None else iter([self._only_piece])
-        first = 0
-        while len(wanted):
-            piece = next(pieces)
+        wanted = self.readable() if wanted is None else wanted
+        if not len(wanted):
+            return
+        start, last = int(wanted[0]), int(wanted[-1])
+        is_kept = start in self._counted and last in self._counted
+        for first, piece in self._kept if is_kept else self._decode(start, last + 1):
             here, wanted = np.split(wanted, [np.searchsorted(wanted, first + len(piece))])
-            for start in range(0, len(here), _FRAMES_AT_ONCE):
-                numbers = here[start : start + _FRAMES_AT_ONCE]
-                yield numbers, piece[numbers - first]
-            first += len(piece)
+            yield from _few_at_a_time(here, first, piece)
+            if not len(wanted):
+                return
+
+    def stream(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All ``frames`` in a single pass, of a video that is already known to be readable."""
+        for first, piece in self._decode(0, _NO_END):
+            yield from _few_at_a_time(first + np.arange(len(piece)), first, piece)
+
+
+def _few_at_a_time(wanted: np.ndarray, first: int, piece: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for start in range(0, len(wanted), _FRAMES_AT_ONCE):
+        numbers = wanted[start : start + _FRAMES_AT_ONCE]
+        yield numbers, piece[numbers - first]
 
 
 class RawVideo(Video):
@@ -88,14 +116,15 @@ class RawVideo(Video):
 
     @classmethod
     def open(cls, content: bytes) -> RawVideo | None:
-        if len(content) < _RAW_HEADER.size or not content.startswith(_RAW_MAGIC):
+        if len(content) < RAW_HEADER.size or not content.startswith(RAW_MAGIC):
             return None
-        return cls(content, *_RAW_HEADER.unpack_from(content)[1:])
+        return cls(content, *RAW_HEADER.unpack_from(content)[1:])
 
-    def _decode(self) -> Iterator[np.ndarray]:
-        frame_bytes = self.height * self.width * 3
+    def _decode(self, start: int, stop: int) -> Iterator[_Piece]:
+        """Goes on to the end of the stream, where damage anywhere in it shows."""
+        frame_bytes, first = self.height * self.width * 3, 0
         piece_bytes = max(1, _INFLATED_BYTES_AT_ONCE // frame_bytes) * frame_bytes
-        inflater, unread = zlib.decompressobj(), memoryview(self.content)[_RAW_HEADER.size :]
+        inflater, unread = zlib.decompressobj(), memoryview(self.content)[RAW_HEADER.size :]
         while not inflater.eof:
             try:
                 piece = inflater.decompress(unread, piece_bytes)
@@ -105,13 +134,18 @@ class RawVideo(Video):
             if len(piece) < piece_bytes and not inflater.eof:
                 raise _BrokenStream
             whole = len(piece) - len(piece) % frame_bytes
-            yield np.frombuffer(piece, np.uint8, whole).reshape(-1, self.height, self.width, 3)
+            frames = np.frombuffer(piece, np.uint8, whole).reshape(-1, self.height, self.width, 3)
+            if len(inside := frames[max(start - first, 0) : max(stop - first, 0)]):
+                yield max(start, first), inside
+            first += len(frames)
 
     def encode_gray(self, pieces: Iterable[np.ndarray], height: int, width: int) -> bytes:
-        deflater = zlib.compressobj(level=1)
-        body = [deflater.compress(np.repeat(piece, 3).tobytes()) for piece in pieces]
-        declared = min(self.n_readable, _RAW_MAX_DECLARED_FRAMES)
-        return b"".join([_RAW_HEADER.pack(_RAW_MAGIC, self.fps, declared, height, width), *body, deflater.flush()])
+        deflater, body, n_frames = zlib.compressobj(level=1), [], 0
+        for piece in pieces:
+            body.append(deflater.compress(np.repeat(piece, 3).tobytes()))
+            n_frames += len(piece)
+        declared = min(n_frames, _RAW_MAX_DECLARED_FRAMES)
+        return b"".join([RAW_HEADER.pack(RAW_MAGIC, self.fps, declared, height, width), *body, deflater.flush()])
 
 
 class Mp4Video(Video):
@@ -125,22 +159,44 @@ class Mp4Video(Video):
                 return cls(content, round(track.average_rate or 0), track.frames, track.height, track.width)
         return None
 
-    def _decode(self) -> Iterator[np.ndarray]:
+    def _decode(self, start: int, stop: int) -> Iterator[_Piece]:
+        """Seeks to the key frame before ``start``, whose time gives its number, and ends at ``stop``."""
         with suppress(av.FFmpegError), av.open(io.BytesIO(self.content)) as file:
+            track = file.streams.video[0]
+            origin, frames_per_tick = track.start_time or 0, (track.average_rate or 0) * track.time_base
+            number = None if start and frames_per_tick else 0
+            if number is None:
+                file.seek(origin + int(start / frames_per_tick), stream=track)
             for frame in file.decode(video=0):
-                yield frame.to_ndarray(format="bgr24", width=self.width, height=self.height)[None]
+                if number is None:
+                    number = min(round((frame.pts - origin) * frames_per_tick), start)
+                if number >= start:
+                    yield number, frame.to_ndarray(format="bgr24", width=self.width, height=self.height)[None]
+                if (number := number + 1) >= stop:
+                    return
+
+    def frames(self, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return self.stream() if wanted is None else super().frames(wanted)
 
     def encode_gray(self, pieces: Iterable[np.ndarray], height: int, width: int) -> bytes:
         encoded = io.BytesIO()
-        with av.open(encoded, "w", format="mp4") as file:
-            track = file.add_stream("libx264", rate=self.fps, options=_H264_OPTIONS)
-            track.width, track.height, track.pix_fmt = width, height, "gray"
-            for gray in (gray for piece in pieces for gray in piece):
-                file.mux(track.encode(av.VideoFrame.from_ndarray(np.ascontiguousarray(gray), format="gray")))
-            file.mux(track.encode())
+        try:
+            with av.open(encoded, "w", format="mp4") as file:
+                track = file.add_stream("libx264", rate=self.fps, options=_H264_OPTIONS)
+                track.width, track.height, track.pix_fmt = width, height, "gray"
+                for gray in (gray for piece in pieces for gray in piece):
+                    file.mux(track.encode(av.VideoFrame.from_ndarray(np.ascontiguousarray(gray), format="gray")))
+                file.mux(track.encode())
+        except (av.FFmpegError, ValueError) as error:
+            raise EncodingError(f"Encoding failed: {error}") from error
         return encoded.getvalue()
 
 
+def lacks_codec(content: bytes | None) -> bool:
+    """Whether this is an MP4 file with a movie box, which stays closed only because ``av`` is not installed."""
+    return av is None and content is not None and content[4:8] == b"ftyp" and b"moov" in content
+
+
 def open_video(content: bytes | None) -> Video | None:
     """The video in a file, or None unless it has a whole header and frames of some size."""
     video = content and (RawVideo.open(content) or Mp4Video.open(content))

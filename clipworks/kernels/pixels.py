@@ -23,7 +23,7 @@ def trim(video: Video | None, start: int | None, end: int | None) -> np.ndarray:
     """
     if video is None or start is None or end is None:
         return np.arange(0)
-    return np.arange(max(start, 0), min(end, video.declared_frames - 1, video.n_readable))
+    return video.readable(max(start, 0), min(end, video.declared_frames - 1))
 
 
 def sample(kept: np.ndarray, n_slots: int) -> np.ndarray:
@@ -97,11 +97,3 @@ def load_tensor(shape: Sequence[int | None] | None, data: bytes | None, dtype: s
 
 def normalize(gray: np.ndarray) -> np.ndarray:
     return gray / np.float32(255)
-
-
-def into_range(frames: np.ndarray) -> np.ndarray:
-    """Scale down frames that were stored without being normalized, and leave all others as they are.
-
-    In training, the gradient of one such clip would swamp those of its whole batch.
-    """
-    return frames / max(1, np.abs(frames).max())

@@ -44,9 +44,9 @@ def first_failures(log: DataFrame, k: int = 10) -> DataFrame:
 
     Spark applies the rank limit in every task before the shuffle, so a huge run sends few rows.
     """
-    rank = F.row_number().over(Window.partitionBy("run_id").orderBy("attempt_id"))
-    ranked = failures(log).select("run_id", rank.alias("rank"), "attempt_id", "video_id", "error")
-    return ranked.where(F.col("rank") <= k)
+    rank = F.dense_rank().over(Window.partitionBy("run_id").orderBy("attempt_id"))
+    ranked = log.where("ok IS NOT TRUE").select("run_id", rank.alias("rank"), "attempt_id", "video_id", "error")
+    return ranked.where(F.col("rank") <= k).distinct()
 
 
 def video_status(attempts: DataFrame) -> DataFrame:

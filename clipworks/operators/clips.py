@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from clipworks.arrow import Record, map_records
 from clipworks.functions.boxes import MARGIN_PERCENT, grow_box
 from clipworks.kernels import pixels
-from clipworks.kernels.containers import open_video
+from clipworks.kernels.containers import lacks_codec, open_video
 from clipworks.operators.index import clip_entries
 from clipworks.sources.media import read_video
 
 FRAMES_PER_CLIP = 32
 FRAME_SIZE = 112
-STATUSES = ("ok", "no_box", "no_frames", "empty_crop")
+STATUSES = ("ok", "no_box", "no_codec", "no_frames", "empty_crop")
 # The columns by which prepared clips are stored.
 CLIP_FOLDERS = ("status", "part")
 
@@ -58,7 +58,9 @@ def cut_clip(record: Record, clip_format: ClipFormat) -> Cut:
         return Cut("not_indexed")
     if record["window"] is None:
         return Cut("no_box")
-    video = open_video(read_video(record))
+    if lacks_codec(content := read_video(record)):
+        return Cut("no_codec")
+    video = open_video(content)
     kept = pixels.trim(video, record["start_frame"], record["end_frame"])
     if not len(kept):
         return Cut("no_frames")

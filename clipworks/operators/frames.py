@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clipworks.arrow import Record, map_records, spread
 from clipworks.functions.boxes import MARGIN_PERCENT, grow_box
 from clipworks.kernels import pixels
-from clipworks.kernels.containers import Video, open_video
+from clipworks.kernels.containers import Video, lacks_codec, open_video
 from clipworks.operators.clips import FRAME_SIZE, FRAMES_PER_CLIP
 from clipworks.operators.joins import attach_media
 from clipworks.sources.media import read_video, video_columns
@@ -33,9 +33,9 @@ def _frame_rows(numbers: np.ndarray, frames: np.ndarray) -> Iterator[Record]:
 
 def _expand(videos: DataFrame, rows_of: Callable[[Video, Record], Iterator[Record]], *adds: str) -> DataFrame:
     def expand(record: Record) -> Iterator[Record]:
-        video = open_video(read_video(record))
+        video = open_video(content := read_video(record))
         rows = rows_of(video, record) if video else iter(())
-        yield next(rows, {"status": "no_frames"})
+        yield next(rows, {"status": "no_codec" if lacks_codec(content) else "no_frames"})
         yield from rows
 
     return map_records(videos, expand, ", ".join([*adds, _FRAME]), carry=["video_id"])

@@ -5,21 +5,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipworks.arrow import Record, map_records, spread
+from clipworks.arrow import Record, map_records, task_count
 from clipworks.functions.boxes import MARGIN_PERCENT, fits_frame, grow_box, is_whole_box, parse_box
-from clipworks.functions.numbers import div
 from clipworks.kernels import pixels
-from clipworks.kernels.containers import Video, open_video
+from clipworks.kernels.containers import RAW_HEADER, RAW_MAGIC, EncodingError, Video, lacks_codec, open_video
 from clipworks.operators.joins import attach_media, lookup
 from clipworks.sinks.files import write_video
 from clipworks.sources.media import read_video, video_columns
+from clipworks.workspace import materialize
 
 # The reasons for which a video is rejected, in the order in which they are checked.
 _VERDICT = """
     CASE WHEN length IS NULL THEN 'File not found'
+         WHEN lacks_codec THEN 'Codec not installed'
          WHEN fps IS NULL THEN 'Cannot open video'
          WHEN n_readable = 0 THEN 'Cannot read frames'
          WHEN fps = 0 OR declared_frames = 0 THEN 'Invalid video properties' END
@@ -32,32 +33,45 @@ def _header(video: Video) -> Record:
     return {"fps": video.fps, "declared_frames": video.declared_frames, "height": video.height, "width": video.width}
 
 
-def read_headers(videos: DataFrame) -> DataFrame:
-    """The frame rate, declared frame count and frame size of each video that opens."""
+def read_headers(videos: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The frame rate, declared frame count and frame size of each ``wanted`` video that opens.
+
+    Of a file in the raw container, only the header leaves the scan.
+    """
 
     def read(record: Record) -> Iterator[Record]:
         if video := open_video(read_video(record)):
             yield _header(video)
 
-    return map_records(video_columns(videos), read, _HEADER, carry=["video_id"])
+    if "content" in videos.columns:
+        is_raw = F.substring("content", 1, len(RAW_MAGIC)) == RAW_MAGIC
+        header = F.when(is_raw, F.substring("content", 1, RAW_HEADER.size)).otherwise(F.col("content"))
+        videos = videos.withColumn("content", header)
+    return map_records(listed_videos(wanted, videos), read, _HEADER, carry=["video_id"])
+
 
+def listed_videos(manifest: DataFrame, videos: DataFrame) -> DataFrame:
+    """The video table of just the videos that a manifest lists, shared among the cores."""
+    return attach_media(manifest.select("video_id").distinct(), video_columns(videos), "video_id")
 
-def probe_videos(videos: DataFrame, *, keep_media: bool = False) -> DataFrame:
-    """Each file's ``length``, number of readable frames and, if it opens, its header.
 
-    With ``keep_media`` the result is still a video table.
+def probe_videos(videos: DataFrame, *, keep_media: bool = False, count_frames: bool = False) -> DataFrame:
+    """Each file's ``length``, ``n_readable`` and, if it opens, its header.
+
+    Counting stops at the first readable frame unless ``count_frames``. With ``keep_media`` the
+    result is still a video table.
     """
 
     def probe(record: Record) -> Iterator[Record]:
         content = read_video(record)
-        found = {"length": None if content is None else len(content), "n_readable": 0}
+        found = {"length": None if content is None else len(content), "lacks_codec": lacks_codec(content)}
         if video := open_video(content):
-            found |= _header(video) | {"n_readable": video.n_readable}
-        yield found
+            found |= _header(video) | {"n_readable": video.n_readable if count_frames else len(video.readable(stop=1))}
+        yield {"n_readable": 0} | found
 
     videos = video_columns(videos)
     carry = videos.columns if keep_media else ["video_id"]
-    return map_records(spread(videos), probe, f"length bigint, n_readable int, {_HEADER}", carry)
+    return map_records(videos, probe, f"length bigint, lacks_codec boolean, n_readable int, {_HEADER}", carry)
 
 
 def with_verdict(probed: DataFrame) -> DataFrame:
@@ -100,56 +114,86 @@ def judge_rows(manifest: DataFrame, probed: DataFrame) -> DataFrame:
     return boxed.select("row_no", "video_id", "box", error.alias("error"))
 
 
+def box_bundles(rows: DataFrame, videos: DataFrame, size: int) -> DataFrame:
+    """The distinct boxes of ``rows`` in bundles of about ``size``, each joined to its video.
+
+    ``boxes`` lists each ``box`` with its ``last_row``, newest first, and a video's very newest is in
+    ``bundle`` 0 of its ``n_bundles``. Further bundles are shared out, so that a video with very many
+    boxes keeps many tasks busy.
+    """
+    boxes = rows.groupBy("video_id", "box").agg(F.max("row_no").alias("last_row"))
+    sizes = boxes.groupBy("video_id").agg(F.expr("max(last_row) AS newest"), F.expr(f"ceil(count(*) / {size}) n_bundles"))
+    bundle = F.expr("IF(last_row = newest, 0, pmod(xxhash64(box), n_bundles)) AS bundle")
+    grouped = lookup(boxes, sizes, "video_id").groupBy("video_id", "n_bundles", bundle)
+    bundles = materialize(grouped.agg(F.expr("sort_array(collect_list(struct(last_row, box)), false) AS boxes")))
+    joined = attach_media(bundles.where("bundle = 0"), video_columns(videos), "video_id")
+    if (further := bundles.where("bundle > 0")).isEmpty():
+        return joined
+    further = attach_media(further, video_columns(videos), "video_id")
+    return joined.union(further.repartition(task_count(videos), "video_id", "bundle"))
+
+
 def _crop_to_boxes(record: Record, folder: str) -> Iterator[Record]:
-    """Decode a video once for a bundle of its boxes, newest first. The very newest gives the file.
+    """Decode a video once for a bundle of its boxes. The video's newest box gives the file.
 
     A crop's checksum is linear in its pixels, so two sums over time, which are gathered while the
     frames pass to the encoder, are enough for any box.
     """
-    video = open_video(read_video(record))
+    video, n_frames = open_video(read_video(record)), 0
     total, by_time = np.zeros((2, video.height, video.width), np.int64)
-    windows = [np.s_[..., y1:y2, x1:x2] for x1, y1, x2, y2 in record["boxes"]]
-
-    def first_crop() -> Iterator[np.ndarray]:
-        for numbers, frames in video.frames():
-            gray = pixels.to_gray(frames)
-            total[:] += gray.sum(axis=0, dtype=np.int64)
-            by_time[:] += np.einsum("t,tyx->yx", numbers, gray)
-            yield gray[windows[0]]
-
-    content = video.encode_gray(first_crop(), *total[windows[0]].shape)
-    location = write_video(folder, record["video_id"], content) if record["bundle"] == 0 else None
-    for box, window in zip(record["boxes"], windows):
+    boxes = [listed["box"] for listed in record["boxes"]]
+    windows = [np.s_[..., y1:y2, x1:x2] for x1, y1, x2, y2 in boxes]
+
+    def measure(numbers: np.ndarray, frames: np.ndarray) -> np.ndarray:
+        nonlocal n_frames
+        gray = pixels.to_gray(frames)
+        total[:] += gray.sum(axis=0, dtype=np.int64)
+        by_time[:] += np.einsum("t,tyx->yx", numbers, gray)
+        n_frames += len(gray)
+        return gray
+
+    written = {}
+    if record["bundle"] == 0:
+        try:
+            crops = (measure(*piece)[windows[0]] for piece in video.stream())
+            written["location"] = write_video(folder, record["video_id"], video.encode_gray(crops, *total[windows[0]].shape))
+        except EncodingError as error:
+            yield {"box": boxes[0], "encoding_error": str(error)}
+            return
+    else:
+        for piece in video.stream():
+            measure(*piece)
+    for box, window in zip(boxes, windows):
         height, width = total[window].shape
         checksum = pixels.checksums(total[window][None])[0] + height * width * by_time[window].sum()
-        measures = {"n_frames": video.n_readable, "height": height, "width": width, "checksum": checksum}
-        yield {"box": box, "location": location, **measures}
-        location = None
+        yield {"box": box, "n_frames": n_frames, "height": height, "width": width, "checksum": checksum, **written}
+        written = {}
 
 
 def crop_gray_videos(judged: DataFrame, videos: DataFrame, folder: str) -> DataFrame:
     """Crop each video to every distinct box that passed ``judge_rows``, in gray, and measure the result.
 
-    The crop for a video's last such row is written to ``folder`` when the result is computed, and
-    its row has the ``location``. However often the manifest repeats a box, it is cut once.
+    The crop for a video's last such row is written to ``folder`` when the result is computed. Its
+    row has the ``location``, or else an ``encoding_error``. However often the manifest repeats a
+    box, it is cut once.
     """
-    boxes = judged.where("error IS NULL").groupBy("video_id", "box").agg(F.max("row_no").alias("last_row"))
-    age = F.row_number().over(Window.partitionBy("video_id").orderBy(F.desc("last_row"))) - 1
-    bundles = (
-        boxes.withColumn("age", age)
-        .groupBy("video_id", div("age", _BOXES_PER_DECODE).alias("bundle"))
-        .agg(F.expr("sort_array(collect_list(struct(age, box))).box AS boxes"))
-    )
     return map_records(
-        attach_media(bundles, video_columns(videos), "video_id"),
+        box_bundles(judged.where("error IS NULL"), videos, _BOXES_PER_DECODE),
         lambda record: _crop_to_boxes(record, folder),
-        "box array<int>, n_frames int, height int, width int, checksum bigint, location string",
+        "box array<int>, n_frames int, height int, width int, checksum bigint, location string, encoding_error string",
         carry=["video_id"],
     )
 
 
 def row_outcomes(judged: DataFrame, crops: DataFrame) -> DataFrame:
-    """Each manifest row's ``ok`` and ``error``, with the measures of its crop if it has one."""
-    return lookup(judged, crops, ["video_id", "box"], "left").selectExpr(
+    """Each manifest row's ``ok`` and ``error``, with the measures of its crop if it has one.
+
+    A video that could not be encoded has no file, so none of its rows succeeds.
+    """
+    unwritten = crops.where("encoding_error IS NOT NULL").select("video_id", "encoding_error")
+    rows = lookup(judged, unwritten, "video_id", "left").selectExpr(
+        "row_no", "video_id", "coalesce(error, encoding_error) AS error", "IF(encoding_error IS NULL, box, NULL) AS box"
+    )
+    return lookup(rows, crops, ["video_id", "box"], "left").selectExpr(
         "row_no", "video_id", "error IS NULL AS ok", "error", "n_frames", "height", "width", "checksum"
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,19 @@ from clipworks.operators import manifest as manifests
 from clipworks.operators.attempts import outcome_figures, video_status
 from clipworks.operators.joins import attach_media
 from clipworks.operators.manifest import EXPORTED_SPLITS, in_splits, normalize_ids
-from clipworks.operators.videos import crop_gray_videos, judge_rows, probe_videos, row_outcomes, verify_listed
+from clipworks.operators.videos import (
+    crop_gray_videos,
+    judge_rows,
+    listed_videos,
+    probe_videos,
+    row_outcomes,
+    verify_listed,
+)
 from clipworks.plans.manifests import build_manifest, read_work_list
 from clipworks.session import concurrently
 from clipworks.sinks.files import StagedVideos, copy_videos, write_descriptor
 from clipworks.sinks.text import write_csv, write_lines
-from clipworks.sinks.versions import OutputFolder, Version
+from clipworks.sinks.versions import OutputFolder, Version, fingerprint
 from clipworks.sources.media import video_columns
 from clipworks.workspace import materialize
 
@@ -28,7 +35,8 @@ EXPORT_ROOT = "data"
 
 def verify_media(manifest: DataFrame, videos: DataFrame, output: str | None = None) -> Version:
     """Publish the table ``verdicts``: whether each listed video exists, opens and can be read."""
-    verdicts = verify_listed(normalize_ids(manifest), probe_videos(videos))
+    manifest = normalize_ids(manifest)
+    verdicts = verify_listed(manifest, probe_videos(listed_videos(manifest, videos)))
     with OutputFolder(manifest.sparkSession, output).new_version() as version:
         version.save("verdicts", verdicts, {"n_valid": F.count_if("ok"), "n_invalid": F.expr("count_if(NOT ok)")})
     return version
@@ -43,7 +51,7 @@ def clean_videos(manifest: DataFrame, videos: DataFrame, output: str | None = No
     """
     manifest = normalize_ids(manifest)
     with OutputFolder(manifest.sparkSession, output).new_version() as version:
-        judged = judge_rows(manifest, version.save("probes", probe_videos(videos)))
+        judged = judge_rows(manifest, version.save("probes", probe_videos(listed_videos(manifest, videos))))
         crops = version.save("crops", crop_gray_videos(judged, videos, version.path("processed_videos")))
 
         def log_outcomes() -> None:
@@ -51,7 +59,7 @@ def clean_videos(manifest: DataFrame, videos: DataFrame, output: str | None = No
             if version.report["n_failed"]:
                 write_csv(outcomes.where("NOT ok"), version.path("failures"), ["row_no"], columns=["video_id", "error"])
 
-        cleaned = manifests.keep_videos(manifest, crops)
+        cleaned = manifests.keep_videos(manifest, processed_videos(version))
         _, n_kept = concurrently(
             version.spark, log_outcomes, lambda: write_csv(cleaned, version.path("manifest"), ["row_no"])
         )
@@ -118,21 +126,17 @@ def annotations_to_dataset(
     """Run ``build_manifest``, ``clean_videos`` and ``export_dataset``, each on what the one before wrote.
 
     Their outputs are the folders ``built``, ``cleaned`` and ``exported``, and the table ``kept``
-    counts what each stage left. After a stop, calling this again skips the stages that finished.
+    counts what each stage left. After a stop, calling this again skips the stages that finished, if
+    their input is unchanged; telling that costs one more read of it.
     """
-    spark = annotations.sparkSession
-    with OutputFolder(spark, output).new_version(resume=True) as version:
-
-        def stage(name: str, job: Callable[[str], Version]) -> Version:
-            return OutputFolder(spark, version.path(name)).latest() or job(version.path(name))
-
-        built = stage("built", lambda folder: build_manifest(annotations, exclusions, vocabulary, folder))
+    with OutputFolder(annotations.sparkSession, output).new_version(resume=True) as version:
+        labelling = annotations, exclusions, vocabulary
+        built = version.stage("built", fingerprint(*labelling), partial(build_manifest, *labelling))
         work_list = materialize(read_work_list(built))
-        cleaned = stage("cleaned", lambda folder: clean_videos(work_list, videos, folder))
-        usable = manifests.keep_videos(work_list, processed_videos(cleaned))
-        exported = stage(
-            "exported", lambda folder: export_dataset(usable, processed_videos(cleaned), vocabulary, folder)
-        )
+        cleaned = version.stage("cleaned", built.folder + fingerprint(videos), partial(clean_videos, work_list, videos))
+        files = processed_videos(cleaned)
+        usable = manifests.keep_videos(work_list, files)
+        exported = version.stage("exported", cleaned.folder, partial(export_dataset, usable, files, vocabulary))
         stages = {
             "n_instances": manifests.flatten_annotations(annotations),
             "n_manifest": work_list,

@@ -1,3 +1,4 @@
+from fractions import Fraction
 from unittest.mock import MagicMock
 
 import numpy as np
@@ -66,25 +67,54 @@ def test_damaged_files_never_raise(place, junk, cut):
     assert (video and video.n_readable) == (expected and len(expected.frames))
 
 
-def test_mp4_goes_through_the_codec_package_and_keeps_frames_before_damage(monkeypatch):
-    # The file and the package are made up for the test: no real codec runs.
-    content, frames = b"\0\0\0\x18ftypisom", noise_frames(3)
-    monkeypatch.setattr(containers, "av", None)
-    assert containers.open_video(content) is None
+# The file and the package below are made up for the tests: no real codec runs.
+MP4 = b"\0\0\0\x0cftypisom\0\0\0\x08moov"
+
+
+def install_codec(monkeypatch, frames):
+    """A package that gives ``frames``, every tenth a key frame, and then meets damage. It notes what it decodes."""
+
+    def seek(ticks, stream):
+        file.position = ticks // 100 // 10 * 10
 
     def decode(video):
-        yield from (MagicMock(**{"to_ndarray.return_value": frame}) for frame in frames)
+        first, file.position = file.position, 0
+        for t in range(first, len(frames)):
+            file.decoded.append(t)
+            yield MagicMock(pts=100 * t, **{"to_ndarray.return_value": frames[t]})
         raise EOFError
 
     av = MagicMock(FFmpegError=EOFError)
     file = av.open.return_value.__enter__.return_value
-    file.streams.video, file.decode = [MagicMock(average_rate=29.97, frames=5, height=12, width=20)], decode
+    timing = {"average_rate": Fraction(2997, 100), "time_base": Fraction(1, 2997), "start_time": None}
+    file.streams.video = [MagicMock(frames=len(frames) + 2, height=12, width=20, **timing)]
+    file.seek, file.decode, file.position, file.decoded = seek, decode, 0, []
     monkeypatch.setattr(containers, "av", av)
-    video = containers.open_video(content)
+    return file
+
+
+def test_mp4_goes_through_the_codec_package_and_keeps_frames_before_damage(monkeypatch):
+    frames = noise_frames(3)
+    monkeypatch.setattr(containers, "av", None)
+    assert containers.open_video(MP4) is None and containers.lacks_codec(MP4)
+
+    file = install_codec(monkeypatch, frames)
+    video = containers.open_video(MP4)
     assert (video.fps, video.declared_frames, video.n_readable) == (30, 5, 3)
     assert (np.concatenate([piece for _, piece in video.frames(np.array([0, 2, 2]))]) == frames[[0, 2, 2]]).all()
     video.encode_gray([pixels.to_gray(frames)], 12, 20)
     assert file.mux.call_count == 4
+    file.mux.side_effect = EOFError("no space")
+    with pytest.raises(containers.EncodingError, match="no space"):
+        video.encode_gray([pixels.to_gray(frames)], 12, 20)
+
+
+def test_a_range_of_an_mp4_is_decoded_once_from_its_key_frame(monkeypatch):
+    frames = noise_frames(90)
+    file = install_codec(monkeypatch, frames)
+    video = containers.open_video(MP4)
+    assert (np.concatenate([piece for _, piece in video.frames(pixels.trim(video, 47, 60))]) == frames[47:60]).all()
+    assert file.decoded == list(range(40, 60))
 
 
 @pytest.mark.parametrize("head", networks.HEADS)

@@ -1,17 +1,20 @@
 import re
+from unittest import mock
 
 import pytest
 import yaml
 
+from clipworks.kernels.containers import EncodingError, RawVideo
+from clipworks.operators import videos as operators
 from clipworks.plans import video_dataset
-from clipworks.queries import videos
+from clipworks.queries import clips, videos
 from clipworks.queries.sql import statements
 from clipworks.sinks.files import StagedVideos, copy_videos
 from clipworks.sinks.versions import OutputFolder
 from clipworks.sources.media import scan_folder
 from clipworks.sources.tables import Collection
 from tests import naive
-from tests.made_up import at, noise_frames, video_file
+from tests.made_up import at, instance, noise_frames, video_file
 from tests.support import assert_same_rows, csv_rows, local, read_rows, run_sql, text_lines, write_collection
 
 
@@ -110,6 +113,51 @@ def test_cleaning_one_video_with_thousands_of_boxes_logs_no_failure(spark, tmp_p
     assert not local(version.path("failures")).exists()
 
 
+def test_the_boxes_of_one_video_are_shared_among_tasks(spark, awkward_dir):
+    rows = spark.range(500).selectExpr("id AS row_no", "'00001' AS video_id", "array(0, 0, 1, int(id)) AS box")
+    bundles = operators.box_bundles(rows, Collection(spark, awkward_dir)["videos"], size=20)
+    found = bundles.selectExpr("bundle", "boxes.last_row", "spark_partition_id() AS task").orderBy("bundle").collect()
+    assert sorted(n for row in found for n in row.last_row) == list(range(500)) and found[0].last_row[0] == 499
+    assert len({row.task for row in found}) > 2 and max(len(row.last_row) for row in found) < 40
+
+
+def test_unlisted_videos_are_never_opened(spark, tmp_path):
+    (tmp_path / "00001.mp4").write_bytes(video_file(noise_frames(3)))
+    files = spark.createDataFrame([("00001", f"{tmp_path}/00001.mp4"), ("00002", "unknown:/")], ["video_id", "location"])
+    manifest = spark.sql("SELECT 0L AS row_no, '1' AS video_id, '0,0,2,2' AS bbox")
+    assert video_dataset.verify_media(manifest, files).report["n_valid"] == 1
+    assert video_dataset.clean_videos(manifest, files).report["n_succeeded"] == 1
+
+
+def test_codec_trouble_is_named_and_leaves_no_file(spark, tmp_path, output, monkeypatch):
+    # The MP4 file and the encoder's failure are made up for the test.
+    def with_failing_encoder(rows, work, *schema, **options):
+        def failing(record):
+            with mock.patch.object(RawVideo, "encode_gray", side_effect=EncodingError("Encoding failed")):
+                return list(work(record))
+
+        return map_records(rows, lambda x: failing(x) if x["video_id"] == "00001" else work(x), *schema, **options)
+
+    map_records = operators.map_records
+    monkeypatch.setattr(operators, "map_records", with_failing_encoder)
+    contents = [video_file(noise_frames(3))] * 2 + [b"\0\0\0\x0cftypisom\0\0\0\x08moov"]
+    data_dir = write_collection(
+        tmp_path,
+        videos=[(f"0000{n}", at(0), content) for n, content in enumerate(contents)],
+        manifest_rows=[(n, str(n), "0,0,2,2", "train", "a", None) for n in range(3)],
+        annotations=[(0, "a", [instance("00002", [0, 0, 2, 2])])],
+        clip_index=[("00002", "train", [0, 0, 9], 0)],
+    )
+    errors = [row.error for row in videos.clean_videos(spark, data_dir, output).orderBy("row_no").collect()]
+    assert errors == [None, "Encoding failed", "Codec not installed"]
+    version = OutputFolder(spark, output).latest()
+    assert list(files_in(version.path("processed_videos"))) == ["00000"] and version.report["n_removed"] == 2
+
+    for _ in range(2):
+        assert clips.resume_clip_preparation(spark, data_dir, f"{tmp_path}/clips").isEmpty()
+        assert OutputFolder(spark, f"{tmp_path}/clips").latest().report["no_codec"] == 1
+
+
 def test_export_holds_copies_labels_and_descriptor_after_every_run(spark, data_dir, output):
     contents = {row["video_id"]: row["content"] for row in read_rows(data_dir, "videos")}
     names = [line["gloss"] for line in sorted(read_rows(data_dir, "vocabulary"), key=lambda line: line["line_no"])]
@@ -179,6 +227,14 @@ def test_annotations_to_dataset_skips_finished_stages_after_a_stop(spark, awkwar
     assert_exported(spark, output, exports)
 
 
+def test_a_restart_on_other_input_equals_a_fresh_run(spark, awkward_dir, empty_dir, output):
+    with mock.patch.object(video_dataset, "export_dataset", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        videos.annotations_to_dataset(spark, empty_dir, output)
+    counts, exports = expected_stages(awkward_dir)
+    assert_same_rows(videos.annotations_to_dataset(spark, awkward_dir, output), counts)
+    assert_exported(spark, output, exports)
+
+
 def test_scanning_sees_empty_hidden_and_nested_files(spark, awkward_dir, tmp_path):
     files = {"00005.mp4": b"12345", "a/empty.mp4": b"", "a/b/_x.y.mp4": b"1", "a/notes.txt": b"not a video"}
     for name, content in files.items():
