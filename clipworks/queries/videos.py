@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shlex
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clipworks.operators import videos
 from clipworks.operators.manifest import flatten_annotations, normalize_ids
-from clipworks.plans import video_dataset
+from clipworks.plans import transcoding, video_dataset
 from clipworks.sources.deliveries import exclusion_lines
 from clipworks.sources.media import scan_folder
 from clipworks.sources.tables import Collection
@@ -28,7 +30,8 @@ def verify_media(spark: SparkSession, data_dir: str, output: str | None = None)
 def expand_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each annotated box's crop window with a 5% margin, and flag those that leave nothing to crop."""
     tables = Collection(spark, data_dir)
-    return videos.crop_windows(flatten_annotations(tables["annotations"]), videos.read_headers(tables["videos"]))
+    instances = flatten_annotations(tables["annotations"])
+    return videos.crop_windows(instances, videos.read_headers(tables["videos"], instances))
 
 
 def clean_videos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,6 +40,20 @@ def clean_videos(spark: SparkSession, data_dir: str, output: str | None = None)
     return video_dataset.clean_videos(tables["manifest_rows"], tables["videos"], output).table("outcomes")
 
 
+def transcode_videos(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    command: str = transcoding.FFMPEG_COMMAND,
+    time_limit: float = transcoding.TIME_LIMIT_SECONDS,
+    run: int = 1,
+) -> DataFrame:
+    """Run an outside program on every listed video and box, and record its errors and timeouts as outcomes."""
+    tables, program = Collection(spark, data_dir), transcoding.Program(tuple(shlex.split(command)), time_limit)
+    version = transcoding.transcode_videos(tables["manifest_rows"], tables["videos"], program, output, run)
+    return version.table("outcomes").select("run", "row_no", "video_id", "ok", "error", "n_bytes")
+
+
 def export_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the train and test videos into split folders, with label files and a dataset descriptor."""
     tables = Collection(spark, data_dir)
