@@ -18,9 +18,11 @@ from clipworks.sources.deliveries import (
     index_members,
     vocabulary_lines,
 )
-from clipworks.sources.media import scan_folder, with_content
+from clipworks.sources.media import list_video_files, with_content
 from clipworks.sources.text import read_deliveries
 
+_REJECT_REASONS = ("broken_files", "malformed_lines", "shadowed_videos")
+
 
 def _save_parsed(version: Version, parsed: DataFrame) -> DataFrame:
     figures = {"n_accepted": F.expr("count_if(NOT quarantined)"), "n_quarantined": F.expr("count_if(quarantined)")}
@@ -66,6 +68,16 @@ def _label_tables(files: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _rejects(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """What an import leaves out of its tables, with the ``reason``."""
+    broken = annotation_entries(files).select("file_no", "quarantined")
+    broken = broken.union(index_members(files).select("file_no", "quarantined")).where("quarantined").select("file_no")
+    malformed = vocabulary_lines(files).where("NOT ok").select("file_no", "line_no")
+    parts = zip(_REJECT_REASONS, (broken, malformed, listing.where("shadowed").select("location")))
+    reasoned = (rows.select(F.lit(reason).alias("reason"), "*") for reason, rows in parts)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reasoned)
+
+
 def import_collection(
     spark: SparkSession, paths: Mapping[str, str], video_dir: str, output: str | None = None
 ) -> Version:
@@ -74,18 +86,23 @@ def import_collection(
     ``paths`` names a file or folder for any of the kinds annotations, index, missing and vocabulary.
     The files of a folder follow each other by name, whenever they were written, and a video's
     entry in the last index file wins. Every file is kept in ``inbox_files``, whether or not it
-    parses. The report counts the rows of each table.
+    parses. Of several video files with one id, the newest is taken. The table ``rejects`` lists the
+    others, the files that do not parse and the malformed lines. The report counts these three
+    kinds, and the rows of each table.
     """
-    kinds = [
-        read_deliveries(spark, path, kind).withColumn("file_no", F.col("file_no") * len(paths) + n)
-        for n, (kind, path) in enumerate(paths.items())
-    ]
+    kinds = concurrently(spark, *(partial(read_deliveries, spark, path, kind) for kind, path in paths.items()))
+    kinds = [files.withColumn("file_no", F.col("file_no") * len(paths) + n) for n, files in enumerate(kinds)]
     with OutputFolder(spark, output).new_version() as version:
 
         def save(name: str, rows: DataFrame) -> DataFrame:
             return version.save(f"{name}.parquet", rows, {name: F.count("*")})
 
         files = save("inbox_files", reduce(DataFrame.union, kinds))
-        tables = _label_tables(files) | {"videos": with_content(scan_folder(spark, video_dir))}
-        concurrently(spark, *(partial(save, name, rows) for name, rows in tables.items()))
+        listing = list_video_files(spark, video_dir)
+        tables = _label_tables(files) | {"videos": with_content(listing.where("NOT shadowed"))}
+        concurrently(
+            spark,
+            lambda: version.save("rejects", _rejects(files, listing), tally("reason", _REJECT_REASONS)),
+            *(partial(save, name, rows) for name, rows in tables.items()),
+        )
     return version

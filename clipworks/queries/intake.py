@@ -21,7 +21,7 @@ def import_collection(
     vocabulary: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Turn a dataset's original JSON, text and video files into a collection, and count each table's rows."""
+    """Turn a dataset's original JSON, text and video files into a collection, and count its rows and rejects."""
     given = {"annotations": annotations, "index": index, "missing": missing, "vocabulary": vocabulary}
     version = jobs.import_collection(spark, {kind: path for kind, path in given.items() if path}, video_dir, output)
     counts = [{"table_name": name, "n_rows": n_rows} for name, n_rows in sorted(version.report.items())]

@@ -19,6 +19,8 @@ from clipworks import storage
 from clipworks.arrow import Record, map_records
 from clipworks.functions.ids import VIDEO_SUFFIX
 from clipworks.kernels.pixels import load_tensor
+from clipworks.operators.joins import lookup
+from clipworks.session import expect_large_rows
 from clipworks.workspace import materialize
 
 _LISTING = "location string, is_folder boolean, file_name string, length bigint, modified_at timestamp"
@@ -43,8 +45,11 @@ def _files_below(record: Record) -> Iterator[Record]:
         yield from _files_below(entry)
 
 
-def scan_folder(spark: SparkSession, folder: str, suffix: str = VIDEO_SUFFIX) -> DataFrame:
-    """A video table of the files in and below ``folder``, with ``file_name``, ``length`` and ``modified_at``.
+def list_video_files(spark: SparkSession, folder: str, suffix: str = VIDEO_SUFFIX) -> DataFrame:
+    """The files in and below ``folder``: ``video_id, file_name, length, modified_at, location, shadowed``.
+
+    Where several folders have a file of one name, the newest stands for the video, on ties the one
+    whose location sorts last, and the others are ``shadowed``.
 
     Executors do the listing, sharing the subfolders among them, and open no file. Spark's own
     binary file source would leave out empty files, which an audit has to see. The listing is
@@ -55,12 +60,21 @@ def scan_folder(spark: SparkSession, folder: str, suffix: str = VIDEO_SUFFIX) ->
     top = map_records(root, _children, _LISTING).repartition(cores, "location")
     files = map_records(top, _files_below, _LISTING).where(F.col("file_name").endswith(suffix))
     video_id = f"left(file_name, length(file_name) - {len(suffix)}) AS video_id"
-    listing = files.selectExpr(video_id, "file_name", "length", "modified_at", "location")
-    return materialize(listing.repartition(cores, "location"))
+    listing = materialize(files.selectExpr(video_id, "file_name", "length", "modified_at", "location"))
+    newest = F.expr("IF(count(*) > 1, max(struct(modified_at, location)).location, NULL) AS newest")
+    clashes = listing.groupBy("video_id").agg(newest).where("newest IS NOT NULL")
+    marked = lookup(listing, clashes, "video_id", "left").withColumn("shadowed", F.expr("(location != newest) IS TRUE"))
+    return materialize(marked.drop("newest").repartition(cores, "location"))
+
+
+def scan_folder(spark: SparkSession, folder: str, suffix: str = VIDEO_SUFFIX) -> DataFrame:
+    """A video table with one file for each id in ``list_video_files``."""
+    return list_video_files(spark, folder, suffix).where("NOT shadowed").drop("shadowed")
 
 
 def video_columns(videos: DataFrame) -> DataFrame:
     """Only what ``read_video`` needs."""
+    expect_large_rows(videos.sparkSession)
     return videos.select("video_id", "content" if "content" in videos.columns else "location")
 
 
@@ -82,6 +96,7 @@ def with_content(files: DataFrame) -> DataFrame:
 
 def clip_columns(clips: DataFrame) -> DataFrame:
     """Only ``path`` and what ``read_clip`` needs."""
+    expect_large_rows(clips.sparkSession)
     return clips.selectExpr("path", "shape", "data", "dtype" if "dtype" in clips.columns else "'float32' AS dtype")
 
 

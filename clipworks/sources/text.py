@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from clipworks.arrow import small_table
+from clipworks.operators.joins import lookup
+from clipworks.operators.numbering import number_by
 
 # Doubled quotes are the only escape, so that backslashes and NUL are ordinary text.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -22,10 +21,9 @@ _ROW_BITS = 33
 
 def _with_file_no(scan: DataFrame, *columns: str) -> DataFrame:
     """Select from a scan of one folder, adding ``file_no``: the place of each row's file in name order."""
-    names = sorted({posixpath.basename(location) for location in scan.inputFiles()})
-    places = [{"_file": name, "file_no": place} for place, name in enumerate(names)]
-    rows = scan.selectExpr(*columns, "_metadata.file_name AS _file")
-    return rows.join(small_table(scan.sparkSession, places, "_file string, file_no bigint"), "_file").drop("_file")
+    name = "_metadata.file_name AS _file"
+    places = number_by(scan.selectExpr(name).distinct(), "file_no", "_file")
+    return lookup(scan.selectExpr(*columns, name), places, "_file").drop("_file")
 
 
 def read_deliveries(spark: SparkSession, path: str, kind: str) -> DataFrame:

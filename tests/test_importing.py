@@ -1,4 +1,5 @@
 import json
+import os
 
 from clipworks.queries import clips, intake, manifests, videos
 from clipworks.sinks.versions import OutputFolder
@@ -15,16 +16,19 @@ def test_an_imported_dataset_is_a_collection_that_jobs_can_read(spark, tmp_path,
         "index/2.json": json.dumps({"00042": {"subset": "test", "action": [3, 1, 9]}}),
         "index/1.json": json.dumps({"00042": {"subset": "val", "action": [3, 1, 2]}}),
         "missing.txt": "7\n",
-        "classes.txt": "3\triver\n4\tno\n",
+        "classes.txt": "3\triver\n4\tno\nno code\n",
+        "videos/old/00042.mp4": b"an older take, made up for the test",
         "videos/00042.mp4": video_file(noise_frames(6)),
     }
     for name, content in files.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    os.utime(tmp_path / "videos/old/00042.mp4", (0, 0))
 
     paths = (str(tmp_path / name) for name in ("videos", "labels", "index", "missing.txt", "classes.txt"))
     counts = dict(intake.import_collection(spark, *paths, output).collect())
-    assert counts == dict(annotations=2, clip_index=1, inbox_files=7, manifest_rows=3, videos=1, vocabulary=2)
+    n_rows = dict(annotations=2, clip_index=1, inbox_files=7, manifest_rows=3, videos=1, vocabulary=2)
+    assert counts == n_rows | dict(broken_files=1, malformed_lines=1, shadowed_videos=1)
     collection = OutputFolder(spark, output).latest().folder
     manifest = manifests.build_manifest(spark, collection).orderBy("entry_no").select("video_id", "gloss_encode")
     assert manifest.collect() == [("00042", 4), ("00042", 3)]
