@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +11,18 @@ from clipworks.operators import clips as clip_operators
 from clipworks.operators.clips import CLIP_FOLDERS, STANDARD_FORMAT, STATUSES, ClipFormat, as_clip_table, clip_requests
 from clipworks.operators.index import attach_boxes, clip_entries, keep_stored, last_boxes
 from clipworks.operators.joins import attach_media
-from clipworks.operators.labels import SUBSETS, apply_mapping, class_mapping, require_aligned
+from clipworks.operators.labels import SUBSETS, Labels, apply_mapping, class_mapping, require_aligned
 from clipworks.operators.manifest import in_splits
 from clipworks.session import concurrently
 from clipworks.sinks.text import write_csv
-from clipworks.sinks.versions import OutputFolder, Version, only_ok, read_across, tally
+from clipworks.sinks.versions import OutputFolder, Version, only_ok, tally
 from clipworks.sources.deliveries import MANIFEST_FIELDS
 from clipworks.sources.media import video_columns
+from clipworks.sources.text import read_csv
 from clipworks.workspace import materialize
 
+_MANIFEST = ", ".join(f"{name} {'int' if name == 'class_id' else 'string'}" for name in MANIFEST_FIELDS)
+
 
 def _save_clips(version: Version, requests: DataFrame, videos: DataFrame, clip_format: ClipFormat) -> DataFrame:
     prepared = clip_operators.prepare_clips(attach_media(requests, video_columns(videos), "video_id"), clip_format)
@@ -58,7 +60,7 @@ def prepare_clips(
 def prepare_remaining_clips(
     index: DataFrame,
     annotations: DataFrame,
-    instalments: Sequence[DataFrame],
+    instalments: Iterable[DataFrame],
     output: str,
     clip_format: ClipFormat = STANDARD_FORMAT,
 ) -> list[Version]:
@@ -67,20 +69,18 @@ def prepare_remaining_clips(
     ``instalments`` are disjoint parts of the video table. Each is published as a version of its
     own, so a stop costs at most one, and what it left half-written counts for nothing. These
     versions add up instead of replacing each other: ``recorded_clips`` reads them all, and every
-    row notes its ``run``.
+    row notes its ``run``. What ``prepare_clips`` published in ``output`` counts as the first run.
+    A video that only lacked its codec has no outcome yet.
     """
     folder = OutputFolder(index.sparkSession, output)
-    earlier, run = list(folder.newest_first()), 1
-    if earlier:
-        index = index.join(read_across(earlier, "clips").select("video_id"), "video_id", "left_anti")
-        run += earlier[0].report["run"]
-    boxes = last_boxes(annotations, reduce(DataFrame.unionByName, instalments))
-    requests = clip_requests(index, boxes, clip_format).withColumn("run", F.lit(run))
-    if len(instalments) > 1:
-        requests = materialize(requests)
+    run = 1
+    if earlier := folder.latest():
+        index = index.join(recorded_clips(folder.spark, output).select("video_id"), "video_id", "left_anti")
+        run += earlier.report.get("run", 1)
+    requests = materialize(clip_requests(index, last_boxes(annotations), clip_format).withColumn("run", F.lit(run)))
     versions = []
     for videos in instalments:
-        with folder.new_version() as version:
+        with folder.new_version(adds=True) as version:
             version.report["run"] = run
             _save_clips(version, requests, videos, clip_format)
         versions.append(version)
@@ -88,8 +88,9 @@ def prepare_remaining_clips(
 
 
 def recorded_clips(spark: SparkSession, output: str) -> DataFrame:
-    """The outcomes and clips that ``prepare_remaining_clips`` has published so far."""
-    return read_across(OutputFolder(spark, output).newest_first(), "clips")
+    """The outcomes and clips that have been published in ``output`` so far, with their ``run``."""
+    clips = OutputFolder(spark, output).table("clips").where("status != 'no_codec'")
+    return clips.fillna({"run": 1}) if "run" in clips.columns else clips.withColumn("run", F.lit(1))
 
 
 def save_class_mapping(version: Version, rows: DataFrame) -> DataFrame:
@@ -128,6 +129,13 @@ def _finalize(version: Version, cleaned: DataFrame, order_by: list[str]) -> Data
     return version.table("final")
 
 
+def final_labels(dataset: Version) -> Labels:
+    """The labels as ``finalize_splits`` or ``index_to_dataset`` wrote them to its final manifests."""
+    rows = read_csv(dataset.spark, dataset.path("final_manifests"), _MANIFEST, numbered=True)
+    columns = "row_no", "video_id", "subset", "class_id", "tensor_path"
+    return Labels(materialize(rows.select(*columns)), dataset.table("class_mapping"))
+
+
 def finalize_splits(index: DataFrame, annotations: DataFrame, clips: DataFrame, output: str | None = None) -> Version:
     """Drop the rows whose clip is not stored, and align the labels of the rest.
 

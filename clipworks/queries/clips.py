@@ -24,10 +24,13 @@ def prepare_clips(spark: SparkSession, data_dir: str, output: str | None = None)
     return clips.select("video_id", "subset", "status", "n_kept", "checksum")
 
 
-def resume_clip_preparation(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Prepare only the videos that have no outcome in the output folder yet, and return all outcomes."""
+def resume_clip_preparation(spark: SparkSession, data_dir: str, output: str, mb_per_core: float = 256.0) -> DataFrame:
+    """Prepare only the videos that have no outcome in the output folder yet, and return all outcomes.
+
+    Results are committed after every ``mb_per_core`` of video per core, which is all that a stop can cost.
+    """
     tables = Collection(spark, data_dir)
-    instalments = tables.instalments("videos")
+    instalments = tables.instalments("videos", int(mb_per_core * 2**20 * spark.sparkContext.defaultParallelism))
     clip_dataset.prepare_remaining_clips(tables["clip_index"], tables["annotations"], instalments, output)
     return clip_dataset.recorded_clips(spark, output).select("video_id", "subset", "status", "checksum", "run")
 
@@ -66,8 +69,11 @@ def frame_differences(spark: SparkSession, data_dir: str, clips_dir: str | None
     return tensors.frame_differences(clip_table(Collection(spark, data_dir), clips_dir))
 
 
-def load_labelled_clips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_labelled_clips(
+    spark: SparkSession, data_dir: str, output: str | None = None, clips_dir: str | None = None
+) -> DataFrame:
     """Load each indexed video's clip with three channels and its label, and report those that cannot be."""
     tables = Collection(spark, data_dir)
-    loaded = tensors.load_labelled_clips(clip_entries(tables["clip_index"]), tables["stored_clips"], keep_data=False)
+    entries = clip_entries(tables["clip_index"])
+    loaded = tensors.load_labelled_clips(entries, clip_table(tables, clips_dir), keep_data=False)
     return only_ok(publish(loaded, output, "loaded", tensors.LOAD_STATUSES))

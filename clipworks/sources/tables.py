@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -23,6 +25,7 @@ SCHEMAS = {
     "logits array<float>, logged_at timestamp",
     "hand_images": "image_id bigint, split string, pixels array<double>, label int",
     "model_weights": "name string, shape array<int>, weights array<double>",
+    "backbone_weights": "name string, shape array<int>, weights array<double>",
 }
 
 # Input per core in one micro-batch. It bounds what a batch shuffles and what a restart repeats.
@@ -39,15 +42,26 @@ class Collection:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def instalments(self, name: str, most: int = 16) -> list[DataFrame]:
-        """The table cut between files into parts that each still have a file for every core."""
-        table = self[name]
-        files = sorted(unquote(location) for location in table.inputFiles())
-        n_parts = min(most, len(files) // self.spark.sparkContext.defaultParallelism)
-        if n_parts < 2:
-            return [table]
+    def instalments(self, name: str, max_bytes: int) -> Iterator[DataFrame]:
+        """The table in as many parts of at most ``max_bytes`` as it takes, and at least one.
+
+        Parts are cut between files, and within a file only if it is too large by itself. Spark sorts
+        the file names and hands them over as they are needed.
+        """
+        files = self[name].select("_metadata.file_path", "_metadata.file_size").distinct().orderBy("file_path")
         reader = self.spark.read.schema(SCHEMAS[name]).option("basePath", f"{self.folder}/{name}.parquet")
-        return [reader.parquet(*files[first::n_parts]) for first in range(n_parts)]
+        waiting, n_bytes = [], 0
+        for location, size in files.toLocalIterator():
+            if (n_parts := math.ceil(size / max_bytes)) > 1:
+                rows = reader.parquet(unquote(location))
+                yield from (rows.where(f"_metadata.row_index % {n_parts} = {part}") for part in range(n_parts))
+                continue
+            if n_bytes + size > max_bytes:
+                yield reader.parquet(*waiting)
+                waiting, n_bytes = [], 0
+            waiting.append(unquote(location))
+            n_bytes += size
+        yield reader.parquet(*waiting) if waiting else self[name].limit(0)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that are, or later land, in it."""

@@ -7,7 +7,7 @@ after a stop or a crash, goes on where it left off without losing or doubling a
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clipworks import storage
 from clipworks.session import OPEN_WRITERS, preferring
 from clipworks.sinks.parquet import parquet_options
-from clipworks.sinks.versions import OutputFolder, Version
+from clipworks.sinks.versions import OutputFolder
 from clipworks.workspace import is_local
 
 # State grows for as long as late rows must count, so it is kept on disk rather than on the heap.
@@ -84,6 +84,37 @@ class AppendedTable(LiveTable):
         return self.spark.read.schema(self.stream.schema).parquet(f"{self.folder}/rows").select(self.stream.columns)
 
 
+class ComputedTable(LiveTable):
+    """What a batch job ``compute`` makes of each micro-batch, exactly once.
+
+    Each result is a version that adds to the earlier ones and notes its batch, so a replayed batch is skipped.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        compute: Callable[[DataFrame], DataFrame],
+        output: str | None,
+        name: str,
+        partition_by: Sequence[str],
+    ):
+        super().__init__(stream, output)
+        self.compute, self.name, self.partition_by = compute, name, partition_by
+        self._versions = OutputFolder(self.spark, self.folder)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        if (latest := self._versions.latest()) is None or latest.report.get("batch_id") != batch_id:
+            with self._versions.new_version(adds=batch_id > 0) as version:
+                version.save(self.name, self.compute(batch), partition_by=self.partition_by)
+                version.report["batch_id"] = batch_id
+
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.foreachBatch(self._append)
+
+    def read(self) -> DataFrame:
+        return self._versions.table(self.name) if self._versions.latest() else self.compute(self._no_rows())
+
+
 class UpsertedTable(LiveTable):
     """The newest row of the stream for each ``key``.
 
@@ -97,29 +128,21 @@ class UpsertedTable(LiveTable):
         self.key, self.compact_after = key, compact_after
         self._versions = OutputFolder(self.spark, f"{self.folder}/rows")
 
-    def _since_snapshot(self) -> list[Version]:
-        versions = []
-        for version in self._versions.newest_first():
-            versions.append(version)
-            if version.report["is_snapshot"]:
-                break
-        return versions
-
     def _commit(self, rows: DataFrame, batch_id: int, is_snapshot: bool) -> None:
-        with self._versions.new_version() as version:
+        with self._versions.new_version(adds=not is_snapshot) as version:
             version.save("rows", rows)
-            version.report.update(batch_id=batch_id, is_snapshot=is_snapshot)
+            version.report["batch_id"] = batch_id
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         self._commit(changed, batch_id, is_snapshot=False)
-        if len(self._since_snapshot()) > self.compact_after:
+        if len(self._versions.current()) > self.compact_after:
             self._commit(self.read(), batch_id, is_snapshot=True)
 
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
-        versions = self._since_snapshot()
+        versions = self._versions.current()
         if len(versions) <= 1:
             return versions[0].table("rows") if versions else self._no_rows()
         history = reduce(DataFrame.union, (v.table("rows").withColumn("_version", F.lit(v.number)) for v in versions))

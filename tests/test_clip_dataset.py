@@ -69,13 +69,24 @@ def test_resuming_handles_each_video_once(spark, awkward_dir, output, monkeypatc
     assert_same_rows(written, [row[:1] for row in expected if row[2] == "ok"])
 
 
-def test_instalments_hold_every_file_once(spark, tmp_path):
-    n_files = 3 * spark.sparkContext.defaultParallelism + 1
-    for n in range(n_files):
-        write_rows(tmp_path / "videos.parquet" / f"part {n}.parquet", "videos", [(str(n), at(n), b"")])
-    instalments = Collection(spark, str(tmp_path)).instalments("videos")
-    assert len(instalments) == 3
-    assert sorted(int(row.video_id) for part in instalments for row in part.collect()) == list(range(n_files))
+def test_later_jobs_see_the_clips_of_every_run(spark, awkward_dir, output):
+    tables = Collection(spark, awkward_dir)
+    early = tables["videos"].where("video_id < '00005'")
+    clip_dataset.prepare_clips(tables["clip_index"], tables["annotations"], early, output)
+    expected = {naive.path_of(entry) for entry, status, _, _ in naive.clips(awkward_dir) if status == "ok"} - {None}
+    for _ in range(2):
+        assert {row.run for row in clips.resume_clip_preparation(spark, awkward_dir, output).collect()} == {1, 2}
+        assert_same_rows(clips.check_clips(spark, awkward_dir, clips_dir=output).select("path"), zip(expected))
+
+
+def test_instalments_are_bounded_in_bytes_and_hold_every_row_once(spark, tmp_path):
+    random, folder = np.random.default_rng(0), tmp_path / "videos.parquet"
+    rows = [(str(n), at(n), random.bytes(10_000)) for n in range(50)]
+    for n, part in enumerate([*zip(rows[:40]), rows[40:]]):
+        write_rows(folder / f"part {n}.parquet", "videos", part)
+    instalments = [part.collect() for part in Collection(spark, str(tmp_path)).instalments("videos", 25_000)]
+    assert [len(part) for part in instalments] == [2] * 25
+    assert sorted(int(row.video_id) for part in instalments for row in part) == list(range(50))
 
 
 def test_index_to_dataset_ignores_earlier_output(spark, sample_dir, awkward_dir, empty_dir, output):
