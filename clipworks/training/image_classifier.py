@@ -12,38 +12,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipworks.arrow import map_partitions, slices, small_table, spread, task_count, to_matrix
+from clipworks.arrow import map_partitions, slices, small_table, spread, to_matrix
 from clipworks.kernels.layers import Layers, Weights, cross_entropy
 from clipworks.kernels.networks import image_logits
 from clipworks.operators.images import IMAGE_PIXELS, IMAGES_AT_ONCE, examples
 from clipworks.operators.metrics import PROBABILITY_FLOOR
-from clipworks.operators.numbering import number_rows
-from clipworks.training.gradients import Sums, add, sum_over_tasks
-from clipworks.workspace import materialize
+from clipworks.operators.numbering import number_by
+from clipworks.training.batches import deal, in_rank_order
+from clipworks.training.gradients import Sums, add
+from clipworks.workspace import Scratch
 
 # The weights being trained at each learning rate.
 Candidates = Mapping[float, Weights]
 
+_IMAGES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Descent:
-    """Batches hold ``min_batch`` images, or as many as it takes to finish in ``max_steps``.
-
-    Steps depend on each other, so only the images of one batch can be worked on side by side.
-    Large batches are shared among tasks. Small ones would cost more to share than to compute, so
-    one task takes several in a row, though never more than ``task_images`` images.
-    """
+    """Batches hold ``min_batch`` images, or as many as it takes to finish in ``max_steps``."""
 
     rates: Sequence[float] = (5.0, 0.1)
     min_batch: int = 16
     max_steps: int = 400
     record_every: int = 100
-    task_images: int = 2048
-
-    def steps_per_job(self, batch_size: int) -> int:
-        """As many as fit in one task, such that a job ends at every recorded step."""
-        fitting = range(1, self.task_images // batch_size + 1)
-        return max((n for n in fitting if self.record_every % n == 0), default=1)
 
 
 def _gradient_sums(model: str, weights: Weights, batches: Iterable[pa.RecordBatch]) -> tuple[Weights, int]:
@@ -92,45 +84,22 @@ def _step(candidates: Candidates, sums: Sums) -> Candidates:
     }
 
 
-def _several_steps(model: str, batch_size: int, candidates: Candidates, batches: Iterator[pa.RecordBatch]) -> Sums:
-    images = pa.Table.from_batches(batches).sort_by("position")
-    for start in range(0, len(images), batch_size):
-        candidates = _step(candidates, _batch_sums(model, candidates, images.slice(start, batch_size).to_batches()))
-    return {"candidates": candidates}
-
-
-def _in_id_ranges(images: DataFrame) -> DataFrame:
-    """The train examples, stored in ranges of ids whose sizes are even however the ids are spread."""
-    ranges = examples(images, "train").select("image_id", "pixels", "label").repartitionByRange("image_id")
-    return materialize(ranges.withColumn("range_no", F.spark_partition_id()))
-
-
 def descend(images: DataFrame, start: Weights, model: str, descent: Descent) -> dict[int, Candidates]:
     """Train at all rates in one pass, and return the weights at step 0, each recorded step and the last.
 
-    The examples are first stored in a folder for each Spark job, so that a job reads only its own.
+    Every step is a job whose tasks share the images of its batch.
     """
-    train = _in_id_ranges(images)
+    train = number_by(examples(images, "train").select("image_id", "pixels", "label"), "rank", "image_id")
     n_images = train.count()
     batch_size = max(descent.min_batch, math.ceil(n_images / descent.max_steps))
-    n_steps, steps_per_job = math.ceil(n_images / batch_size), descent.steps_per_job(batch_size)
-    numbered = number_rows(train, "position", ["image_id"], block=F.col("range_no"))
-    job_no = f"int(position div {batch_size * steps_per_job}) AS job_no"
-    by_job = materialize(numbered.selectExpr("position", "pixels", "label", job_no), "job_no")
-
     candidates = dict.fromkeys(descent.rates, start)
     recorded = {0: candidates}
-    for job, first_step in enumerate(range(0, n_steps, steps_per_job)):
-        rows = by_job.where(F.col("job_no") == job)
-        if steps_per_job > 1:
-            work = partial(_several_steps, model, batch_size)
-            candidates = sum_over_tasks(rows.coalesce(1), 1, work, candidates)["candidates"]
-        else:
-            sums = sum_over_tasks(spread(rows), task_count(rows), partial(_batch_sums, model), candidates)
-            candidates = _step(candidates, sums)
-        finished = min(first_step + steps_per_job, n_steps)
-        if finished % descent.record_every == 0 or finished == n_steps:
-            recorded[finished] = candidates
+    with Scratch() as scratch:
+        batches = deal(in_rank_order(train, batch_size), n_images, batch_size, _IMAGES_PER_TASK, scratch)
+        for step, batch in enumerate(batches, start=1):
+            candidates = _step(candidates, batch.sum(partial(_batch_sums, model), candidates))
+            if step % descent.record_every == 0 or step * batch_size >= n_images:
+                recorded[step] = candidates
     return recorded
 
 
