@@ -6,27 +6,31 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from clipworks.queries import clips, frames, intake, labels, manifests, models, reports, runs, streams, training, videos
 from clipworks.session import create_session
 
+_MODULES = (intake, manifests, labels, reports, videos, frames, clips, models, training, runs, streams)
 _HELP = {
     "data_dir": "the folder that holds the collection's tables",
     "output": "the folder in which to publish a new version; by default a new one under spark.checkpoint.dir",
-    "clips_dir": "the output of prepare_clips or index_to_dataset, to use in place of the collection's clips",
+    "clips_dir": "the output of a job that prepares clips, to use in place of the collection's clips",
+    "dataset_dir": "the output of index_to_dataset or finalize_splits",
+    "features_dir": "the output of a job that embeds frames, to use in place of the collection's features",
     "model_dir": "the output of a training job, to use in place of the collection's models",
-    "backbone": "an ONNX file that maps frames of shape [n, 3, height, width] to features",
+    "backbone": "a Parquet table of backbone weights, or an .onnx file that takes frames of [n, 3, height, width]",
     "video_dir": "a folder of files named <video_id>.mp4",
 }
 
 
-def catalogue() -> dict[str, Callable[..., DataFrame]]:
+def catalogue(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query by name."""
     return {
         name: query
-        for module in (intake, manifests, labels, reports, videos, frames, clips, models, training, runs, streams)
+        for module in modules
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -42,10 +46,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("clipworks", description="Prepare, audit and model labelled video datasets.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("clipworks", description="Prepare, audit and model training data with Spark.")
     commands = parser.add_subparsers(required=True, metavar="query")
-    for name, query in catalogue().items():
+    for name, query in catalogue(modules).items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(query=query)
@@ -55,8 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(_parser(modules).parse_args(arguments))
     query, target = options.pop("query"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("clipworks").setLevel(logging.INFO)

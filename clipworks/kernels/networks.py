@@ -19,9 +19,11 @@ IMAGE_SIDE = 28
 IMAGE_CLASSES = 10
 
 ENCODER_SHAPES = {"encoder.conv1": (32, 1, 3, 3), "encoder.conv2": (64, 32, 3, 3), "encoder.conv3": (128, 64, 3, 3)}
+BACKBONE_LAYERS = ("backbone.conv1", "backbone.conv2", "backbone.conv3")
 HEADS = ("pool", "tconv", "lstm")
 
 _PIXELS_AT_ONCE = 1 << 13
+_BACKBONE_SIDE = 16
 
 
 def head_shapes(head: str, n_features: int = N_FEATURES) -> dict[str, tuple[int, ...]]:
@@ -65,6 +67,25 @@ def encode_frames(layers: Layers, frames: np.ndarray) -> np.ndarray:
     return layers.repeat(features, np.diff(starts, append=len(frames)))
 
 
+def _mean_pool(planes: np.ndarray, side: int) -> np.ndarray:
+    """Bring the last two axes to ``side`` cells each. A cell is the mean of all the values that it touches."""
+
+    def cells(size: int) -> np.ndarray:
+        cell, place = np.ogrid[:side, :size]
+        touches = ((place + 1) * side > cell * size) & (place * side < (cell + 1) * size)
+        return touches / touches.sum(axis=1, keepdims=True)
+
+    return cells(planes.shape[-2]) @ planes @ cells(planes.shape[-1]).T
+
+
+def backbone_features(layers: Layers, frames: np.ndarray) -> np.ndarray:
+    """The small frozen backbone: frames of shape [n, 3, height, width] to values by channel, row and column."""
+    x = np.moveaxis(_mean_pool(frames, _BACKBONE_SIDE), 1, -1)
+    for layer in BACKBONE_LAYERS:
+        x = layers.image_conv(x, layer, pad=1, pool=1)
+    return _mean_pool(np.moveaxis(x, -1, 1), _BACKBONE_SIDE // 2).reshape(len(frames), -1)
+
+
 def motion_features(layers: Layers, packed: Packed) -> np.ndarray:
     """256 values for each frame, from two convolutions over time."""
     x = packed.vectors.astype(layers.dtype, copy=False)

@@ -8,6 +8,7 @@ Inputs are rows with ``class_id`` and ``subset``.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ class LabelError(ValueError):
     """The labels are unfit for training."""
 
 
+@dataclass(frozen=True)
+class Labels:
+    """Aligned ``rows`` of ``row_no, video_id, subset, class_id, tensor_path``, and the ``mapping`` behind them."""
+
+    rows: DataFrame
+    mapping: DataFrame
+
+
 def _counts(prefix: str = "n", condition: str = "true") -> list[Column]:
     return [F.expr(f"count_if(subset = '{subset}' AND {condition}) AS {prefix}_{subset}") for subset in SUBSETS]
 
@@ -55,6 +64,21 @@ def apply_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     return relabelled.withColumnRenamed("class_id", "old_class").withColumnRenamed("new_label", "class_id")
 
 
+def _translate(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
+    translated = lookup(rows, pairs.toDF(column, "_translated"), column, "left")
+    return translated.withColumn(column, F.col("_translated")).drop("_translated")
+
+
+def to_labels(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Turn the classes in ``column`` into the labels of a model trained with ``mapping``; null if it has none."""
+    return _translate(rows, column, mapping.where("common").select("class_id", "new_label"))
+
+
+def to_classes(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Turn such labels, for example predicted ones, back into the original classes."""
+    return _translate(rows, column, mapping.where("common").select("new_label", "class_id"))
+
+
 def check_labels(stages: Mapping[str, DataFrame], *, strict: bool = False) -> DataFrame:
     """Four checks on each named table, which pass if ``observed`` is 0.
 

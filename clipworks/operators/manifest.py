@@ -87,6 +87,12 @@ def gloss_codes(vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def code_glosses(vocabulary: DataFrame) -> DataFrame:
+    """The ``gloss`` on the last line of each ``code``. Lines with a null are ignored."""
+    lines = vocabulary.where("code IS NOT NULL AND gloss IS NOT NULL")
+    return lines.groupBy("code").agg(F.expr("max_by(gloss, line_no) AS gloss"))
+
+
 def encode_labels(rows: DataFrame, codes: DataFrame, name: str = "gloss_encode") -> DataFrame:
     """Add each row's code from ``gloss_codes``; null for an unknown gloss."""
     return lookup(rows, codes.withColumnRenamed("code", name), "gloss", "left")

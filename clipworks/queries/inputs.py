@@ -5,26 +5,71 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clipworks import storage
 from clipworks.kernels.layers import Weights
+from clipworks.kernels.networks import BACKBONE_LAYERS, N_FEATURES
 from clipworks.operators.clips import as_clip_table
-from clipworks.sinks.versions import OutputFolder
+from clipworks.operators.embedding import OnnxBackbone, StoredBackbone
+from clipworks.operators.index import clip_entries
+from clipworks.operators.joins import lookup
+from clipworks.operators.labels import Labels
+from clipworks.plans.classifiers import published_labels
+from clipworks.sinks.versions import OutputFolder, only_ok
 from clipworks.sources.tables import Collection
 from clipworks.sources.weights import load_weights
 
 
 def _published(tables: Collection, folder: str, name: str) -> DataFrame:
-    version = OutputFolder(tables.spark, folder).latest()
-    if version is None or name not in version.schemas:
-        raise FileNotFoundError(f"No job has published {name} in {folder}.")
-    return version.table(name)
+    return OutputFolder(tables.spark, folder).table(name)
 
 
 def clip_table(tables: Collection, clips_dir: str | None = None) -> DataFrame:
-    """The clips in the output of ``prepare_clips`` or ``index_to_dataset``, or else the collection's."""
+    """All clips that jobs have prepared in ``clips_dir``, or else the collection's."""
     return as_clip_table(_published(tables, clips_dir, "clips")) if clips_dir else tables["stored_clips"]
 
 
+def feature_table(tables: Collection, features_dir: str | None = None) -> tuple[DataFrame, int]:
+    """The frame features in the output of an embedding job, or else the collection's, and their length."""
+    if not features_dir:
+        return tables["frame_features"], N_FEATURES
+    features = _published(tables, features_dir, "features")
+    sample = features.where("features IS NOT NULL").select(F.size("features")).first()
+    if "path" in features.columns:
+        owners = clip_entries(tables["clip_index"]).selectExpr("tensor_path AS path", "video_id")
+        features = lookup(only_ok(features), owners, "path")
+    return features, sample[0] if sample else N_FEATURES
+
+
+def training_labels(tables: Collection, folder: str | None = None) -> Labels | DataFrame:
+    """The labels published with the clips or features in ``folder``, or else the collection's clip index."""
+    version = folder and OutputFolder(tables.spark, folder).latest()
+    return (version and published_labels(version)) or tables["clip_index"]
+
+
+def dataset(tables: Collection, dataset_dir: str) -> tuple[Labels, DataFrame]:
+    """The labels and the clips of the output of ``index_to_dataset`` or ``finalize_splits``."""
+    version = OutputFolder(tables.spark, dataset_dir).latest()
+    if not (labels := version and published_labels(version)):
+        raise FileNotFoundError(f"No job has published final manifests in {dataset_dir}.")
+    return labels, clip_table(tables, dataset_dir if "clips" in version.schemas else None)
+
+
 def saved_weights(tables: Collection, layers: Iterable[str], model_dir: str | None = None) -> Weights:
     """Layers from the output of a training job, or else from the collection's models."""
     return load_weights(_published(tables, model_dir, "weights") if model_dir else tables["model_weights"], layers)
+
+
+def saved_mapping(tables: Collection, model_dir: str) -> DataFrame:
+    """Which class each output of a trained model stands for."""
+    return _published(tables, model_dir, "class_mapping")
+
+
+def frozen_backbone(tables: Collection, location: str | None = None) -> StoredBackbone | OnnxBackbone:
+    """The backbone in an ONNX file or in a Parquet table of weights, or else the collection's."""
+    spark = tables.spark
+    if location and location.endswith(".onnx"):
+        return OnnxBackbone(storage.qualify(spark, location))
+    table = spark.read.parquet(location) if location else tables["backbone_weights"]
+    return StoredBackbone(spark, load_weights(table, BACKBONE_LAYERS))

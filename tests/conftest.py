@@ -43,7 +43,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """A collection with saved models and nothing to run them on."""
-    return write_collection(tmp_path_factory.mktemp("empty"), model_weights=awkward_tables()["model_weights"])
+    models = {name: rows for name, rows in awkward_tables().items() if name.endswith("_weights")}
+    return write_collection(tmp_path_factory.mktemp("empty"), **models)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

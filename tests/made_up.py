@@ -29,6 +29,7 @@ _LAYERS = {
     "start.conv": (2, 1, 3, 3),
     "start.out": (10, 72),
 }
+_BACKBONE = {"backbone.conv1": (24, 3, 3, 3), "backbone.conv2": (32, 24, 3, 3), "backbone.conv3": (8, 32, 3, 3)}
 
 
 def at(minutes):
@@ -216,9 +217,9 @@ def _hand_images(random):
     return [((n * 2654435761) % 2**32 * 2**20 - 2**50, *row) for n, row in enumerate(rows)]
 
 
-def model_weights(random):
+def model_weights(random, layers=_LAYERS):
     rows = []
-    for layer, shape in _LAYERS.items():
+    for layer, shape in layers.items():
         rows.append((f"{layer}.w", shape, random.normal(0, np.prod(shape[1:]) ** -0.5, np.prod(shape))))
         rows.append((f"{layer}.b", shape[:1], random.normal(0, 0.1, shape[0])))
     return rows
@@ -242,4 +243,5 @@ def awkward_tables():
         "logit_log": _logit_log(random),
         "hand_images": _hand_images(random),
         "model_weights": model_weights(random),
+        "backbone_weights": model_weights(random, _BACKBONE),
     }

@@ -221,6 +221,14 @@ def encode(w, frame):
     return planes.mean(axis=(1, 2))
 
 
+def backbone(w, frame):
+    rows, columns = ([slice(i * n // 16, math.ceil((i + 1) * n / 16)) for i in range(16)] for n in frame.shape)
+    planes = np.array([[[frame[row, column].mean() for column in columns] for row in rows]] * 3)
+    for n in (1, 2, 3):
+        planes = np.maximum(convolve(w, f"backbone.conv{n}", np.pad(planes, [(0, 0), (1, 1), (1, 1)])), 0)
+    return cells(planes, 2).mean(axis=3).ravel()
+
+
 def pixel_logits(w, clip):
     return linear(w, "encoder.out", np.mean([encode(w, frame) for frame in clip], axis=0))
 

@@ -1,4 +1,4 @@
-"""A stand-in for a pretrained backbone: no real one, and no ``onnx`` package to build one, is at hand.
+"""An ONNX backbone made up for the tests, which needs no ``onnx`` package to build.
 
 It has a real backbone's interface, [n, 3, height, width] to [n, 512, 1, 1], and seeded random
 weights. The file is put together field by field after the public ONNX protobuf schema.

@@ -32,6 +32,7 @@ LAYOUTS = {
     "hand_images": {"image_id": pa.int64(), "split": _TEXT, "pixels": pa.list_(pa.float64()), "label": pa.int32()},
     "model_weights": {"name": _TEXT, "shape": _INTS, "weights": pa.list_(pa.float64())},
 }
+LAYOUTS["backbone_weights"] = LAYOUTS["model_weights"]
 
 
 def write_rows(path, name, rows):

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -12,7 +13,8 @@ from clipworks.sources.tables import Collection
 from clipworks.sources.weights import load_weights
 from tests import naive
 from tests.made_up import awkward_tables
-from tests.support import assert_same_rows, read_rows, write_collection
+from tests.onnx_backbone import stand_in_backbone, stand_in_kernels
+from tests.support import assert_same_rows, executed_plan, read_rows, write_collection
 
 
 def test_frame_embeddings(spark, awkward_dir, output):
@@ -32,6 +34,34 @@ def test_a_supplied_backbone_sees_three_channels_of_every_frame(spark, awkward_d
     assert_same_rows(embedded.where("status = 'ok'").drop("status"), expected)
 
 
+def test_the_stored_backbone_takes_frames_of_any_size(spark, awkward_dir):
+    w, clips = naive.as_weights(read_rows(awkward_dir, "backbone_weights")), naive.sound_clips(awkward_dir)
+    expected = [(path, t, naive.backbone(w, frame)) for path, clip in clips.items() for t, frame in enumerate(clip)]
+    assert_same_rows(models.embed_frames_pretrained(spark, awkward_dir), expected, rel=2e-7, tolerance=1e-9)
+
+
+def test_an_onnx_backbone_computes_its_convolutions(spark, awkward_dir, tmp_path):
+    def embed(frame):
+        planes = np.stack([frame] * 3)
+        for kernel in kernels:
+            weights = {"conv.w": kernel, "conv.b": np.zeros(len(kernel))}
+            planes = naive.convolve(weights, "conv", np.pad(planes, [(0, 0), (1, 1), (1, 1)]))[:, ::2, ::2].clip(0)
+        return planes.mean(axis=(1, 2))
+
+    kernels, clips = stand_in_kernels(), naive.sound_clips(awkward_dir)
+    (tmp_path / "backbone.onnx").write_bytes(stand_in_backbone())
+    rows = models.embed_frames_pretrained(spark, awkward_dir, str(tmp_path / "backbone.onnx")).collect()
+    assert sorted(row[:2] for row in rows) == [(path, t) for path in sorted(clips) for t in range(len(clips[path]))]
+    for path, t, features in rows:
+        expected = embed(clips[path][t])
+        # The error of single precision is in proportion to the frame's largest feature, not to each one.
+        np.testing.assert_allclose(features, expected, rtol=0, atol=1e-5 * max(expected.max(), 1))
+
+
+def test_pooling_runs_no_python(spark, awkward_dir):
+    assert not re.search("Python|Arrow|Pandas", executed_plan(models.pool_frames(spark, awkward_dir)))
+
+
 def test_pixel_model_validation(spark, data_dir):
     w, sound, by_subset = naive.weights(data_dir), naive.sound_clips(data_dir), defaultdict(list)
     for entry in sorted(read_rows(data_dir, "clip_index"), key=lambda entry: entry["row_no"]):
