@@ -165,7 +165,8 @@ def fit_languages(docs: DataFrame, max_gram: int = 5, max_features: int = 400_00
         partial = map_partitions(rows, count, "lang string, feature string, n bigint, level int")
         return store(partial.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n")))
 
-    words = add_up(docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text()), _count_words)
+    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text(docs.sparkSession))
+    words = add_up(labelled, _count_words)
     table = _most_frequent(words.union(add_up(words, count_grams)), max_features).toArrow()
 
     languages = sorted(table["lang"].unique().to_pylist())

@@ -53,7 +53,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_ids array<{id_type}>, lengths binary, vocabulary binary, codes binary, n_words bigint"
-    blocks = map_partitions(docs.select("doc_id", whole_text()), run, schema)
+    blocks = map_partitions(docs.select("doc_id", whole_text(docs.sparkSession)), run, schema)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 

@@ -6,6 +6,7 @@ sequence length and not by the corpus. Pieces then claim its slots by their rank
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from functools import cached_property
@@ -36,6 +37,8 @@ class _Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -47,7 +50,8 @@ class _Encoder:
 
     @cached_property
     def _memo(self) -> Memo | None:
-        probe = pa.array([_PROBE])
+        specials = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" ".join([_PROBE, *specials, _PROBE])])
         chunks = cut_into_chunks(probe)
         agrees = self._encode(chunks.distinct).take(chunks.codes).flatten() == self._encode(probe).flatten()
         return Memo(self._encode) if agrees else None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -10,15 +11,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from clipworks.session import ship_package
+from clipworks.session import expect_large_rows, ship_package
 
 SLICE_BYTES = 6 << 20
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 64 << 20
+_COMPUTED_AT_ONCE = 1 << 15
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# ASCII punctuation, without the signs that contractions and the names of special tokens are spelled with.
+_ENDS_WORD = np.isin(np.arange(256), list(set(string.punctuation.encode()) - set(b"'<|>[]_/-")))
 
 
-def whole_text() -> Column:
-    """The ``text`` column with null as empty, and with replacement characters for bytes that are not UTF-8."""
+def whole_text(spark: SparkSession) -> Column:
+    """The ``text`` column as Python gets it: in small batches, with null as empty and with broken UTF-8 replaced."""
+    expect_large_rows(spark)
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
@@ -36,6 +43,10 @@ def pack_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, strings.cast(pa.large_binary()).to_numpy(False)), np.uint64, len(strings))
+
+
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of near equal size, each at most ``limit`` bytes plus one text."""
     if len(texts):
@@ -43,6 +54,7 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         marks = np.linspace(0, offsets[-1], offsets[-1] // limit + 1, endpoint=False)
         cuts = np.unique([*np.searchsorted(offsets, marks), len(texts)])
         yield from map(slice, cuts[:-1], cuts[1:])
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(spark: SparkSession, work: Callable[[pa.Array], pa.Array], returns: str) -> Column:
@@ -58,7 +70,7 @@ def map_texts(spark: SparkSession, work: Callable[[pa.Array], pa.Array], returns
         return pa.concat_arrays([shared.value(texts[part]) for part in byte_slices(texts)])
 
     # The mark keeps the optimizer from running the function once for a filter and again for its value.
-    return F.arrow_udf(run, returns).asNondeterministic()(whole_text())
+    return F.arrow_udf(run, returns).asNondeterministic()(whole_text(spark))
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -79,7 +91,7 @@ class Chunks(NamedTuple):
 
 
 def cut_into_chunks(texts: pa.Array) -> Chunks:
-    """Cut texts where white space begins, which no word and no token spans.
+    """Cut texts where white space begins and where punctuation follows a letter. No word or token spans either.
 
     Most chunks are repeats of a word with its leading space, so costly work is done on few of them.
     """
@@ -89,7 +101,8 @@ def cut_into_chunks(texts: pa.Array) -> Chunks:
     # Beyond ASCII, every white space character starts with the byte C2, E1, E2 or E3.
     may_follow_space = (last <= ord(" ")) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~may_follow_space]] = is_cut[offsets] = True
+    signs = np.flatnonzero(_ENDS_WORD[data])
+    is_cut[signs[_IS_LETTER[data[signs - 1]]]] = is_cut[spaces[~may_follow_space]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
     return Chunks(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(cuts, offsets))
@@ -100,19 +113,30 @@ class Memo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = _MEMO_BYTES):
         self._compute, self._limit = compute, limit
-        self._keys = pa.array([], pa.large_string())
-        self._values = compute(self._keys)
+        nothing = pa.array([""], pa.large_string())
+        self._keep(nothing, compute(nothing), hash_strings(nothing), np.zeros(1, np.int32))
+
+    def _keep(self, keys: pa.Array, values: pa.Array, hashes: np.ndarray, places: np.ndarray) -> None:
+        """``hashes`` ascend, and ``places`` says which key each belongs to."""
+        self._keys, self._values, self._hashes, self._places = keys, values, hashes, places
 
     def __call__(self, keys: pa.Array) -> pa.Array:
-        asked_at = pc.index_in(self._keys, value_set=keys).fill_null(-1).to_numpy()
-        places = np.full(len(keys), -1)
-        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._keys) + np.arange(len(unknown))
-        fresh = keys.take(unknown)
-        computed = (self._compute(fresh[first : first + 8192]) for first in range(0, len(fresh), 8192))
-        self._keys, self._values = pa.concat_arrays([self._keys, fresh]), pa.concat_arrays([self._values, *computed])
+        hashes = hash_strings(keys)
+        order = hashes.argsort()
+        slots, places = self._hashes.searchsorted(hashes[order]), np.empty(len(keys), np.int32)
+        places[order] = self._places.take(slots, mode="clip")
+        is_new = pc.not_equal(self._keys.take(places), keys).to_numpy(zero_copy_only=False)[order]
+        new, slots = order[is_new], slots[is_new]
+        places[new] = len(self._keys) + np.arange(len(new))
+        fresh = keys.take(new)
+        computed = (self._compute(fresh.slice(at, _COMPUTED_AT_ONCE)) for at in range(0, len(new), _COMPUTED_AT_ONCE))
+        self._keep(
+            pa.concat_arrays([self._keys, fresh]),
+            pa.concat_arrays([self._values, *computed]),
+            np.insert(self._hashes, slots, hashes[new]),
+            np.insert(self._places, slots, places[new]),
+        )
         values = self._values.take(places)
-        if self._keys.nbytes + self._values.nbytes > self._limit:
-            self._keys, self._values = keys, values
+        if len(keys) and self._keys.nbytes + self._values.nbytes > self._limit:
+            self._keep(keys, values, hashes[order], order.astype(np.int32))
         return values
