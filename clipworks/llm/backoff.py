@@ -26,15 +26,13 @@ def _whole_grams(n: int, block: WordBlock) -> np.ndarray:
 
 def _counts_at_words(block: WordBlock, n: int, totals: np.ndarray, without_own: bool) -> np.ndarray:
     """The count of the n-gram that ends at each word, less its occurrences in the same document if asked."""
-    is_whole = block.positions >= n - 1
-    _, gram = np.unique(_whole_grams(n, block), return_inverse=True)
-    counts = np.zeros(len(block.words), np.int64)
-    counts[is_whole] = totals[gram]
+    is_whole, grams = block.positions >= n - 1, block.grams(n)
+    counts = np.zeros(len(grams), np.int64)
+    counts[is_whole] = totals[ngrams.factorize(grams[is_whole])[1]]
     if without_own:
         seen = counts > 0
-        in_document = block.owners[seen] * len(totals) + gram[seen[is_whole]]
-        _, which, own = np.unique(in_document, return_inverse=True, return_counts=True)
-        counts[seen] -= own[which]
+        _, in_document = ngrams.factorize(grams[seen] + block.owners[seen].view(np.uint64) * ngrams.SPREAD)
+        counts[seen] -= np.bincount(in_document)[in_document]
     return counts
 
 

@@ -30,7 +30,7 @@ from clipworks.operators.joins import lookup
 def _shingles(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct shingles, and the sorted distinct pairs of a document and the place of one of its shingles."""
     is_shingle = block.positions >= np.minimum(block.lengths, width)[block.owners] - 1
-    distinct, places = np.unique(block.grams(width)[is_shingle], return_inverse=True)
+    distinct, places = ngrams.factorize(block.grams(width)[is_shingle])
     pairs = np.sort(block.owners[is_shingle] << 32 | places)
     pairs = pairs[ngrams.run_starts(pairs)]
     return distinct, pairs >> 32, pairs & 0xFFFFFFFF

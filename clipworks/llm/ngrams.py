@@ -18,11 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from clipworks.arrow import map_partitions, slices
-from clipworks.llm.texts import byte_slices, pack_runs, sums_between, utf8_bytes, whole_text
+from clipworks.llm.texts import byte_slices, hash_strings, pack_runs, sums_between, utf8_bytes, whole_text
 
+# 2 ** 64 divided by the golden ratio. Multiplying by it spreads small differences over all bits.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_SHARD = 1 << 19
 
 
@@ -34,13 +35,12 @@ def word_blocks(docs: DataFrame) -> DataFrame:
         coded = pieces.flatten().dictionary_encode()
         codes = coded.indices.to_numpy()
         is_word = codes != coded.dictionary.index("").as_py()
-        vocabulary = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.cast(pa.binary()).to_numpy(False)), np.uint64)
         # With the first bytes of all codes together, then the second ones, the high bytes compress to little.
         planes = codes[is_word].view(np.uint8).reshape(-1, 4).T.tobytes()
         columns = {
             "doc_ids": pa.ListArray.from_arrays([0, len(texts)], doc_ids),
             "lengths": [sums_between(is_word, pieces.offsets.to_numpy()).tobytes()],
-            "vocabulary": [vocabulary.tobytes()],
+            "vocabulary": [hash_strings(coded.dictionary).tobytes()],
             "codes": [pa.compress(planes, "zstd", asbytes=True)],
             "n_words": [len(planes) // 4],
         }
@@ -88,7 +88,7 @@ class WordBlock:
             before = np.roll(hashes, 1)
             before[self.starts[self.lengths > 0]] = 0
             before ^= before >> 32
-            before *= np.uint64(0x9E3779B97F4A7C15)
+            before *= SPREAD
             before ^= before >> 29
             hashes = before + self.words
         return hashes
@@ -99,6 +99,21 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]]))
 
 
+def factorize(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and the place of each hash among them.
+
+    Sorting values is several times faster than sorting indices, so the indices ride in the low
+    bits. That leaves only the rare hashes that agree in all other bits for a second, easy sort.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    mended = ordered.argsort(kind="stable")
+    firsts, places = run_starts(ordered[mended]), np.empty(len(hashes), np.int32)
+    places[order[mended]] = np.repeat(np.arange(len(firsts), dtype=np.int32), np.diff(firsts, append=len(hashes)))
+    return ordered[mended[firsts]], places
+
+
 def shard_count(*tables: DataFrame) -> int:
     """Enough hash shards for the n-grams of stored word blocks that each fits a task and every core has some."""
     n_words = sum(blocks.agg(F.sum("n_words")).first()[0] or 0 for blocks in tables)
@@ -124,12 +139,10 @@ def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
     """``shard, grams, totals``: every n-gram that occurs at least ``min_count`` times in the whole corpus."""
 
     def add_up(parts: pa.Table) -> pa.Table:
-        grams = unpack(parts["grams"], np.uint64)
-        order = grams.argsort()
-        firsts = run_starts(grams[order])
-        totals = np.add.reduceat(unpack(parts["counts"], np.uint32)[order], firsts, dtype=np.int64)
+        grams, places = factorize(unpack(parts["grams"], np.uint64))
+        totals = np.bincount(places, unpack(parts["counts"], np.uint32)).astype(np.int64)
         kept = totals >= min_count
-        packed = {"grams": [grams[order[firsts[kept]]].tobytes()], "totals": [totals[kept].tobytes()]}
+        packed = {"grams": [grams[kept].tobytes()], "totals": [totals[kept].tobytes()]}
         return pa.table({"shard": parts["shard"][:1]} | packed)
 
     return exploded.groupBy("shard").applyInArrow(add_up, "shard bigint, grams binary, totals binary")

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from typing import Self
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipworks import storage
+from clipworks import workspace
 from clipworks.session import preferring
-from clipworks.workspace import fresh_folder
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 
@@ -27,25 +24,13 @@ def _write(rows: DataFrame, location: str) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that outlives any executor, and free their shuffle files."""
-    return _write(rows, fresh_folder(rows.sparkSession, "corpus"))
-
-
-class Scratch:
-    """Stores tables that are needed only within a ``with`` block, and removes just those when it ends."""
+    return _write(rows, workspace.fresh_folder(rows.sparkSession, "corpus"))
 
-    def __enter__(self) -> Self:
-        self._made = []
-        return self
 
+class Scratch(workspace.Scratch):
     def store(self, rows: DataFrame) -> DataFrame:
-        location = fresh_folder(rows.sparkSession, "scratch")
-        stored = _write(rows, location)
-        self._made.append(storage.hadoop_path(rows.sparkSession, location))
-        return stored
-
-    def __exit__(self, *_) -> None:
-        for system, path in self._made:
-            system.delete(path, True)
+        """Store a table that is needed only within the ``with`` block."""
+        return _write(rows, self.folder(rows.sparkSession))
 
 
 def join_side(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -11,9 +11,10 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipworks.functions.numbers import bisect
 from clipworks.llm.scratch import store
 
 # Input partitions are merged, without a shuffle, until the broadcast matrix has no more entries than this.
@@ -47,12 +48,6 @@ def communication_matrix(partition_sizes: Sequence[int], n_shards: int, seed: in
     return matrix
 
 
-def _bisect(bounds: Column, value: Column, n_bounds: int) -> Column:
-    """How many of the ascending ``bounds`` are at most ``value``."""
-    steps = F.lit([1 << bit for bit in reversed(range(n_bounds.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) <= value, n + step).otherwise(n))
-
-
 def _permute_within_shards(dealt: DataFrame, lanes_per_shard: int, seed: int) -> DataFrame:
     """Exchange the rows and give them random slots. A shard is cut into lanes by its draws, one task for each."""
     drawn = dealt.withColumn("draw", F.xxhash64(F.lit(seed), "tag"))
@@ -84,7 +79,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int = 16, seed: int = 0) -> D
     matrix = spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(literal, "array<struct<source: bigint, bounds: array<bigint>>>"))
     )
-    shard = _bisect(F.col("bounds"), F.col("tag") % (1 << _PLACE_BITS), n_shards)
+    shard = bisect(F.col("bounds"), F.col("tag") % (1 << _PLACE_BITS), n_shards)
     dealt = permuted.join(F.broadcast(matrix), "source").select("row", "tag", shard.alias("shard"))
     n_lanes = max(len(sizes), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     return _permute_within_shards(dealt, n_lanes // n_shards + 1, seed).select("row.*", "shard", "slot")

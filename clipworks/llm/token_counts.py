@@ -17,6 +17,11 @@ from clipworks.llm.texts import Memo, cut_into_chunks, map_texts, sums_between
 
 Ranks = dict[tuple[str, str], int]
 
+# Cuts a text into the words that merging stays within, and spells each byte as one character.
+_split_into_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
+# Most chunks are a single word of ASCII letters, in which only the space is spelled differently.
+_PLAIN_WORD, _SPACE_SYMBOL = re.compile(" ?[A-Za-z]+"), "Ġ"
+
 
 def count_merges(word: str, ranks: Ranks) -> int:
     """How often byte-pair encoding merges two neighbours in ``word``, whose characters are the initial symbols.
@@ -50,7 +55,8 @@ def _require_plain_byte_level(spec: dict) -> None:
     extras = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     for token in spec["added_tokens"]:
-        extras += token["lstrip"], token["rstrip"], token["single_word"], re.search(r"\s", token["content"])
+        is_cut = len(cut_into_chunks(pa.array([f"a{token['content']}"])).codes) > 1
+        extras += token["lstrip"], token["rstrip"], token["single_word"], is_cut
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("Only plain byte-level BPE tokenizers can be counted by merging.")
 
@@ -66,21 +72,17 @@ class TokenCounter:
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
 
-    def _count_chunks(self, chunks: pa.Array) -> pa.Array:
-        split_into_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        counts = []
-        for chunk in chunks.to_pylist():
+    def _count(self, chunk: str) -> int:
+        if _PLAIN_WORD.fullmatch(chunk):
+            n_special, words = 0, [chunk.replace(" ", _SPACE_SYMBOL)]
+        else:
             stretches = self._special.split(chunk)
-            count = len(stretches) - 1
-            for stretch in stretches:
-                for word, _ in split_into_words(stretch):
-                    count += len(word) - count_merges(word, self._ranks)
-            counts.append(count)
-        return pa.array(counts, pa.int32())
+            n_special, words = len(stretches) - 1, [word for text in stretches for word, _ in _split_into_words(text)]
+        return n_special + sum([len(word) - count_merges(word, self._ranks) for word in words])
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._count_chunks)
+        return Memo(lambda chunks: pa.array(map(self._count, chunks.to_pylist()), pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         chunks = cut_into_chunks(texts)
