@@ -36,7 +36,9 @@ def _counts_at_words(block: WordBlock, n: int, totals: np.ndarray, without_own:
     return counts
 
 
-def _score_block(block: WordBlock, totals: pa.Table, *, order: int, factor: float, n_words: int, without_own: bool) -> dict:
+def _score_block(
+    block: WordBlock, totals: pa.Table, *, order: int, factor: float, n_words: int, without_own: bool
+) -> dict:
     context = np.maximum(n_words - block.lengths * without_own, 1)[block.owners]
     scores, matched = 1 / context, np.zeros(len(block.words), np.int64)
     for n in range(1, order + 1):

@@ -33,7 +33,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def carry_over(strides: Column) -> Column:
         carried = F.slice(scan(F.transform(strides, lambda stride: F.element_at(stride, -1))), 1, F.size(strides))
         return F.zip_with(
-            strides, carried, lambda own, before: F.transform(F.slice(own, 1, _SCAN_STRIDE), lambda x: combine(before, x))
+            strides,
+            carried,
+            lambda own, before: F.transform(F.slice(own, 1, _SCAN_STRIDE), lambda x: combine(before, x)),
         )
 
     return F.flatten(let(let(values, scan_strides), carry_over))

@@ -120,12 +120,13 @@ def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.
         rooted = classes.join(connected_components(links.select("a", "b"), scratch), "node", "left")
         outside = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("outside"))
         n_links = F.expr("copies - 1 + coalesce(outside, 0)")
-        rooted = rooted.join(outside, "node", "left").withColumns({"root": F.coalesce("root", "node"), "n_links": n_links})
+        root = F.coalesce("root", "node").alias("root")
+        rooted = rooted.join(outside, "node", "left").select("digest", "first_id", root, n_links.alias("n_links"))
         rooted = scratch.store(rooted)
         named = lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
         grouped = lookup(linkable, named.select("digest", "n_links", "component_id"), "digest")
         alone = profiles.where("digest IS NULL").select("doc_id", "size", F.lit(0), F.col("doc_id").alias("own"))
-        return store(grouped.select("doc_id", F.col("size").alias("n_shingles"), "n_links", "component_id").union(alone))
+        return store(grouped.selectExpr("doc_id", "size AS n_shingles", "n_links", "component_id").union(alone))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:

@@ -61,7 +61,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in byte_slices(texts):
                 chunks = cut_into_chunks(texts[part])
                 words, owners = _split_into_words(chunks.distinct)
-                yield from _totals(pa.repeat(language, len(words)), _WORD_LEVEL, words, np.bincount(chunks.codes)[owners])
+                counts = np.bincount(chunks.codes)[owners]
+                yield from _totals(pa.repeat(language, len(words)), _WORD_LEVEL, words, counts)
 
 
 @dataclass
@@ -174,7 +175,8 @@ def fit_languages(docs: DataFrame, max_gram: int = 5, max_features: int = 400_00
     costs, levels, features = table["cost"].to_numpy(), table["level"].to_numpy(), table["feature"].combine_chunks()
     gains = costs.max(initial=0) + _UNSEEN_MARGIN - costs
     chosen = {int(n): levels == n for n in np.unique(levels)}
-    return LanguageModel(languages, {n: _Level.of(features.filter(at), codes[at], gains[at]) for n, at in chosen.items()})
+    known = {n: _Level.of(features.filter(at), codes[at], gains[at]) for n, at in chosen.items()}
+    return LanguageModel(languages, known)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

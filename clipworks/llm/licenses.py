@@ -223,4 +223,5 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words and state nothing. Repeated rows and rows without an id are
     scanned like any other, and a column already named ``license`` is replaced.
     """
-    return docs.withColumn("license", map_texts(docs.sparkSession, _report_all, from_arrow_type(_REPORT).simpleString()))
+    report = map_texts(docs.sparkSession, _report_all, from_arrow_type(_REPORT).simpleString())
+    return docs.withColumn("license", report)

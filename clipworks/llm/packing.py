@@ -138,7 +138,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     slots = [run._asdict() for run in plan_best_fit(histogram, capacity)]
     plan = small_table(spark, slots, ", ".join(f"{name} bigint" for name in Slots._fields))
     n_blocks = max(spark.sparkContext.defaultParallelism * 4, max(histogram.values(), default=0) >> 16)
-    ranked = number_rows(drawn, "rank", ["draw"], within=["length"], block=key_block("draw", 64 - n_blocks.bit_length()))
+    block = key_block("draw", 64 - n_blocks.bit_length())
+    ranked = number_rows(drawn, "rank", ["draw"], within=["length"], block=block)
     slot = F.col("rank") - F.col("first_rank")
     placed = ranked.join(F.broadcast(plan), "length").where((slot >= 0) & (slot < F.col("n_slots")))
     return placed.select(
@@ -155,5 +156,5 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return (
         placed.groupBy("sequence_id")
         .agg(parts)
-        .select("sequence_id", joined.alias("ids"), F.expr("parts.doc_id AS doc_ids"), F.expr("parts.offset AS offsets"))
+        .select("sequence_id", joined.alias("ids"), F.expr("parts.doc_id doc_ids"), F.expr("parts.offset offsets"))
     )

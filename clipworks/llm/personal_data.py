@@ -170,11 +170,14 @@ def mask(text: Column, spans: Column) -> Column:
 
 
 def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Add ``spans`` (see ``personal_spans``) to every row, repeated or without an id, replacing a column of that name."""
+    """Add ``spans`` (see ``personal_spans``), replacing a column of that name.
+
+    Repeated rows and rows without an id are scanned like any other, and long texts to their end.
+    """
     return docs.withColumn("spans", personal_spans(F.col("text"), min_score))
 
 
 def mask_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Replace personal data in ``text`` with marks such as ``<EMAIL>``. Other texts, null ones too, stay as they are."""
+    """Replace personal data in ``text`` with marks such as ``<EMAIL>``. Other texts, null ones too, are unchanged."""
     text = F.col("text")
     return docs.withColumn("text", let(personal_spans(text, min_score), lambda spans: mask(text, spans)))

@@ -40,7 +40,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     identified = language.identify_languages(documents, language.fit_languages(documents.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), F.expr("language.lang AS lang_pred"), "language.score")
+    return identified.select("doc_id", held_out.alias("held_out"), F.expr("language.lang lang_pred"), "language.score")
 
 
 def jaccard_join(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
@@ -68,7 +68,8 @@ def backoff_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFr
     """Score each document with a stupid-backoff model of all the other documents."""
     scored = backoff.score_documents(read_documents(spark, data_dir), order=order)
     unknown, whole = (F.col("n_matched")[n] for n in (0, order))
-    return scored.select("doc_id", "n_words", unknown.alias("n_unknown"), whole.alias("n_full_order"), "log_score", "perplexity")
+    matches = unknown.alias("n_unknown"), whole.alias("n_full_order")
+    return scored.select("doc_id", "n_words", *matches, "log_score", "perplexity")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10, every: int = 100) -> DataFrame:
@@ -95,24 +96,29 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, digest, _list_by_kind(F.col("spans")).alias("spans"))
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024
+) -> DataFrame:
     """Count each document's bytes and tokens, and flag those with more tokens than ``limit``."""
     counted = count_tokens(read_documents(spark, data_dir), tokenizer)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", F.expr(f"n_tokens > {limit} AS over_limit"))
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 16, seed: int = 0) -> DataFrame:
     """Give every document a shard and a slot of a uniform shuffle in which shards are equal in rows."""
     text = F.coalesce("text", F.lit(""))
     size, checksum = (F.octet_length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    sharded = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents").select("doc_id", size, checksum), n_shards, seed)
+    measured = read_table(spark, data_dir, "documents").select("doc_id", size, checksum)
+    sharded = sharding.shuffle_into_shards(measured, n_shards, seed)
     # Only sharding by key can say where a row would go with one more shard.
     grown_shard = F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown_shard)
 
 
-def packing_plan(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", capacity: int = 4096) -> DataFrame:
+def packing_plan(
+    spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", capacity: int = 4096
+) -> DataFrame:
     """Pack all documents into training sequences by best fit, and say where each piece goes."""
     pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer, capacity)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

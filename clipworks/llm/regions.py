@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -36,6 +36,7 @@ _MAX_DEPTH = 30
 # Widens windows and narrows cores, so that rounding cannot lose or invent a link.
 _SLACK = 1e-9
 _MEMBER = "region bigint, node bigint, copies bigint, size bigint, elements binary, mask bigint"
+_LINKS = "a bigint, b bigint, n_links bigint"
 _COLUMNS = [column.split()[0] for column in _MEMBER.split(", ")]
 
 
@@ -165,7 +166,8 @@ def _cut_regions(crowded: DataFrame, threshold: Fraction, capacity: int, depth:
     sample = sample.select(F.col("region").alias("sampled"), every_lane, *(F.col(x).alias(x) for x in _COLUMNS[1:]))
     sides = laned.groupBy("region", "lane").cogroup(sample.groupBy("sampled", "lane"))
     cells = sides.applyInArrow(cut, f"{_MEMBER}, load bigint, cell bigint, is_core boolean")
-    return cells.withColumn("region", F.xxhash64("region", "cell")).withColumnRenamed("load", "former_load").drop("cell")
+    renamed = cells.withColumn("region", F.xxhash64("region", "cell")).drop("cell")
+    return renamed.withColumnRenamed("load", "former_load")
 
 
 def _tile(crowded: DataFrame, capacity: int) -> DataFrame:
@@ -215,6 +217,5 @@ def join_regions(members: DataFrame, threshold: Fraction, capacity: int, scratch
         links.append(_count_cores(members.where("is_core")))
 
     small = reduce(DataFrame.union, (leaf.select(*_COLUMNS) for leaf in leaves))
-    join = partial(_join_region, threshold)
-    links.append(small.groupBy("region").applyInArrow(lambda region: join(region), "a bigint, b bigint, n_links bigint"))
+    links.append(small.groupBy("region").applyInArrow(lambda region: _join_region(threshold, region), _LINKS))
     return reduce(DataFrame.union, links)

@@ -53,7 +53,7 @@ def _permute_within_shards(dealt: DataFrame, lanes_per_shard: int, seed: int) ->
     drawn = dealt.withColumn("draw", F.xxhash64(F.lit(seed), "tag"))
     laned = drawn.withColumn("lane", F.shiftright("draw", 64 - lanes_per_shard.bit_length()))
     up_to_lane = F.sum("count").over(Window.partitionBy("shard").orderBy("lane"))
-    starts = laned.groupBy("shard", "lane").count().select("shard", "lane", (up_to_lane - F.col("count")).alias("start"))
+    starts = laned.groupBy("shard", "lane").count().withColumn("start", up_to_lane - F.col("count")).drop("count")
     in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("draw", "tag")) - 1
     return laned.join(F.broadcast(starts), ["shard", "lane"]).withColumn("slot", F.col("start") + in_lane)
 

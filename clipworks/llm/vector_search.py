@@ -25,11 +25,12 @@ from clipworks.llm.scratch import Scratch, store
 # Components in one stored segment and in one block of queries.
 SEGMENT_VALUES, _BLOCK_VALUES = 1 << 20, 1 << 18
 _ANNULUS_SIZE = 256
+_RUNS_PER_TASK = 8
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
 def quantize(embedding: Column, scale: int = 1024) -> Column:
-    """Each component times ``scale``, rounded down. Null if the vector is null or has a null or non-finite component."""
+    """Each component times ``scale``, rounded down. Null if the vector or any component is null or not finite."""
     is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     return F.when(is_finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -110,7 +111,8 @@ def _pack_by_key(vectors: DataFrame, space: _Space, length: float, n_values: int
     def as_row(run: pa.Table) -> pa.RecordBatch:
         lists = {"ids": "vec_id", "pivots": "pivot", "distances": "distance"}
         columns = {name: pa.ListArray.from_arrays([0, len(run)], run[x].combine_chunks()) for name, x in lists.items()}
-        return pa.record_batch(columns | {"vectors": [_to_matrix(run["vector"].combine_chunks(), space.width).tobytes()]})
+        matrix = _to_matrix(run["vector"].combine_chunks(), space.width)
+        return pa.record_batch(columns | {"vectors": [matrix.tobytes()]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -124,8 +126,9 @@ def _pack_by_key(vectors: DataFrame, space: _Space, length: float, n_values: int
 
     keyed = map_slices(vectors, key, "pivot bigint, distance double", ["vec_id", "vector"], lambda x: slices(x, size))
     order = ["pivot", "distance", "vec_id"]
-    ordered = keyed.repartitionByRange(max(n_tasks, ceil(vectors.count() / size / 8)), *order).sortWithinPartitions(*order)
-    return map_partitions(ordered, pack, "ids array<bigint>, pivots array<bigint>, distances array<double>, vectors binary")
+    ranges = keyed.repartitionByRange(max(n_tasks, ceil(vectors.count() / size / _RUNS_PER_TASK)), *order)
+    schema = "ids array<bigint>, pivots array<bigint>, distances array<double>, vectors binary"
+    return map_partitions(ranges.sortWithinPartitions(*order), pack, schema)
 
 
 def build_index(
@@ -148,7 +151,7 @@ def build_index(
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         packed = _pack_by_key(usable, space, length, segment_values, cores)
         segments = store(packed.withColumn("segment", F.monotonically_increasing_id()))
-    keys = segments.select("segment", F.inline(F.arrays_zip("pivots", "distances"))).toDF("segment", "pivot", "distance")
+    keys = segments.selectExpr("segment", "inline(arrays_zip(pivots, distances)) AS (pivot, distance)")
     annuli = keys.groupBy("segment", "pivot").agg(F.min("distance").alias("inner"), F.max("distance").alias("outer"))
     return PivotIndex(space, segments, store(annuli))
 
@@ -244,10 +247,12 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10, skip_own_id: bool
         packed = _pack_by_key(usable, space, 0, _BLOCK_VALUES, 1).selectExpr("ids AS query_ids", "vectors AS queries")
         blocks = scratch.store(packed.withColumn("block", F.monotonically_increasing_id()))
         first_visits = scratch.store(_visits(index, blocks, own_key_only=True))
-        first_hits = scratch.store(run(first_visits, blocks.withColumn("floors", F.lit(None).cast("map<bigint, bigint>"))))
+        unbounded = blocks.withColumn("floors", F.lit(None).cast("map<bigint, bigint>"))
+        first_hits = scratch.store(run(first_visits, unbounded))
 
         kth = _top(first_hits, k).where(F.col("rank") == k)
-        floors = kth.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("query_id", "score"))).alias("floors"))
+        floors = kth.groupBy("block").agg(F.expr("map_from_entries(collect_list(struct(query_id, score))) AS floors"))
         bounded = scratch.store(blocks.join(floors, "block", "left"))
         later_visits = _visits(index, bounded, own_key_only=False).join(first_visits, ["block", "segment"], "left_anti")
-        return store(_top(first_hits.union(run(later_visits, bounded)), k).select("query_id", "rank", "vec_id", "score"))
+        hits = first_hits.union(run(later_visits, bounded))
+        return store(_top(hits, k).select("query_id", "rank", "vec_id", "score"))

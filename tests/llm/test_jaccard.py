@@ -39,7 +39,8 @@ def brute_force(rows, threshold=Fraction(3, 4)):
 def tangled_texts():
     """A tight and a loose cluster, a long chain, a pair on the threshold and one below it, and boilerplate."""
     chain, counted = prose(3, 900).split(), prose(4, 44).split()
-    texts = [edited(prose(1, 300), i, i % 4) for i in range(120)] + [edited(prose(2, 120), i, 1 + i % 3) for i in range(90)]
+    texts = [edited(prose(1, 300), i, i % 4) for i in range(120)]
+    texts += [edited(prose(2, 120), i, 1 + i % 3) for i in range(90)]
     texts += [" ".join(chain[i : i + 100]) for i in range(0, 800, 5)]
     texts += [" ".join(counted), " ".join(counted[:34]), " ".join(counted[11:])]
     texts += [f"{prose(5, 60)} {prose(100 + i, i)}" for i in range(40)]
@@ -67,12 +68,13 @@ def test_an_empty_table_has_no_components(spark):
 
 def test_one_row_of_each_component_stays(spark):
     base = prose(1, 200)
-    rows = [(5, base), (3, edited(base, 1, 1)), (3, edited(base, 1, 1)), (None, base), (5, "another text"), (7, None), (8, "")]
+    rows = [(5, base), *[(3, edited(base, 1, 1))] * 2, (None, base), (5, "another text"), (7, None), (8, "")]
     kept = drop_near_duplicates(frame(spark, rows, stays=1, row=2))
     assert_same_rows(kept, [(*row, 1, 2) for row in (rows[1], *rows[4:])])
 
 
-intervals = st.lists(st.builds(lambda a, n: range(a, a + n), st.integers(0, 60), st.integers(1, 20)), min_size=1, max_size=70)
+interval = st.builds(lambda first, size: range(first, first + size), st.integers(0, 60), st.integers(1, 20))
+intervals = st.lists(interval, min_size=1, max_size=70)
 
 
 def as_sets(ranges):

@@ -29,7 +29,8 @@ def test_the_report_finds_every_place_of_the_main_notices(spark, sample_dir, tmp
     frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     report = queries.license_scan(spark, str(tmp_path)).collect()
     assert_same_rows([row[:6] for row in report], [expected_row(*row) for row in rows])
-    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in report)
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in report)
+    assert all(0 <= row.score <= 1 for row in report)
 
 
 def test_tags_outweigh_notices_and_longer_phrases_outweigh_their_parts(spark):
@@ -55,7 +56,9 @@ def test_with_binds_tighter_than_and_which_binds_tighter_than_or():
     assert evaluate("(" * 5000 + "MIT" + ")" * 5000) == (Terms.PERMISSIVE, {"mit"})
 
 
-@pytest.mark.parametrize("text", ["", "()", "a b", "a OR", "OR a", "(a", "a)", "a (b)", "(a OR b) WITH c", "a WITH b WITH c"])
+@pytest.mark.parametrize(
+    "text", ["", "()", "a b", "a OR", "OR a", "(a", "a)", "a (b)", "(a OR b) WITH c", "a WITH b WITH c"]
+)
 def test_malformed_expressions_are_refused(text):
     with pytest.raises(ValueError):
         evaluate(text)
@@ -69,7 +72,8 @@ def combined(parts):
     return st.lists(st.lists(parts, min_size=1, max_size=3), min_size=1, max_size=3).map(write)
 
 
-LEAVES = [("MIT", Terms.PERMISSIVE), ("GPL-3.0-only", Terms.COPYLEFT), ("CC0-1.0", Terms.PUBLIC_DOMAIN), ("X", Terms.UNKNOWN)]
+LEAVES = [("CC0-1.0", Terms.PUBLIC_DOMAIN), ("MIT", Terms.PERMISSIVE), ("GPL-3.0-only", Terms.COPYLEFT)]
+LEAVES += [("Own", Terms.UNKNOWN)]
 
 
 @given(st.recursive(st.sampled_from(LEAVES), combined))
