@@ -122,7 +122,8 @@ def box_bundles(rows: DataFrame, videos: DataFrame, size: int) -> DataFrame:
     boxes keeps many tasks busy.
     """
     boxes = rows.groupBy("video_id", "box").agg(F.max("row_no").alias("last_row"))
-    sizes = boxes.groupBy("video_id").agg(F.expr("max(last_row) AS newest"), F.expr(f"ceil(count(*) / {size}) n_bundles"))
+    n_bundles = F.ceil(F.count("*") / size).alias("n_bundles")
+    sizes = boxes.groupBy("video_id").agg(F.max("last_row").alias("newest"), n_bundles)
     bundle = F.expr("IF(last_row = newest, 0, pmod(xxhash64(box), n_bundles)) AS bundle")
     grouped = lookup(boxes, sizes, "video_id").groupBy("video_id", "n_bundles", bundle)
     bundles = materialize(grouped.agg(F.expr("sort_array(collect_list(struct(last_row, box)), false) AS boxes")))
@@ -156,7 +157,8 @@ def _crop_to_boxes(record: Record, folder: str) -> Iterator[Record]:
     if record["bundle"] == 0:
         try:
             crops = (measure(*piece)[windows[0]] for piece in video.stream())
-            written["location"] = write_video(folder, record["video_id"], video.encode_gray(crops, *total[windows[0]].shape))
+            content = video.encode_gray(crops, *total[windows[0]].shape)
+            written["location"] = write_video(folder, record["video_id"], content)
         except EncodingError as error:
             yield {"box": boxes[0], "encoding_error": str(error)}
             return

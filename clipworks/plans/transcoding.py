@@ -114,7 +114,8 @@ def _attempt_boxes(rows: DataFrame, videos: DataFrame, program: Program, folder:
             yield listed | outcome | {"finished_at": datetime.now(UTC)}
 
     adds = "box array<int>, last_row bigint, failure string, n_bytes bigint, location string, finished_at timestamp"
-    return materialize(map_records(box_bundles(rows, videos, _BOXES_PER_TASK), attempt, adds, ["video_id", "n_bundles"]))
+    bundles = box_bundles(rows, videos, _BOXES_PER_TASK)
+    return materialize(map_records(bundles, attempt, adds, carry=["video_id", "n_bundles"]))
 
 
 def _final_files(attempts: DataFrame, folder: str) -> DataFrame:
@@ -140,7 +141,8 @@ def transcode_videos(
     figures = outcome_figures() | {"n_tool_missing": F.count_if(lacks_tool), "n_faulty": F.count_if(~lacks_tool)}
     with OutputFolder(spark, output).new_version() as version, Scratch() as scratch:
         folder = version.path("processed_videos")
-        attempts = _attempt_boxes(rows.where("has_file AND box IS NOT NULL"), videos, program, folder, scratch.folder(spark))
+        runnable = rows.where("has_file AND box IS NOT NULL")
+        attempts = _attempt_boxes(runnable, videos, program, folder, scratch.folder(spark))
 
         def log_outcomes() -> None:
             outcomes = lookup(rows, attempts, ["video_id", "box"], "left").selectExpr(

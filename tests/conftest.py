@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "4")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config(map=STARTUP_SETTINGS)

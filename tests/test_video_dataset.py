@@ -123,7 +123,8 @@ def test_the_boxes_of_one_video_are_shared_among_tasks(spark, awkward_dir):
 
 def test_unlisted_videos_are_never_opened(spark, tmp_path):
     (tmp_path / "00001.mp4").write_bytes(video_file(noise_frames(3)))
-    files = spark.createDataFrame([("00001", f"{tmp_path}/00001.mp4"), ("00002", "unknown:/")], ["video_id", "location"])
+    locations = [("00001", f"{tmp_path}/00001.mp4"), ("00002", "unknown:/store")]
+    files = spark.createDataFrame(locations, "video_id string, location string")
     manifest = spark.sql("SELECT 0L AS row_no, '1' AS video_id, '0,0,2,2' AS bbox")
     assert video_dataset.verify_media(manifest, files).report["n_valid"] == 1
     assert video_dataset.clean_videos(manifest, files).report["n_succeeded"] == 1
@@ -228,7 +229,8 @@ def test_annotations_to_dataset_skips_finished_stages_after_a_stop(spark, awkwar
 
 
 def test_a_restart_on_other_input_equals_a_fresh_run(spark, awkward_dir, empty_dir, output):
-    with mock.patch.object(video_dataset, "export_dataset", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    stopped = mock.patch.object(video_dataset, "export_dataset", side_effect=InterruptedError)
+    with stopped, pytest.raises(InterruptedError):
         videos.annotations_to_dataset(spark, empty_dir, output)
     counts, exports = expected_stages(awkward_dir)
     assert_same_rows(videos.annotations_to_dataset(spark, awkward_dir, output), counts)
