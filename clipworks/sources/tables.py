@@ -49,7 +49,7 @@ class Collection:
         the file names and hands them over as they are needed.
         """
         files = self[name].select("_metadata.file_path", "_metadata.file_size").distinct().orderBy("file_path")
-        reader = self.spark.read.schema(SCHEMAS[name]).option("basePath", f"{self.folder}/{name}.parquet")
+        reader = self.spark.read.schema(SCHEMAS[name]).option("basePath", self.folder)
         waiting, n_bytes = [], 0
         for location, size in files.toLocalIterator():
             if (n_parts := math.ceil(size / max_bytes)) > 1:
