@@ -8,6 +8,9 @@ from clipworks.session import STARTUP_SETTINGS
 from tests.made_up import awkward_tables
 from tests.support import write_collection
 
+# On tables this small, the optimizing compiler of the JVM costs more time than it saves.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "4")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
