@@ -56,8 +56,8 @@ def read_rows(data_dir, name):
 def run_sql(statement, data_dir):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in LAYOUTS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(statement))
 
 
