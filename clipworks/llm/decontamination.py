@@ -8,6 +8,7 @@ and those are compared word for word, so the result is exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +17,20 @@ from pyspark.sql import functions as F
 from clipworks.llm.expressions import let, row_identity
 from clipworks.llm.scratch import BROADCAST_LIMIT_BYTES, join_side, store
 
-# ASCII letters and digits, and every character beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are made of ASCII letters and digits, and of every character beyond ASCII.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _POSITION_MASK = (1 << 31) - 1
 
 
-def _split(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+def _words() -> Column:
+    folded = F.translate("text", ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(F.coalesce(folded, F.lit("")), " "), "")
 
 
-def _words() -> Column:
-    return _split(F.translate("text", ascii_uppercase, ascii_lowercase))
+def _count_words() -> Column:
+    """Cheaper than splitting. Java tests a class of listed characters by table, but one of ranges step by step."""
+    word = "[^" + "".join(f"\\x{ord(character):02x}" for character in _SEPARATORS) + "]+"
+    return F.coalesce(F.regexp_count("text", F.lit(word)), F.lit(0))
 
 
 def _starts(values: Column, width: int | Column) -> Column:
@@ -34,13 +38,19 @@ def _starts(values: Column, width: int | Column) -> Column:
     return F.slice(values, 1, F.greatest(F.size(values) - width + 1, F.lit(0)))
 
 
+def _over_runs(values: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` applied to every ``width`` consecutive values."""
+    others = range(1, width)
+    return F.transform(_starts(values, width), lambda first, i: combine(first, *(F.get(values, i + k) for k in others)))
+
+
 def winnow(words: Column, gram: int, guarantee: int) -> Column:
     """Structs of ``position`` and ``fingerprint``, one of which lies in any ``guarantee`` consecutive words."""
     gram = min(gram, guarantee)
     run = guarantee - gram + 1
 
     def smallest_of_each_run(ranked: Column) -> Column:
-        return F.transform(_starts(ranked, run), lambda _, i: F.array_min(F.slice(ranked, i + 1, run)))
+        return _over_runs(ranked, run, F.least) if run > 1 else ranked
 
     def keep_minima(hashes: Column) -> Column:
         # With its position in the low bits, a minimum also tells where it is, and ties go to the left.
@@ -49,8 +59,7 @@ def winnow(words: Column, gram: int, guarantee: int) -> Column:
         positions = F.transform(minima, lambda value: value.bitwiseAND(_POSITION_MASK).cast("int"))
         return F.transform(positions, lambda i: F.struct(i.alias("position"), F.get(hashes, i).alias("fingerprint")))
 
-    hashes = F.transform(_starts(words, gram), lambda _, i: F.xxhash64(*(F.get(words, i + k) for k in range(gram))))
-    return let(hashes, keep_minima)
+    return let(_over_runs(words, gram, F.xxhash64), keep_minima)
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -126,7 +135,7 @@ def mark_overlaps(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     rows = docs.drop("n_words", "n_hit", "spans", "item_ids").select(
-        F.struct("*").alias("row"), row_identity().alias("key"), F.size(_split(F.col("text"))).alias("n_words")
+        F.struct("*").alias("row"), row_identity().alias("key"), _count_words().alias("n_words")
     )
     spans = F.coalesce("spans", F.array())
     return rows.join(join_side(overlaps, broadcast_limit), "key", "left").select(
