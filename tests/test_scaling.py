@@ -9,6 +9,7 @@ from clipworks.operators import attempts, clips, index, manifest
 from clipworks.operators.joins import attach_media
 from clipworks.queries import manifests
 from clipworks.sources.tables import Collection
+from clipworks.streaming import intake
 from clipworks.workspace import materialize
 from tests.support import executed_plan, settings
 
@@ -55,6 +56,13 @@ def test_media_are_shuffled_only_if_requests_are_too_large_to_broadcast(spark, a
     assert "Sort" not in plan and "BuildLeft" not in plan
 
 
+def test_the_clip_stream_sorts_no_videos_however_large_the_index(spark, awkward_dir):
+    tables = Collection(spark, awkward_dir)
+    live = intake.prepared_clips(tables.stream("videos"), tables["clip_index"], tables["annotations"])
+    with settings(spark, NOTHING_IS_SMALL):
+        assert "Sort" not in executed_plan(live.compute(tables["videos"].select("video_id", "content")))
+
+
 def test_first_failures_are_cut_down_before_they_are_shuffled_by_run(spark, awkward_dir):
     plan = executed_plan(attempts.first_failures(Collection(spark, awkward_dir)["transcode_log"]))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
