@@ -84,21 +84,32 @@ def _profiles(docs: DataFrame, width: int, threshold: Fraction, keep_in: Scratch
         return keep_in.store(profiles.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _neighbourhoods(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``node, region`` for the sets that could have a link, such that linked sets have the same region."""
-    entries = nodes.select("node", "n_leading", F.posexplode("prefix").alias("place", "shingle"))
-    leaders = entries.where("place < n_leading").groupBy("shingle").agg(F.min("node").alias("b"))
-    edges = lookup(entries.select("shingle", F.col("node").alias("a")), leaders, "shingle").select("a", "b")
-    return connected_components(edges.distinct(), scratch).withColumnRenamed("root", "region")
+def _neighbourhoods(nodes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """``node, region`` for the sets that could have a link, such that linked sets have the same region.
 
-
-def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.75, capacity: int = 256) -> DataFrame:
+    Two sets share nothing before their first common shingle, so what is left of the larger from
+    there on must be enough for a link to the smallest set that leads with that shingle.
+    """
+    entries = nodes.select("node", "size", "n_leading", F.size("prefix").alias("n_prefix"), F.posexplode("prefix"))
+    entries = entries.withColumnsRenamed({"pos": "place", "col": "shingle", "node": "a"})
+    leaders = entries.where("place < n_leading").groupBy("shingle")
+    leaders = leaders.agg(F.min("a").alias("b"), F.min("size").alias("smallest"))
+    above, below = threshold.as_integer_ratio()
+    n_left = f"n_prefix - place + ({above} * size - 1) div {below}"
+    edges = lookup(entries, leaders, "shingle").where(f"{above + below} * ({n_left}) >= {above} * (size + smallest)")
+    return connected_components(edges.select("a", "b").distinct(), scratch).withColumnRenamed("root", "region")
+
+
+def similarity_components(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, capacity: int = 256, count_links: bool = True
+) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns for every row ``doc_id, n_shingles, n_links`` (other rows it is linked to) and
     ``component_id``, the smallest id that links lead to. Ids may be of any type that sorts. Equal
     sets are joined once, however many copies there are. ``capacity``, the sets that one task
-    compares at a time, changes only the cost.
+    compares at a time, changes only the cost. Without ``count_links`` there is no ``n_links``, and
+    near copies that are already known to be connected are not compared with each other.
 
     A text with fewer words is a single shingle. Null and empty texts have none and no links. A
     repeated row is a copy like any other. A row without an id passes links on, and its component has
@@ -112,10 +123,10 @@ def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.
         linkable = profiles.where("digest IS NOT NULL")
         figures = F.min("node").alias("node"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
         classes = scratch.store(linkable.groupBy("digest").agg(*figures))
-        regions = _neighbourhoods(linkable.join(classes, "node", "left_semi"), scratch)
+        regions = _neighbourhoods(linkable.join(classes, "node", "left_semi"), exact, scratch)
         placed = regions.join(classes.select("node", "copies"), "node")
         members = linkable.select("node", "size", "elements").join(placed, "node")
-        links = scratch.store(join_regions(members, exact, capacity, scratch))
+        links = scratch.store(join_regions(members, exact, capacity, count_links, scratch))
 
         rooted = classes.join(connected_components(links.select("a", "b"), scratch), "node", "left")
         outside = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("outside"))
@@ -126,7 +137,8 @@ def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.
         named = lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
         grouped = lookup(linkable, named.select("digest", "n_links", "component_id"), "digest")
         alone = profiles.where("digest IS NULL").select("doc_id", "size", F.lit(0), F.col("doc_id").alias("own"))
-        return store(grouped.selectExpr("doc_id", "size AS n_shingles", "n_links", "component_id").union(alone))
+        found = grouped.selectExpr("doc_id", "size AS n_shingles", "n_links", "component_id").union(alone)
+        return store(found if count_links else found.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -136,8 +148,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     stays, and a row without an id stays only if its component has no row with one.
     """
     keyed = docs.select(row_identity().alias("doc_id"), "text", F.struct("*").alias("row"))
-    linked = similarity_components(keyed, width, threshold).where("n_links > 0")
-    verdicts = linked.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
+    worded = similarity_components(keyed, width, threshold, count_links=False).where("n_shingles > 0")
+    verdicts = worded.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
     judged = keyed.join(join_side(verdicts.where("NOT stays OR count > 1").drop("count")), "doc_id", "left")
     repeated = judged.where("stays").dropDuplicates(["doc_id"])
     return judged.where("stays IS NULL").union(repeated).select("row.*")

@@ -3,8 +3,8 @@
 Pivots cut a region into cells. By the triangle inequality, a set can only be linked into another
 cell if it lies in a window along the boundary, and it is copied there as a visitor. Cells are cut
 again, by Spark while they are too large for a task and then inside the task, until few sets are left
-to compare. A cluster narrower than its windows cannot be cut that way: its core, in which the
-triangle inequality proves every link, is only counted, and the rest is compared in bounded tiles.
+to compare. A cluster narrower than its windows cannot be cut that way. The sets of its core are so
+close to the pivot that they need not be compared with each other, and the rest is compared in bounded tiles.
 
 Members carry a ``mask``. A pair is counted only where the masks have no bit in common, which makes
 that exactly one place: visitors of a cell share a bit, as do a core and each side of a tile.
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipworks.functions.numbers import div
 from clipworks.llm.scratch import Scratch
 from clipworks.operators.joins import lookup
 
@@ -33,7 +34,7 @@ _PROGRESS = 0.9
 _ELEMENTS_PER_UNIT = 8192
 # Each depth takes two bits of the mask, and tiles take the last two.
 _MAX_DEPTH = 30
-# Widens windows and narrows cores, so that rounding cannot lose or invent a link.
+# Widens windows, so that rounding cannot lose a link.
 _SLACK = 1e-9
 _MEMBER = "region bigint, node bigint, copies bigint, size bigint, elements binary, mask bigint"
 _LINKS = "a bigint, b bigint, n_links bigint"
@@ -101,19 +102,25 @@ def choose_pivots(sample: Sets, threshold: Fraction) -> Sets:
 
 
 def assign_cells(sets: Sets, pivots: Sets, threshold: Fraction) -> tuple[np.ndarray, ...]:
-    """Arrays with an entry for each place of a set: the set, the cell, whether it visits, and whether it is core.
+    """Arrays with an entry for each place of a set: the set, the cell, whether it visits, and its margin.
 
     Cell 0 is home to the sets beyond the reach of every pivot. If x is linked to a set y at home in
     cell j, then d(x, pivot j) <= d(y, pivot j) + radius, which is at most d(x, own pivot) + 2 radius
     and at most reach + radius. One of the two is enough, so sets visit only cells of a higher number.
+
+    Two sets share at least what each shares with the pivot, less the pivot's size. The margin is a
+    set's half of the link condition under that bound: sets whose margins add up to 0 or more are linked.
     """
     radius, reach = float(1 - threshold), _reach(threshold)
-    distances = np.column_stack([np.full(len(sets.sizes), reach), sets.distances(pivots)])
+    shared = sets.intersections(pivots)
+    to_pivots = 1 - shared / (sets.sizes[:, None] + pivots.sizes - shared)
+    distances = np.column_stack([np.full(len(sets.sizes), reach), to_pivots])
     homes = distances.argmin(axis=1)
     window = np.minimum(distances.min(axis=1) + 2 * radius, reach + radius) + _SLACK
     members, cells = np.nonzero((distances <= window[:, None]) & (np.arange(distances.shape[1]) >= homes[:, None]))
-    visits = cells != homes[members]
-    return members, cells, visits, ~visits & (cells > 0) & (distances[members, cells] <= radius / 2 - _SLACK)
+    above, below = threshold.as_integer_ratio()
+    margins = (above + below) * (2 * shared - pivots.sizes) - 2 * above * sets.sizes[:, None]
+    return members, cells, cells != homes[members], np.insert(margins, 0, -1, axis=1)[members, cells]
 
 
 def join_sets(sets: Sets, threshold: Fraction) -> np.ndarray:
@@ -151,11 +158,10 @@ def _cut_regions(crowded: DataFrame, threshold: Fraction, capacity: int, depth:
 
     def cut(members: pa.Table, sample: pa.Table) -> pa.Table:
         pivots = choose_pivots(Sets.of(sample.sort_by("node")), threshold)
-        chosen, cells, visits, is_core = assign_cells(Sets.of(members), pivots, threshold)
+        chosen, cells, visits, margins = assign_cells(Sets.of(members), pivots, threshold)
         placed = members.take(chosen)
-        masks = placed["mask"].to_numpy()
-        is_core &= masks == 0
-        added = {"mask": masks | (visits + 2 * is_core) << 2 * depth, "cell": cells, "is_core": is_core}
+        masks = placed["mask"].to_numpy() | visits.astype(np.int64) << 2 * depth
+        added = {"mask": masks, "cell": cells, "margin": pa.array(margins, mask=masks != 0)}
         return pa.table({name: placed[name] for name in (*_COLUMNS, "load")} | added)
 
     n_lanes = F.ceil(4 * F.col("load") / capacity)
@@ -165,13 +171,16 @@ def _cut_regions(crowded: DataFrame, threshold: Fraction, capacity: int, depth:
     every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
     sample = sample.select(F.col("region").alias("sampled"), every_lane, *(F.col(x).alias(x) for x in _COLUMNS[1:]))
     sides = laned.groupBy("region", "lane").cogroup(sample.groupBy("sampled", "lane"))
-    cells = sides.applyInArrow(cut, f"{_MEMBER}, load bigint, cell bigint, is_core boolean")
+    cells = sides.applyInArrow(cut, f"{_MEMBER}, load bigint, cell bigint, margin bigint")
     renamed = cells.withColumn("region", F.xxhash64("region", "cell")).drop("cell")
     return renamed.withColumnRenamed("load", "former_load")
 
 
 def _tile(crowded: DataFrame, capacity: int) -> DataFrame:
-    """Deal the members of regions into strips, and make a region of every two strips unless both are core."""
+    """Deal the members of regions into strips, and make a region of every two strips unless both are core.
+
+    The tiles of one region get consecutive numbers, by which they can be dealt evenly among tasks.
+    """
     n_open = F.ceil(2 * (F.col("load") - F.col("core_load")) / capacity)
     n_core = F.ceil(2 * F.col("core_load") / capacity)
     draw = F.xxhash64("node")
@@ -180,25 +189,48 @@ def _tile(crowded: DataFrame, capacity: int) -> DataFrame:
     paired = crowded.where(n_open > 0).withColumn("own", own)
     paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     side = F.expr(f"CASE WHEN own < other THEN 1L WHEN own > other THEN 2L ELSE 0L END << {2 * _MAX_DEPTH}")
-    tile = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    rows_in_triangle = F.least(high, n_open)
+    before = div(rows_in_triangle * (rows_in_triangle + 1), 2) + (high - rows_in_triangle) * n_open
+    tile = F.shiftright(F.xxhash64("region"), 1) + before + low
     return paired.withColumns({"region": tile, "mask": F.col("mask").bitwiseOR(side)})
 
 
+def _mark_cores(cells: DataFrame, depth: int, count_links: bool, scratch: Scratch) -> DataFrame:
+    """To count links, a core holds sets that are all linked. Otherwise a link to its most central set is enough."""
+    best = cells.where("margin >= 0").groupBy("region").agg(F.max("margin").alias("best"))
+    is_core = F.expr("(margin >= 0) IS TRUE" if count_links else "(margin + best >= 0) IS TRUE")
+    mask = F.col("mask").bitwiseOR(F.shiftleft(is_core.cast("bigint"), 2 * depth + 1))
+    marked = cells if count_links else lookup(cells, scratch.store(best), "region", "left")
+    return marked.withColumns({"is_core": is_core, "mask": mask})
+
+
 def _count_cores(cores: DataFrame) -> DataFrame:
     totals = cores.groupBy("region").agg(F.min("node").alias("b"), F.sum("copies").alias("total"))
     joined = lookup(cores.select("region", "node", "copies"), totals, "region")
     return joined.select(F.col("node").alias("a"), "b", (F.col("total") - F.col("copies")).alias("n_links"))
 
 
-def join_regions(members: DataFrame, threshold: Fraction, capacity: int, scratch: Scratch) -> DataFrame:
+def _join_leaves(leaves: list[DataFrame], threshold: Fraction) -> DataFrame:
+    small = reduce(DataFrame.union, (leaf.select(*_COLUMNS) for leaf in leaves))
+    n_tasks = int(small.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = small.withColumn("task", F.pmod("region", n_tasks).cast("int")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "region").applyInArrow(lambda region: _join_region(threshold, region), _LINKS)
+
+
+def join_regions(
+    members: DataFrame, threshold: Fraction, capacity: int, count_links: bool, scratch: Scratch
+) -> DataFrame:
     """Find all links within the regions of ``members`` (``region, node, copies, size, elements``).
 
-    Returns rows ``a, b, n_links``. The edges from a to b connect the same nodes as the links do, and
-    a's rows add up to the ``copies`` of all nodes it is linked to. A task holds about ``capacity`` sets.
+    Returns rows ``a, b, n_links``. The edges from a to b connect the same nodes as the links do. With
+    ``count_links``, a's rows add up to the ``copies`` of all nodes it is linked to. A task holds
+    about ``capacity`` sets at a time.
     """
     weight = F.least(1 + F.floor(F.octet_length("elements") / 8 / _ELEMENTS_PER_UNIT), F.lit(capacity // 2))
     unplaced = {"mask": F.lit(0).cast("bigint"), "is_core": F.lit(False), "former_load": F.lit(None).cast("bigint")}
-    members, leaves, links = scratch.store(members).withColumns(unplaced), [], []
+    members, leaves, links = scratch.store(members.withColumn("region", F.xxhash64("region"))), [], []
+    members = members.withColumns(unplaced)
     for depth in count():
         shrank = F.coalesce(F.sum(weight) <= _PROGRESS * F.max("former_load"), F.lit(True))
         loads = members.groupBy("region").agg(
@@ -213,9 +245,7 @@ def join_regions(members: DataFrame, threshold: Fraction, capacity: int, scratch
         leaves += [measured.where("load IS NULL"), _tile(measured.where(~is_cut), capacity)]
         if crowded.where(is_cut).isEmpty():
             break
-        members = scratch.store(_cut_regions(measured.where(is_cut), threshold, capacity, depth))
+        cells = scratch.store(_cut_regions(measured.where(is_cut), threshold, capacity, depth))
+        members = _mark_cores(cells, depth, count_links, scratch)
         links.append(_count_cores(members.where("is_core")))
-
-    small = reduce(DataFrame.union, (leaf.select(*_COLUMNS) for leaf in leaves))
-    links.append(small.groupBy("region").applyInArrow(lambda region: _join_region(threshold, region), _LINKS))
-    return reduce(DataFrame.union, links)
+    return reduce(DataFrame.union, links, _join_leaves(leaves, threshold))

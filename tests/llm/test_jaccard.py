@@ -62,6 +62,12 @@ def test_cells_cores_and_tiles_find_every_link_once(spark, threshold, capacity):
     assert_same_rows(found, brute_force(rows, Fraction(str(threshold))))
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    rows = list(enumerate(tangled_texts() + [edited(prose(6, 150), i, i % 12) for i in range(300)]))
+    found = similarity_components(frame(spark, rows), capacity=24, count_links=False)
+    assert_same_rows(found, [(doc_id, size, first) for doc_id, size, _, first in brute_force(rows)])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert similarity_components(frame(spark, [])).collect() == []
 
@@ -85,12 +91,13 @@ def as_sets(ranges):
 @given(intervals, intervals, st.sampled_from([Fraction(1, 4), Fraction(3, 4), Fraction(1)]))
 def test_a_linked_pair_meets_in_exactly_one_cell(ranges, pivots, threshold):
     linked = np.array([[len({*a} & {*b}) >= threshold * len({*a} | {*b}) for a in ranges] for b in ranges])
-    members, cells, visits, is_core = assign_cells(as_sets(ranges), as_sets(pivots), threshold)
+    members, cells, visits, margins = assign_cells(as_sets(ranges), as_sets(pivots), threshold)
     meetings = np.zeros(linked.shape, int)
     for cell in set(cells):
-        inside, core = cells == cell, members[(cells == cell) & is_core]
-        meetings[np.ix_(members[inside], members[inside])] += ~np.outer(visits[inside], visits[inside])
-        assert linked[np.ix_(core, core)].all()
+        inside = cells == cell
+        pairs = np.ix_(members[inside], members[inside])
+        meetings[pairs] += ~np.outer(visits[inside], visits[inside])
+        assert linked[pairs][np.add.outer(margins[inside], margins[inside]) >= 0].all()
     assert (meetings[linked] == 1).all()
     assert ((join_sets(as_sets(ranges), threshold) | np.eye(len(ranges), dtype=bool)) == linked).all()
 
