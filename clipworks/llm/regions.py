@@ -3,8 +3,12 @@
 Pivots cut a region into cells. By the triangle inequality, a set can only be linked into another
 cell if it lies in a window along the boundary, and it is copied there as a visitor. Cells are cut
 again, by Spark while they are too large for a task and then inside the task, until few sets are left
-to compare. A cluster narrower than its windows cannot be cut that way. The sets of its core are so
-close to the pivot that they need not be compared with each other, and the rest is compared in bounded tiles.
+to compare. Two kinds of region do not shrink that way:
+
+- A cluster narrower than its windows. The sets of its core are so close to the pivot that they need
+  not be compared with each other, and the rest is compared in bounded tiles.
+- A sparse web, such as a long chain, in which a pivot is far from nearly everything. Its sets are
+  regrouped by the early elements they share, and a pair counts at the first of those.
 
 Members carry a ``mask``. A pair is counted only where the masks have no bit in common, which makes
 that exactly one place: visitors of a cell share a bit, as do a core and each side of a tile.
@@ -15,7 +19,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,7 @@ _ELEMENTS_PER_UNIT = 8192
 _MAX_DEPTH = 30
 # Widens windows, so that rounding cannot lose a link.
 _SLACK = 1e-9
-_MEMBER = "region bigint, node bigint, copies bigint, size bigint, elements binary, mask bigint"
+_MEMBER = "region bigint, node bigint, copies bigint, size bigint, elements binary, mask bigint, n_before int"
 _LINKS = "a bigint, b bigint, n_links bigint"
 _COLUMNS = [column.split()[0] for column in _MEMBER.split(", ")]
 
@@ -143,7 +146,11 @@ def _join_region(threshold: Fraction, members: pa.Table) -> pa.Table:
     """Each linked member's links, and the first member it is connected to. Pairs never leave the task."""
     members = members.sort_by("node")
     masks = members["mask"].to_numpy()
-    linked = join_sets(Sets.of(members), threshold) & (masks[:, None] & masks == 0)
+    sets, n_before = Sets.of(members), members["n_before"].to_numpy()
+    linked = join_sets(sets, threshold) & (masks[:, None] & masks == 0)
+    if n_before.any():
+        before = Sets(n_before, [elements[:n] for elements, n in zip(sets.elements, n_before)])
+        linked &= before.intersections(before) == 0
     np.fill_diagonal(linked, False)
     firsts, lowered = None, np.arange(len(members))
     while not np.array_equal(firsts, lowered):
@@ -172,8 +179,27 @@ def _cut_regions(crowded: DataFrame, threshold: Fraction, capacity: int, depth:
     sample = sample.select(F.col("region").alias("sampled"), every_lane, *(F.col(x).alias(x) for x in _COLUMNS[1:]))
     sides = laned.groupBy("region", "lane").cogroup(sample.groupBy("sampled", "lane"))
     cells = sides.applyInArrow(cut, f"{_MEMBER}, load bigint, cell bigint, margin bigint")
-    renamed = cells.withColumn("region", F.xxhash64("region", "cell")).drop("cell")
-    return renamed.withColumnRenamed("load", "former_load")
+    renamed = cells.withColumns({"region": F.xxhash64("region", "cell"), "is_far": F.col("cell") == 0})
+    return renamed.withColumnRenamed("load", "former_load").drop("cell")
+
+
+def _regroup(scattered: DataFrame, threshold: Fraction) -> DataFrame:
+    """A region for every group of sets that hold one element early enough to be linked by it.
+
+    Elements with the same holders share the region of the first, and ``n_before`` is its place in each set.
+    """
+    n_early = f"int(octet_length(elements) div 8 - ({threshold.numerator} * size - 1) div {threshold.denominator})"
+    early = f"transform(sequence(0, {n_early} - 1), place -> substring(elements, 8 * place + 1, 8))"
+    entries = scattered.selectExpr("region", "node", f"posexplode({early}) AS (place, element)")
+    groups = entries.groupBy("region", "element").agg(F.expr("bit_xor(xxhash64(node)) holders"), F.expr("count(*) n"))
+    grouped = lookup(entries, groups.where("n > 1"), ["region", "element"]).groupBy("region", "node", "holders")
+    placed = grouped.agg(F.min("place").alias("n_before")).join(scattered.drop("n_before"), ["region", "node"])
+    return placed.withColumn("region", F.xxhash64("region", "holders")).select(*_COLUMNS)
+
+
+def _without_pivots(members: DataFrame, former_load: int | None) -> DataFrame:
+    unplaced = {"is_core": F.lit(False), "is_far": F.lit(False), "former_load": F.lit(former_load).cast("bigint")}
+    return members.withColumns(unplaced)
 
 
 def _tile(crowded: DataFrame, capacity: int) -> DataFrame:
@@ -202,7 +228,7 @@ def _mark_cores(cells: DataFrame, depth: int, count_links: bool, scratch: Scratc
     is_core = F.expr("(margin >= 0) IS TRUE" if count_links else "(margin + best >= 0) IS TRUE")
     mask = F.col("mask").bitwiseOR(F.shiftleft(is_core.cast("bigint"), 2 * depth + 1))
     marked = cells if count_links else lookup(cells, scratch.store(best), "region", "left")
-    return marked.withColumns({"is_core": is_core, "mask": mask})
+    return marked.withColumns({"is_core": is_core, "mask": mask}).drop("margin", "best")
 
 
 def _count_cores(cores: DataFrame) -> DataFrame:
@@ -218,34 +244,46 @@ def _join_leaves(leaves: list[DataFrame], threshold: Fraction) -> DataFrame:
     return dealt.groupBy("task", "region").applyInArrow(lambda region: _join_region(threshold, region), _LINKS)
 
 
+def _crowded_regions(members: DataFrame, capacity: int, depth: int) -> DataFrame:
+    """The regions that are too large for a task, with their loads and the ``remedy``: cut, regroup or tile."""
+    weight = f"least(1 + octet_length(elements) div {8 * _ELEMENTS_PER_UNIT}, {capacity // 2})"
+    loads = members.groupBy("region", "is_far", "former_load").agg(
+        F.expr("count(*) AS n_members"),
+        F.expr(f"sum({weight}) AS load"),
+        F.expr(f"sum(IF(is_core, {weight}, 0)) AS core_load"),
+    )
+    shrank = F.coalesce(F.col("load") <= _PROGRESS * F.col("former_load"), F.lit(True)) & F.lit(depth < _MAX_DEPTH)
+    remedy = F.when(shrank & (F.col("core_load") <= capacity), "cut").when(F.col("is_far"), "regroup").otherwise("tile")
+    return loads.where(F.col("load") > capacity).withColumn("remedy", remedy).drop("is_far", "former_load")
+
+
 def join_regions(
     members: DataFrame, threshold: Fraction, capacity: int, count_links: bool, scratch: Scratch
 ) -> DataFrame:
     """Find all links within the regions of ``members`` (``region, node, copies, size, elements``).
 
-    Returns rows ``a, b, n_links``. The edges from a to b connect the same nodes as the links do. With
+    The ``elements`` of all sets must follow one order, best the rarest first. Returns rows
+    ``a, b, n_links``. The edges from a to b connect the same nodes as the links do. With
     ``count_links``, a's rows add up to the ``copies`` of all nodes it is linked to. A task holds
     about ``capacity`` sets at a time.
     """
-    weight = F.least(1 + F.floor(F.octet_length("elements") / 8 / _ELEMENTS_PER_UNIT), F.lit(capacity // 2))
-    unplaced = {"mask": F.lit(0).cast("bigint"), "is_core": F.lit(False), "former_load": F.lit(None).cast("bigint")}
-    members, leaves, links = scratch.store(members.withColumn("region", F.xxhash64("region"))), [], []
-    members = members.withColumns(unplaced)
-    for depth in count():
-        shrank = F.coalesce(F.sum(weight) <= _PROGRESS * F.max("former_load"), F.lit(True))
-        loads = members.groupBy("region").agg(
-            F.count("*").alias("n_members"),
-            F.sum(weight).alias("load"),
-            F.sum(weight * F.col("is_core").cast("int")).alias("core_load"),
-            (shrank & F.lit(depth < _MAX_DEPTH)).alias("shrank"),
-        )
-        is_cut = F.col("shrank") & (F.col("core_load") <= capacity)
-        crowded = scratch.store(loads.where(F.col("load") > capacity))
+    start = {"region": F.xxhash64("region"), "mask": F.lit(0).cast("bigint"), "n_before": F.lit(0)}
+    waiting = [_without_pivots(scratch.store(members.withColumns(start)), None)]
+    leaves, links, depth = [], [], 0
+    while waiting:
+        members, waiting = reduce(DataFrame.unionByName, waiting), []
+        crowded = scratch.store(_crowded_regions(members, capacity, depth))
+        remedies = crowded.agg(F.collect_set("remedy")).first()[0]
         measured = lookup(members, crowded, "region", "left")
-        leaves += [measured.where("load IS NULL"), _tile(measured.where(~is_cut), capacity)]
-        if crowded.where(is_cut).isEmpty():
-            break
-        cells = scratch.store(_cut_regions(measured.where(is_cut), threshold, capacity, depth))
-        members = _mark_cores(cells, depth, count_links, scratch)
-        links.append(_count_cores(members.where("is_core")))
+        leaves.append(measured.where("remedy IS NULL"))
+        if "tile" in remedies:
+            leaves.append(_tile(measured.where("remedy = 'tile'"), capacity))
+        if "regroup" in remedies:
+            # A former load of 0 keeps these regions from being cut: a core could not tell first elements from others.
+            waiting.append(_without_pivots(scratch.store(_regroup(measured.where("remedy = 'regroup'"), threshold)), 0))
+        if "cut" in remedies:
+            cells = scratch.store(_cut_regions(measured.where("remedy = 'cut'"), threshold, capacity, depth))
+            waiting.append(_mark_cores(cells, depth, count_links, scratch))
+            links.append(_count_cores(waiting[-1].where("is_core")))
+        depth += 1
     return reduce(DataFrame.union, links, _join_leaves(leaves, threshold))

@@ -1,13 +1,14 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clipworks.llm import queries
+from clipworks.llm import queries, regions
 from clipworks.llm.components import connected_components
 from clipworks.llm.jaccard import drop_near_duplicates, similarity_components
 from clipworks.llm.regions import Sets, assign_cells, join_sets
@@ -68,6 +69,21 @@ def test_components_are_the_same_without_counting_links(spark):
     assert_same_rows(found, [(doc_id, size, first) for doc_id, size, _, first in brute_force(rows)])
 
 
+def test_a_sparse_web_is_regrouped_instead_of_being_compared_in_tiles(spark):
+    sets = [np.arange(3 * node, 3 * node + 40 + node % 9) for node in range(8000)]
+    rows = [(0, node, 1 + node % 2, len(elements), elements.tobytes()) for node, elements in enumerate(sets)]
+    members = frame(spark, rows, "region bigint, node bigint, copies bigint, size bigint, elements binary")
+    with Scratch() as scratch, mock.patch.object(regions, "_tile", side_effect=AssertionError):
+        links = regions.join_regions(members, Fraction(3, 4), 256, True, scratch)
+        found = dict(links.groupBy("a").sum("n_links").collect())
+
+    def is_link(a, b):
+        return a != b and 4 * len({*sets[a]} & {*sets[b]}) >= 3 * len({*sets[a]} | {*sets[b]})
+
+    near = {a: range(max(a - 5, 0), min(a + 6, len(sets))) for a in range(len(sets))}
+    assert found == {a: sum(1 + b % 2 for b in near[a] if is_link(a, b)) for a in near}
+
+
 def test_an_empty_table_has_no_components(spark):
     assert similarity_components(frame(spark, [])).collect() == []
 
