@@ -89,29 +89,35 @@ class LanguageModel:
     levels: dict[int, _Level]
 
     def _judge_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's gain in each language, and whether anything about it is known."""
+        """Each word's gain in each language, and how familiar it is.
+
+        That is 1 for a known word, and otherwise the share of its n-grams that are known, less the
+        shorter they had to be.
+        """
         n_languages = len(self.languages)
-        gains, is_known = np.zeros((len(words), n_languages)), np.zeros(len(words), bool)
+        gains, familiarity = np.zeros((len(words), n_languages)), np.zeros(len(words))
         for n in sorted(self.levels, key=lambda n: (n != _WORD_LEVEL, -n)):
-            waiting = np.flatnonzero(~is_known)
+            waiting = np.flatnonzero(familiarity == 0)
             if not len(waiting):
                 break
             features, owners = (words, waiting) if n == _WORD_LEVEL else _character_grams(words.take(waiting), n)
             found = pc.index_in(features, value_set=self.levels[n].features)
+            n_features = np.bincount(waiting[owners])
             owners = waiting[owners[found.is_valid().to_numpy(zero_copy_only=False)]]
             listed = self.levels[n].gains.take(found.drop_null())
             language, gain = (field.to_numpy() for field in listed.flatten().flatten())
             rows = owners[pc.list_parent_indices(listed).to_numpy()]
             shares = gain / np.bincount(owners)[rows]
             gains += np.bincount(rows * n_languages + language, shares, gains.size).reshape(gains.shape)
-            is_known[owners] = True
-        return gains, is_known
+            weight = 1 if n == _WORD_LEVEL else n / max(self.levels)
+            familiarity += np.bincount(owners, weight / n_features[owners], len(words))
+        return gains, familiarity
 
     def _judge_chunks(self, chunks: pa.Array) -> pa.Array:
-        """For each chunk its words, its known words, and its gain in each language."""
+        """For each chunk its words, their familiarity, and its gain in each language."""
         words, owners = _split_into_words(chunks)
-        gains, is_known = self._judge_words(words)
-        figures = np.column_stack([np.ones(len(words)), is_known, gains])
+        gains, familiarity = self._judge_words(words)
+        figures = np.column_stack([np.ones(len(words)), familiarity, gains])
         sums = sums_between(figures, owners.searchsorted(np.arange(len(chunks) + 1)))
         return pa.FixedSizeListArray.from_arrays(sums.astype(np.float32).ravel(), figures.shape[1])
 
@@ -122,13 +128,13 @@ class LanguageModel:
     def __call__(self, texts: pa.Array) -> pa.Array:
         chunks = cut_into_chunks(texts)
         figures = self._memo(chunks.distinct).flatten().to_numpy().reshape(-1, 2 + len(self.languages))
-        n_words, n_known, *gains = (sums_between(column[chunks.codes], chunks.bounds) for column in figures.T)
+        n_words, familiar, *gains = (sums_between(column[chunks.codes], chunks.bounds) for column in figures.T)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             # Words are far from independent, so evidence is taken to grow with the root of their number.
             evidence = np.array(gains) / np.sqrt(n_words.clip(1))
             names = np.where(n_words > 0, np.array(self.languages, object)[evidence.argmax(axis=0)], names)
-            scores = n_known / n_words.clip(1) / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+            scores = (familiar / n_words.clip(1)).clip(max=1) / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(n_words.astype(np.int64))]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "n_words"])
 
@@ -182,9 +188,9 @@ def fit_languages(docs: DataFrame, max_gram: int = 5, max_features: int = 400_00
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add a struct ``language`` of ``lang``, ``score`` and ``n_words``, from the whole text alone.
 
-    ``score`` is the winner's probability times the share of words of which anything is known, so a
-    text in a foreign script scores 0. Ties go to the language that sorts first. A text that is null
-    or has no letter is ``und`` with score 0, as is any text if the model knows no language.
+    ``score`` is the winner's probability times the mean familiarity of the words, so gibberish and
+    unknown languages score low, and a foreign script 0. Ties go to the language that sorts first. A text
+    that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
     Repeated rows and rows without an id are judged like any other, and a column already named
     ``language`` is replaced. Nothing is shuffled.
     """

@@ -17,7 +17,9 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, sample_dir)
     # The address is made up for the test.
     planted = [edited(clean[0], 1, 2), clean[1], f"{clean[4]} {leak}", f"{clean[5]} ann@mail.example", "12 34"]
     rows = [(i, text, "en", "web", len(text)) for i, text in enumerate(clean[:4] + planted)]
-    rows += [(9, "漢字 かな", None, None, None), *((*row, None, None, None) for row in ODD_ROWS)]
+    rows[2] = (2, clean[2], None, None, None)
+    rows += [(9, "かな カナ", None, None, None), (10, "qzkfj wmvxp zzyxw hjklq", None, None, None)]
+    rows += [(*row, "en", None, None) for row in ODD_ROWS]
     docs = frame(spark, rows, DOCUMENTS, language=1, spans=2, n_hit=3, document=4, length=5)
 
     columns, kept, gone = docs.columns, [row[0] for row in rows], []
@@ -26,7 +28,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, sample_dir)
         assert docs.columns == columns
         before, kept = kept, [row.doc_id for row in docs.collect()]
         gone.append({doc_id for doc_id in before if before.count(doc_id) > kept.count(doc_id)})
-    assert gone == [{8, 9, -1, -2, -3, None}, {4, 5, -6}, {6}, set()]
+    assert gone == [{8, 9, 10, -1, -2, -3, None}, {4, 5, -6}, {6}, set()]
     texts = {row.doc_id: (row.text, row.n_chars) for row in docs.where("doc_id >= 0").collect()}
     assert texts == {i: (text, len(text)) for i, text in [*enumerate(clean[:4]), (7, f"{clean[5]} <EMAIL>")]}
     sequences = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).collect()
