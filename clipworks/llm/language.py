@@ -7,8 +7,7 @@ other word costs the mean over its longest character n-grams that are known. The
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +86,7 @@ class LanguageModel:
 
     languages: list[str]
     levels: dict[int, _Level]
+    _memo: Memo = field(default_factory=Memo, init=False, repr=False, compare=False)
 
     def _judge_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's gain in each language, and how familiar it is.
@@ -105,7 +105,7 @@ class LanguageModel:
             n_features = np.bincount(waiting[owners])
             owners = waiting[owners[found.is_valid().to_numpy(zero_copy_only=False)]]
             listed = self.levels[n].gains.take(found.drop_null())
-            language, gain = (field.to_numpy() for field in listed.flatten().flatten())
+            language, gain = (part.to_numpy() for part in listed.flatten().flatten())
             rows = owners[pc.list_parent_indices(listed).to_numpy()]
             shares = gain / np.bincount(owners)[rows]
             gains += np.bincount(rows * n_languages + language, shares, gains.size).reshape(gains.shape)
@@ -121,13 +121,10 @@ class LanguageModel:
         sums = sums_between(figures, owners.searchsorted(np.arange(len(chunks) + 1)))
         return pa.FixedSizeListArray.from_arrays(sums.astype(np.float32).ravel(), figures.shape[1])
 
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo(self._judge_chunks)
-
     def __call__(self, texts: pa.Array) -> pa.Array:
         chunks = cut_into_chunks(texts)
-        figures = self._memo(chunks.distinct).flatten().to_numpy().reshape(-1, 2 + len(self.languages))
+        judged = self._memo.get(chunks.distinct, self._judge_chunks)
+        figures = judged.flatten().to_numpy().reshape(-1, 2 + len(self.languages))
         n_words, familiar, *gains = (sums_between(column[chunks.codes], chunks.bounds) for column in figures.T)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:

@@ -33,7 +33,7 @@ class _Encoder:
     """Gives each text's token ids as little-endian unsigned 32-bit numbers, encoding a repeated word only once."""
 
     def __init__(self, tokenizer_json: str):
-        self._json = tokenizer_json
+        self._json, self._memo = tokenizer_json, Memo()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -49,17 +49,16 @@ class _Encoder:
         return pa.array([text.ids for text in encoded], pa.list_(pa.uint32()))
 
     @cached_property
-    def _memo(self) -> Memo | None:
+    def _works_in_chunks(self) -> bool:
         specials = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([" ".join([_PROBE, *specials, _PROBE])])
         chunks = cut_into_chunks(probe)
-        agrees = self._encode(chunks.distinct).take(chunks.codes).flatten() == self._encode(probe).flatten()
-        return Memo(self._encode) if agrees else None
+        return self._encode(chunks.distinct).take(chunks.codes).flatten() == self._encode(probe).flatten()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._memo:
+        if self._works_in_chunks:
             chunks = cut_into_chunks(texts)
-            lists, bounds = self._memo(chunks.distinct).take(chunks.codes), chunks.bounds
+            lists, bounds = self._memo.get(chunks.distinct, self._encode).take(chunks.codes), chunks.bounds
         else:
             lists, bounds = self._encode(texts), np.arange(len(texts) + 1)
         return pack_runs(lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_numpy()[bounds])

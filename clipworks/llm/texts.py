@@ -109,18 +109,23 @@ def cut_into_chunks(texts: pa.Array) -> Chunks:
 
 
 class Memo:
-    """Remembers what ``compute`` gives for distinct strings. When full, it keeps only the latest call's strings."""
+    """Remembers what a function gives for distinct strings. When full, it keeps only the latest call's strings.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = _MEMO_BYTES):
-        self._compute, self._limit = compute, limit
-        nothing = pa.array([""], pa.large_string())
-        self._keep(nothing, compute(nothing), hash_strings(nothing), np.zeros(1, np.int32))
+    The function comes with each call. A memo that held a method of its owner would form a cycle,
+    and keep its memory in the worker long after the job.
+    """
+
+    def __init__(self, limit: int = _MEMO_BYTES):
+        self._limit, self._keys = limit, None
 
     def _keep(self, keys: pa.Array, values: pa.Array, hashes: np.ndarray, places: np.ndarray) -> None:
         """``hashes`` ascend, and ``places`` says which key each belongs to."""
         self._keys, self._values, self._hashes, self._places = keys, values, hashes, places
 
-    def __call__(self, keys: pa.Array) -> pa.Array:
+    def get(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        if self._keys is None:
+            nothing = pa.array([""], pa.large_string())
+            self._keep(nothing, compute(nothing), hash_strings(nothing), np.zeros(1, np.int32))
         hashes = hash_strings(keys)
         order = hashes.argsort()
         slots, places = self._hashes.searchsorted(hashes[order]), np.empty(len(keys), np.int32)
@@ -129,7 +134,7 @@ class Memo:
         new, slots = order[is_new], slots[is_new]
         places[new] = len(self._keys) + np.arange(len(new))
         fresh = keys.take(new)
-        computed = (self._compute(fresh.slice(at, _COMPUTED_AT_ONCE)) for at in range(0, len(new), _COMPUTED_AT_ONCE))
+        computed = (compute(fresh.slice(at, _COMPUTED_AT_ONCE)) for at in range(0, len(new), _COMPUTED_AT_ONCE))
         self._keep(
             pa.concat_arrays([self._keys, fresh]),
             pa.concat_arrays([self._values, *computed]),

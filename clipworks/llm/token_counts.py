@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -71,6 +70,7 @@ class TokenCounter:
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        self._memo = Memo()
 
     def _count(self, chunk: str) -> int:
         if _PLAIN_WORD.fullmatch(chunk):
@@ -80,13 +80,13 @@ class TokenCounter:
             n_special, words = len(stretches) - 1, [word for text in stretches for word, _ in _split_into_words(text)]
         return n_special + sum([len(word) - count_merges(word, self._ranks) for word in words])
 
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo(lambda chunks: pa.array(map(self._count, chunks.to_pylist()), pa.int32()))
+    def _count_all(self, chunks: pa.Array) -> pa.Array:
+        return pa.array(map(self._count, chunks.to_pylist()), pa.int32())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         chunks = cut_into_chunks(texts)
-        return pa.array(sums_between(self._memo(chunks.distinct).to_numpy()[chunks.codes], chunks.bounds))
+        counts = self._memo.get(chunks.distinct, self._count_all).to_numpy()
+        return pa.array(sums_between(counts[chunks.codes], chunks.bounds))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
