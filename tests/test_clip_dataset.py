@@ -79,6 +79,10 @@ def test_later_jobs_see_the_clips_of_every_run(spark, awkward_dir, output):
         assert_same_rows(clips.check_clips(spark, awkward_dir, clips_dir=output).select("path"), zip(expected))
 
 
+def test_resuming_without_videos_records_nothing(spark, empty_dir, output):
+    assert clips.resume_clip_preparation(spark, empty_dir, output).isEmpty()
+
+
 def test_instalments_are_bounded_in_bytes_and_hold_every_row_once(spark, tmp_path):
     random, folder = np.random.default_rng(0), tmp_path / "videos.parquet"
     rows = [(str(n), at(n), random.bytes(10_000)) for n in range(50)]
