@@ -28,6 +28,14 @@ CONTEXT = {
 KINDS = tuple(CONTEXT)
 CONTEXT_CHARACTERS = 40
 CONTEXT_WEIGHT = 0.3
+# The countries whose IBANs end with a full group of four characters, by the length of their IBANs.
+IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, score: double, base: boolean>>"
 _PAGE_CHARACTERS = 1024
@@ -80,6 +88,14 @@ def _alone(pattern: str) -> str:
     return rf"(?<![A-Za-z0-9]){pattern}(?![A-Za-z0-9])"
 
 
+def _iban_pattern() -> str:
+    """A short last group ends most IBANs. The others end by length, or a following ``BIC`` would spoil the checksum."""
+    group = "(?: ?[A-Z0-9]{4})"
+    by_length = (f"(?:{countries})[0-9]{{2}}{group}{{{n // 4 - 1}}}" for n, countries in IBAN_COUNTRIES.items())
+    by_shape = f"[A-Z]{{2}}[0-9]{{2}}{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return _alone(f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(by_length)}|{by_shape})")
+
+
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _EMAIL = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 RECOGNIZERS = (
@@ -90,7 +106,7 @@ RECOGNIZERS = (
     # The patterns above take in any digits that follow. These two also find a number next to another one.
     Recognizer("card", _alone(r"[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"), 0.6, _card_of(16, 16)),
     Recognizer("phone", _alone(r"(?:\+1 ?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}"), 0.6),
-    Recognizer("iban", _alone(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), 0.8, passes_mod_97),
+    Recognizer("iban", _iban_pattern(), 0.8, passes_mod_97),
     # Shapes that other numbers often have too, and which count only beside a context word.
     Recognizer("card", _alone(r"[3-6](?:[ -]?[0-9]){12,14}+"), 0.3, _card_of(13, 15)),
     Recognizer("phone", _alone(r"[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}"), 0.3),
