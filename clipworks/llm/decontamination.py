@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipworks.llm.expressions import let, row_identity
-from clipworks.llm.scratch import BROADCAST_LIMIT_BYTES, join_side, store
+from clipworks.llm.scratch import BROADCAST_LIMIT_BYTES, Scratch, join_side, store
 
 # Words are made of ASCII letters and digits, and of every character beyond ASCII.
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
@@ -82,7 +82,9 @@ def _merge_into_spans(occurrences: Column) -> Column:
     return let(F.sort_array(F.array_distinct(covered)), runs)
 
 
-def _candidates(texts: DataFrame, windows: DataFrame, window: int, gram: int, broadcast_limit: int) -> DataFrame:
+def _candidates(
+    texts: DataFrame, windows: DataFrame, window: int, gram: int, broadcast_limit: int, scratch: Scratch
+) -> DataFrame:
     """For each document with a fingerprint hit, the ``places`` at which a benchmark window would then lie."""
     # Short items need shorter runs. Rounding their lengths down to powers of two keeps the passes few.
     length = F.size("words")
@@ -93,12 +95,30 @@ def _candidates(texts: DataFrame, windows: DataFrame, window: int, gram: int, br
     first = F.coalesce(*(F.when(F.col("guarantee") == n, winnow(F.col("words"), gram, n)[0]) for n in guarantees))
     anchors = tests.select(first.alias("first"), length.alias("length"))
     anchors = anchors.select("first.fingerprint", F.col("first.position").alias("lead"), "length").distinct()
+    anchors = join_side(scratch.store(anchors), broadcast_limit)
     fingerprints = let(_words(), lambda words: F.concat(*(winnow(words, gram, n) for n in guarantees)))
-    hits = texts.select("key", F.inline(fingerprints)).join(join_side(anchors, broadcast_limit), "fingerprint")
+    hits = texts.select("key", F.inline(fingerprints)).join(anchors, "fingerprint")
     extended = hits.withColumn("start", F.col("position") - F.col("lead")).where("start >= 0")
     return extended.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("places"))
 
 
+def _confirm(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``spans`` and ``item_ids`` of each document in which the words at a candidate place are a window."""
+
+    def quote(words: Column) -> Column:
+        inside = F.filter("places", lambda at: at.start + at.length <= F.size(words))
+        return F.transform(
+            inside, lambda at: at.withField("passage", F.array_join(F.slice(words, at.start + 1, at.length), " "))
+        )
+
+    quoted = texts.join(candidates, "key").select("key", F.inline(let(_words(), quote)))
+    occurrences = quoted.join(windows, "passage")
+    return occurrences.groupBy("key").agg(
+        _merge_into_spans(F.collect_set(F.struct("start", "length"))).alias("spans"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+
+
 def mark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -118,22 +138,11 @@ def mark_overlaps(
     text, even if its id is null or repeated. A repeated item id is listed once; an item without an
     id marks words but is not listed. With an empty benchmark nothing is hit.
     """
-    windows = store(_benchmark_windows(benchmark, window))
     texts = docs.select(row_identity().alias("key"), "text")
-    candidates = join_side(_candidates(texts, windows, window, gram, broadcast_limit), broadcast_limit)
-
-    def quote(words: Column) -> Column:
-        inside = F.filter("places", lambda at: at.start + at.length <= F.size(words))
-        return F.transform(
-            inside, lambda at: at.withField("passage", F.array_join(F.slice(words, at.start + 1, at.length), " "))
-        )
-
-    quoted = texts.join(candidates, "key").select("key", F.inline(let(_words(), quote)))
-    overlaps = quoted.join(join_side(windows, broadcast_limit), "passage").groupBy("key")
-    overlaps = overlaps.agg(
-        _merge_into_spans(F.collect_set(F.struct("start", "length"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    with Scratch() as scratch:
+        windows = scratch.store(_benchmark_windows(benchmark, window))
+        candidates = scratch.store(_candidates(texts, windows, window, gram, broadcast_limit, scratch))
+        overlaps = store(_confirm(texts, join_side(candidates, broadcast_limit), join_side(windows, broadcast_limit)))
     rows = docs.drop("n_words", "n_hit", "spans", "item_ids").select(
         F.struct("*").alias("row"), row_identity().alias("key"), _count_words().alias("n_words")
     )

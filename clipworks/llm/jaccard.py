@@ -150,6 +150,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     keyed = docs.select(row_identity().alias("doc_id"), "text", F.struct("*").alias("row"))
     worded = similarity_components(keyed, width, threshold, count_links=False).where("n_shingles > 0")
     verdicts = worded.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
-    judged = keyed.join(join_side(verdicts.where("NOT stays OR count > 1").drop("count")), "doc_id", "left")
+    affected = store(verdicts.where("NOT stays OR count > 1").drop("count"))
+    judged = keyed.join(join_side(affected), "doc_id", "left")
     repeated = judged.where("stays").dropDuplicates(["doc_id"])
     return judged.where("stays IS NULL").union(repeated).select("row.*")

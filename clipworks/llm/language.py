@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipworks.arrow import map_partitions
-from clipworks.llm.scratch import store
+from clipworks.llm.scratch import Scratch
 from clipworks.llm.texts import Memo, byte_slices, cut_into_chunks, map_texts, sums_between, utf8_bytes, whole_text
 
 UNDETERMINED = "und"
@@ -136,13 +136,13 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, ["lang", "score", "n_words"])
 
 
-def _most_frequent(counts: DataFrame, max_features: int) -> DataFrame:
+def _most_frequent(counts: DataFrame, max_features: int, scratch: Scratch) -> DataFrame:
     """At most ``max_features`` rows of ``counts`` with their cost, shared equally among languages and levels.
 
     The cut-offs are read off the counts of counts, so the vocabulary is never sorted.
     """
     group = ["lang", "level"]
-    spectrum = store(counts.groupBy(*group, "n").count())
+    spectrum = scratch.store(counts.groupBy(*group, "n").count())
     share = max_features // max(spectrum.select(*group).distinct().count(), 1)
     as_frequent = F.sum("count").over(Window.partitionBy(*group).orderBy(F.desc("n")))
     cutoffs = spectrum.withColumn("fits", as_frequent <= share).groupBy(*group)
@@ -167,11 +167,13 @@ def fit_languages(docs: DataFrame, max_gram: int = 5, max_features: int = 400_00
 
     def add_up(rows: DataFrame, count) -> DataFrame:
         partial = map_partitions(rows, count, "lang string, feature string, n bigint, level int")
-        return store(partial.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n")))
+        return partial.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n"))
 
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text(docs.sparkSession))
-    words = add_up(labelled, _count_words)
-    table = _most_frequent(words.union(add_up(words, count_grams)), max_features).toArrow()
+    with Scratch() as scratch:
+        words = scratch.store(add_up(labelled, _count_words))
+        grams = scratch.store(add_up(words, count_grams))
+        table = _most_frequent(words.union(grams), max_features, scratch).toArrow()
 
     languages = sorted(table["lang"].unique().to_pylist())
     codes = pc.index_in(table["lang"], value_set=pa.array(languages, pa.string())).to_numpy()

@@ -32,13 +32,20 @@ class Scratch(workspace.Scratch):
         """Store a table that is needed only within the ``with`` block."""
         return _write(rows, self.folder(rows.sparkSession))
 
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Store a table, and once it is complete remove all that this block stored before it."""
+        stored = self.store(rows)
+        while len(self._made) > 1:
+            system, path = self._made.pop(0)
+            system.delete(path, True)
+        return stored
 
-def join_side(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Store the narrow side of a join and measure it.
+
+def join_side(stored: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Measure a stored table that is the narrow side of a join.
 
     Up to ``limit`` bytes it is marked for broadcast, so that the texts on the other side stay where
     they are. A larger table is joined by a shuffle.
     """
-    stored = store(table)
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks.llm import decontamination, jaccard, language, packing, personal_data
-from clipworks.llm.scratch import store
+from clipworks.llm.scratch import Scratch, store
 from clipworks.llm.tables import read_documents, read_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -36,23 +36,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies, repeated rows and near copies."""
+    """Keep the document with the smallest id of each group of copies, repeated rows and near copies.
+
+    Null and empty texts are copies of nothing and stay. A row without an id stays only if none in its group has one.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that repeats ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop every document that repeats ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Every row is judged by its own whole text, even if its id is null or repeated.
+    """
     marked = decontamination.mark_overlaps(_with_whole_row(docs), read_table(spark, sf_dir, "benchmark"))
     return marked.where("n_hit = 0").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with marks such as ``<EMAIL>`` and measure ``n_chars`` anew. No document goes."""
+    """Replace personal data with marks such as ``<EMAIL>`` and measure ``n_chars`` anew. No document goes.
+
+    A null text stays null and has a null ``n_chars``. Repeated rows and rows without an id are masked like any other.
+    """
     return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize all documents and pack them by best fit. Returns one row for each training sequence."""
+    """Tokenize all documents and pack them by best fit. Returns one row for each training sequence.
+
+    A null or empty text is packed as the end token alone, and a long one in pieces. Repeated rows are each packed.
+    """
     pieces = packing.cut_pieces(docs, TOKENIZER, SEQUENCE_LENGTH)
     return packing.assemble_sequences(packing.place_pieces(pieces, SEQUENCE_LENGTH))
 
@@ -67,8 +79,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a corpus folder, with a Parquet table between any two."""
+    """Apply the stages to the ``documents`` of a corpus folder, with a Parquet table between any two.
+
+    Each of those tables is removed once the next is complete, so at most two copies of the texts exist at a time.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    with Scratch() as scratch:
+        for _, stage in STAGES[:-1]:
+            docs = scratch.supersede(stage(spark, docs, sf_dir))
+        return store(STAGES[-1][1](spark, docs, sf_dir))

@@ -3,6 +3,7 @@ import pytest
 
 import corpus_pipeline
 from clipworks.llm.scratch import Scratch, join_side, store
+from clipworks.workspace import fresh_folder
 from tests.llm.corpora import ODD_ROWS, edited, frame
 from tests.support import executed_plan, local, read_rows
 
@@ -40,8 +41,12 @@ def test_an_empty_table_stays_empty(spark, sample_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, [], DOCUMENTS), sample_dir).collect() == []
 
 
-def test_the_sample_fills_its_sequences(spark, sample_dir):
+def test_the_sample_fills_its_sequences_and_leaves_no_texts_behind(spark, sample_dir):
+    shared = local(fresh_folder(spark, "unused")).parent
+    earlier = set(shared.glob("*/"))
     sequences = corpus_pipeline.run(spark, sample_dir).collect()
+    left = {column for table in set(shared.glob("*/")) - earlier for column in spark.read.parquet(str(table)).columns}
+    assert "sequence_id" in left and not left & {"text", "feature", "passage", "places"}
     lengths = [len(row.ids) // 4 for row in sequences]
     assert max(lengths) == 4096 and np.mean(lengths) > 0.98 * 4096
     assert 0.75 < len({i for row in sequences for i in row.doc_ids}) / len(read_rows(sample_dir, "documents")) < 0.95
@@ -58,3 +63,13 @@ def test_a_scratch_block_removes_its_own_tables_only(spark):
         files, lasting = passing.inputFiles(), store(passing)
     assert files and not any(local(file).exists() for file in files)
     assert lasting.count() == 3
+
+
+def test_a_table_is_superseded_only_by_a_complete_one(spark):
+    with Scratch() as scratch:
+        first = scratch.supersede(spark.range(3))
+        files = first.inputFiles()
+        with pytest.raises(Exception, match="stopped"):
+            scratch.supersede(first.selectExpr("IF(id < 2, id, raise_error('stopped')) AS id"))
+        second = scratch.supersede(first.where("id > 0"))
+        assert second.count() == 2 and not any(local(file).exists() for file in files)
