@@ -2,21 +2,25 @@
 
 A word that any language is known to use costs each language its negative log frequency there. Any
 other word costs the mean over its longest character n-grams that are known. The cheapest language wins.
+
+A model that is too large to broadcast stays in a table. Only its most frequent words are broadcast,
+and all other words are looked up by joins, with the same result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipworks.arrow import map_partitions
-from clipworks.llm.scratch import Scratch
+from clipworks.arrow import map_partitions, small_table, to_lists, to_matrix
+from clipworks.llm.scratch import Scratch, join_side, store
 from clipworks.llm.texts import Memo, byte_slices, cut_into_chunks, map_texts, sums_between, utf8_bytes, whole_text
 
 UNDETERMINED = "und"
@@ -24,6 +28,9 @@ UNDETERMINED = "und"
 _UNSEEN_MARGIN = 2.0
 # Features have the length of their n-gram as their level, and whole words have this one.
 _WORD_LEVEL = 0
+# Gains and familiarity are whole numbers of this many parts, so that their sums are the same in any order.
+_UNIT = 1 << 24
+_VERDICT = "lang string, score double, n_words bigint"
 
 
 def _split_into_words(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -80,9 +87,22 @@ class _Level:
         return cls(coded.dictionary, pa.ListArray.from_arrays([0, *np.bincount(codes).cumsum()], entries))
 
 
+def _verdicts(languages: list[str], figures: np.ndarray) -> pa.Array:
+    """Decide on texts from their figures: the number of words, their familiarity, and the gain in each language."""
+    n_words, familiar, gains = figures[:, 0], figures[:, 1] / _UNIT, figures[:, 2:] / _UNIT
+    names, scores = np.full(len(figures), UNDETERMINED, object), np.zeros(len(figures))
+    if languages:
+        # Words are far from independent, so evidence is taken to grow with the root of their number.
+        evidence = gains / np.sqrt(n_words.clip(1))[:, None]
+        names = np.where(n_words > 0, np.array(languages, object)[evidence.argmax(axis=1)], names)
+        scores = familiar / n_words.clip(1) / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+    columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(n_words)]
+    return pa.StructArray.from_arrays(columns, ["lang", "score", "n_words"])
+
+
 @dataclass
-class LanguageModel:
-    """What ``fit_languages`` learns. Called with texts, it identifies them."""
+class _Judge:
+    """Judges texts by the features that are held in memory."""
 
     languages: list[str]
     levels: dict[int, _Level]
@@ -91,72 +111,115 @@ class LanguageModel:
     def _judge_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's gain in each language, and how familiar it is.
 
-        That is 1 for a known word, and otherwise the share of its n-grams that are known, less the
+        That is one unit for a known word, and otherwise the share of its n-grams that are known, less the
         shorter they had to be.
         """
         n_languages = len(self.languages)
-        gains, familiarity = np.zeros((len(words), n_languages)), np.zeros(len(words))
+        gains, familiarity = np.zeros((len(words), n_languages), np.int64), np.zeros(len(words), np.int64)
         for n in sorted(self.levels, key=lambda n: (n != _WORD_LEVEL, -n)):
             waiting = np.flatnonzero(familiarity == 0)
             if not len(waiting):
                 break
             features, owners = (words, waiting) if n == _WORD_LEVEL else _character_grams(words.take(waiting), n)
             found = pc.index_in(features, value_set=self.levels[n].features)
-            n_features = np.bincount(waiting[owners])
+            n_features = np.bincount(waiting[owners], minlength=len(words)).clip(1)
             owners = waiting[owners[found.is_valid().to_numpy(zero_copy_only=False)]]
+            n_known = np.bincount(owners, minlength=len(words))
             listed = self.levels[n].gains.take(found.drop_null())
             language, gain = (part.to_numpy() for part in listed.flatten().flatten())
             rows = owners[pc.list_parent_indices(listed).to_numpy()]
-            shares = gain / np.bincount(owners)[rows]
-            gains += np.bincount(rows * n_languages + language, shares, gains.size).reshape(gains.shape)
-            weight = 1 if n == _WORD_LEVEL else n / max(self.levels)
-            familiarity += np.bincount(owners, weight / n_features[owners], len(words))
+            sums = np.bincount(rows * n_languages + language, gain, gains.size).reshape(gains.shape)
+            gains += sums.astype(np.int64) // n_known.clip(1)[:, None]
+            weight = _UNIT if n == _WORD_LEVEL else _UNIT * n // max(self.levels)
+            familiarity += (weight * n_known + n_features - 1) // n_features
         return gains, familiarity
 
     def _judge_chunks(self, chunks: pa.Array) -> pa.Array:
-        """For each chunk its words, their familiarity, and its gain in each language."""
+        """For each chunk its figures, and the words of which nothing is known here."""
         words, owners = _split_into_words(chunks)
         gains, familiarity = self._judge_words(words)
-        figures = np.column_stack([np.ones(len(words)), familiarity, gains])
-        sums = sums_between(figures, owners.searchsorted(np.arange(len(chunks) + 1)))
-        return pa.FixedSizeListArray.from_arrays(sums.astype(np.float32).ravel(), figures.shape[1])
+        figures, is_missing = np.column_stack([np.ones_like(familiarity), familiarity, gains]), familiarity == 0
+        places = np.arange(len(chunks) + 1)
+        sums = sums_between(figures, owners.searchsorted(places))
+        listed = pa.FixedSizeListArray.from_arrays(sums.ravel(), figures.shape[1])
+        missing = pa.ListArray.from_arrays(owners[is_missing].searchsorted(places), words.filter(is_missing))
+        return pa.StructArray.from_arrays([listed, missing], ["figures", "missing"])
+
+    def tally(self, texts: pa.Array) -> pa.Array:
+        """For each text its figures, and the words that are counted in them but still have to be looked up."""
+        chunks = cut_into_chunks(texts)
+        listed, missing = self._memo.get(chunks.distinct, self._judge_chunks).flatten()
+        columns = to_matrix(listed, 2 + len(self.languages)).T.copy()
+        figures = np.column_stack([sums_between(column[chunks.codes], chunks.bounds) for column in columns])
+        lacking = np.flatnonzero((missing.value_lengths().to_numpy() > 0)[chunks.codes])
+        words = missing.take(chunks.codes[lacking])
+        bounds = words.offsets.to_numpy()[lacking.searchsorted(chunks.bounds)]
+        by_text = pa.ListArray.from_arrays(bounds, words.values.cast(pa.string()))
+        return pa.StructArray.from_arrays([to_lists(figures), by_text], ["figures", "missing"])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        chunks = cut_into_chunks(texts)
-        judged = self._memo.get(chunks.distinct, self._judge_chunks)
-        figures = judged.flatten().to_numpy().reshape(-1, 2 + len(self.languages))
-        n_words, familiar, *gains = (sums_between(column[chunks.codes], chunks.bounds) for column in figures.T)
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self.languages:
-            # Words are far from independent, so evidence is taken to grow with the root of their number.
-            evidence = np.array(gains) / np.sqrt(n_words.clip(1))
-            names = np.where(n_words > 0, np.array(self.languages, object)[evidence.argmax(axis=0)], names)
-            scores = (familiar / n_words.clip(1)).clip(max=1) / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(n_words.astype(np.int64))]
-        return pa.StructArray.from_arrays(columns, ["lang", "score", "n_words"])
-
-
-def _most_frequent(counts: DataFrame, max_features: int, scratch: Scratch) -> DataFrame:
-    """At most ``max_features`` rows of ``counts`` with their cost, shared equally among languages and levels.
-
-    The cut-offs are read off the counts of counts, so the vocabulary is never sorted.
+        return _verdicts(self.languages, to_matrix(self.tally(texts).field("figures"), 2 + len(self.languages)))
+
+
+@dataclass
+class LanguageModel:
+    """What ``fit_languages`` learns. Called with texts, it identifies them.
+
+    Either ``levels`` holds all features, or it holds the most frequent words and ``table`` has a row
+    of ``level, feature, gains`` for every feature. In that case a call runs Spark jobs.
     """
-    group = ["lang", "level"]
-    spectrum = scratch.store(counts.groupBy(*group, "n").count())
-    share = max_features // max(spectrum.select(*group).distinct().count(), 1)
-    as_frequent = F.sum("count").over(Window.partitionBy(*group).orderBy(F.desc("n")))
-    cutoffs = spectrum.withColumn("fits", as_frequent <= share).groupBy(*group)
-    cutoffs = cutoffs.agg(F.expr("min(n) FILTER (WHERE fits) AS least"), F.expr("sum(n * count) AS total"))
-    kept = counts.join(F.broadcast(cutoffs.where("least IS NOT NULL")), group).where("n >= least")
-    return kept.select(*group, "feature", F.expr("ln(total / n) AS cost"))
 
+    languages: list[str]
+    levels: dict[int, _Level]
+    longest_gram: int
+    table: DataFrame | None = None
 
-def fit_languages(docs: DataFrame, max_gram: int = 5, max_features: int = 400_000) -> LanguageModel:
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if self.table is None:
+            return _Judge(self.languages, self.levels)(texts)
+        numbered = pa.table({"place": np.arange(len(texts)), "text": texts})
+        identified = identify_languages(self.table.sparkSession.createDataFrame(numbered), self)
+        return identified.drop("text").toArrow().sort_by("place")["language"].combine_chunks()
+
+
+def _gains(counts: DataFrame, totals: list[dict], languages: list[str]) -> DataFrame:
+    """One row for each feature: its count ``n``, the ``n_languages`` that use it, and its ``gains`` in all."""
+    unseen = max((math.log(group["total"] / group["least"]) for group in totals), default=0) + _UNSEEN_MARGIN
+    sizes = small_table(counts.sparkSession, totals, "lang string, level int, total bigint")
+    gain = F.floor((unseen - F.expr("ln(total / n)")) * _UNIT)
+    gains = F.array(*(F.max(F.when(F.col("lang") == name, gain).otherwise(0)) for name in languages))
+    features = counts.join(F.broadcast(sizes), ["lang", "level"]).groupBy("level", "feature")
+    used = F.sum("n").alias("n"), F.count("*").alias("n_languages")
+    return features.agg(*used, gains.cast("array<bigint>").alias("gains"))
+
+
+def _most_frequent(table: DataFrame, max_features: int) -> DataFrame:
+    """The most frequent words, at most ``max_features`` if each counts once for every language that uses it.
+
+    The cut-off is read off the counts of counts, so the vocabulary is never sorted.
+    """
+    words = table.where(F.col("level") == _WORD_LEVEL)
+    spectrum = words.groupBy("n").agg(F.sum("n_languages").alias("size")).toArrow().sort_by([("n", "descending")])
+    too_rare = spectrum["n"].to_numpy()[spectrum["size"].to_numpy().cumsum() > max_features]
+    return words.where(F.col("n") > int(too_rare.max(initial=0)))
+
+
+def _collect_levels(table: DataFrame) -> dict[int, _Level]:
+    entries = table.select("level", "feature", F.posexplode("gains").alias("code", "gain")).where("gain > 0").toArrow()
+    levels, codes, gains = (entries[name].to_numpy() for name in ("level", "code", "gain"))
+    features, chosen = entries["feature"].combine_chunks(), {int(n): levels == n for n in np.unique(levels)}
+    return {n: _Level.of(features.filter(at), codes[at], gains[at]) for n, at in chosen.items()}
+
+
+def fit_languages(
+    docs: DataFrame, max_gram: int = 5, max_features: int = 400_000, scratch: Scratch | None = None
+) -> LanguageModel:
     """Count words and their character n-grams up to ``max_gram`` over all rows that have a ``lang``.
 
-    The model keeps at most ``max_features`` of the most frequent ones, which bounds what is
-    collected and broadcast. Repeated rows count each time. A language without a single word is not
-    learned, and with no labelled words at all the model knows no language.
+    The model keeps them all. ``max_features`` bounds what is collected and broadcast with it, and changes
+    only the cost. A larger model is stored as a table, which goes with ``scratch`` if that is given.
+    Repeated rows count each time. A language without a single word is not learned, and with no
+    labelled words at all the model knows no language.
     """
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,18 +233,75 @@ def fit_languages(docs: DataFrame, max_gram: int = 5, max_features: int = 400_00
         return partial.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n"))
 
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text(docs.sparkSession))
+    with Scratch() as counting:
+        words = counting.store(add_up(labelled, _count_words))
+        counts = words.union(counting.store(add_up(words, count_grams)))
+        measures = F.sum("n").alias("total"), F.min("n").alias("least"), F.count("*").alias("size")
+        totals = counts.groupBy("lang", "level").agg(*measures).toArrow().to_pylist()
+        languages = sorted({group["lang"] for group in totals})
+        longest_gram = max((group["level"] for group in totals), default=0)
+        table = _gains(counts, totals, languages)
+        if sum(group["size"] for group in totals) <= max_features:
+            return LanguageModel(languages, _collect_levels(table), longest_gram)
+        table = scratch.store(table) if scratch else store(table)
+    return LanguageModel(languages, _collect_levels(_most_frequent(table, max_features)), longest_gram, table)
+
+
+def _judge_by_grams(words: DataFrame, model: LanguageModel, n: int) -> DataFrame:
+    """``word_id, familiarity, gains`` of the words that have a known n-gram, by the arithmetic of ``_Judge``."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, owners = _character_grams(batch["feature"], n)
+            columns = [batch["word_id"].take(owners), np.bincount(owners)[owners], grams.cast(pa.string())]
+            yield pa.record_batch(columns, ["word_id", "n_grams", "feature"])
+
+    spelled = map_partitions(words, spell, "word_id bigint, n_grams bigint, feature string")
+    known = join_side(model.table.where(F.col("level") == n).select("feature", "gains"))
+    familiarity = F.expr(f"({_UNIT * n // model.longest_gram} * count(*) + n_grams - 1) div n_grams AS familiarity")
+    means = F.array(*(F.expr(f"sum(gains[{i}]) div count(*)") for i in range(len(model.languages)))).alias("gains")
+    return spelled.join(known, "feature").groupBy("word_id", "n_grams").agg(familiarity, means).drop("n_grams")
+
+
+def _look_up(words: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
+    """The ``figures`` that each distinct word adds to a text, from the model's table. Wholly unknown ones add none."""
+    known = model.table.where(F.col("level") == _WORD_LEVEL)
+    known = known.select("feature", F.lit(_UNIT).cast("bigint").alias("familiarity"), "gains")
+    # The n-grams carry their word's number, as the word itself may be a whole unspaced text.
+    numbered = words.join(known, "feature", "left").withColumn("word_id", F.monotonically_increasing_id())
+    judged = latest = scratch.store(numbered)
+    for n in range(model.longest_gram, 0, -1):
+        waiting = latest.where("familiarity IS NULL").select("word_id", "feature")
+        if waiting.isEmpty():
+            break
+        latest = scratch.store(waiting.join(_judge_by_grams(waiting, model, n), "word_id", "left"))
+        judged = judged.unionByName(latest)
+    figures = F.concat(F.array(F.lit(0), "familiarity"), "gains").alias("figures")
+    return judged.where("familiarity IS NOT NULL").select("feature", figures)
+
+
+def _text_key(text: Column) -> Column:
+    """The first 128 bits of a text's SHA-256."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
+def _identify_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """A stored table of ``key, language`` for each distinct text. Only words that are not broadcast are shuffled."""
+    spark, languages, width = docs.sparkSession, model.languages, 2 + len(model.languages)
+
+    def decide(figures):
+        return _verdicts(languages, to_matrix(figures, width))
+
+    tally = map_texts(spark, _Judge(languages, model.levels).tally, "figures array<bigint>, missing array<string>")
+    keyed = docs.select(_text_key(whole_text(spark)).alias("key"), "text").select("key", tally.alias("tally"))
     with Scratch() as scratch:
-        words = scratch.store(add_up(labelled, _count_words))
-        grams = scratch.store(add_up(words, count_grams))
-        table = _most_frequent(words.union(grams), max_features, scratch).toArrow()
-
-    languages = sorted(table["lang"].unique().to_pylist())
-    codes = pc.index_in(table["lang"], value_set=pa.array(languages, pa.string())).to_numpy()
-    costs, levels, features = table["cost"].to_numpy(), table["level"].to_numpy(), table["feature"].combine_chunks()
-    gains = costs.max(initial=0) + _UNSEEN_MARGIN - costs
-    chosen = {int(n): levels == n for n in np.unique(levels)}
-    known = {n: _Level.of(features.filter(at), codes[at], gains[at]) for n, at in chosen.items()}
-    return LanguageModel(languages, known)
+        tallied = scratch.store(keyed.select("key", "tally.*", F.monotonically_increasing_id().alias("row_id")))
+        uses = tallied.select("row_id", F.explode("missing").alias("feature"))
+        found = uses.join(_look_up(uses.select("feature").distinct(), model, scratch), "feature")
+        parts = tallied.select("row_id", "figures").union(found.select("row_id", "figures"))
+        sums = parts.groupBy("row_id").agg(F.array(*(F.sum(F.col("figures")[i]) for i in range(width))).alias("sums"))
+        texts = tallied.select("row_id", "key").join(sums, "row_id").select("key", "sums").distinct()
+        return store(texts.select("key", F.arrow_udf(decide, _VERDICT)("sums").alias("language")))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -191,6 +311,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unknown languages score low, and a foreign script 0. Ties go to the language that sorts first. A text
     that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
     Repeated rows and rows without an id are judged like any other, and a column already named
-    ``language`` is replaced. Nothing is shuffled.
+    ``language`` is replaced.
+
+    Nothing is shuffled if the model has no table. Otherwise the texts are judged at once and the verdicts
+    joined back, so ``docs`` must give the same texts when read again. The result does not need the table.
     """
-    return docs.withColumn("language", map_texts(docs.sparkSession, model, "lang string, score double, n_words bigint"))
+    spark = docs.sparkSession
+    if model.table is None:
+        return docs.withColumn("language", map_texts(spark, _Judge(model.languages, model.levels), _VERDICT))
+    verdicts = join_side(_identify_by_joins(docs, model))
+    keyed = docs.withColumn("language", _text_key(whole_text(spark)))
+    own = (keyed["`" + name.replace("`", "``") + "`"] for name in keyed.columns)
+    columns = (verdicts.language if name == "language" else column for name, column in zip(keyed.columns, own))
+    return keyed.join(verdicts, keyed.language == verdicts.key, "left").select(*columns)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks.llm import backoff, decontamination, jaccard, language, licenses, packing, personal_data, sharding
+from clipworks.llm.scratch import Scratch
 from clipworks.llm.tables import read_documents, read_table
 from clipworks.llm.token_counts import count_tokens
 from clipworks.llm.vector_search import build_index, quantize, search
@@ -39,7 +40,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from two thirds of them and holding out the rest."""
     documents = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    identified = language.identify_languages(documents, language.fit_languages(documents.where(~held_out)))
+    with Scratch() as scratch:
+        model = language.fit_languages(documents.where(~held_out), scratch=scratch)
+        identified = language.identify_languages(documents, model)
     return identified.select("doc_id", held_out.alias("held_out"), F.expr("language.lang lang_pred"), "language.score")
 
 

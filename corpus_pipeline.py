@@ -29,9 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A missing label is no reason to go; if no document has
     one, there is nothing to learn and every text with a letter stays.
     """
-    model = language.fit_languages(docs)
+    with Scratch() as scratch:
+        model = language.fit_languages(docs, scratch=scratch)
+        identified = language.identify_languages(_with_whole_row(docs), model)
     needed = MIN_LANGUAGE_SCORE if model.languages else 0
-    identified = language.identify_languages(_with_whole_row(docs), model)
     return identified.where(f"language.n_words > 0 AND language.score >= {needed}").select("document.*")
 
 

@@ -1,7 +1,10 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from clipworks.llm import language
 from clipworks.llm.scratch import Scratch, join_side, store
 from clipworks.workspace import fresh_folder
 from tests.llm.corpora import ODD_ROWS, edited, frame
@@ -36,6 +39,18 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, sample_dir)
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == set(kept)
 
 
+@pytest.mark.parametrize("max_features", [24, 400_000])
+def test_labelled_documents_stay_however_large_the_vocabulary(spark, sample_dir, monkeypatch, max_features):
+    # The unspaced language is made up for the test: every sentence is one word that occurs once.
+    letters, generator = [chr(0x4E00 + i) for i in range(300)], np.random.default_rng(0)
+    unspaced = ["。".join(map("".join, generator.choice(letters, (5, 20)))) for _ in range(10)]
+    labelled = [("The weather is nice", "en"), ("Das Wetter ist schön", "de"), *((text, "zh") for text in unspaced)]
+    rows = [(i, text, lang, None, None) for i, (text, lang) in enumerate([*labelled, ("かな カナ", None)])]
+    monkeypatch.setattr(language, "fit_languages", partial(language.fit_languages, max_features=max_features))
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, rows, DOCUMENTS), sample_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(labelled)))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, sample_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, [], DOCUMENTS), sample_dir).collect() == []
