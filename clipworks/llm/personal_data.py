@@ -114,8 +114,24 @@ RECOGNIZERS = (
 )
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    nearby = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARACTERS)), F.left(after, F.lit(CONTEXT_CHARACTERS)))
+def _pages(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}+"), 0)
+
+
+def _between(pages: Column, start: Column, end: Column) -> Column:
+    # Seeking a character takes time in proportion to its position, so seek within a few pages.
+    first, last = (F.floor(position / _PAGE_CHARACTERS).cast("int") for position in (start, end))
+    near = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substring(near, (start % _PAGE_CHARACTERS + 1).cast("int"), (end - start).cast("int"))
+
+
+def _context(pages: Column, start: Column, end: Column) -> Column:
+    """The text on both sides of a span, whatever other spans lie in it."""
+    before = _between(pages, F.greatest(start - CONTEXT_CHARACTERS, F.lit(0)), start)
+    return F.concat_ws(" ", before, _between(pages, end, end + CONTEXT_CHARACTERS))
+
+
+def _score(recognizer: Recognizer, nearby: Column) -> Column:
     supported, doubted = (nearby.rlike(rf"(?i)\b({words})\b").cast("int") for words in CONTEXT[recognizer.kind])
     return F.round(F.least(recognizer.score + CONTEXT_WEIGHT * (supported - doubted), F.lit(1.0)), 2)
 
@@ -123,18 +139,23 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
 def _recognize(text: Column, recognizer: Recognizer) -> Column:
     """The valid spans of one recognizer, or null if it proposes none. Matches and gaps add up to positions."""
 
-    def describe(matches: Column, gaps: Column) -> Column:
+    def describe(matches: Column, gaps: Column, pages: Column) -> Column:
+        def scored(start: Column, end: Column) -> Column:
+            score = let(_context(pages, start, end), lambda nearby: _score(recognizer, nearby))
+            return F.struct(start, end, F.lit(recognizer.kind), score, F.lit(recognizer.base))
+
         def span(consumed: Column, i: Column) -> Column:
-            match, before = F.get(matches, i), F.get(gaps, i)
-            start, score = consumed + F.length(before), _score(recognizer, before, F.get(gaps, i + 1))
-            fields = F.struct(start, start + F.length(match), F.lit(recognizer.kind), score, F.lit(recognizer.base))
+            match = F.get(matches, i)
+            fields = let(consumed + F.length(F.get(gaps, i)), lambda start: scored(start, start + F.length(match)))
             return F.when(match.isNotNull() & recognizer.is_valid(match), fields)
 
         steps = F.transform(matches, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
         return F.filter(F.transform(running(steps, add), span), lambda found: found.isNotNull()).cast(_SPANS)
 
     def if_any(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: describe(matches, gaps)))
+        split = F.split(text, recognizer.pattern)
+        spans = let(split, lambda gaps: let(_pages(text), lambda pages: describe(matches, gaps, pages)))
+        return F.when(F.size(matches) > 0, spans)
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
@@ -167,21 +188,14 @@ def mask(text: Column, spans: Column) -> Column:
     """``text`` with ``<KIND>`` in place of each span. Overlapping spans share the mark of the first."""
 
     def rebuild(pages: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # Seeking a character takes time in proportion to its position, so seek within a few pages.
-            first, last = (F.floor(position / _PAGE_CHARACTERS).cast("int") for position in (start, end))
-            near = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
-            return F.substring(near, (start % _PAGE_CHARACTERS + 1).cast("int"), (end - start).cast("int"))
-
         def up_to_span(covered: Column, i: Column) -> Column:
             span = F.get(spans, i)
-            marked = F.concat(between(covered, span.start), F.lit("<"), F.upper(span.kind), F.lit(">"))
-            return F.when(span.isNull(), between(covered, F.length(text))).when(span.start >= covered, marked)
+            marked = F.concat(_between(pages, covered, span.start), F.lit("<"), F.upper(span.kind), F.lit(">"))
+            return F.when(span.isNull(), _between(pages, covered, F.length(text))).when(span.start >= covered, marked)
 
         return F.array_join(F.transform(reach, up_to_span), "")
 
-    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}+"), 0)
-    masked = let(paged, lambda pages: let(running(spans.end, F.greatest), lambda reach: rebuild(pages, reach)))
+    masked = let(_pages(text), lambda pages: let(running(spans.end, F.greatest), lambda reach: rebuild(pages, reach)))
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
