@@ -110,13 +110,12 @@ def token_counts(
 
 def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 16, seed: int = 0) -> DataFrame:
     """Give every document a shard and a slot of a uniform shuffle in which shards are equal in rows."""
+    sharded = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), n_shards, seed)
     text = F.coalesce("text", F.lit(""))
     size, checksum = (F.octet_length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    measured = read_table(spark, data_dir, "documents").select("doc_id", size, checksum)
-    sharded = sharding.shuffle_into_shards(measured, n_shards, seed)
     # Only sharding by key can say where a row would go with one more shard.
     grown_shard = F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown_shard)
+    return sharded.select("doc_id", size, checksum, F.lit("rows").alias("law"), "shard", "slot", grown_shard)
 
 
 def packing_plan(
