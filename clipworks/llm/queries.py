@@ -123,4 +123,5 @@ def packing_plan(
 ) -> DataFrame:
     """Pack all documents into training sequences by best fit, and say where each piece goes."""
     pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer, capacity)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    placed = packing.place_pieces(pieces, capacity)
+    return placed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
