@@ -1,4 +1,4 @@
-"""Ready-made reports over a corpus folder with the tables ``documents``, ``benchmark`` and ``embeddings``.
+"""Ready-made reports over the tables of a corpus folder.
 
 Each applies one operator to a whole table. Bulky outputs such as spans and token ids are reduced to
 counts and checksums, so that two runs are cheap to compare.
@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks.llm import backoff, decontamination, jaccard, language, licenses, packing, personal_data, sharding
+from clipworks.llm.conversation_reports import prefix_report, structure_report
 from clipworks.llm.scratch import Scratch
 from clipworks.llm.tables import read_documents, read_table
 from clipworks.llm.token_counts import count_tokens
+from clipworks.llm.toxicity import fit_toxicity, score_toxicity
 from clipworks.llm.vector_search import build_index, quantize, search
 
 # The notices that name a licence outright, whose places the licence report counts.
@@ -125,3 +127,22 @@ def packing_plan(
     pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer, capacity)
     placed = packing.place_pieces(pieces, capacity)
     return placed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding out the labels of a fifth of them."""
+    documents = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    scored = score_toxicity(documents, fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out)))
+    verdict = F.col("toxicity").alias("score"), F.expr("int(toxicity >= 0.5) AS predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), *verdict)
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct beginning of a conversation, with how many share it and what caching it would save."""
+    return prefix_report(read_table(spark, data_dir, "conversations"))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each conversation's faults and the cheapest edits that make its roles alternate."""
+    return structure_report(read_table(spark, data_dir, "conversations"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipworks import workspace
-from clipworks.session import preferring
+from clipworks.session import OPEN_WRITERS, preferring
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 
@@ -16,9 +18,9 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 _LAYOUT = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
-def _write(rows: DataFrame, location: str) -> DataFrame:
-    with preferring(rows.sparkSession, _RELEASE_SHUFFLES):
-        rows.write.options(**_LAYOUT).parquet(location)
+def _write(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    with preferring(rows.sparkSession, _RELEASE_SHUFFLES | (OPEN_WRITERS if partition_by else {})):
+        rows.write.options(**_LAYOUT).parquet(location, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -28,9 +30,9 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 class Scratch(workspace.Scratch):
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table that is needed only within the ``with`` block."""
-        return _write(rows, self.folder(rows.sparkSession))
+        return _write(rows, self.folder(rows.sparkSession), partition_by)
 
     def supersede(self, rows: DataFrame) -> DataFrame:
         """Store a table, and once it is complete remove all that this block stored before it."""
