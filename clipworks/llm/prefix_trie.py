@@ -95,7 +95,7 @@ class _Block:
         self.last_chars[self.depth > 0] = self.entries["sizes"].flatten().to_numpy()
         self.chars = self.last_chars.cumsum() - self.last_chars.cumsum()[self.first_candidate][self.entry]
         self.shared_chars = self.chars[self.first_candidate + self.lcp[:-1].clip(0, band_turns)]
-        self.ends_here = self.n_turns <= band_turns
+        self.ends_here = (self.n_turns <= band_turns) & ((self.n_turns > 0) | (self["band"] == 0))
         self.is_leaf = self.ends_here & (self.lcp[1:] < self.n_turns)
 
     def __getitem__(self, column: str) -> np.ndarray:
@@ -157,7 +157,8 @@ def _fragments(band_turns: int, rows: pa.Table) -> pa.Table:
 def _entries(numbered: DataFrame, conv_ids: DataFrame | None, band_turns: int) -> DataFrame:
     """One ``key`` for each band of each conversation, with the ``sizes`` of its turns.
 
-    A band also holds the first turn of the next, which tells the children of its deepest nodes apart.
+    A band also holds the first turn of the next, which tells the children of its deepest nodes apart. A full
+    band is always followed by another, if only an empty one, so that all members of its last node meet there.
     """
     band = f"position div {band_turns}"
     bands = f"explode(sequence(greatest(position - 1, 0) div {band_turns}, {band})) AS band"
@@ -168,13 +169,14 @@ def _entries(numbered: DataFrame, conv_ids: DataFrame | None, band_turns: int) -
     gathered = placed.groupBy("conv_id", "band").agg(F.expr("sort_array(collect_list(fields)) AS turns"))
     spelled = gathered.selectExpr("conv_id", "band", "array_join(turns.digest, '') AS digests", "turns.size AS sizes")
     earlier = Window.partitionBy("conv_id").orderBy("band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hashes = spelled.where(F.size("sizes") > band_turns).selectExpr("conv_id", "band", "sha2(band || digests, 256) h")
+    own_turns = f"sha2(band || left(digests, {2 * _DIGEST_BYTES * band_turns}), 256) AS h"
+    hashes = spelled.where(F.size("sizes") >= band_turns).selectExpr("conv_id", "band", own_turns)
     halves = (F.bit_xor(F.conv(F.substring("h", at, 15), 16, 10).cast("bigint")).over(earlier) for at in (1, 16))
     lead = F.concat(*(F.lpad(F.hex(half), _DIGEST_BYTES, "0") for half in halves))
     leads = hashes.select("conv_id", (F.col("band") + 1).alias("band"), lead.alias("lead"))
     first_bands = spelled.where("band = 0").withColumn("lead", F.lit("00" * _DIGEST_BYTES))
-    led = first_bands.unionByName(spelled.where("band > 0").join(leads, ["conv_id", "band"]))
-    return led.selectExpr("conv_id", "band", "unhex(lead || digests) AS key", "sizes")
+    led = first_bands.unionByName(spelled.where("band > 0").join(leads, ["conv_id", "band"], "right"))
+    return led.selectExpr("conv_id", "band", "unhex(concat_ws('', lead, digests)) key", "nvl(sizes, array()) sizes")
 
 
 def _ranked(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, bool]:
