@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clipworks.session import ship_package
+from clipworks.session import settle_worker, ship_package
 
 Record = dict[str, Any]
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -55,6 +55,7 @@ def map_records(
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         pending, size = [], 0
         for record in (record for batch in batches for record in batch.to_pylist()):
             carried = {name: record[name] for name in carry}

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import io
+import socket
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from pathlib import Path
 from typing import Any
 
@@ -24,7 +28,16 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # A task's gradients come back with its result, not by a second request.
+    "spark.task.maxDirectResultSize": "8m",
+    # Workers keep freed arrays of a few megabytes, where glibc would unmap them and fault them in again.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(16 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(64 << 20),
 }
+# Over TCP, every Python task waits 40 ms for a delayed acknowledgement. A socket's path must be short.
+if hasattr(socket, "AF_UNIX"):
+    STARTUP_SETTINGS["spark.python.unix.domain.socket.enabled"] = "true"
+    STARTUP_SETTINGS["spark.python.unix.domain.socket.dir"] = "/tmp"
 # Without open writers, Spark sorts each task's rows by output folder, which would spill every pixel.
 OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 # Spark's default batches suit rows of bytes, not of megabytes.
@@ -75,6 +88,21 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+@lru_cache(maxsize=1)
+def _freeze_imports(n_modules: int) -> None:
+    gc.unfreeze()
+    gc.collect()
+    gc.freeze()
+
+
+def settle_worker() -> None:
+    """Call at the start of a task. It takes the imported libraries out of the garbage collector's sight.
+
+    A Python worker collects garbage after every task, and walking through them takes longer than a short task does.
+    """
+    _freeze_imports(len(sys.modules))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors, once per application.
 

@@ -11,10 +11,12 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import datetime
 from functools import lru_cache
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 # Scheme, authority and path. Hadoop does not escape paths, so they cannot be parsed as URLs.
@@ -23,6 +25,7 @@ _LOCATION = re.compile(r"(?:([a-z][a-z0-9]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Stores that show a file while it is being written. Object stores show it only when complete.
 _SHOW_PARTIAL_FILES = {"local", "hdfs"}
+_CHUNK_BYTES = 4 << 20
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -69,17 +72,34 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def list_folder(uri: str) -> Iterator[fs.FileInfo]:
-    """The direct children of a folder; none if it does not exist.
+class Entry(NamedTuple):
+    """A child of a folder. The name of a subfolder ends in a slash. Size and time may not be known yet."""
 
-    A mounted folder is streamed, whatever its size. Arrow lists a folder of any other store at once.
+    name: str
+    length: int | None = None
+    modified_at: datetime | None = None
+
+
+def list_names(uri: str) -> Iterator[Entry]:
+    """The direct children of a folder, in any order; none if it does not exist.
+
+    A mounted folder is streamed, whatever its size, and gives names only. Arrow lists any other at once.
     """
     system, path = resolve(uri)
     if system.type_name != "local":
-        yield from system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            yield Entry(info.base_name + "/" * (info.type == fs.FileType.Directory), info.size, info.mtime)
     elif exists(uri):
         with os.scandir(path) as entries:
-            yield from (system.get_file_info(entry.path) for entry in entries)
+            yield from (Entry(entry.name + "/" * entry.is_dir()) for entry in entries)
+
+
+def measure_table(uri: str) -> tuple[int, int]:
+    """The number of data files in and below a folder, and their bytes."""
+    system, path = resolve(uri)
+    listed = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
+    sizes = [info.size for info in listed if info.is_file and not info.base_name.startswith((".", "_"))]
+    return len(sizes), sum(sizes)
 
 
 def read_bytes(uri: str) -> bytes:
@@ -88,6 +108,32 @@ def read_bytes(uri: str) -> bytes:
         return stream.read()
 
 
+def open_ranged(uri: str) -> NativeFile:
+    """Open a file for reads of any byte ranges."""
+    system, path = resolve(uri)
+    return system.open_input_file(path)
+
+
+class RangedFile:
+    """A file that is measured and sliced like ``bytes``, and reads only what is asked for."""
+
+    def __init__(self, uri: str):
+        self._file = open_ranged(uri)
+        self._size = self._file.size()
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        return self._file.read_at(stop - start, start) if start < stop else b""
+
+
+def chunks(content: bytes | RangedFile, start: int = 0) -> Iterator[bytes]:
+    """The bytes from ``start`` on, a bounded number at a time."""
+    return (content[at : at + _CHUNK_BYTES] for at in range(start, len(content), _CHUNK_BYTES))
+
+
 def write_bytes(uri: str, content: bytes | Iterable[bytes]) -> None:
     """Write a file that appears whole or not at all, which makes a retried task harmless."""
     system, path = resolve(uri)

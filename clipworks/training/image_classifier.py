@@ -18,7 +18,8 @@ from clipworks.kernels.networks import image_logits
 from clipworks.operators.images import IMAGE_PIXELS, IMAGES_AT_ONCE, examples
 from clipworks.operators.metrics import PROBABILITY_FLOOR
 from clipworks.operators.numbering import number_by
-from clipworks.training.batches import deal, in_rank_order
+from clipworks.training.batches import Dealer, in_rank_order
+from clipworks.training.blocks import pack
 from clipworks.training.gradients import Sums, add
 from clipworks.workspace import Scratch
 
@@ -95,9 +96,11 @@ def descend(images: DataFrame, start: Weights, model: str, descent: Descent) ->
     candidates = dict.fromkeys(descent.rates, start)
     recorded = {0: candidates}
     with Scratch() as scratch:
-        batches = deal(in_rank_order(train, batch_size), n_images, batch_size, _IMAGES_PER_TASK, scratch)
-        for step, batch in enumerate(batches, start=1):
-            candidates = _step(candidates, batch.sum(partial(_batch_sums, model), candidates))
+        whole = train.selectExpr("*", "'train' AS subset", "0 AS piece", "1D AS share")
+        (blocks,) = pack(whole, {"train": n_images}, scratch.folder(images.sparkSession)).values()
+        dealer = Dealer(images.sparkSession.sparkContext, blocks, _IMAGES_PER_TASK)
+        for step, ranks in enumerate(in_rank_order(n_images, batch_size), start=1):
+            candidates = _step(candidates, dealer.examples(ranks).sum(partial(_batch_sums, model), candidates))
             if step % descent.record_every == 0 or step * batch_size >= n_images:
                 recorded[step] = candidates
     return recorded
