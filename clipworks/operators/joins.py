@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clipworks.arrow import spread, task_count
+from clipworks.operators import bloom
+from clipworks.sinks.buckets import bucket_count
 from clipworks.workspace import materialize
 
 # Requests up to this measured size are broadcast, which spares the media a shuffle.
@@ -43,17 +45,21 @@ def join_media(
     *,
     tasks_per_core: int = 1,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    filter_bytes: int = bloom.MAX_BYTES,
 ) -> DataFrame:
     """Inner-join narrow ``requests`` to a scan of ``media``, which has one heavy row per key.
 
     The requests are stored and measured. If they are small enough to broadcast, a large scan of
-    media does not move at all. Otherwise it is shuffled once, still encoded and never sorted, into
-    partitions no larger than its splits.
+    media does not move at all. Nor does a table that is bucketed by the key: the requests go to its
+    buckets. Other media pass a Bloom filter of at most ``filter_bytes``, and those that are likely
+    wanted are shuffled once, still encoded and never sorted, into partitions no larger than their splits.
     """
     size = Observation()
     row_bytes = F.octet_length(F.to_json(F.struct(requests.columns)))
-    served = materialize(requests.observe(size, F.sum(row_bytes).alias("bytes")))
+    served = materialize(requests.observe(size, F.sum(row_bytes).alias("bytes"), F.count("*").alias("rows")))
     if (size.get["bytes"] or 0) <= broadcast_limit:
         return spread(media, tasks_per_core).join(F.broadcast(served), key)
-    tasks = task_count(media, tasks_per_core)
-    return media.repartition(tasks, key).join(served.repartition(tasks, key).hint("shuffle_hash"), key)
+    if not (tasks := bucket_count(media, key)):
+        tasks = task_count(media, tasks_per_core)
+        media = bloom.keep_likely(media, served, key, size.get["rows"], filter_bytes).repartition(tasks, key)
+    return media.join(served.repartition(tasks, key).hint("shuffle_hash"), key)

@@ -3,8 +3,8 @@
 Every run of a job writes into a new numbered subfolder and ends by writing ``summary.json`` there.
 Readers take the highest number that has a summary. So they see the old result until the new one
 is complete, a stopped run is never mistaken for a finished one, and no stale file can leak into a
-result. A version may also say that it *adds* to the one before it, which readers then take too. Old
-versions are left to the owner's retention policy.
+result. A version may also *add* to a table. Its summary then names the earlier versions whose rows still
+count, and it may *retract* some of those rows by key. Old versions are left to the owner's retention policy.
 
 One job at a time may write to a folder.
 """
@@ -17,13 +17,15 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial, reduce
-from typing import Any
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks import storage
+from clipworks.functions.digests import row_digest
+from clipworks.sinks.buckets import Buckets, read_media, write_bucketed
 from clipworks.sinks.parquet import write_parquet
 from clipworks.workspace import fresh_folder
 
@@ -31,6 +33,8 @@ logger = logging.getLogger(__name__)
 
 _SUMMARY = "summary.json"
 _INPUTS = "inputs.txt"
+_RETRACTED = "retracted"
+_FEW_RETRACTIONS_BYTES = 64 << 20
 
 
 def tally(column: str, values: Iterable[str]) -> dict[str, Column]:
@@ -40,48 +44,121 @@ def tally(column: str, values: Iterable[str]) -> dict[str, Column]:
 
 def fingerprint(*tables: DataFrame) -> str:
     """A text that changes when any value in ``tables`` does, but not with the order or layout of their rows."""
-    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)")))
-    digests = (table.agg(F.lit(place), digest) for place, table in enumerate(tables))
+    total = F.expr("concat_ws(':', count(*), sum(CAST(digest AS DECIMAL(20))))")
+    digests = (rows.select(row_digest(rows).alias("digest")).agg(F.lit(n), total) for n, rows in enumerate(tables))
     return " ".join(row[1] for row in sorted(reduce(DataFrame.union, digests).collect()))
 
 
+class Extent(NamedTuple):
+    """The files that the version ``number`` holds of a table."""
+
+    number: int
+    n_files: int
+    n_bytes: int
+
+
+class Retractions(NamedTuple):
+    """A table in the version ``number`` that gives, by ``key``, the version ``before`` which rows no longer count."""
+
+    number: int
+    key: str
+    n_bytes: int
+
+    @property
+    def are_few(self) -> bool:
+        return self.n_bytes <= _FEW_RETRACTIONS_BYTES
+
+
 @dataclass
 class Version:
-    """The output of one run: named tables, other files and a report of figures."""
+    """The output of one run: named tables, other files and a report of figures.
+
+    A version that only compacts the table that ``adds`` up ``stands_for`` another in everything else.
+    """
 
     spark: SparkSession = field(repr=False)
     folder: str
     number: int
     report: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict, repr=False)
-    adds: bool = False
+    partitions: dict[str, list[str]] = field(default_factory=dict, repr=False)
+    adds: str | None = None
+    earlier: list[Extent] = field(default_factory=list, repr=False)
+    retractions: Retractions | None = None
+    stands_for: int | None = None
+
+    def _sibling(self, number: int) -> str:
+        return f"{self.folder.rpartition('/')[0]}/v{number:06d}"
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        return f"{self._sibling(self.stands_for) if self.stands_for and name != self.adds else self.folder}/{name}"
 
     def table(self, name: str) -> DataFrame:
+        """A table as of this version: with the rows of earlier versions if it adds to them."""
+        if name == self.adds and self.earlier:
+            return self.read(name, [*(extent.number for extent in self.earlier), self.number])
+        if "BINARY" in self.schemas[name]:
+            return read_media(self.spark, self.path(name), self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
 
+    def read(self, name: str, numbers: Iterable[int], *, numbered: bool = False) -> DataFrame:
+        """One scan of the rows that some versions hold and that are not retracted, if asked with their ``_version``."""
+        reader = self.spark.read.schema(self.schemas[name]).option("ignoreInvalidPartitionPaths", True)
+        number = F.regexp_extract("_metadata.file_path", f".*/v([0-9]+)/{name}/", 1).cast("int")
+        rows = reader.parquet(*(f"{self._sibling(n)}/{name}" for n in numbers)).withColumn("_version", number)
+        if self.retractions:
+            gone = self._retracted().toDF("_key", "_before")
+            is_gone = F.expr(f"`{self.retractions.key}` = _key AND _version < _before")
+            rows = rows.join(F.broadcast(gone) if self.retractions.are_few else gone, is_gone, "left_anti")
+        return rows if numbered else rows.drop("_version")
+
+    def extents(self, name: str) -> list[Extent]:
+        """Where the rows of a table lie."""
+        own = Extent(self.number, *storage.measure_table(self.path(name)))
+        return [*self.earlier, own] if name == self.adds else [own]
+
     def save(
         self,
         name: str,
         rows: DataFrame,
         figures: Mapping[str, Column] | None = None,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> DataFrame:
-        """Write a table and return it as read from storage.
+        """Write a table and return these rows as read from storage.
 
         ``figures`` are aggregates for the report. They are gathered during the write.
         """
         if figures:
             observation = Observation()
             rows = rows.observe(observation, *(figure.alias(key) for key, figure in figures.items()))
-        stored = write_parquet(rows, self.path(name), partition_by)
+        if buckets:
+            stored = write_bucketed(rows, self.path(name), buckets, partition_by)
+        else:
+            stored = write_parquet(rows, self.path(name), partition_by)
         if figures:
             self.report.update(observation.get)
-        self.schemas[name] = rows.schema.toNullable().toDDL()
+        self.schemas[name], self.partitions[name] = rows.schema.toNullable().toDDL(), list(partition_by)
         return stored
 
+    def _retracted(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self._sibling(self.retractions.number)}/{_RETRACTED}")
+
+    def retract(self, keys: DataFrame) -> None:
+        """Withdraw earlier versions' rows that have one of ``keys``, a table of one column. No file is rewritten."""
+        (key,), location = keys.columns, f"{self.folder}/{_RETRACTED}"
+        marks = keys.withColumn("before", F.lit(self.number))
+        if self.retractions:
+            marks = marks.union(self._retracted()).groupBy(key).agg(F.max("before").alias("before"))
+        n_bytes = write_parquet(marks, location).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        self.retractions = Retractions(self.number, key, n_bytes) if n_bytes else None
+
+    def stand_in_for(self, other: Version, earlier: list[Extent]) -> None:
+        """Take over all that ``other`` published, but of the table that adds up only the ``earlier`` extents."""
+        self.report, self.schemas, self.partitions = dict(other.report), dict(other.schemas), dict(other.partitions)
+        self.stands_for, self.earlier = other.stands_for or other.number, earlier
+        self.retractions = other.retractions if earlier else None
+
     def stage(self, name: str, inputs: str, job: Callable[[str], Version]) -> Version:
         """Run ``job`` with the subfolder ``name`` as its output, unless it has finished there on the same ``inputs``.
 
@@ -102,8 +179,8 @@ class OutputFolder:
         self.folder = storage.qualify(spark, folder) if folder else fresh_folder(spark, "output")
 
     def _numbers(self) -> list[int]:
-        names = (entry.base_name for entry in storage.list_folder(self.folder))
-        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name))
+        names = (entry.name for entry in storage.list_names(self.folder))
+        return sorted(int(name[1:-1]) for name in names if re.fullmatch(r"v[0-9]{6,}/", name))
 
     def _version(self, number: int) -> Version:
         return Version(self.spark, f"{self.folder}/v{number:06d}", number)
@@ -115,52 +192,53 @@ class OutputFolder:
             if storage.exists(version.path(_SUMMARY)):
                 summary = json.loads(storage.read_bytes(version.path(_SUMMARY)))
                 version.report, version.schemas = summary["report"], summary["tables"]
-                version.adds = summary.get("adds", False)
+                if summary.get("adds") and "earlier" not in summary:
+                    raise ValueError(f"{version.folder} does not say which versions it adds to. Use a new folder.")
+                version.adds, version.stands_for = summary.get("adds") or None, summary.get("stands_for")
+                version.partitions = summary.get("partitions", {})
+                version.earlier = [Extent(*extent) for extent in summary.get("earlier", [])]
+                version.retractions = summary.get("retractions") and Retractions(*summary["retractions"])
                 yield version
 
     def latest(self) -> Version | None:
         """The current result, if any run has finished."""
         return next(self.newest_first(), None)
 
-    def current(self) -> list[Version]:
-        """The latest version and, for as long as one adds to its predecessor, those before it."""
-        versions = []
-        for version in self.newest_first():
-            versions.append(version)
-            if not version.adds:
-                break
-        return versions
-
     def table(self, name: str) -> DataFrame:
-        """The current rows of a table, from all the versions that hold some."""
-        versions = self.current()
-        if not versions or any(name not in version.schemas for version in versions):
+        """The current rows of a table."""
+        if (latest := self.latest()) is None or name not in latest.schemas:
             raise FileNotFoundError(f"No job has published {name} in {self.folder}.")
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (x.table(name) for x in versions))
+        return latest.table(name)
 
     @contextmanager
-    def new_version(self, *, resume: bool = False, adds: bool = False) -> Iterator[Version]:
+    def new_version(self, *, resume: bool = False, adds: str | None = None) -> Iterator[Version]:
         """An empty version, published if the block ends without an error.
 
-        With ``resume``, the folder of a last run that did not finish is taken over instead.
+        With ``resume``, the folder of a last run that did not finish is taken over instead. ``adds``
+        names a table whose current rows stay beside those that the version saves.
         """
         last = self._version(max(self._numbers(), default=0))
         stopped = last.number > 0 and not storage.exists(last.path(_SUMMARY))
         version = last if resume and stopped else self._version(last.number + 1)
         version.adds = adds
+        if adds and (latest := self.latest()) and adds in latest.schemas:
+            version.earlier, version.retractions = latest.extents(adds), latest.retractions
         yield version
-        summary = {"report": version.report, "tables": version.schemas, "adds": adds}
-        storage.write_bytes(version.path(_SUMMARY), json.dumps(summary, indent=2).encode())
+        layout = "partitions", "adds", "earlier", "retractions", "stands_for"
+        summary = {"report": version.report, "tables": version.schemas, **{x: getattr(version, x) for x in layout}}
+        storage.write_bytes(f"{version.folder}/{_SUMMARY}", json.dumps(summary, indent=2).encode())
         logger.info("Published %s: %s", version.folder, version.report)
 
 
-def publish(rows: DataFrame, output: str | None, name: str, statuses: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, output: str | None, name: str, statuses: Sequence[str] = (), **noted: Any) -> DataFrame:
     """Publish a version that holds one table, and return the table as read from storage.
 
     With ``statuses``, the table gets a folder for each value of its ``status`` column, which sets
-    rejected input apart from the results, and the report counts the rows with each of them.
+    rejected input apart from the results, and the report counts the rows with each of them. What is
+    ``noted`` goes into the report as it is.
     """
     with OutputFolder(rows.sparkSession, output).new_version() as version:
+        version.report.update(noted)
         figures = {"n_rows": F.count("*"), **tally("status", statuses)}
         return version.save(name, rows, figures, partition_by=["status"] if statuses else [])
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clipworks import storage
 from clipworks.session import OPEN_WRITERS, preferring
+from clipworks.sinks.compaction import keep_compact
 from clipworks.sinks.parquet import parquet_options
 from clipworks.sinks.versions import OutputFolder
 from clipworks.workspace import is_local
@@ -88,6 +88,7 @@ class ComputedTable(LiveTable):
     """What a batch job ``compute`` makes of each micro-batch, exactly once.
 
     Each result is a version that adds to the earlier ones and notes its batch, so a replayed batch is skipped.
+    Small versions are merged as they pile up.
     """
 
     def __init__(
@@ -104,9 +105,10 @@ class ComputedTable(LiveTable):
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if (latest := self._versions.latest()) is None or latest.report.get("batch_id") != batch_id:
-            with self._versions.new_version(adds=batch_id > 0) as version:
+            with self._versions.new_version(adds=self.name if batch_id else None) as version:
                 version.save(self.name, self.compute(batch), partition_by=self.partition_by)
                 version.report["batch_id"] = batch_id
+        keep_compact(self._versions)
 
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.foreachBatch(self._append)
@@ -129,22 +131,22 @@ class UpsertedTable(LiveTable):
         self._versions = OutputFolder(self.spark, f"{self.folder}/rows")
 
     def _commit(self, rows: DataFrame, batch_id: int, is_snapshot: bool) -> None:
-        with self._versions.new_version(adds=not is_snapshot) as version:
+        with self._versions.new_version(adds=None if is_snapshot else "rows") as version:
             version.save("rows", rows)
             version.report["batch_id"] = batch_id
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         self._commit(changed, batch_id, is_snapshot=False)
-        if len(self._versions.current()) > self.compact_after:
+        if len(self._versions.latest().earlier) >= self.compact_after:
             self._commit(self.read(), batch_id, is_snapshot=True)
 
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
-        versions = self._versions.current()
-        if len(versions) <= 1:
-            return versions[0].table("rows") if versions else self._no_rows()
-        history = reduce(DataFrame.union, (v.table("rows").withColumn("_version", F.lit(v.number)) for v in versions))
+        latest = self._versions.latest()
+        if not (latest and latest.earlier):
+            return latest.table("rows") if latest else self._no_rows()
+        history = latest.read("rows", (extent.number for extent in latest.extents("rows")), numbered=True)
         newest = F.max_by(F.struct(self.stream.columns), "_version").alias("_row")
         return history.groupBy(*self.key).agg(newest).select("_row.*")
