@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from clipworks.storage import RangedFile, chunks
+
 try:
     import av
 except ImportError:
@@ -22,11 +24,14 @@ RAW_MAGIC = b"RVID"
 RAW_HEADER = struct.Struct("<4s4H")
 _RAW_MAX_DECLARED_FRAMES = 0xFFFF
 _INFLATED_BYTES_AT_ONCE = 32 << 20
+_CODEC_BUFFER_BYTES = 1 << 18
 _FRAMES_AT_ONCE = 32
 _NO_END = sys.maxsize
 # H.264 settings for cropped videos: the quickest preset, at the encoder's usual quality.
 _H264_OPTIONS = {"preset": "ultrafast", "crf": "23"}
 
+# A file's bytes. They are only ever measured and sliced, so a file in storage is never loaded whole.
+Content = bytes | RangedFile
 # The number of a first frame, and frames of shape [n, height, width, 3] that hold B, G, R.
 _Piece = tuple[int, np.ndarray]
 
@@ -43,7 +48,7 @@ class _BrokenStream(Exception):
 class Video(ABC):
     """An open video. It is decoded piece by piece, so its length does not decide a task's memory."""
 
-    content: bytes = field(repr=False)
+    content: Content = field(repr=False)
     fps: int
     declared_frames: int
     height: int
@@ -115,24 +120,32 @@ class RawVideo(Video):
     """
 
     @classmethod
-    def open(cls, content: bytes) -> RawVideo | None:
-        if len(content) < RAW_HEADER.size or not content.startswith(RAW_MAGIC):
+    def open(cls, content: Content) -> RawVideo | None:
+        header = content[: RAW_HEADER.size]
+        if len(header) < RAW_HEADER.size or not header.startswith(RAW_MAGIC):
             return None
-        return cls(content, *RAW_HEADER.unpack_from(content)[1:])
+        return cls(content, *RAW_HEADER.unpack(header)[1:])
+
+    def _inflate(self, piece_bytes: int) -> Iterator[bytes]:
+        """The stream in pieces, of which only the last is short."""
+        inflater, source, unread = zlib.decompressobj(), chunks(self.content, RAW_HEADER.size), b""
+        while not inflater.eof:
+            parts, room = [], piece_bytes
+            while room and not inflater.eof:
+                unread = unread or next(source, b"")
+                try:
+                    parts.append(inflater.decompress(unread, room))
+                except zlib.error as error:
+                    raise _BrokenStream from error
+                if not (unread or parts[-1] or inflater.eof):
+                    raise _BrokenStream
+                unread, room = inflater.unconsumed_tail, room - len(parts[-1])
+            yield b"".join(parts)
 
     def _decode(self, start: int, stop: int) -> Iterator[_Piece]:
         """Goes on to the end of the stream, where damage anywhere in it shows."""
         frame_bytes, first = self.height * self.width * 3, 0
-        piece_bytes = max(1, _INFLATED_BYTES_AT_ONCE // frame_bytes) * frame_bytes
-        inflater, unread = zlib.decompressobj(), memoryview(self.content)[RAW_HEADER.size :]
-        while not inflater.eof:
-            try:
-                piece = inflater.decompress(unread, piece_bytes)
-            except zlib.error as error:
-                raise _BrokenStream from error
-            unread = inflater.unconsumed_tail
-            if len(piece) < piece_bytes and not inflater.eof:
-                raise _BrokenStream
+        for piece in self._inflate(max(1, _INFLATED_BYTES_AT_ONCE // frame_bytes) * frame_bytes):
             whole = len(piece) - len(piece) % frame_bytes
             frames = np.frombuffer(piece, np.uint8, whole).reshape(-1, self.height, self.width, 3)
             if len(inside := frames[max(start - first, 0) : max(stop - first, 0)]):
@@ -148,20 +161,46 @@ class RawVideo(Video):
         return b"".join([RAW_HEADER.pack(RAW_MAGIC, self.fps, declared, height, width), *body, deflater.flush()])
 
 
+class _Cursor(io.RawIOBase):
+    def __init__(self, content: Content):
+        self._content, self._position = content, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, len(self._content))[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._content[self._position : self._position + len(buffer)]
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _as_file(content: Content) -> io.BufferedReader:
+    """A file in which a codec can seek, so that it reads the index and the wanted frames only."""
+    return io.BufferedReader(_Cursor(content), _CODEC_BUFFER_BYTES)
+
+
 class Mp4Video(Video):
     """MP4, if the optional package ``av`` is installed. Frames before the first damaged one are kept."""
 
     @classmethod
-    def open(cls, content: bytes) -> Mp4Video | None:
+    def open(cls, content: Content) -> Mp4Video | None:
         if av is not None and content[4:8] == b"ftyp":
-            with suppress(av.FFmpegError, IndexError), av.open(io.BytesIO(content)) as file:
+            with suppress(av.FFmpegError, IndexError), av.open(_as_file(content)) as file:
                 track = file.streams.video[0]
                 return cls(content, round(track.average_rate or 0), track.frames, track.height, track.width)
         return None
 
     def _decode(self, start: int, stop: int) -> Iterator[_Piece]:
         """Seeks to the key frame before ``start``, whose time gives its number, and ends at ``stop``."""
-        with suppress(av.FFmpegError), av.open(io.BytesIO(self.content)) as file:
+        with suppress(av.FFmpegError), av.open(_as_file(self.content)) as file:
             track = file.streams.video[0]
             origin, frames_per_tick = track.start_time or 0, (track.average_rate or 0) * track.time_base
             number = None if start and frames_per_tick else 0
@@ -192,12 +231,21 @@ class Mp4Video(Video):
         return encoded.getvalue()
 
 
-def lacks_codec(content: bytes | None) -> bool:
+def _box_types(content: Content) -> Iterator[bytes]:
+    """The top-level boxes of an MP4 file, found by hopping from header to header."""
+    at = 0
+    while len(header := content[at : at + 16]) >= 8:
+        yield header[4:8]
+        size = int.from_bytes(header[8:] if int.from_bytes(header[:4]) == 1 else header[:4])
+        at += size if size >= 8 else len(content)
+
+
+def lacks_codec(content: Content | None) -> bool:
     """Whether this is an MP4 file with a movie box, which stays closed only because ``av`` is not installed."""
-    return av is None and content is not None and content[4:8] == b"ftyp" and b"moov" in content
+    return av is None and content is not None and content[4:8] == b"ftyp" and b"moov" in _box_types(content)
 
 
-def open_video(content: bytes | None) -> Video | None:
+def open_video(content: Content | None) -> Video | None:
     """The video in a file, or None unless it has a whole header and frames of some size."""
     video = content and (RawVideo.open(content) or Mp4Video.open(content))
     return video if video and video.height and video.width else None

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks.operators.index import newest_members, upsert_entries
+from clipworks.operators.joins import lookup
 from clipworks.session import concurrently
+from clipworks.sinks.buckets import Buckets
 from clipworks.sinks.versions import OutputFolder, Version, tally
 from clipworks.sources.deliveries import (
     accepted,
     annotation_entries,
     annotation_instances,
     index_members,
+    read_deliveries,
     vocabulary_lines,
 )
 from clipworks.sources.media import list_video_files, with_content
-from clipworks.sources.text import read_deliveries
+from clipworks.sources.ranges import RANGE_BYTES
 
 _REJECT_REASONS = ("broken_files", "malformed_lines", "shadowed_videos")
 
@@ -49,6 +52,14 @@ def merge_index(index: DataFrame, files: DataFrame, output: str | None = None) -
     return version
 
 
+def _last_members(files: DataFrame) -> DataFrame:
+    """Each video's last entry, at the first place that it has in that entry's file, however the file was cut."""
+    members = lookup(accepted(index_members(files)), files.select("file_no", "origin"), "file_no")
+    last = F.expr("max_by(struct(subset, action), file_no) AS entry")
+    place = F.expr("max_by(struct(file_no, pos), struct(origin, -file_no)) AS place")
+    return members.groupBy("video_id").agg(last, place).select("video_id", "entry.*", "place.*")
+
+
 def _label_tables(files: DataFrame) -> dict[str, DataFrame]:
     """The tables that text files give. Rows are numbered by file and then by their place within it."""
 
@@ -57,7 +68,7 @@ def _label_tables(files: DataFrame) -> dict[str, DataFrame]:
 
     entries = accepted(annotation_entries(files))
     instances = accepted(annotation_instances(files)).orderBy("file_no", "entry_pos", "pos")
-    members = newest_members(accepted(index_members(files)).withColumn("sent_at", F.lit(None)))
+    members = _last_members(files)
     lines = vocabulary_lines(files).where("ok")
     as_text = ["video_id", "string(bbox) AS bbox", "split", "gloss", "string(NULL) AS url"]
     return {
@@ -71,7 +82,9 @@ def _label_tables(files: DataFrame) -> dict[str, DataFrame]:
 def _rejects(files: DataFrame, listing: DataFrame) -> DataFrame:
     """What an import leaves out of its tables, with the ``reason``."""
     broken = annotation_entries(files).select("file_no", "quarantined")
-    broken = broken.union(index_members(files).select("file_no", "quarantined")).where("quarantined").select("file_no")
+    broken = broken.union(index_members(files).select("file_no", "quarantined")).where("quarantined")
+    broken = broken.join(files.select("file_no", "origin"), "file_no").groupBy(F.col("origin").alias("location"))
+    broken = broken.agg(F.min("file_no").alias("file_no"))
     malformed = vocabulary_lines(files).where("NOT ok").select("file_no", "line_no")
     parts = zip(_REJECT_REASONS, (broken, malformed, listing.where("shadowed").select("location")))
     reasoned = (rows.select(F.lit(reason).alias("reason"), "*") for reason, rows in parts)
@@ -79,7 +92,12 @@ def _rejects(files: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def import_collection(
-    spark: SparkSession, paths: Mapping[str, str], video_dir: str, output: str | None = None
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    video_dir: str,
+    output: str | None = None,
+    n_buckets: int = 0,
+    range_bytes: int = RANGE_BYTES,
 ) -> Version:
     """Turn a dataset's original files into tables. The version's folder can then be read as a ``Collection``.
 
@@ -89,20 +107,24 @@ def import_collection(
     parses. Of several video files with one id, the newest is taken. The table ``rejects`` lists the
     others, the files that do not parse and the malformed lines. The report counts these three
     kinds, and the rows of each table.
+
+    JSON files of more than ``range_bytes`` are read and kept in parts. With ``n_buckets`` the videos are
+    bucketed by id, which costs only a shuffle of their names, and no later job shuffles them.
     """
-    kinds = concurrently(spark, *(partial(read_deliveries, spark, path, kind) for kind, path in paths.items()))
+    readers = (partial(read_deliveries, spark, path, kind, range_bytes) for kind, path in paths.items())
+    listing, *kinds = concurrently(spark, partial(list_video_files, spark, video_dir), *readers)
     kinds = [files.withColumn("file_no", F.col("file_no") * len(paths) + n) for n, files in enumerate(kinds)]
     with OutputFolder(spark, output).new_version() as version:
 
-        def save(name: str, rows: DataFrame) -> DataFrame:
-            return version.save(f"{name}.parquet", rows, {name: F.count("*")})
+        def save(name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+            return version.save(f"{name}.parquet", rows, {name: F.count("*")}, buckets=buckets)
 
         files = save("inbox_files", reduce(DataFrame.union, kinds))
-        listing = list_video_files(spark, video_dir)
-        tables = _label_tables(files) | {"videos": with_content(listing.where("NOT shadowed"))}
+        taken, by_id = listing.where("NOT shadowed"), Buckets("video_id", n_buckets) if n_buckets else None
         concurrently(
             spark,
             lambda: version.save("rejects", _rejects(files, listing), tally("reason", _REJECT_REASONS)),
-            *(partial(save, name, rows) for name, rows in tables.items()),
+            lambda: save("videos", with_content(by_id.deal(taken) if by_id else taken), by_id),
+            *(partial(save, name, rows) for name, rows in _label_tables(files).items()),
         )
     return version

@@ -5,6 +5,7 @@ Whatever the program does, fail, hang, write nothing or be absent, becomes the o
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import signal
@@ -18,8 +19,10 @@ from tempfile import TemporaryDirectory
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipworks import storage
 from clipworks.arrow import Record, map_records
 from clipworks.functions.boxes import parse_box
+from clipworks.kernels.containers import Content
 from clipworks.operators.attempts import outcome_figures
 from clipworks.operators.joins import lookup
 from clipworks.operators.manifest import flag_videos, normalize_ids
@@ -40,7 +43,8 @@ TIME_LIMIT_SECONDS = 300.0
 TOOL_MISSING = "Tool not installed"
 
 _BOXES_PER_TASK = 16
-_MESSAGE_BYTES = 4096
+# A message up to this size is the error itself. A longer one is kept as a file, which the error names.
+_MESSAGE_BYTES = 1 << 18
 # An attempt's id has its run above this many bits, and its place in the run below.
 _ATTEMPT_BITS = 40
 
@@ -49,6 +53,17 @@ class ProgramFailure(Exception):
     """The program gave no output. The message is the outcome's error."""
 
 
+def _message(messages: Path, log_folder: str) -> str:
+    said = storage.RangedFile(str(messages))
+    ending = said[-_MESSAGE_BYTES:].decode(errors="replace").strip()
+    if len(said) <= _MESSAGE_BYTES:
+        return ending
+    with messages.open("rb") as log:
+        location = f"{log_folder}/{hashlib.file_digest(log, 'sha256').hexdigest()}.txt"
+    storage.write_bytes(location, storage.chunks(said))
+    return f"The whole message is in {location}. It ends:\n{ending}"
+
+
 @dataclass(frozen=True)
 class Program:
     """A command that is started without a shell, once for each video and box.
@@ -75,26 +90,26 @@ class Program:
             process.wait()
             raise ProgramFailure("Processing timeout") from error
 
-    def transcode(self, content: bytes | None, box: Sequence[int]) -> bytes:
+    def transcode(self, content: Content | None, box: Sequence[int], log_folder: str) -> bytes:
         """The program's output. It works in a folder that lasts only for this call, so nothing partial survives."""
         if content is None:
             raise ProgramFailure("File not found")
         x1, y1, x2, y2 = box
         with TemporaryDirectory(prefix="transcode-") as folder:
             source, target, messages = (Path(folder, name) for name in ("input.mp4", "output.mp4", "messages.txt"))
-            source.write_bytes(content)
+            storage.write_bytes(str(source), storage.chunks(content))
             values = dict(input=source, output=target, x1=x1, y1=y1, x2=x2, y2=y2, width=x2 - x1, height=y2 - y1)
             command = [re.sub(r"\{(\w+)}", lambda x: str(values.get(x[1], x[0])), part) for part in self.arguments]
             if status := self._wait_for(command, messages):
-                with messages.open("rb") as log:
-                    said = log.read(_MESSAGE_BYTES).decode(errors="replace").strip()
-                raise ProgramFailure(said or f"Exit status {status}")
+                raise ProgramFailure(_message(messages, log_folder) or f"Exit status {status}")
             if not (target.is_file() and target.stat().st_size):
                 raise ProgramFailure("Output file not created or empty")
             return target.read_bytes()
 
 
-def _attempt_boxes(rows: DataFrame, videos: DataFrame, program: Program, folder: str, spare_folder: str) -> DataFrame:
+def _attempt_boxes(
+    rows: DataFrame, videos: DataFrame, program: Program, folder: str, spare_folder: str, log_folder: str
+) -> DataFrame:
     """Try each distinct box of each video. The newest success of every bundle of boxes is written.
 
     If its video has no other bundle it goes to ``folder``, and otherwise it waits in ``spare_folder``.
@@ -105,7 +120,7 @@ def _attempt_boxes(rows: DataFrame, videos: DataFrame, program: Program, folder:
         target = folder if bundle["n_bundles"] == 1 else f"{spare_folder}/{bundle['bundle']}"
         for listed in bundle["boxes"]:
             try:
-                output = program.transcode(content, listed["box"])
+                output = program.transcode(content, listed["box"], log_folder)
             except ProgramFailure as failure:
                 outcome = {"failure": str(failure)}
             else:
@@ -132,6 +147,7 @@ def transcode_videos(
     The version holds one file in ``processed_videos`` for each id that succeeded, from its last
     successful row, and the tables ``files``, ``outcomes`` and ``transcode_log``. The report counts
     rows that failed for want of the program as ``n_tool_missing``, apart from the ``n_faulty`` ones.
+    A failing program's message is kept whole: as the error, or beyond 256 KB in the folder ``messages``.
     """
     spark = manifest.sparkSession
     listed = flag_videos(normalize_ids(manifest), videos, "has_file")
@@ -142,7 +158,7 @@ def transcode_videos(
     with OutputFolder(spark, output).new_version() as version, Scratch() as scratch:
         folder = version.path("processed_videos")
         runnable = rows.where("has_file AND box IS NOT NULL")
-        attempts = _attempt_boxes(runnable, videos, program, folder, scratch.folder(spark))
+        attempts = _attempt_boxes(runnable, videos, program, folder, scratch.folder(spark), version.path("messages"))
 
         def log_outcomes() -> None:
             outcomes = lookup(rows, attempts, ["video_id", "box"], "left").selectExpr(

@@ -20,10 +20,12 @@ def import_collection(
     missing: str | None = None,
     vocabulary: str | None = None,
     output: str | None = None,
+    n_buckets: int = 0,
 ) -> DataFrame:
     """Turn a dataset's original JSON, text and video files into a collection, and count its rows and rejects."""
     given = {"annotations": annotations, "index": index, "missing": missing, "vocabulary": vocabulary}
-    version = jobs.import_collection(spark, {kind: path for kind, path in given.items() if path}, video_dir, output)
+    paths = {kind: path for kind, path in given.items() if path}
+    version = jobs.import_collection(spark, paths, video_dir, output, n_buckets)
     counts = [{"table_name": name, "n_rows": n_rows} for name, n_rows in sorted(version.report.items())]
     return small_table(spark, counts, "table_name string, n_rows bigint")
 

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from clipworks import storage
 from clipworks.arrow import Record, map_records
 from clipworks.functions.ids import VIDEO_SUFFIX
+from clipworks.kernels.containers import Content
 from clipworks.sources.media import read_video, video_columns
 from clipworks.workspace import fresh_folder, materialize
 
 
-def write_video(folder: str, video_id: str, content: bytes) -> str:
+def write_video(folder: str, video_id: str, content: Content) -> str:
     """Write ``<folder>/<video_id>.mp4`` and return its location."""
     location = storage.child(folder, video_id + VIDEO_SUFFIX)
-    storage.write_bytes(location, content)
+    storage.write_bytes(location, storage.chunks(content))
     return location
 
 

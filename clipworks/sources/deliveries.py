@@ -10,12 +10,14 @@ tell them apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks.functions import text
 from clipworks.functions.ids import pad_id
-from clipworks.sources.text import CSV_QUOTING
+from clipworks.operators.joins import lookup
+from clipworks.sources.ranges import JSON, RANGE_BYTES, read_parts
+from clipworks.sources.text import CSV_QUOTING, TextFiles
 
 MANIFEST_FIELDS = (
     "video_id",
@@ -31,6 +33,8 @@ MANIFEST_FIELDS = (
 
 _INSTANCE = "video_id string, bbox array<int>, split string"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+# The type of the top level of each kind of JSON file, and its brackets.
+_TOP_LEVELS = {"annotations": ("array<string>", "[]"), "index": ("map<string, string>", "{}")}
 
 # A key that is repeated within a file keeps its first place and its last value. Sorting the
 # members by key puts repeats side by side, so the ends of each run give both in O(n log n).
@@ -59,18 +63,47 @@ def _share_out(records: DataFrame, *places: str) -> DataFrame:
     return records.repartition("file_no", *(F.shiftright(place, 8) for place in places))
 
 
-def _json_documents(files: DataFrame, kind: str, schema: str, empty: str) -> DataFrame:
+def _json_documents(files: DataFrame, kind: str) -> DataFrame:
     """Parse the top level of each file into ``document``, which is null unless the file is complete.
 
     Spark's parser stops at the end of the first value and keeps part of a broken one. Parsing
     ``[<body>, <empty>]`` and demanding both elements rejects cut-off files and trailing junk alike.
     Nested values stay text and are parsed one by one, so that a mistyped one spoils only itself.
     """
+    schema, empty = _TOP_LEVELS[kind]
     pair = F.from_json(F.concat(F.lit("["), "body", F.lit(f",{empty}]")), f"array<{schema}>", _STRICT_JSON)
     pairs = files.where(F.col("kind") == kind).withColumn("pair", pair)
     return pairs.selectExpr("file_no", "sent_at", "body", "IF(size(pair) = 2, pair[0], NULL) AS document")
 
 
+def _standing_alone(parts: DataFrame, n_parts: int, kind: str) -> DataFrame:
+    """Read the parts of JSON files, and close each into a document of its own.
+
+    If any part of a file then fails to parse, all stay as they were cut, so that each is quarantined.
+    """
+    opener, closer = _TOP_LEVELS[kind][1]
+    closed = f"concat(IF(start = 0, body, '{opener}' || substr(body, 2)), IF(end = length, '', '{closer}'))"
+    bodies = read_parts(parts, n_parts).withColumn("kind", F.lit(kind))
+    documents = _json_documents(bodies.where("end - start < length").withColumn("body", F.expr(closed)), kind)
+    failed = documents.groupBy("file_no").agg(F.expr("max(size(document)) AS n")).where("(n > 0) IS NOT TRUE")
+    broken = parts.join(failed, "file_no", "left_semi").selectExpr("origin", "true AS is_broken").distinct()
+    judged = read_parts(lookup(parts, broken, "origin", "left"), n_parts)
+    return judged.withColumn("body", F.expr(f"IF(is_broken, body, {closed})"))
+
+
+def read_deliveries(spark: SparkSession, path: str, kind: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """A file, or the files of a folder, as rows for the parsers, with the location of each as its ``origin``.
+
+    A JSON file of more than ``range_bytes`` is cut between its top-level records and read by many tasks.
+    Its parts are rows with consecutive numbers, which together give the records of the file in their order.
+    """
+    files = TextFiles.survey(spark, path, JSON if kind in _TOP_LEVELS else None, range_bytes)
+    rows = files.whole(spark.read.text(path, wholetext=True), "value AS body")
+    if files.n_parts:
+        rows = rows.unionByName(_standing_alone(files.parts, files.n_parts, kind), allowMissingColumns=True)
+    return rows.select("file_no", F.lit(kind).alias("kind"), "sent_at", "body", "origin")
+
+
 def _top_level(documents: DataFrame, items: str, place: str) -> DataFrame:
     """A row for each non-null ``item`` of the array ``items``, and a quarantined row for each broken file."""
     return (
@@ -87,7 +120,7 @@ def _fields(item: str, schema: str) -> Column:
 
 
 def _entries(files: DataFrame) -> DataFrame:
-    entries = _top_level(_json_documents(files, "annotations", "array<string>", "[]"), "document", "entry_pos")
+    entries = _top_level(_json_documents(files, "annotations"), "document", "entry_pos")
     fields = _fields("item", "gloss string, instances array<string>")
     return entries.select("file_no", "entry_pos", fields, "quarantined", "raw")
 
@@ -114,7 +147,7 @@ def index_members(files: DataFrame) -> DataFrame:
 
     ``pos`` is the id's 0-based place among the file's distinct ids.
     """
-    documents = _json_documents(files, "index", "map<string, string>", "{}")
+    documents = _json_documents(files, "index")
     members = _top_level(documents.withColumn("members", F.expr(_MEMBERS_BY_KEY)), _DISTINCT_MEMBERS, "pos")
     video_id, fields = F.col("item.key").alias("video_id"), _fields("item.value", "subset string, action array<int>")
     return (

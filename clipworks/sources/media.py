@@ -1,97 +1,78 @@
 """Videos and clips as input.
 
 A *video table* has ``video_id`` and either the file's ``content`` or its ``location``. With
-locations, joins move only names, and each file is read by the task that decodes it.
+locations, joins move only names, and each file is read by the task that decodes it, in ranges. The jobs
+that prepare clips also take the located tables of ``ledger``.
 
 A *clip table* has ``path``, ``shape``, ``data`` and, unless the data is float32, ``dtype``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks import storage
 from clipworks.arrow import Record, map_records
 from clipworks.functions.ids import VIDEO_SUFFIX
+from clipworks.kernels.containers import Content
 from clipworks.kernels.pixels import load_tensor
 from clipworks.operators.joins import lookup
 from clipworks.session import expect_large_rows
+from clipworks.sources.listing import Lister, list_files
 from clipworks.workspace import materialize
 
-_LISTING = "location string, is_folder boolean, file_name string, length bigint, modified_at timestamp"
-
-
-def _children(record: Record) -> Iterator[Record]:
-    for entry in storage.list_folder(record["location"]):
-        yield {
-            "location": f"{record['location']}/{entry.base_name}",
-            "is_folder": entry.type == fs.FileType.Directory,
-            "file_name": entry.base_name,
-            "length": entry.size,
-            "modified_at": entry.mtime,
-        }
-
 
-def _files_below(record: Record) -> Iterator[Record]:
-    if not record["is_folder"]:
-        yield record
-        return
-    for entry in _children(record):
-        yield from _files_below(entry)
-
-
-def list_video_files(spark: SparkSession, folder: str, suffix: str = VIDEO_SUFFIX) -> DataFrame:
+def list_video_files(
+    spark: SparkSession, folder: str, suffix: str = VIDEO_SUFFIX, lister: Lister | None = None
+) -> DataFrame:
     """The files in and below ``folder``: ``video_id, file_name, length, modified_at, location, shadowed``.
 
     Where several folders have a file of one name, the newest stands for the video, on ties the one
     whose location sorts last, and the others are ``shadowed``.
 
-    Executors do the listing, sharing the subfolders among them, and open no file. Spark's own
-    binary file source would leave out empty files, which an audit has to see. The listing is
-    stored in even parts, so that all steps of a job see the same files and share them evenly.
+    The listing is stored in even parts, so that all steps of a job see the same files and share them evenly.
     """
     cores = spark.sparkContext.defaultParallelism
-    root = spark.range(1, numPartitions=1).select(F.lit(storage.qualify(spark, folder)).alias("location"))
-    top = map_records(root, _children, _LISTING).repartition(cores, "location")
-    files = map_records(top, _files_below, _LISTING).where(F.col("file_name").endswith(suffix))
     video_id = f"left(file_name, length(file_name) - {len(suffix)}) AS video_id"
-    listing = materialize(files.selectExpr(video_id, "file_name", "length", "modified_at", "location"))
+    listing = list_files(spark, folder, suffix, lister).selectExpr(video_id, "*")
     newest = F.expr("IF(count(*) > 1, max(struct(modified_at, location)).location, NULL) AS newest")
     clashes = listing.groupBy("video_id").agg(newest).where("newest IS NOT NULL")
     marked = lookup(listing, clashes, "video_id", "left").withColumn("shadowed", F.expr("(location != newest) IS TRUE"))
     return materialize(marked.drop("newest").repartition(cores, "location"))
 
 
-def scan_folder(spark: SparkSession, folder: str, suffix: str = VIDEO_SUFFIX) -> DataFrame:
+def scan_folder(
+    spark: SparkSession, folder: str, suffix: str = VIDEO_SUFFIX, lister: Lister | None = None
+) -> DataFrame:
     """A video table with one file for each id in ``list_video_files``."""
-    return list_video_files(spark, folder, suffix).where("NOT shadowed").drop("shadowed")
+    return list_video_files(spark, folder, suffix, lister).where("NOT shadowed").drop("shadowed")
 
 
 def video_columns(videos: DataFrame) -> DataFrame:
     """Only what ``read_video`` needs."""
     expect_large_rows(videos.sparkSession)
-    return videos.select("video_id", "content" if "content" in videos.columns else "location")
+    return videos.select("video_id", next(x for x in ("content", "address", "location") if x in videos.columns))
 
 
-def read_video(record: Record) -> bytes | None:
-    """The bytes of a row of a video table; None if its file has gone."""
+def read_video(record: Record) -> Content | None:
+    """The bytes of a row of a video table, which are fetched as they are sliced; None if its file has gone."""
     if "content" in record:
         return record["content"]
     try:
-        return storage.read_bytes(record["location"])
+        return storage.RangedFile(record["location"])
     except FileNotFoundError:
         return None
 
 
 def with_content(files: DataFrame) -> DataFrame:
     """Read the files of ``scan_folder`` into rows of ``video_id, modified_at, content``."""
-    carry = ["video_id", "modified_at"]
-    return map_records(files, lambda record: [{"content": read_video(record)}], "content binary", carry)
+
+    def load(record: Record) -> list[Record]:
+        return [{} if (content := read_video(record)) is None else {"content": content[:]}]
+
+    return map_records(files, load, "content binary", ["video_id", "modified_at"])
 
 
 def clip_columns(clips: DataFrame) -> DataFrame:

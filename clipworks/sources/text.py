@@ -1,13 +1,17 @@
-"""Reading text files: whole, as deliveries, or as CSV manifests and logs."""
+"""Reading text files in order, such as CSV manifests and logs, whether they are many and small or few and large."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from clipworks.operators.joins import lookup
 from clipworks.operators.numbering import number_by
+from clipworks.sources.ranges import CSV, RANGE_BYTES, Syntax, cut_files, read_csv_records
+from clipworks.workspace import materialize
 
 # Doubled quotes are the only escape, so that backslashes and NUL are ordinary text.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -17,43 +21,82 @@ CSV_DIALECT = {"header": True, "lineSep": "\n", **CSV_QUOTING}
 _NEVER_IN_TEXT = chr(0xFFFF)
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_BITS = 33
+# The endings of the files that Spark decompresses, which cannot be entered midway.
+_COMPRESSED = "[.](bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """The files at a path, as ``units`` of ``origin, length, sent_at`` that one task can read.
+
+    A unit is a whole file, or one of the ``n_parts`` that have a ``start`` and an ``end``. If the units are
+    numbered, ``file_no`` is their place by name and start.
+    """
+
+    units: DataFrame
+    n_parts: int
+    range_bytes: int
 
+    @staticmethod
+    def _is_large(origin: str, length: str, range_bytes: int) -> str:
+        return f"({length} > {range_bytes} AND NOT {origin} RLIKE '{_COMPRESSED}')"
 
-def _with_file_no(scan: DataFrame, *columns: str) -> DataFrame:
-    """Select from a scan of one folder, adding ``file_no``: the place of each row's file in name order."""
-    name = "_metadata.file_name AS _file"
-    places = number_by(scan.selectExpr(name).distinct(), "file_no", "_file")
-    return lookup(scan.selectExpr(*columns, name), places, "_file").drop("_file")
+    @classmethod
+    def survey(
+        cls, spark: SparkSession, path: str, syntax: Syntax | None, range_bytes: int, numbered: bool = True, **options
+    ) -> TextFiles:
+        """Cut the files of more than ``range_bytes``, if there is a ``syntax`` to cut them by."""
+        listed = spark.read.load(path, "binaryFile", **options)
+        units = listed.selectExpr("_metadata.file_path AS origin", "length", "modificationTime AS sent_at")
+        large, n_parts = cls._is_large("origin", "length", range_bytes), 0
+        if syntax and (n_ranges := units.where(large).agg(F.sum(F.ceil(F.col("length") / range_bytes))).first()[0]):
+            parts = materialize(cut_files(units.where(large), syntax, range_bytes, n_ranges))
+            units, n_parts = parts.unionByName(units.where(f"NOT {large}"), allowMissingColumns=True), parts.count()
+        if numbered or n_parts:
+            place = F.struct("origin", "start") if n_parts else F.col("origin")
+            units = number_by(units.withColumn("_place", place), "file_no", "_place").drop("_place")
+        return cls(units, n_parts, range_bytes)
 
+    @property
+    def parts(self) -> DataFrame:
+        return self.units.where("start IS NOT NULL")
 
-def read_deliveries(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A file, or the files of a folder, as rows for the parsers in ``deliveries``. Each file is one row."""
-    files = spark.read.text(path, wholetext=True)
-    numbered = _with_file_no(files, "_metadata.file_modification_time AS sent_at", "value AS body")
-    return numbered.select("file_no", F.lit(kind).alias("kind"), "sent_at", "body")
+    def whole(self, scan: DataFrame, *columns: str) -> DataFrame:
+        """Select from a scan of the path, leaving the files that were cut unread, and add what numbers the others."""
+        if self.n_parts:
+            scan = scan.where("NOT " + self._is_large("_metadata.file_path", "_metadata.file_size", self.range_bytes))
+        if "file_no" not in self.units.columns:
+            return scan.selectExpr(*columns)
+        rows = scan.selectExpr(*columns, "_metadata.file_path AS origin")
+        return lookup(rows, self.units.select("origin", "file_no", "sent_at"), "origin")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, *, empty_as_null: bool = False, numbered: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    *,
+    empty_as_null: bool = False,
+    numbered: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Read CSV files with a header under a declared schema, restoring lists like ``[1, 2, 3]``.
 
-    Ids keep their leading zeros and words such as ``null`` or ``NA`` stay text. Quoted fields may
-    span lines, so the work is split by file rather than within files. If ``numbered``, a column
-    ``row_no`` rises, with gaps, through the files in name order; that takes no sort.
+    Ids keep their leading zeros and words such as ``null`` or ``NA`` stay text. Quoted fields may span
+    lines. A file of more than ``range_bytes`` is cut between its records and read by many tasks. If
+    ``numbered``, a column ``row_no`` rises, with gaps, through the files in name order; that takes no sort.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     lists = [field.name for field in schema if isinstance(field.dataType, ArrayType)]
     flat = StructType([StructField(f.name, StringType() if f.name in lists else f.dataType) for f in schema])
-    rows = spark.read.options(**CSV_DIALECT).csv(
-        path,
-        schema=flat,
-        multiLine=True,
-        nullValue="" if empty_as_null else _NEVER_IN_TEXT,
-        recursiveFileLookup=True,
-        mode="FAILFAST",
-    )
-    if numbered:
-        counted = _with_file_no(rows, "*", f"monotonically_increasing_id() % {1 << _ROW_BITS} AS _row")
-        rows = counted.selectExpr(f"shiftleft(file_no, {_ROW_BITS}) + _row AS row_no", "* EXCEPT (file_no, _row)")
+    options = {**CSV_QUOTING, "nullValue": "" if empty_as_null else _NEVER_IN_TEXT, "mode": "FAILFAST"}
+    files = TextFiles.survey(spark, path, CSV, range_bytes, numbered, recursiveFileLookup=True)
+    scan = spark.read.options(**CSV_DIALECT | options).csv(path, flat, multiLine=True, recursiveFileLookup=True)
+    place = f"monotonically_increasing_id() % {1 << _ROW_BITS}" if numbered else "0L"
+    rows = files.whole(scan, "struct(*) AS fields", f"{place} AS _row")
+    if files.n_parts:
+        parsed = F.from_csv("record", flat.toDDL(), options)
+        records = read_csv_records(files.parts, files.n_parts).withColumn("fields", F.explode(F.array(parsed)))
+        rows = rows.unionByName(records, allowMissingColumns=True)
+    rows = rows.selectExpr(*[f"shiftleft(file_no, {_ROW_BITS}) + _row AS row_no"] * numbered, "fields.*")
     return rows.withColumns({name: F.from_json(name, schema[name].dataType) for name in lists})

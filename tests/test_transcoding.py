@@ -2,7 +2,9 @@
 
 import time
 
-from clipworks.plans.transcoding import Program, transcode_videos
+import pytest
+
+from clipworks.plans.transcoding import Program, ProgramFailure, transcode_videos
 from clipworks.sources.tables import Collection
 from tests.made_up import at
 from tests.support import assert_same_rows, local, write_collection
@@ -44,3 +46,13 @@ def test_whatever_the_program_does_becomes_an_outcome(spark, tmp_path, output):
     assert (absent["n_succeeded"], absent["n_faulty"], absent["n_tool_missing"]) == (0, 3, 68)
     time.sleep(1)
     assert not (tmp_path / "survived").exists()
+
+
+@pytest.mark.parametrize("n_lines", [10_000, 100_000])
+def test_a_long_message_survives_whole(tmp_path, n_lines):
+    with pytest.raises(ProgramFailure) as failure:
+        Program(["sh", "-c", f"seq {n_lines} >&2; exit 1"]).transcode(b"video", [0, 0, 1, 1], str(tmp_path))
+    error, files = str(failure.value), list(tmp_path.iterdir())
+    whole = files[0].read_text() if files else error
+    assert whole.split() == [str(n + 1) for n in range(n_lines)] and error.endswith(f"\n{n_lines}")
+    assert [str(file) in error for file in files] == [True] * (n_lines == 100_000)
