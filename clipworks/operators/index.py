@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from clipworks.functions.boxes import is_whole_box
 from clipworks.functions.ids import tensor_path
-from clipworks.operators.manifest import flatten_annotations
+from clipworks.operators.joins import lookup
+from clipworks.operators.manifest import encode_labels, flatten_annotations, gloss_codes, normalize_ids
+from clipworks.operators.numbering import key_block, number_rows
+
+AGREEMENTS = ("agree", "conflict", "unknown")
 
 
 def unpack_action(index: DataFrame) -> DataFrame:
@@ -43,6 +47,14 @@ def last_boxes(annotations: DataFrame, videos: DataFrame | None = None) -> DataF
     return boxes if videos is None else boxes.join(videos.select("video_id"), "video_id", "left_semi")
 
 
+def corrected_boxes(boxes: DataFrame, instances: DataFrame, files: DataFrame) -> DataFrame:
+    """``last_boxes`` after the ``instances`` of delivered ``files``, which follow by ``sent_at`` and ``file_no``."""
+    dated = lookup(instances.where(is_whole_box("bbox")), files.select("file_no", "sent_at"), "file_no")
+    later = dated.selectExpr("video_id", "bbox", "struct(sent_at, file_no, entry_pos, pos) AS place")
+    offered = later.where("video_id IS NOT NULL").unionByName(boxes, allowMissingColumns=True)
+    return offered.groupBy("video_id").agg(F.expr("max(struct(place, bbox)).bbox AS bbox"))
+
+
 def keep_stored(entries: DataFrame, clips: DataFrame) -> DataFrame:
     """Keep the rows whose ``tensor_path`` is in the clip table, and mark them ``file_exists``."""
     paths = clips.selectExpr("path AS tensor_path")
@@ -60,6 +72,26 @@ def reconcile_store(index: DataFrame, clips: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_labels(index: DataFrame, annotations: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each video on either side, whether the index and the annotations give it the same class and split.
+
+    ``codes`` and ``splits`` list what its instances say, with their ids padded. A state is 'agree' if
+    that is the index's value alone, and 'unknown' if a side says nothing.
+    """
+    instances = normalize_ids(flatten_annotations(annotations).where("video_id IS NOT NULL"))
+    coded = encode_labels(instances, gloss_codes(vocabulary), "code")
+    said = (F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("code", "split"))
+    entries = unpack_action(index).selectExpr("video_id", "true AS indexed", "class_id", "subset")
+    both = entries.join(coded.groupBy("video_id").agg(F.count("*").alias("n_instances"), *said), "video_id", "full")
+    state = "IF({0} IS NULL OR size({1}) = 0, 'unknown', IF({1} = array({0}), 'agree', 'conflict'))"
+    return (
+        both.fillna({"indexed": False, "n_instances": 0})
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("codes", "splits")})
+        .withColumn("label_state", F.expr(state.format("class_id", "codes")))
+        .withColumn("split_state", F.expr(state.format("subset", "splits")))
+    )
+
+
 def newest_members(members: DataFrame) -> DataFrame:
     """Each delivered video's entry in the file that was sent last, by ``sent_at`` and then ``file_no``."""
     newest = F.expr("max_by(struct(subset, action, file_no, pos), struct(sent_at, file_no)) AS newest")
@@ -69,7 +101,7 @@ def newest_members(members: DataFrame) -> DataFrame:
 def upsert_entries(index: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply ``newest_members`` to the index, noting each row's source ``file_no`` and ``change``.
 
-    Known videos keep their ``row_no``. New ones follow them, perhaps with gaps, in the order of their files.
+    Known videos keep their ``row_no``. New ones follow them in the order of their files, alike in every run.
     """
     offered = updates.selectExpr("video_id", "file_no", "struct(subset, action) AS offered")
     known = index.drop("file_no").join(offered, "video_id", "left").selectExpr(
@@ -80,6 +112,7 @@ def upsert_entries(index: DataFrame, updates: DataFrame) -> DataFrame:
         "file_no",
         "IF(offered IS NULL OR offered <=> struct(subset, action), 'unchanged', 'updated') AS change",
     )
-    row_no = index.selectExpr("coalesce(max(row_no) + 1, 0)").scalar() + F.monotonically_increasing_id()
-    inserted = updates.join(index, "video_id", "left_anti").orderBy("file_no", "pos").drop("pos")
+    row_no = index.selectExpr("coalesce(max(row_no) + 1, 0)").scalar() + F.col("row_no")
+    unknown, block = updates.join(index, "video_id", "left_anti"), F.struct("file_no", key_block("pos").alias("part"))
+    inserted = number_rows(unknown, "row_no", ["pos"], block=block).drop("pos")
     return known.unionByName(inserted.withColumns({"row_no": row_no, "change": F.lit("inserted")}))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clipworks.operators import clips as clip_operators
 from clipworks.operators.clips import CLIP_FOLDERS, STANDARD_FORMAT, STATUSES, ClipFormat, as_clip_table, clip_requests
@@ -14,28 +16,49 @@ from clipworks.operators.joins import attach_media
 from clipworks.operators.labels import SUBSETS, Labels, apply_mapping, class_mapping, require_aligned
 from clipworks.operators.manifest import in_splits
 from clipworks.session import concurrently
+from clipworks.sinks.buckets import Buckets
+from clipworks.sinks.compaction import keep_compact
 from clipworks.sinks.text import write_csv
 from clipworks.sinks.versions import OutputFolder, Version, only_ok, tally
 from clipworks.sources.deliveries import MANIFEST_FIELDS
+from clipworks.sources.ledger import fetch, stamps
 from clipworks.sources.media import video_columns
 from clipworks.sources.text import read_csv
 from clipworks.workspace import materialize
 
+LEDGER = (
+    "video_id string, row_no bigint, subset string, action array<int>, bbox array<int>, "
+    "file_no bigint, stamp string, status string, checksum bigint"
+)
+
 _MANIFEST = ", ".join(f"{name} {'int' if name == 'class_id' else 'string'}" for name in MANIFEST_FIELDS)
 
 
-def _save_clips(version: Version, requests: DataFrame, videos: DataFrame, clip_format: ClipFormat) -> DataFrame:
-    prepared = clip_operators.prepare_clips(attach_media(requests, video_columns(videos), "video_id"), clip_format)
+def save_clips(
+    version: Version, requests: DataFrame, videos: DataFrame, clip_format: ClipFormat, n_buckets: int = 0
+) -> DataFrame:
+    """Save the table ``clips``. Videos go to their clips' buckets before they are decoded, so no pixel is shuffled."""
+    requested = attach_media(requests, video_columns(videos), "video_id")
+    if "address" in requested.columns:
+        requested = fetch(materialize(requested))
+    buckets = Buckets("tensor_path", n_buckets) if n_buckets else None
+    prepared = clip_operators.prepare_clips(buckets.deal(requested) if buckets else requested, clip_format)
     figures = {"n_with_file": F.count("*"), **tally("status", STATUSES)}
-    return version.save("clips", prepared, figures, partition_by=CLIP_FOLDERS)
+    return version.save("clips", prepared, figures, CLIP_FOLDERS, buckets)
+
+
+def save_ledger(version: Version, outcomes: DataFrame, clip_format: ClipFormat) -> DataFrame:
+    """Save what each outcome was made from, for a later refresh to compare with, and return it as clip entries."""
+    version.report["clip_format"] = asdict(clip_format)
+    return clip_entries(version.save("ledger", outcomes.select(StructType.fromDDL(LEDGER).names)))
 
 
 def _prepare_index(
-    version: Version, index: DataFrame, annotations: DataFrame, videos: DataFrame, clip_format: ClipFormat
+    version: Version, index: DataFrame, annotations: DataFrame, videos: DataFrame, form: ClipFormat, n_buckets: int
 ) -> DataFrame:
-    requests = clip_requests(index, last_boxes(annotations, videos), clip_format)
+    requests = clip_requests(index, last_boxes(annotations, videos), form)
     n_indexed, prepared = concurrently(
-        version.spark, index.count, lambda: _save_clips(version, requests, videos, clip_format)
+        version.spark, index.count, lambda: save_clips(version, requests, videos, form, n_buckets)
     )
     version.report["n_without_file"] = n_indexed - version.report["n_with_file"]
     return prepared
@@ -47,13 +70,15 @@ def prepare_clips(
     videos: DataFrame,
     output: str | None = None,
     clip_format: ClipFormat = STANDARD_FORMAT,
+    n_buckets: int = 0,
 ) -> Version:
     """Publish the table ``clips``: an outcome for each indexed video that has a file, with its clip if 'ok'.
 
     Clips lie under ``status=ok/part=<subset>``. The report counts each status and the missing files.
+    With ``n_buckets`` they are bucketed by path, and no manifest that loads them, however large, moves them.
     """
     with OutputFolder(index.sparkSession, output).new_version() as version:
-        _prepare_index(version, index, annotations, videos, clip_format)
+        _prepare_index(version, index, annotations, videos, clip_format, n_buckets)
     return version
 
 
@@ -66,10 +91,10 @@ def prepare_remaining_clips(
 ) -> list[Version]:
     """Prepare only the videos for which ``output`` records no outcome yet; failures are not retried.
 
-    ``instalments`` are disjoint parts of the video table. Each is published as a version of its
-    own, so a stop costs at most one, and what it left half-written counts for nothing. These
-    versions add up instead of replacing each other: ``recorded_clips`` reads them all, and every
-    row notes its ``run``. What ``prepare_clips`` published in ``output`` counts as the first run.
+    ``instalments`` are disjoint parts of the video table. Each that has an open video is published
+    as a version of its own, so a stop costs at most one, and what it left half-written counts for
+    nothing. These versions add up, and small ones are merged: ``recorded_clips`` reads them all, and
+    every row notes its ``run``. What ``prepare_clips`` published in ``output`` counts as the first run.
     A video that only lacked its codec has no outcome yet.
     """
     folder = OutputFolder(index.sparkSession, output)
@@ -80,10 +105,13 @@ def prepare_remaining_clips(
     requests = materialize(clip_requests(index, last_boxes(annotations), clip_format).withColumn("run", F.lit(run)))
     versions = []
     for videos in instalments:
-        with folder.new_version(adds=True) as version:
+        if (earlier or versions) and videos.select("video_id").join(requests, "video_id", "left_semi").isEmpty():
+            continue
+        with folder.new_version(adds="clips") as version:
             version.report["run"] = run
-            _save_clips(version, requests, videos, clip_format)
+            save_clips(version, requests, videos, clip_format)
         versions.append(version)
+        keep_compact(folder)
     return versions
 
 
@@ -129,6 +157,15 @@ def _finalize(version: Version, cleaned: DataFrame, order_by: list[str]) -> Data
     return version.table("final")
 
 
+def finalize_prepared(version: Version, outcomes: DataFrame) -> None:
+    """Write the manifests of the 'ok' ``outcomes``, and make sure that every final row has its clip."""
+    cleaned = in_splits(only_ok(outcomes), SUBSETS, "subset").withColumn("file_exists", F.lit(True))
+    final = _finalize(version, cleaned.select("row_no", *MANIFEST_FIELDS), ["row_no"])
+    paths = as_clip_table(version.table("clips")).selectExpr("path AS tensor_path")
+    if not final.join(paths, "tensor_path", "left_anti").isEmpty():
+        raise RuntimeError("The final manifests name clips that were not written.")
+
+
 def final_labels(dataset: Version) -> Labels:
     """The labels as ``finalize_splits`` or ``index_to_dataset`` wrote them to its final manifests."""
     rows = read_csv(dataset.spark, dataset.path("final_manifests"), _MANIFEST, numbered=True)
@@ -154,13 +191,14 @@ def index_to_dataset(
     videos: DataFrame,
     output: str | None = None,
     clip_format: ClipFormat = STANDARD_FORMAT,
+    n_buckets: int = 0,
 ) -> Version:
     """``prepare_clips`` and ``finalize_splits`` in one version, so only this run's successes count."""
     with OutputFolder(index.sparkSession, output).new_version() as version:
-        prepared = _prepare_index(version, index, annotations, videos, clip_format)
-        cleaned = in_splits(only_ok(prepared), SUBSETS, "subset").withColumn("file_exists", F.lit(True))
-        final = _finalize(version, cleaned.select("row_no", *MANIFEST_FIELDS), ["row_no"])
-        paths = as_clip_table(prepared).selectExpr("path AS tensor_path")
-        if not final.join(paths, "tensor_path", "left_anti").isEmpty():
-            raise RuntimeError("The final manifests name clips that were not written.")
+        prepared = _prepare_index(version, index, annotations, videos, clip_format, n_buckets)
+        concurrently(
+            version.spark,
+            lambda: finalize_prepared(version, prepared),
+            lambda: save_ledger(version, prepared.drop("file_no").join(stamps(videos), "video_id"), clip_format),
+        )
     return version

@@ -26,6 +26,7 @@ from clipworks.session import concurrently
 from clipworks.sinks.files import StagedVideos, copy_videos, write_descriptor
 from clipworks.sinks.text import write_csv, write_lines
 from clipworks.sinks.versions import OutputFolder, Version, fingerprint
+from clipworks.sources.ledger import file_ledger
 from clipworks.sources.media import video_columns
 from clipworks.workspace import materialize
 
@@ -127,13 +128,14 @@ def annotations_to_dataset(
 
     Their outputs are the folders ``built``, ``cleaned`` and ``exported``, and the table ``kept``
     counts what each stage left. After a stop, calling this again skips the stages that finished, if
-    their input is unchanged; telling that costs one more read of it.
+    their input is unchanged. For the videos, the sizes and times of their files tell that.
     """
     with OutputFolder(annotations.sparkSession, output).new_version(resume=True) as version:
         labelling = annotations, exclusions, vocabulary
         built = version.stage("built", fingerprint(*labelling), partial(build_manifest, *labelling))
         work_list = materialize(read_work_list(built))
-        cleaned = version.stage("cleaned", built.folder + fingerprint(videos), partial(clean_videos, work_list, videos))
+        inputs = built.folder + fingerprint(file_ledger(videos))
+        cleaned = version.stage("cleaned", inputs, partial(clean_videos, work_list, videos))
         files = processed_videos(cleaned)
         usable = manifests.keep_videos(work_list, files)
         exported = version.stage("exported", cleaned.folder, partial(export_dataset, usable, files, vocabulary))

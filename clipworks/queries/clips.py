@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipworks.operators import tensors
 from clipworks.operators.clips import FRAMES_PER_CLIP
-from clipworks.operators.index import clip_entries
-from clipworks.plans import clip_dataset
+from clipworks.operators.index import clip_entries, corrected_boxes, last_boxes, newest_members, upsert_entries
+from clipworks.operators.sheets import render_sheets
+from clipworks.plans import clip_dataset, refresh
 from clipworks.queries.inputs import clip_table
-from clipworks.sinks.versions import only_ok, publish
+from clipworks.sinks.versions import OutputFolder, only_ok, publish
+from clipworks.sources.deliveries import accepted, annotation_instances, index_members
+from clipworks.sources.ledger import locate, newest_takes
+from clipworks.sources.media import scan_folder
 from clipworks.sources.tables import Collection
 
 
@@ -18,9 +23,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     return tables["clip_index"], tables["annotations"], tables["videos"]
 
 
-def prepare_clips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_clips(spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int = 0) -> DataFrame:
     """Trim, sample, crop, gray and resize every indexed video into a 32x112x112 clip, stored by subset."""
-    clips = clip_dataset.prepare_clips(*_inputs(spark, data_dir), output).table("clips")
+    clips = clip_dataset.prepare_clips(*_inputs(spark, data_dir), output, n_buckets=n_buckets).table("clips")
     return clips.select("video_id", "subset", "status", "n_kept", "checksum")
 
 
@@ -44,12 +49,41 @@ def finalize_splits(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
-def index_to_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def index_to_dataset(spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int = 0) -> DataFrame:
     """Turn the clip index and raw videos into a label-aligned clip dataset, trusting no earlier output."""
-    final = clip_dataset.index_to_dataset(*_inputs(spark, data_dir), output).table("final")
+    final = clip_dataset.index_to_dataset(*_inputs(spark, data_dir), output, n_buckets=n_buckets).table("final")
     return final.select("video_id", "subset", "old_class", "class_id", "tensor_path")
 
 
+def refresh_dataset(spark: SparkSession, data_dir: str, output: str, video_dir: str | None = None) -> DataFrame:
+    """Bring the dataset in the output folder up to date with all deliveries, redoing only what has changed.
+
+    Delivered index files correct the index, and delivered annotations the boxes. Each video is its newest
+    take among the collection's and the delivered ones, or with ``video_dir`` its file in that folder.
+    """
+    tables = Collection(spark, data_dir)
+    files, deliveries = tables["inbox_files"], None
+    index = upsert_entries(tables["clip_index"], newest_members(accepted(index_members(files))))
+    boxes = corrected_boxes(last_boxes(tables["annotations"]), accepted(annotation_instances(files)), files)
+    if video_dir:
+        videos = scan_folder(spark, video_dir)
+    elif "inbox_videos" in tables:
+        videos = newest_takes(tables["videos"], deliveries := tables["inbox_videos"])
+    else:
+        videos = locate(tables["videos"])
+    return refresh.refresh_dataset(index, boxes, videos, output, deliveries=deliveries).changes
+
+
+def render_clip_sheets(
+    spark: SparkSession, data_dir: str, output: str | None = None, clips_dir: str | None = None
+) -> DataFrame:
+    """Draw all frames of each stored clip in one picture, ``sheets/<path>.png``, for people to check by eye."""
+    clips = clip_table(Collection(spark, data_dir), clips_dir)
+    with OutputFolder(spark, output).new_version() as version:
+        figures = {"n_rendered": F.count_if("rendered"), "n_unsound": F.expr("count_if(NOT rendered)")}
+        return version.save("outcomes", render_sheets(clips, version.path("sheets")), figures).drop("location")
+
+
 def check_clips(
     spark: SparkSession,
     data_dir: str,

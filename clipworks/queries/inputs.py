@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clipworks import storage
 from clipworks.kernels.layers import Weights
@@ -35,11 +34,10 @@ def feature_table(tables: Collection, features_dir: str | None = None) -> tuple[
     if not features_dir:
         return tables["frame_features"], N_FEATURES
     features = _published(tables, features_dir, "features")
-    sample = features.where("features IS NOT NULL").select(F.size("features")).first()
     if "path" in features.columns:
         owners = clip_entries(tables["clip_index"]).selectExpr("tensor_path AS path", "video_id")
         features = lookup(only_ok(features), owners, "path")
-    return features, sample[0] if sample else N_FEATURES
+    return features, OutputFolder(tables.spark, features_dir).latest().report["n_features"]
 
 
 def training_labels(tables: Collection, folder: str | None = None) -> Labels | DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clipworks.operators import labels
 from clipworks.operators.attempts import successes
-from clipworks.operators.index import boxed_instances, unpack_action
+from clipworks.operators.index import AGREEMENTS, boxed_instances, reconcile_labels, unpack_action
 from clipworks.operators.manifest import flag_videos, normalize_ids
 from clipworks.plans import clip_dataset
+from clipworks.sinks.versions import OutputFolder, tally
 from clipworks.sources.deliveries import exclusion_lines
 from clipworks.sources.tables import Collection
 
@@ -52,3 +53,15 @@ def label_shift_after_exclusion(spark: SparkSession, data_dir: str) -> DataFrame
     tables = Collection(spark, data_dir)
     entries = normalize_ids(unpack_action(tables["clip_index"]))
     return labels.label_shift(flag_videos(entries, exclusion_lines(tables["inbox_files"]), "excluded"))
+
+
+def reconcile_label_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compare each video's class and split in the clip index with those in the annotations.
+
+    The clip dataset follows the index and the export follows the annotations, so a conflict sets them at odds.
+    """
+    tables = Collection(spark, data_dir)
+    compared = reconcile_labels(tables["clip_index"], tables["annotations"], tables["vocabulary"])
+    counts = {f"{x}_{state}": n for x in ("label", "split") for state, n in tally(f"{x}_state", AGREEMENTS).items()}
+    with OutputFolder(spark, output).new_version() as version:
+        return version.save("compared", compared, counts)

@@ -9,6 +9,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipworks import storage
+from clipworks.sinks.buckets import read_media
+from clipworks.sources.ledger import AS_STORED, locate, open_parquet
+
 SCHEMAS = {
     "annotations": "entry_no bigint, gloss string, "
     "instances array<struct<video_id: string, bbox: array<int>, split: string>>",
@@ -17,6 +21,7 @@ SCHEMAS = {
     "vocabulary": "line_no bigint, code int, gloss string",
     "inbox_files": "file_no bigint, kind string, sent_at timestamp, body string",
     "videos": "video_id string, modified_at timestamp, content binary",
+    "inbox_videos": "file_no bigint, file_name string, modified_at timestamp, content binary",
     "transcode_log": "attempt_id bigint, run_id bigint, video_id string, ok boolean, error string, "
     "finished_at timestamp",
     "stored_clips": "path string, shape array<int>, data binary",
@@ -32,6 +37,20 @@ SCHEMAS = {
 _STREAM_BYTES_PER_CORE = 128 << 20
 
 
+def _row_ranges(file: str, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut a file between its row groups, and within one only if it is too large by itself."""
+    footer, start, end, n_bytes = open_parquet(file).metadata, 0, 0, 0
+    for group in map(footer.row_group, range(footer.num_row_groups)):
+        size = sum(group.column(n).total_compressed_size for n in range(group.num_columns))
+        n_parts = min(math.ceil(size / max_bytes), group.num_rows)
+        for part in range(n_parts):
+            if n_bytes and n_bytes + size / n_parts > max_bytes:
+                yield start, end
+                start, n_bytes = end, 0
+            end, n_bytes = end + (group.num_rows + part) // n_parts, n_bytes + size / n_parts
+    yield start, end
+
+
 @dataclass(frozen=True)
 class Collection:
     """A folder with one ``<name>.parquet`` file or directory for each table in ``SCHEMAS``."""
@@ -40,28 +59,37 @@ class Collection:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        path, schema = f"{self.folder}/{name}.parquet", SCHEMAS[name]
+        if "binary" not in schema:
+            return self.spark.read.schema(schema).parquet(path)
+        rows = read_media(self.spark, path, schema)
+        return rows.withMetadata("content", AS_STORED) if "content" in schema else rows
+
+    def __contains__(self, name: str) -> bool:
+        system, path = storage.hadoop_path(self.spark, f"{self.folder}/{name}.parquet")
+        return system.exists(path)
 
     def instalments(self, name: str, max_bytes: int) -> Iterator[DataFrame]:
-        """The table in as many parts of at most ``max_bytes`` as it takes, and at least one.
+        """A table of videos in as many located parts of at most ``max_bytes`` as it takes, and at least one.
 
         Parts are cut between files, and within a file only if it is too large by itself. Spark sorts
         the file names and hands them over as they are needed.
         """
         files = self[name].select("_metadata.file_path", "_metadata.file_size").distinct().orderBy("file_path")
         reader = self.spark.read.schema(SCHEMAS[name]).option("basePath", self.folder)
-        waiting, n_bytes = [], 0
+        waiting, n_bytes, location = [], 0, None
         for location, size in files.toLocalIterator():
-            if (n_parts := math.ceil(size / max_bytes)) > 1:
-                rows = reader.parquet(unquote(location))
-                yield from (rows.where(f"_metadata.row_index % {n_parts} = {part}") for part in range(n_parts))
+            if size > max_bytes:
+                rows, ranges = locate(reader.parquet(unquote(location))), _row_ranges(location, max_bytes)
+                yield from (rows.where(f"address.row >= {start} AND address.row < {end}") for start, end in ranges)
                 continue
             if n_bytes + size > max_bytes:
-                yield reader.parquet(*waiting)
+                yield locate(reader.parquet(*waiting))
                 waiting, n_bytes = [], 0
             waiting.append(unquote(location))
             n_bytes += size
-        yield reader.parquet(*waiting) if waiting else self[name].limit(0)
+        if waiting or location is None:
+            yield locate(reader.parquet(*waiting) if waiting else self[name])
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that are, or later land, in it."""

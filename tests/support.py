@@ -19,6 +19,7 @@ LAYOUTS = {
     "vocabulary": {"line_no": pa.int64(), "code": pa.int32(), "gloss": _TEXT},
     "inbox_files": {"file_no": pa.int64(), "kind": _TEXT, "sent_at": _TIME, "body": _TEXT},
     "videos": {"video_id": _TEXT, "modified_at": _TIME, "content": pa.binary()},
+    "inbox_videos": {"file_no": pa.int64(), "file_name": _TEXT, "modified_at": _TIME, "content": pa.binary()},
     "transcode_log": {
         **{"attempt_id": pa.int64(), "run_id": pa.int64(), "video_id": _TEXT},
         **{"ok": pa.bool_(), "error": _TEXT, "finished_at": _TIME},

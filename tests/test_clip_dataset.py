@@ -60,7 +60,7 @@ def test_resuming_handles_each_video_once(spark, awkward_dir, output, monkeypatc
         patch.setattr(Version, "save", stop_before_publishing_the_second)
         run(tables["videos"].where(early), tables["videos"].where(~early))
     run(tables["videos"].withColumn("content", F.when(early, F.lit(b"")).otherwise(F.col("content"))))
-    assert run(tables["videos"])[0].report["n_with_file"] == 0
+    assert run(tables["videos"]) == []
 
     outcomes = expected_outcomes(awkward_dir)
     expected = [(v, subset, status, checksum, 1 + (v >= "00010")) for v, subset, status, _, checksum in outcomes]

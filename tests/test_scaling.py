@@ -5,13 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from clipworks.operators import attempts, clips, index, manifest
+from clipworks.operators import attempts, bloom, clips, index, manifest
 from clipworks.operators.joins import attach_media
+from clipworks.plans import clip_dataset
+from clipworks.plans.intake import import_collection
 from clipworks.queries import manifests
+from clipworks.queries.inputs import clip_table
+from clipworks.sinks.files import copy_videos
+from clipworks.sources.media import clip_columns, video_columns
 from clipworks.sources.tables import Collection
 from clipworks.streaming import intake
 from clipworks.workspace import materialize
-from tests.support import executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, settings
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -43,6 +48,21 @@ def test_a_video_with_a_third_of_all_rows_is_split_among_tasks(spark, join):
         assert "skew=true" in executed_plan(join(rows, others))
 
 
+def shuffled_bytes(rows, column):
+    """Run the query, and return the size of each shuffle that carries ``column``."""
+
+    def visit(node):
+        name = node.getClass().getSimpleName()
+        if name == "ShuffleExchangeExec" and column in list(node.schema().fieldNames()):
+            yield node.metrics().apply("dataSize").value()
+        below = [node.children().apply(n) for n in range(node.children().size())]
+        for child in [node.plan()] if name.endswith("QueryStageExec") else below:
+            yield from visit(child)
+
+    rows.collect()
+    return list(visit(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @pytest.mark.parametrize(("limit", "n_shuffles"), [(1 << 20, 0), (0, 1)])
 def test_media_are_shuffled_only_if_requests_are_too_large_to_broadcast(spark, awkward_dir, limit, n_shuffles):
     tables = Collection(spark, awkward_dir)
@@ -52,10 +72,57 @@ def test_media_are_shuffled_only_if_requests_are_too_large_to_broadcast(spark, a
         attached = attach_media(requests, videos, "video_id", broadcast_limit=limit)
         plan = executed_plan(attached)
     assert attached.count() == tables["videos"].count() - 1
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2 * n_shuffles
+    assert len(re.findall(r"Exchange hashpartitioning\(video_id", plan)) == 2 * n_shuffles
+    assert len(shuffled_bytes(attached, "content")) == n_shuffles
     assert "Sort" not in plan and "BuildLeft" not in plan
 
 
+def test_with_a_tenth_of_the_videos_listed_a_tenth_of_the_bytes_move(spark):
+    videos = materialize(spark.range(30_000).selectExpr("string(id) video_id", "binary(repeat(uuid(), 9)) content"))
+    listed = spark.range(0, 60_000, 10).selectExpr("string(id) AS video_id")
+    attached, moved = attach_media(listed, videos, "video_id", broadcast_limit=0), videos.repartition("video_id")
+    assert 0.1 <= sum(shuffled_bytes(attached, "content")) / sum(shuffled_bytes(moved, "content")) < 0.11
+    assert_same_rows(attached, videos.join(listed, "video_id"))
+
+
+@pytest.mark.parametrize(("max_bytes", "most_by_chance"), [(bloom.MAX_BYTES, 0.01), (8192, 0.3), (0, 0.6)])
+def test_a_filter_that_is_too_small_passes_more_rows_and_loses_none(spark, max_bytes, most_by_chance):
+    wanted = spark.range(0, 100_000, 5).selectExpr("int(id) AS id")
+    passed = bloom.keep_likely(spark.range(100_000), wanted, "id", 20_000, max_bytes)
+    n_wanted, n_others = passed.selectExpr("count_if(id % 5 = 0)", "count_if(id % 5 > 0)").first()
+    assert n_wanted == 20_000 and most_by_chance / 10 < n_others / 80_000 < most_by_chance
+
+
+def assert_joined_in_place(requests, media, key):
+    attached = attach_media(requests, media, key, broadcast_limit=0)
+    plan = executed_plan(attached)
+    assert shuffled_bytes(attached, media.columns[-1]) == [] and "Bucketed: true" in plan and "Sort" not in plan
+    assert_same_rows(attached, materialize(media).join(requests, key))
+    assert attached.count() > 10
+
+
+def test_bucketed_videos_are_never_shuffled(spark, awkward_dir, tmp_path):
+    tables = Collection(spark, awkward_dir)
+    copy_videos(tables["videos"], f"{tmp_path}/videos").collect()
+    (tmp_path / "labels.json").write_text("[]")
+    paths, output = {"annotations": f"{tmp_path}/labels.json"}, f"{tmp_path}/it's 100% odd"
+    imported = import_collection(spark, paths, f"{tmp_path}/videos", output, n_buckets=5)
+    videos = Collection(spark, imported.folder)["videos"]
+    assert len(videos.inputFiles()) == 5 and spark.catalog.listTables() == []
+    assert_same_rows(video_columns(videos), video_columns(tables["videos"]))
+    assert_joined_in_place(tables["clip_index"], video_columns(videos), "video_id")
+
+
+def test_bucketed_clips_are_loaded_where_they_lie(spark, awkward_dir, output):
+    tables = Collection(spark, awkward_dir)
+    inputs = tables["clip_index"], tables["annotations"], tables["videos"]
+    plain, bucketed = (clip_dataset.prepare_clips(*inputs, output, n_buckets=n) for n in (0, 3))
+    assert_same_rows(bucketed.table("clips"), plain.table("clips"))
+    assert bucketed.report == plain.report
+    requests = index.clip_entries(tables["clip_index"]).selectExpr("tensor_path AS path", "class_id")
+    assert_joined_in_place(requests, clip_columns(clip_table(tables, output)), "path")
+
+
 def test_the_clip_stream_sorts_no_videos_however_large_the_index(spark, awkward_dir):
     tables = Collection(spark, awkward_dir)
     live = intake.prepared_clips(tables.stream("videos"), tables["clip_index"], tables["annotations"])
