@@ -37,6 +37,21 @@ class Family(NamedTuple):
     phrases: tuple[str, ...]
 
 
+# How a Creative Commons licence is introduced in prose, in short and in links, and how its conditions are spelled.
+_CC_OPENINGS = ("creative commons attribution", "cc by", "licenses by")
+_CC_CONDITIONS = {
+    "cc-by-nc": ("nc", "noncommercial", "non commercial"),
+    "cc-by-nd": ("nd", "noderivs", "noderivatives", "no derivs", "no derivative", "no derivatives"),
+    "cc-by-sa": ("sa", "sharealike", "share alike"),
+}
+_CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+_CC_FILLERS = ("[0-9]", "and", "works", "international", "unported", "generic", "public", "licen[cs]e")
+
+
+def _creative_commons(endings: Iterable[str]) -> tuple[str, ...]:
+    return tuple(f"{opening} {ending}" for opening in _CC_OPENINGS for ending in endings)
+
+
 # Licence families with their notice phrases. A family's SPDX identifiers start with its label.
 FAMILIES = {
     "cc0": Family(Terms.PUBLIC_DOMAIN, ("cc0 1 0", "public domain dedication")),
@@ -46,16 +61,16 @@ FAMILIES = {
     "bsd": Family(Terms.PERMISSIVE, ("bsd license", "redistribution and use in source and binary forms")),
     "isc": Family(Terms.PERMISSIVE, ("isc license",)),
     "zlib": Family(Terms.PERMISSIVE, ("zlib license",)),
-    "cc-by": Family(Terms.PERMISSIVE, ("cc by 3 0", "cc by 4 0", "creative commons attribution")),
+    "cc-by": Family(Terms.PERMISSIVE, ("creative commons attribution", *_creative_commons(_CC_VERSIONS))),
     "lgpl": Family(Terms.WEAK_COPYLEFT, ("lesser general public license", "library general public license")),
     "mpl": Family(Terms.WEAK_COPYLEFT, ("mozilla public license",)),
     "epl": Family(Terms.WEAK_COPYLEFT, ("eclipse public license",)),
     "gpl": Family(Terms.COPYLEFT, ("general public license", "general public licence", "gnu gpl")),
     "agpl": Family(Terms.COPYLEFT, ("affero general public license",)),
     "gfdl": Family(Terms.COPYLEFT, ("free documentation license",)),
-    "cc-by-sa": Family(Terms.COPYLEFT, ("cc by sa", "creative commons attribution sharealike")),
-    "cc-by-nc": Family(Terms.RESTRICTED, ("cc by nc", "creative commons attribution noncommercial")),
-    "cc-by-nd": Family(Terms.RESTRICTED, ("cc by nd", "creative commons attribution noderivatives")),
+    "cc-by-sa": Family(Terms.COPYLEFT, _creative_commons(_CC_CONDITIONS["cc-by-sa"])),
+    "cc-by-nc": Family(Terms.RESTRICTED, _creative_commons(_CC_CONDITIONS["cc-by-nc"])),
+    "cc-by-nd": Family(Terms.RESTRICTED, _creative_commons(_CC_CONDITIONS["cc-by-nd"])),
     "reserved": Family(Terms.RESERVED, ("all rights reserved",)),
 }
 # SPDX exceptions that let other work link to copyleft code.
@@ -68,6 +83,8 @@ _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[()]|[^\s()]+")
 # An expression ends with its line, at the end of a comment, or at the next tag.
 _EXPRESSION = re.compile(rb"[ \t]*:((?:[ \t()]|(?!spdx-)[a-z0-9]+(?:[.:-][a-z0-9]+)*\+?)*)", re.IGNORECASE)
+_CC_LABELS = {spelling.encode(): label for label, spellings in _CC_CONDITIONS.items() for spelling in spellings}
+_CC_PART = re.compile(b"(%b) " % b"|".join([*_CC_LABELS, *(filler.encode() for filler in _CC_FILLERS)]))
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
@@ -142,6 +159,18 @@ def evaluate(expression: str) -> tuple[Terms, set[str]]:
     return terms_of(stack.pop()), labels
 
 
+def without_prose(written: str) -> str:
+    """The expression with which a line starts. Prose begins where a complete one is followed by no operator."""
+    depth, is_complete = 0, False
+    for token in _TOKEN.finditer(written):
+        is_operator = token[0].lower() in _PRECEDENCE
+        if is_complete and not is_operator:
+            return written[: token.start()].strip()
+        depth += (token[0] == "(") - (token[0] == ")")
+        is_complete = depth == 0 and not is_operator
+    return written.strip()
+
+
 class _Hit(NamedTuple):
     first_word: int
     last_word: int
@@ -168,6 +197,16 @@ def _find_phrases(words: list[bytes]) -> Iterator[_Hit]:
         yield _Hit(last_word - phrase.count(" "), last_word, phrase, label)
 
 
+def _further_conditions(hit: _Hit, words: list[bytes]) -> Iterator[_Hit]:
+    """A longer hit for each condition that follows a Creative Commons phrase, in any order, and is stricter."""
+    end, label = hit.last_word + 1, hit.label or ""
+    while label.startswith("cc-by") and (part := _CC_PART.match(b" ".join([*words[end : end + 2], b""]))):
+        end += part[0].count(b" ")
+        if FAMILIES[condition := _CC_LABELS.get(part[1], label)].terms < FAMILIES[label].terms:
+            label = condition
+            yield _Hit(hit.first_word, end - 1, b" ".join(words[hit.first_word : end]).decode(), label)
+
+
 def _terms_of_notices(notices: Iterable[_Hit]) -> Terms | None:
     """The strictest licence named. A phrase inside a longer one is ignored, and a licence outweighs reserved rights."""
     stated, reach = set(), -1
@@ -181,13 +220,13 @@ def _terms_of_notices(notices: Iterable[_Hit]) -> Terms | None:
 def _report(text: bytes) -> dict:
     folded = text.translate(_FOLD)
     words = folded.split()
-    hits = sorted(_find_phrases(words))
+    hits = sorted({x for hit in _find_phrases(words) for x in (hit, *_further_conditions(hit, words))})
     notices = [hit for hit in hits if hit.label]
     labels, tags, declared = {hit.label for hit in notices}, [], []
     word_ends = [word.end() for word in re.finditer(rb"[^ ]+", folded)] if len(hits) > len(notices) else []
     for hit in hits:
         if hit.phrase == TAG and (written := _EXPRESSION.match(text, word_ends[hit.last_word])):
-            tags.append({"word": hit.first_word, "expression": written[1].decode().strip()})
+            tags.append({"word": hit.first_word, "expression": without_prose(written[1].decode())})
             try:
                 terms, named = evaluate(tags[-1]["expression"])
             except ValueError:
@@ -215,13 +254,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     - ``n_words``: runs of ASCII letters, digits and non-ASCII characters. Positions count them from 0.
     - ``notices``: every place where a phrase of ``FAMILIES`` stands, whatever its case and punctuation.
-    - ``tags``: every SPDX tag, with its expression and its terms, which are null if it is malformed.
+      The conditions after a Creative Commons phrase are read with it.
+    - ``tags``: every SPDX tag, with its expression up to any prose, and its terms, which are null if it is malformed.
     - ``labels``: the families named by either, with ``other`` for unknown identifiers.
     - ``terms``: the strictest of the tags, or without any of the notices; null if nothing is stated.
     - ``score``: from 0 to 1, the confidence that the text states a licence at all.
 
     Null and empty texts have no words and state nothing. Repeated rows and rows without an id are
-    scanned like any other, and a column already named ``license`` is replaced.
+    scanned like any other, an empty table stays empty, and a column already named ``license`` is replaced.
     """
     report = map_texts(docs.sparkSession, _report_all, from_arrow_type(_REPORT).simpleString())
     return docs.withColumn("license", report)

@@ -43,6 +43,18 @@ def test_tags_outweigh_notices_and_longer_phrases_outweigh_their_parts(spark):
         "All rights reserved. BSD License.": ("permissive", "bsd reserved"),
         "All rights reserved.": ("reserved", "reserved"),
         "Nothing is stated.": (None, ""),
+        "Please cc by Tuesday the licenses by name.": (None, ""),
+        "Creative Commons Attribution 4.0 International License. No fee.": ("permissive", "cc-by"),
+        "Creative Commons Attribution-NoDerivs 3.0": ("restricted", "cc-by cc-by-nd"),
+        "Creative Commons Attribution-Share Alike 3.0": ("copyleft", "cc-by cc-by-sa"),
+        "Creative Commons Attribution Non-Commercial 4.0": ("restricted", "cc-by cc-by-nc"),
+        "Creative Commons Attribution 3.0 License (No Derivative Works)": ("restricted", "cc-by cc-by-nd"),
+        "CC BY-SA-NC": ("restricted", "cc-by-nc cc-by-sa"),
+        "CC BY-NC-SA": ("restricted", "cc-by-nc"),
+        "https://creativecommons.org/licenses/by-nc/4.0/": ("restricted", "cc-by-nc"),
+        "https://creativecommons.org/licenses/by/2.5/": ("permissive", "cc-by"),
+        "SPDX-License-Identifier: GPL-3.0-only Copyright 2020 A": ("copyleft", "gpl"),
+        "(SPDX-License-Identifier: (MIT AND GPL-2.0)) or BSD, as some say": ("copyleft", "gpl mit"),
     }
     scanned = scan_licenses(frame(spark, list(enumerate(cases)), license=1, n_words=2)).collect()
     assert {row.text: (row.license.terms, " ".join(row.license.labels)) for row in scanned} == cases
