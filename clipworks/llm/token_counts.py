@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
@@ -20,6 +23,38 @@ Ranks = dict[tuple[str, str], int]
 _split_into_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
 # Most chunks are a single word of ASCII letters, in which only the space is spelled differently.
 _PLAIN_WORD, _SPACE_SYMBOL = re.compile(" ?[A-Za-z]+"), "Ġ"
+# Lists and tuples are quicker, but take ten times the memory of flat arrays. Longer words than this get arrays.
+_LONG_WORD = 1 << 16
+
+
+class _FlatHeap:
+    """A heap of ``(rank, left, end)`` that takes four bytes an entry: a heap of ranks, each with an array of places."""
+
+    def __init__(self, entries: Iterable[tuple[int, int, int]]):
+        self._pairs, self._places, self._unsorted = [], {}, set()
+        for entry in entries:
+            self.push(entry)
+
+    def __bool__(self) -> bool:
+        return bool(self._pairs)
+
+    def push(self, entry: tuple[int, int, int]) -> None:
+        rank, left, end = entry
+        if rank not in self._places:
+            self._places[rank] = array("i")
+            heappush(self._pairs, (rank, end - left))
+        self._places[rank].append(left)
+        self._unsorted.add(rank)
+
+    def pop(self) -> tuple[int, int, int]:
+        rank, width = self._pairs[0]
+        if rank in self._unsorted:
+            np.frombuffer(self._places[rank], np.intc)[::-1].sort()
+            self._unsorted.remove(rank)
+        left = self._places[rank].pop()
+        if not self._places[rank]:
+            del self._places[heappop(self._pairs)[0]]
+        return rank, left, left + width
 
 
 def count_merges(word: str, ranks: Ranks) -> int:
@@ -30,12 +65,17 @@ def count_merges(word: str, ranks: Ranks) -> int:
     skipped when popped. A word of n symbols takes O(n log n) time.
     """
     size = len(word)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(ranks[pair], left, left + 2) for left, pair in enumerate(pairwise(word)) if pair in ranks]
-    heapify(heap)
+    entries = ((ranks[pair], left, left + 2) for left, pair in enumerate(pairwise(word)) if pair in ranks)
+    if size <= _LONG_WORD:
+        following, preceding = list(range(1, size + 2)), list(range(-1, size))
+        heap, push, pop = list(entries), heappush, heappop
+        heapify(heap)
+    else:
+        following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
+        heap, push, pop = _FlatHeap(entries), _FlatHeap.push, _FlatHeap.pop
     merges = 0
     while heap:
-        _, left, end = heappop(heap)
+        _, left, end = pop(heap)
         right = following[left]
         if following[right] != end:
             continue
@@ -43,9 +83,9 @@ def count_merges(word: str, ranks: Ranks) -> int:
         following[left], preceding[end], following[right] = end, left, size
         merged, before = word[left:end], preceding[left]
         if left > 0 and (rank := ranks.get((word[before:left], merged))) is not None:
-            heappush(heap, (rank, before, end))
+            push(heap, (rank, before, end))
         if end < size and (rank := ranks.get((merged, word[end : following[end]]))) is not None:
-            heappush(heap, (rank, left, following[end]))
+            push(heap, (rank, left, following[end]))
     return merges
 
 
@@ -93,7 +133,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``n_tokens``, the length of each text under the byte-level BPE file ``tokenizer``. Nothing is shuffled.
 
     No begin or end token is counted. Null and empty texts have 0 tokens, long ones are never cut,
-    repeated rows and rows without an id are counted like any other, and a column already named
-    ``n_tokens`` is replaced.
+    repeated rows and rows without an id are counted like any other, an empty table stays empty, and a
+    column already named ``n_tokens`` is replaced.
     """
     return docs.withColumn("n_tokens", map_texts(docs.sparkSession, TokenCounter(read_tokenizer(tokenizer)), "bigint"))
