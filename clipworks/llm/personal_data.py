@@ -166,10 +166,11 @@ def _without_covered(spans: Column) -> Column:
     return let(reach, lambda covered: F.filter(spans, lambda span, i: span.base | (span.end > F.get(covered, i))))
 
 
-def personal_spans(text: Column, min_score: float = 0.5) -> Column:
+def personal_spans(text: Column, min_score: float = 0.5, trust_base: bool = True) -> Column:
     """Structs of ``start, end, kind, score, base`` in order of their start, in code points with exclusive ends.
 
-    Spans of different kinds may overlap. A null or empty text has none.
+    With ``trust_base``, those of a base recognizer count whatever their score. Spans of different kinds
+    may overlap. A null or empty text has none.
     """
 
     def recognize_all(has_digit: Column) -> Column:
@@ -179,7 +180,8 @@ def personal_spans(text: Column, min_score: float = 0.5) -> Column:
         )
         return F.flatten(F.filter(F.array(*found), lambda spans: spans.isNotNull()))
 
-    accepted = F.filter(let(text.rlike("[0-9]"), recognize_all), lambda span: span.base | (span.score >= min_score))
+    proposed = let(text.rlike("[0-9]"), recognize_all)
+    accepted = F.filter(proposed, lambda span: (span.base & trust_base) | (span.score >= min_score))
     keyed = F.transform(accepted, lambda span: F.struct(span.start, -span.end, ~span.base, span.alias("span")))
     return let(F.sort_array(keyed).span, _without_covered)
 
@@ -202,12 +204,17 @@ def mask(text: Column, spans: Column) -> Column:
 def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Add ``spans`` (see ``personal_spans``), replacing a column of that name.
 
-    Repeated rows and rows without an id are scanned like any other, and long texts to their end.
+    Repeated rows and rows without an id are scanned like any other, and long texts to their end. An
+    empty table stays empty.
     """
     return docs.withColumn("spans", personal_spans(F.col("text"), min_score))
 
 
-def mask_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Replace personal data in ``text`` with marks such as ``<EMAIL>``. Other texts, null ones too, are unchanged."""
+def mask_personal_data(docs: DataFrame, min_score: float = 0.5, trust_base: bool = True) -> DataFrame:
+    """Replace personal data in ``text`` with marks such as ``<EMAIL>``. Other texts, null ones too, are unchanged.
+
+    With ``trust_base``, whatever has the shape of an address, card or phone number goes, even "version
+    1.2.3.4". Without it, the words around a span can spare it. An empty table stays empty.
+    """
     text = F.col("text")
-    return docs.withColumn("text", let(personal_spans(text, min_score), lambda spans: mask(text, spans)))
+    return docs.withColumn("text", let(personal_spans(text, min_score, trust_base), lambda spans: mask(text, spans)))

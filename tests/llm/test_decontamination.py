@@ -1,10 +1,12 @@
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
 from clipworks.llm import queries, sql
 from clipworks.llm.decontamination import mark_overlaps, winnow
 from tests.llm.corpora import ODD_ROWS, alphanumeric_words, frame, prose, run_sql, uses_python
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows
 
 ITEMS = "item_id bigint, text string"
 
@@ -26,11 +28,18 @@ def brute_force(rows, items):
         yield doc_id, len(words), len(hit), firsts, ends, sorted(named - {None})
 
 
-def test_the_sample_matches_its_sql(spark, sample_dir):
+def test_the_sample_matches_its_sql_and_a_plain_search(spark, sample_dir):
     report = queries.benchmark_overlap(spark, sample_dir)
     assert_same_rows(report, run_sql(sql.BENCHMARK_OVERLAP, sample_dir))
     assert not uses_python(report)
 
+    rows, items = ([tuple(row.values())[:2] for row in read_rows(sample_dir, x)] for x in ("documents", "benchmark"))
+    expected = [
+        (doc_id, n_words, n_hit, len(named), sha256(",".join(sorted(map(str, named))).encode()).hexdigest(), n_hit > 0)
+        for doc_id, n_words, n_hit, _, _, named in brute_force(rows, items)
+    ]
+    assert_same_rows(report, expected)
+
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
 def test_every_occurrence_of_every_window_is_found(spark, broadcast_limit):
