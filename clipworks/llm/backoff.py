@@ -68,7 +68,7 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, order: int
     Returns for every row ``doc_id, n_words, log_score`` (the sum of natural logarithms),
     ``perplexity`` and ``n_matched``, whose element n counts the words whose longest known n-gram has
     n words. Null and empty texts have no words, score 0 and no perplexity. A repeated row is another
-    document, a null id is passed on, and other columns are ignored.
+    document, a null id is passed on, an empty table gives no rows, and other columns are ignored.
     """
     if order < 1 or not 0 < factor <= 1:
         raise ValueError("The order must be at least 1, and the factor above 0 and at most 1.")
@@ -76,13 +76,11 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, order: int
     with Scratch() as scratch:
         blocks = scratch.store(ngrams.word_blocks(docs))
         counted = blocks if without_own else scratch.store(ngrams.word_blocks(corpus))
-        n_shards = ngrams.shard_count(blocks) if without_own else ngrams.shard_count(blocks, counted)
+        hops = ngrams.plan_hops(blocks) if without_own else ngrams.plan_hops(blocks, counted)
         totals = []
         for n in range(order, 0, -1):
-            exploded = ngrams.explode_grams(blocks, partial(_whole_grams, n), n_shards)
-            source = exploded if without_own else ngrams.explode_grams(counted, partial(_whole_grams, n), n_shards)
-            table = ngrams.count_table(source, min_count=1 + without_own)
-            totals.append(scratch.store(ngrams.join_totals(exploded, table)).withColumn("order", F.lit(n)))
+            found = ngrams.corpus_totals(blocks, counted, partial(_whole_grams, n), hops, min_count=1 + without_own)
+            totals.append(scratch.store(found).withColumn("order", F.lit(n)))
         n_words = counted.agg(F.sum("n_words")).first()[0] or 0
         score = partial(_score_block, order=order, factor=factor, n_words=n_words, without_own=without_own)
         adds = "n_words bigint, n_matched array<bigint>, log_score double"

@@ -77,8 +77,8 @@ def _profile_block(width: int, threshold: Fraction, block: WordBlock, totals: pa
 def _profiles(docs: DataFrame, width: int, threshold: Fraction, keep_in: Scratch) -> DataFrame:
     with Scratch() as scratch:
         blocks = scratch.store(ngrams.word_blocks(docs))
-        exploded = ngrams.explode_grams(blocks, partial(_once_per_document, width), ngrams.shard_count(blocks))
-        totals = scratch.store(ngrams.join_totals(exploded, ngrams.count_table(exploded, min_count=2)))
+        shingles, hops = partial(_once_per_document, width), ngrams.plan_hops(blocks)
+        totals = scratch.store(ngrams.corpus_totals(blocks, blocks, shingles, hops, min_count=2))
         adds = "size bigint, digest binary, elements binary, prefix array<bigint>, n_leading bigint"
         profiles = ngrams.map_with_totals(blocks, totals, partial(_profile_block, width, threshold), adds)
         return keep_in.store(profiles.withColumn("node", F.monotonically_increasing_id()))
@@ -113,7 +113,7 @@ def similarity_components(
 
     A text with fewer words is a single shingle. Null and empty texts have none and no links. A
     repeated row is a copy like any other. A row without an id passes links on, and its component has
-    a null id only if none of its rows has one. Other columns are ignored.
+    a null id only if none of its rows has one. An empty table gives no rows. Other columns are ignored.
     """
     exact = Fraction(threshold).limit_denominator(1_000_000)
     if width < 1 or capacity < 2 or not 0 < exact <= 1:

@@ -5,13 +5,20 @@ times the text. So these relations are packed: documents are kept in blocks of a
 one row holds, as sorted arrays, all distinct n-grams of a block that fall in one hash shard. That
 also adds up a frequent n-gram before it is shuffled: however hot, it travels once per block.
 
+Both blocks and shards grow in number with the corpus, so in a large one a block does not send a row to
+every shard. Its n-grams go there in *hops*: a team of blocks adds up its share of a coarse shard and sends
+that on, cut finer, as if it were one block. The totals come back the same way. No group then receives or
+sends much more than ``FAN_IN`` rows, or holds much more than a block's n-grams.
+
 Words are runs of anything but ASCII white space, with A-Z lower-cased. An n-gram is known by a 64-bit hash.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +31,10 @@ from clipworks.llm.texts import byte_slices, hash_strings, pack_runs, sums_betwe
 
 # 2 ** 64 divided by the golden ratio. Multiplying by it spreads small differences over all bits.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+FAN_IN = 1024
 _WORDS_PER_SHARD = 1 << 19
+_EXPLODED = "shard bigint, block bigint, grams binary, counts binary"
+_ANSWERS = "shard bigint, block bigint, totals binary"
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
@@ -114,33 +124,68 @@ def factorize(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[mended[firsts]], places
 
 
-def shard_count(*tables: DataFrame) -> int:
-    """Enough hash shards for the n-grams of stored word blocks that each fits a task and every core has some."""
-    n_words = sum(blocks.agg(F.sum("n_words")).first()[0] or 0 for blocks in tables)
-    return max(n_words // _WORDS_PER_SHARD, 4 * tables[0].sparkSession.sparkContext.defaultParallelism)
+class Hop(NamedTuple):
+    """One shuffle, to a group for each of ``n_shards`` and each of ``n_teams``. The last has a single team."""
+
+    n_shards: int
+    n_teams: int
+
+
+def plan_hops(*tables: DataFrame) -> list[Hop]:
+    """The way from stored word blocks to enough hash shards that each fits a task and every core has some."""
+    sizes = [blocks.agg(F.count("*"), F.sum("n_words")).first() for blocks in tables]
+    n_blocks, n_words = (sum(filter(None, column)) for column in zip(*sizes))
+    n_shards = max(n_words // _WORDS_PER_SHARD, 4 * tables[0].sparkSession.sparkContext.defaultParallelism)
+    n_relays = max(math.ceil(math.log(max(n_blocks, 1), FAN_IN)) - 1, 0)
+    fan = math.ceil(n_blocks ** (1 / (n_relays + 1)))
+    relays = [Hop(fan**n, fan ** (n_relays + 1 - n)) for n in range(1, n_relays + 1)]
+    return [*relays, Hop(math.ceil(n_shards / fan**n_relays) * fan**n_relays, 1)]
+
+
+def _by_shard(grams: np.ndarray, counts: np.ndarray, n_shards: int, sender: pa.Scalar) -> pa.RecordBatch:
+    shards = ((grams >> 32) * n_shards >> 32).astype(np.int64)
+    bounds = np.append(run_starts(shards), len(grams))
+    keys = {"shard": shards[bounds[:-1]], "block": pa.repeat(sender, len(bounds) - 1)}
+    return pa.RecordBatch.from_pydict(keys | {"grams": pack_runs(grams, bounds), "counts": pack_runs(counts, bounds)})
+
+
+def _add_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams of some rows, and their totals. A block counts in 32 bits, and a team in 64."""
+    grams, places = factorize(unpack(parts["grams"], np.uint64))
+    is_wide = len(unpack(parts["counts"], np.uint8)) == 8 * len(places)
+    return grams, np.bincount(places, unpack(parts["counts"], np.int64 if is_wide else np.uint32)).astype(np.int64)
+
 
+def _relay(teams: DataFrame, n_shards: int) -> DataFrame:
+    def send_on(parts: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_by_shard(*_add_up(parts), n_shards, parts["team"][0])])
 
-def explode_grams(blocks: DataFrame, grams_of: Callable[[WordBlock], np.ndarray], n_shards: int) -> DataFrame:
-    """``shard, block, grams, counts``: the distinct values of ``grams_of`` in each block, and how often they occur."""
+    return teams.groupBy("shard", "team").applyInArrow(send_on, _EXPLODED)
+
+
+def explode_grams(blocks: DataFrame, grams_of: Callable[[WordBlock], np.ndarray], hops: list[Hop]) -> list[DataFrame]:
+    """For each hop its rows of ``shard, block, grams, counts``: distinct values of ``grams_of``, and their counts.
+
+    ``block`` is the sender, which after the first hop is a team. All but the last name the receiving ``team`` too.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in slices(batches, 1):
             grams, counts = np.unique(grams_of(WordBlock(row)), return_counts=True)
-            shards = ((grams >> 32) * n_shards >> 32).astype(np.int64)
-            bounds = np.append(run_starts(shards), len(grams))
-            keys = {"shard": shards[bounds[:-1]], "block": pa.repeat(row["block"][0], len(bounds) - 1)}
-            packed = {"grams": pack_runs(grams, bounds), "counts": pack_runs(counts.astype(np.uint32), bounds)}
-            yield pa.RecordBatch.from_pydict(keys | packed)
+            yield _by_shard(grams, counts.astype(np.uint32), hops[0].n_shards, row["block"][0])
 
-    return map_partitions(blocks, run, "shard bigint, block bigint, grams binary, counts binary").repartition("shard")
+    rows, sender, sent = map_partitions(blocks, run, _EXPLODED), F.xxhash64("block"), []
+    for hop, following in zip(hops, hops[1:]):
+        sent.append(rows.withColumn("team", F.pmod(sender, F.lit(hop.n_teams))).repartition("shard", "team"))
+        rows, sender = _relay(sent[-1], following.n_shards), F.col("block")
+    return [*sent, rows.repartition("shard")]
 
 
 def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
     """``shard, grams, totals``: every n-gram that occurs at least ``min_count`` times in the whole corpus."""
 
     def add_up(parts: pa.Table) -> pa.Table:
-        grams, places = factorize(unpack(parts["grams"], np.uint64))
-        totals = np.bincount(places, unpack(parts["counts"], np.uint32)).astype(np.int64)
+        grams, totals = _add_up(parts)
         kept = totals >= min_count
         packed = {"grams": [grams[kept].tobytes()], "totals": [totals[kept].tobytes()]}
         return pa.table({"shard": parts["shard"][:1]} | packed)
@@ -148,6 +193,11 @@ def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
     return exploded.groupBy("shard").applyInArrow(add_up, "shard bigint, grams binary, totals binary")
 
 
+def _answers(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+    bounds = utf8_bytes(asked["grams"].combine_chunks())[1] // 8
+    return asked.select(["shard", "block"]).append_column("totals", pack_runs(totals, bounds))
+
+
 def join_totals(exploded: DataFrame, table: DataFrame) -> DataFrame:
     """``shard, block, totals``: the left join of exploded n-grams to a count table, with 0 for those it lacks.
 
@@ -158,12 +208,29 @@ def join_totals(exploded: DataFrame, table: DataFrame) -> DataFrame:
         wanted, grams = unpack(asked["grams"], np.uint64), unpack(known["grams"], np.uint64)
         places = grams.searchsorted(wanted)
         is_found = np.append(grams, np.uint64(0))[places] == wanted
-        totals = np.append(unpack(known["totals"], np.int64), 0)[places] * is_found
-        bounds = utf8_bytes(asked["grams"].combine_chunks())[1] // 8
-        return asked.select(["shard", "block"]).append_column("totals", pack_runs(totals, bounds))
+        return _answers(asked, np.append(unpack(known["totals"], np.int64), 0)[places] * is_found)
 
     sides = exploded.groupBy("shard").cogroup(table.groupBy("shard"))
-    return sides.applyInArrow(merge_join, "shard bigint, block bigint, totals binary")
+    return sides.applyInArrow(merge_join, _ANSWERS)
+
+
+def corpus_totals(
+    blocks: DataFrame, counted: DataFrame, grams_of: Callable[[WordBlock], np.ndarray], hops: list[Hop], min_count: int
+) -> DataFrame:
+    """``join_totals`` for the n-grams of ``blocks``, with the count table of the blocks that are ``counted``."""
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        of_team = unpack(answers.sort_by("finer")["totals"], np.int64)
+        return _answers(asked, of_team[factorize(unpack(asked["grams"], np.uint64))[1]])
+
+    *relayed, exploded = explode_grams(blocks, grams_of, hops)
+    source = exploded if counted is blocks else explode_grams(counted, grams_of, hops)[-1]
+    totals = join_totals(exploded, count_table(source, min_count))
+    for asked, hop, following in reversed(list(zip(relayed, hops, hops[1:]))):
+        coarser = f"shard div {following.n_shards // hop.n_shards} AS shard"
+        answers = totals.selectExpr(coarser, "block AS team", "shard AS finer", "totals").groupBy("shard", "team")
+        totals = asked.groupBy("shard", "team").cogroup(answers).applyInArrow(hand_back, _ANSWERS)
+    return totals
 
 
 def map_with_totals(

@@ -3,10 +3,11 @@ from collections import Counter
 
 import pytest
 
-from clipworks.llm import queries, sql
+from clipworks.llm import ngrams, queries, sql
 from clipworks.llm.backoff import score_documents
+from clipworks.llm.scratch import store
 from tests.llm.corpora import ODD_ROWS, frame, prose, run_sql, spaced_words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows
 
 ROWS = [*ODD_ROWS, *((i, prose(i, 5 * i, vocabulary=12)) for i in range(30))]
 
@@ -31,8 +32,38 @@ def brute_force(doc_id, text, counts, own, order):
     return doc_id, len(words), matched, total, math.exp(-total / len(words)) if words else None
 
 
-def test_the_sample_matches_its_sql(spark, sample_dir):
-    assert_same_rows(queries.backoff_scores(spark, sample_dir), run_sql(sql.BACKOFF_SCORES, sample_dir))
+def test_the_sample_matches_its_sql_and_a_plain_count(spark, sample_dir):
+    report = queries.backoff_scores(spark, sample_dir)
+    assert_same_rows(report, run_sql(sql.BACKOFF_SCORES, sample_dir))
+
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
+    counts = count_grams(texts.values(), 3)
+    scored = (brute_force(doc_id, text, counts, count_grams([text], 3), 3) for doc_id, text in texts.items())
+    assert_same_rows(report, [(doc_id, n, matched[0], matched[3], *scores) for doc_id, n, matched, *scores in scored])
+
+
+@pytest.mark.parametrize(("fan_in", "corpus"), [(3, None), (8, ROWS[20:30])], ids=["three hops", "two hops"])
+def test_scores_are_the_same_when_the_counts_go_by_hops(spark, monkeypatch, fan_in, corpus):
+    monkeypatch.setattr(ngrams, "FAN_IN", fan_in)
+    counts = count_grams([text for _, text in corpus or ROWS], 2)
+    expected = [brute_force(i, text, counts, count_grams([] if corpus else [text], 2), 2) for i, text in ROWS]
+    docs = frame(spark, ROWS, partitions=20)
+    assert len(ngrams.plan_hops(store(ngrams.word_blocks(docs)))) == 2 + (corpus is None)
+    assert_same_rows(score_documents(docs, corpus and frame(spark, corpus), order=2), expected)
+
+
+def test_shuffled_rows_grow_like_the_corpus_and_no_group_does(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "FAN_IN", 8)
+    monkeypatch.setattr(ngrams, "_WORDS_PER_SHARD", 200)
+    monkeypatch.setattr(ngrams, "byte_slices", lambda texts: (slice(n, n + 1) for n in range(len(texts))))
+    for n_blocks in (60, 480):
+        docs = frame(spark, [(n, "the " * 100 + prose(n, 100)) for n in range(n_blocks)])
+        blocks = store(ngrams.word_blocks(docs))
+        hops = ngrams.plan_hops(blocks)
+        assert blocks.count() == n_blocks <= hops[-1].n_shards
+        for rows in ngrams.explode_grams(blocks, lambda block: block.words, hops):
+            sizes = [group["count"] for group in rows.groupBy("shard", *rows.columns[4:]).count().collect()]
+            assert sum(sizes) <= 9 * n_blocks and max(sizes) <= 18
 
 
 @pytest.mark.parametrize("order", [1, 4])
