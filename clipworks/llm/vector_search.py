@@ -5,13 +5,19 @@ product the nearest neighbour. Vectors are keyed by their nearest pivot and thei
 stored in key order in segments. A query first searches the segments around its own key. Its k-th
 score then gives a radius, and by the triangle inequality only the annuli within that radius of the
 query's distance to their pivot can hold a better vector.
+
+Queries travel in blocks. A task takes a *tile*: it holds a team of blocks and lets a shelf of segments
+pass by, keeping each query's best so far. So neither side is copied for every block or segment that it meets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from functools import partial
+from itertools import groupby
+from math import ceil, isqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +32,10 @@ from clipworks.llm.scratch import Scratch, store
 SEGMENT_VALUES, _BLOCK_VALUES = 1 << 20, 1 << 18
 _ANNULUS_SIZE = 256
 _RUNS_PER_TASK = 8
+# About this many query blocks make a team, and at most about this many segments a shelf.
+TILE_SIDE = 32
+_MOST_TASKS = 1 << 16
+_FEWEST_PIVOTS, _SAMPLES_PER_PIVOT = 64, 16
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
@@ -132,13 +142,15 @@ def _pack_by_key(vectors: DataFrame, space: _Space, length: float, n_values: int
 
 
 def build_index(
-    vectors: DataFrame, n_pivots: int = 64, sample_size: int = 8192, segment_values: int = SEGMENT_VALUES
+    vectors: DataFrame, n_pivots: int | None = None, sample_size: int = 8192, segment_values: int = SEGMENT_VALUES
 ) -> PivotIndex:
     """Index every row of ``vec_id`` and integer ``vector`` (see ``quantize``).
 
     Pivots are k-means centres of at most ``sample_size`` vectors; they change the cost of a search
-    and never its result. Rows with a null id, vector or component take no part. An id counts once,
-    with the greatest of its vectors. Shorter vectors are padded with zeros. Other columns are ignored.
+    and never its result. By default their number grows with the root of the table's size, as far as the
+    sample allows. Rows with a null id, vector or component take no part. An id counts once, with the
+    greatest of its vectors. Shorter vectors are padded with zeros. An empty table gives an index in
+    which nothing is found. Other columns are ignored.
     """
     with Scratch() as scratch:
         usable = scratch.store(_usable(vectors))
@@ -147,6 +159,7 @@ def build_index(
         drawn = usable.where(F.pmod(F.xxhash64("vec_id"), max(n_vectors, 1)) < sample_size)
         sample = drawn.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"].combine_chunks()
         length = (longest or 0) ** 0.5
+        n_pivots = n_pivots or max(_FEWEST_PIVOTS, min(isqrt(n_vectors), sample_size) // _SAMPLES_PER_PIVOT)
         space = _Space(_fit_pivots(_lift(_to_matrix(sample, width or 1), length), n_pivots), length)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         packed = _pack_by_key(usable, space, length, segment_values, cores)
@@ -199,6 +212,45 @@ def _search_segment(space: _Space, k: int, skip_own_id: bool, visit: Record) ->
     yield {"query_id": query_ids[found[0]], "vec_id": ids[by_id[best_ranks[found]]], "score": best_scores[found]}
 
 
+def _keep_best(block: Record, hits: Record, k: int) -> None:
+    """Merge new ``hits`` into a block's ``best``, and raise its ``floors`` to each query's k-th score."""
+    merged = {name: np.append(block["best"][name], values) for name, values in hits.items()} if block["best"] else hits
+    order = np.lexsort((merged["vec_id"], ~merged["score"], merged["query_id"]))
+    query_ids = merged["query_id"][order]
+    ranks = np.arange(len(order)) - query_ids.searchsorted(query_ids)
+    block["best"] = {name: values[order[ranks < k]] for name, values in merged.items()}
+    reached = zip(query_ids[ranks == k - 1].tolist(), merged["score"][order[ranks == k - 1]].tolist())
+    block["floors"] = dict(block["floors"] or []) | dict(reached)
+
+
+def _search_tiles(
+    space: _Space, k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each tile's blocks come first, and then its segments, each with the blocks that are its ``visitors``."""
+    for _, rows in groupby((row.to_pylist()[0] for row in slices(batches, 1)), itemgetter("tile")):
+        blocks = {}
+        for row in rows:
+            if row["segment"] is None:
+                blocks[row["block"]] = row["asking"] | {"best": None}
+            for visitor in row["visitors"] or []:
+                (hits,) = _search_segment(space, k, skip_own_id, blocks[visitor] | row["held"])
+                _keep_best(blocks[visitor], hits, k)
+        yield pa.RecordBatch.from_pylist([{"block": number, **block["best"]} for number, block in blocks.items()])
+
+
+def _tiles(index: PivotIndex, blocks: DataFrame, visits: DataFrame, n_teams: int, n_shelves: int) -> DataFrame:
+    """The blocks and segments of all ``visits``, each once in every tile that needs it."""
+    tile = f"pmod(xxhash64(block), {n_teams}) * {n_shelves} + pmod(xxhash64(segment), {n_shelves}) AS tile"
+    tiled = visits.selectExpr("*", tile)
+    asking = blocks.selectExpr("block", "struct(query_ids, queries, floors) AS asking")
+    held = index.segments.selectExpr("segment", "struct(ids, pivots, distances, vectors) AS held")
+    visited = tiled.groupBy("tile", "segment").agg(F.collect_list("block").alias("visitors"))
+    teams = tiled.select("tile", "block").distinct().join(asking, "block")
+    rows = teams.unionByName(visited.join(held, "segment"), allowMissingColumns=True)
+    n_tasks = min(n_teams * n_shelves, _MOST_TASKS)
+    return rows.repartitionById(n_tasks, (F.col("tile") % n_tasks).cast("int")).sortWithinPartitions("tile", "segment")
+
+
 def _visits(index: PivotIndex, blocks: DataFrame, own_key_only: bool) -> DataFrame:
     """The ``block, segment`` pairs in which some query's range of distances to a pivot meets an annulus."""
     space = index.space
@@ -233,19 +285,22 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10, skip_own_id: bool
 
     ``queries`` has ``vec_id`` and ``vector``, with the same rules for nulls and repeats as the index.
     Ties go to the smaller id. With ``skip_own_id`` a query does not find the vector with its own id.
-    Queries travel in bounded blocks, so there may be any number of them.
+    Queries travel in bounded blocks, so there may be any number of them; none give no rows.
     """
     space = index.space
 
     def run(visits: DataFrame, blocks: DataFrame) -> DataFrame:
-        paired = visits.join(blocks, "block").join(index.segments.hint("merge"), "segment")
-        adds = "query_id array<bigint>, vec_id array<bigint>, score array<bigint>"
-        return map_records(paired, lambda visit: _search_segment(space, k, skip_own_id, visit), adds, ["block"])
+        tiles = _tiles(index, blocks, visits, n_teams, n_shelves)
+        schema = "block bigint, query_id array<bigint>, vec_id array<bigint>, score array<bigint>"
+        return map_partitions(tiles, partial(_search_tiles, space, k, skip_own_id), schema)
 
     with Scratch() as scratch:
         usable = scratch.store(_usable(queries).withColumn("vector", F.slice("vector", 1, space.width)))
         packed = _pack_by_key(usable, space, 0, _BLOCK_VALUES, 1).selectExpr("ids AS query_ids", "vectors AS queries")
         blocks = scratch.store(packed.withColumn("block", F.monotonically_increasing_id()))
+        n_teams = blocks.count() // TILE_SIDE + 1
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        n_shelves = max(ceil(index.segments.count() / TILE_SIDE), ceil(cores / n_teams))
         first_visits = scratch.store(_visits(index, blocks, own_key_only=True))
         unbounded = blocks.withColumn("floors", F.lit(None).cast("map<bigint, bigint>"))
         first_hits = scratch.store(run(first_visits, unbounded))
@@ -254,5 +309,5 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10, skip_own_id: bool
         floors = kth.groupBy("block").agg(F.expr("map_from_entries(collect_list(struct(query_id, score))) AS floors"))
         bounded = scratch.store(blocks.join(floors, "block", "left"))
         later_visits = _visits(index, bounded, own_key_only=False).join(first_visits, ["block", "segment"], "left_anti")
-        hits = first_hits.union(run(later_visits, bounded))
+        hits = first_hits.union(run(scratch.store(later_visits), bounded))
         return store(_top(hits, k).select("query_id", "rank", "vec_id", "score"))

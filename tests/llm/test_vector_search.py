@@ -1,10 +1,13 @@
+import math
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clipworks.llm import queries, sql, vector_search
 from clipworks.llm.vector_search import build_index, quantize, search
 from tests.llm.corpora import frame, run_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -21,11 +24,18 @@ def clustered(n, seed):
     return list(enumerate((centres[draw.integers(0, 12, n)] + draw.integers(-30, 30, (n, 6))).tolist()))
 
 
-def test_the_sample_matches_its_sql(spark, sample_dir):
-    assert_same_rows(queries.nearest_vectors(spark, sample_dir), run_sql(sql.NEAREST_VECTORS, sample_dir))
+def test_the_sample_matches_its_sql_and_a_plain_search(spark, sample_dir):
+    report = queries.nearest_vectors(spark, sample_dir)
+    assert_same_rows(report, run_sql(sql.NEAREST_VECTORS, sample_dir))
+    embeddings = read_rows(sample_dir, "embeddings")
+    rows = [(row["vec_id"], [math.floor(1024 * x) for x in row["embedding"]]) for row in embeddings]
+    assert_same_rows(report, brute_force(rows, [row for row in rows if row[0] % 100 == 0], 10, True))
 
 
-def test_many_segments_and_a_hot_vector_give_exact_results(spark):
+@pytest.mark.parametrize(("tile_side", "block_values"), [(32, 1 << 18), (4, 30)], ids=["one team", "many teams"])
+def test_many_segments_and_a_hot_vector_give_exact_results(spark, monkeypatch, tile_side, block_values):
+    monkeypatch.setattr(vector_search, "TILE_SIDE", tile_side)
+    monkeypatch.setattr(vector_search, "_BLOCK_VALUES", block_values)
     rows = clustered(2000, 1) + [(5000 - i, [900, 0, -900, 900, 0, 900]) for i in range(1000)]
     asked = [*clustered(60, 2), rows[-1], (-1, [0] * 6), (-2, [10**6] * 6)]
     index = build_index(frame(spark, rows, VECTORS, pivot=1), n_pivots=16, sample_size=300, segment_values=600)
@@ -49,6 +59,7 @@ def test_odd_vectors(spark):
     table = frame(spark, [*usable, (1, [3, 4]), (2, [0, 0]), (None, [9, 9]), (7, None), (8, [1, None])], VECTORS)
     assert_same_rows(search(build_index(table), table, skip_own_id=True), brute_force(usable, usable, 10, True))
     assert search(build_index(frame(spark, [], VECTORS)), table).collect() == []
+    assert search(build_index(table), frame(spark, [], VECTORS)).collect() == []
 
 
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
