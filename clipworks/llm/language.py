@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from clipworks.arrow import map_partitions, small_table, to_lists, to_matrix
 from clipworks.llm.scratch import Scratch, join_side, store
-from clipworks.llm.texts import Memo, byte_slices, cut_into_chunks, map_texts, sums_between, utf8_bytes, whole_text
+from clipworks.llm.texts import (
+    Chunks,
+    Memo,
+    byte_slices,
+    cut_into_chunks,
+    map_texts,
+    sums_between,
+    utf8_bytes,
+    whole_text,
+)
 
 UNDETERMINED = "und"
 # The cost of a feature in a language that lacks it, above that of the rarest feature of the model.
@@ -31,6 +40,10 @@ _WORD_LEVEL = 0
 # Gains and familiarity are whole numbers of this many parts, so that their sums are the same in any order.
 _UNIT = 1 << 24
 _VERDICT = "lang string, score double, n_words bigint"
+# How the figures of a feature add up. Two different texts have it if the hashes of its first and last differ.
+_FIGURES = {"n": "sum", "first_text": "min", "last_text": "max"}
+# A language's typical score is this quantile of its texts' scores, which holds even if most of them are junk.
+_TYPICAL = 0.9
 
 
 def _split_into_words(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -53,22 +66,36 @@ def _character_grams(words: pa.Array, n: int) -> tuple[pa.Array, np.ndarray]:
     return pa.LargeStringArray.from_buffers(len(firsts), pa.py_buffer(bounds), pa.py_buffer(copied)), owners[firsts]
 
 
-def _totals(language: pa.Array, level: int, features: pa.Array, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    table = pa.table({"lang": language, "feature": features.cast(pa.string()), "n": counts})
-    summed = table.group_by(["lang", "feature"], use_threads=False).aggregate([("n", "sum")])
-    levels = pa.repeat(pa.scalar(level, pa.int32()), len(summed))
-    yield from summed.rename_columns({"n_sum": "n"}).append_column("level", levels).to_batches()
+def _totals(level: int, features: pa.Array, figures: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Add up, for each ``lang`` and feature, the other columns of ``figures``."""
+    table = pa.Table.from_batches([figures.append_column("feature", features.cast(pa.string()))])
+    combined = [(name, how) for name, how in _FIGURES.items() if name in table.column_names]
+    summed = table.group_by(["lang", "feature"], use_threads=False).aggregate(combined)
+    summed = summed.rename_columns({f"{name}_{how}": name for name, how in combined})
+    yield from summed.append_column("level", pa.repeat(pa.scalar(level, pa.int32()), len(summed))).to_batches()
+
+
+def _witnesses(chunks: Chunks, text_hashes: np.ndarray) -> dict[str, np.ndarray]:
+    """For each distinct chunk, the least and the greatest hash of a text that has it."""
+    each_use = text_hashes.repeat(np.diff(chunks.bounds))
+    least, greatest = np.empty((2, len(chunks.distinct)), each_use.dtype)
+    least[chunks.codes] = greatest[chunks.codes] = each_use
+    np.minimum.at(least, chunks.codes, each_use)
+    np.maximum.at(greatest, chunks.codes, each_use)
+    return {"first_text": least, "last_text": greatest}
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for part in byte_slices(texts):
-                chunks = cut_into_chunks(texts[part])
+            rows = batch.filter(pc.equal(batch["lang"], language))
+            for part in byte_slices(rows["text"]):
+                chunks = cut_into_chunks(rows["text"][part])
                 words, owners = _split_into_words(chunks.distinct)
-                counts = np.bincount(chunks.codes)[owners]
-                yield from _totals(pa.repeat(language, len(words)), _WORD_LEVEL, words, counts)
+                figures = {"lang": pa.repeat(language, len(chunks.distinct)), "n": np.bincount(chunks.codes)}
+                if "text_hash" in rows.column_names:
+                    figures |= _witnesses(chunks, rows["text_hash"][part].to_numpy())
+                yield from _totals(_WORD_LEVEL, words, pa.record_batch(figures).take(owners))
 
 
 @dataclass
@@ -190,7 +217,8 @@ def _gains(counts: DataFrame, totals: list[dict], languages: list[str]) -> DataF
     gains = F.array(*(F.max(F.when(F.col("lang") == name, gain).otherwise(0)) for name in languages))
     features = counts.join(F.broadcast(sizes), ["lang", "level"]).groupBy("level", "feature")
     used = F.sum("n").alias("n"), F.count("*").alias("n_languages")
-    return features.agg(*used, gains.cast("array<bigint>").alias("gains"))
+    is_known = F.expr("min(first_text) < max(last_text)" if "first_text" in counts.columns else "true").alias("known")
+    return features.agg(*used, gains.cast("array<bigint>").alias("gains"), is_known).where("known").drop("known")
 
 
 def _most_frequent(table: DataFrame, max_features: int) -> DataFrame:
@@ -212,7 +240,11 @@ def _collect_levels(table: DataFrame) -> dict[int, _Level]:
 
 
 def fit_languages(
-    docs: DataFrame, max_gram: int = 5, max_features: int = 400_000, scratch: Scratch | None = None
+    docs: DataFrame,
+    max_gram: int = 5,
+    max_features: int = 400_000,
+    scratch: Scratch | None = None,
+    corroborated: bool = False,
 ) -> LanguageModel:
     """Count words and their character n-grams up to ``max_gram`` over all rows that have a ``lang``.
 
@@ -220,19 +252,26 @@ def fit_languages(
     only the cost. A larger model is stored as a table, which goes with ``scratch`` if that is given.
     Repeated rows count each time. A language without a single word is not learned, and with no
     labelled words at all the model knows no language.
+
+    A model that is to judge the very texts it learns from must be ``corroborated``. It then knows a
+    feature only if two different texts have it, so neither a text nor its copies can vouch for it.
     """
+    figures = list(_FIGURES) if corroborated else ["n"]
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in range(1, max_gram + 1):
                 grams, owners = _character_grams(batch["feature"], n)
-                yield from _totals(batch["lang"].take(owners), n, grams, batch["n"].to_numpy()[owners])
+                yield from _totals(n, grams, batch.select(["lang", *figures]).take(owners))
 
     def add_up(rows: DataFrame, count) -> DataFrame:
-        partial = map_partitions(rows, count, "lang string, feature string, n bigint, level int")
-        return partial.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n"))
+        schema = f"lang string, feature string, {', '.join(f'{name} bigint' for name in figures)}, level int"
+        totals = (F.call_function(_FIGURES[name], name).alias(name) for name in figures)
+        return map_partitions(rows, count, schema).groupBy("lang", "level", "feature").agg(*totals)
 
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text(docs.sparkSession))
+    if corroborated:
+        labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
     with Scratch() as counting:
         words = counting.store(add_up(labelled, _count_words))
         counts = words.union(counting.store(add_up(words, count_grams)))
@@ -242,7 +281,8 @@ def fit_languages(
         longest_gram = max((group["level"] for group in totals), default=0)
         table = _gains(counts, totals, languages)
         if sum(group["size"] for group in totals) <= max_features:
-            return LanguageModel(languages, _collect_levels(table), longest_gram)
+            no_features = _Level.of(pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, np.int64))
+            return LanguageModel(languages, {longest_gram: no_features} | _collect_levels(table), longest_gram)
         table = scratch.store(table) if scratch else store(table)
     return LanguageModel(languages, _collect_levels(_most_frequent(table, max_features)), longest_gram, table)
 
@@ -324,3 +364,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     own = (keyed["`" + name.replace("`", "``") + "`"] for name in keyed.columns)
     columns = (verdicts.language if name == "language" else column for name, column in zip(keyed.columns, own))
     return keyed.join(verdicts, keyed.language == verdicts.key, "left").select(*columns)
+
+
+def drop_unfamiliar(docs: DataFrame, enough: float = 0.6, margin: float = 0.3) -> DataFrame:
+    """Keep the texts that read like the other texts of some language, as learned from the labels in ``lang``.
+
+    No text is made familiar by its own words or those of its copies, so a label does not save junk or a
+    foreign script. A text stays if its score is ``enough``. It also stays within ``margin``, and one standard
+    error for its number of words, of the typical score of its label, or without a label that of its predicted
+    language. Where the texts of a language have too little in common to score well, their label is thus trusted.
+
+    Null texts and those without a letter go, and so does an unlabelled text of which nothing is known. If
+    no text has a label, all with a letter stay. Repeated rows share a verdict, other columns are kept
+    as they are, and an empty table stays empty.
+    """
+    with Scratch() as scratch:
+        model = fit_languages(docs, scratch=scratch, corroborated=True)
+        wrapped = docs.select(F.col("lang").cast("string"), "text", F.struct("*").alias("document"))
+        worded = identify_languages(wrapped, model).where("language.n_words > 0")
+    if not model.languages:
+        return worded.select("document.*")
+    scores = worded.where("lang IS NOT NULL").selectExpr("lang", "xxhash64(text)", "round(language.score, 2) AS score")
+    typical = dict(scores.distinct().groupBy("lang").agg(F.percentile("score", _TYPICAL)).collect())
+    by_language = F.map_from_arrays(F.lit(list(typical)), F.lit(list(typical.values())))
+    at_best = F.expr("language.score + try_divide(0.5, sqrt(language.n_words))")
+    is_typical = at_best >= F.element_at(by_language, F.coalesce("lang", "language.lang")) - margin
+    is_excused = is_typical & F.expr("lang IS NOT NULL OR language.score > 0")
+    return worded.where((F.col("language.score") >= enough) | is_excused).select("document.*")
