@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clipworks.arrow import small_table
+from clipworks.functions.digests import row_digest
 from clipworks.llm.scratch import store
 from clipworks.llm.tables import read_tokenizer
 from clipworks.llm.texts import Memo, cut_into_chunks, map_texts, pack_runs
@@ -127,7 +128,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     and a very common length is ranked by many tasks. Columns with the two new names are replaced.
     """
     kept = pieces.drop("sequence_id", "offset")
-    drawn = store(kept.select(F.struct("*").alias("piece"), "length", F.xxhash64("*").alias("draw")))
+    drawn = store(kept.select(F.struct("*").alias("piece"), "length", row_digest(kept).alias("draw")))
     in_range = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(drawn.groupBy(in_range).count().collect())
     if None in histogram:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clipworks.llm import backoff, decontamination, jaccard, language, licenses, packing, personal_data, sharding
 from clipworks.llm.conversation_reports import prefix_report, structure_report
-from clipworks.llm.scratch import Scratch
+from clipworks.llm.scratch import Scratch, store_alone
 from clipworks.llm.tables import read_documents, read_table
 from clipworks.llm.token_counts import count_tokens
 from clipworks.llm.toxicity import fit_toxicity, score_toxicity
@@ -112,12 +112,12 @@ def token_counts(
 
 def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 16, seed: int = 0) -> DataFrame:
     """Give every document a shard and a slot of a uniform shuffle in which shards are equal in rows."""
-    sharded = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), n_shards, seed)
-    text = F.coalesce("text", F.lit(""))
+    documents, text = read_table(spark, data_dir, "documents"), F.coalesce("text", F.lit(""))
     size, checksum = (F.octet_length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")
     # Only sharding by key can say where a row would go with one more shard.
     grown_shard = F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", size, checksum, F.lit("rows").alias("law"), "shard", "slot", grown_shard)
+    columns = "doc_id", size, checksum, F.lit("rows").alias("law"), "shard", "slot", grown_shard
+    return store_alone(spark, lambda: sharding.shuffle_into_shards(documents, n_shards, seed).select(*columns))
 
 
 def packing_plan(
@@ -125,8 +125,8 @@ def packing_plan(
 ) -> DataFrame:
     """Pack all documents into training sequences by best fit, and say where each piece goes."""
     pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer, capacity)
-    placed = packing.place_pieces(pieces, capacity)
-    return placed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    plan = store_alone(spark, lambda: packing.place_pieces(pieces, capacity).withColumn("ids", F.crc32("ids")))
+    return plan.withColumnRenamed("ids", "ids_crc32")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

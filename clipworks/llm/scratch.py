@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks import workspace
@@ -17,30 +19,47 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 # Packed rows hold megabytes, so the writer has to look at its buffer sizes from the first row on.
 _LAYOUT = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
+_tidying: ContextVar[Scratch | None] = ContextVar("tidying", default=None)
 
-def _write(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+
+def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     with preferring(rows.sparkSession, _RELEASE_SHUFFLES | (OPEN_WRITERS if partition_by else {})):
         rows.write.options(**_LAYOUT).parquet(location, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that outlives any executor, and free their shuffle files."""
-    return _write(rows, workspace.fresh_folder(rows.sparkSession, "corpus"))
+    """Compute ``rows`` once into a table that outlives any executor, and free their shuffle files.
+
+    The table stays, unless it is made within a ``tidy`` block.
+    """
+    if scratch := _tidying.get():
+        return scratch.store(rows)
+    return write_table(rows, workspace.fresh_folder(rows.sparkSession, "corpus"))
 
 
 class Scratch(workspace.Scratch):
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table that is needed only within the ``with`` block."""
-        return _write(rows, self.folder(rows.sparkSession), partition_by)
-
-    def supersede(self, rows: DataFrame) -> DataFrame:
-        """Store a table, and once it is complete remove all that this block stored before it."""
-        stored = self.store(rows)
-        while len(self._made) > 1:
-            system, path = self._made.pop(0)
-            system.delete(path, True)
-        return stored
+        return write_table(rows, self.folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def tidy() -> Iterator[None]:
+    """Remove, when the block ends, the tables on which the results of operators rest. Write those results within it."""
+    with Scratch() as scratch:
+        outside = _tidying.set(scratch)
+        try:
+            yield
+        finally:
+            _tidying.reset(outside)
+
+
+def store_alone(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``job``, and leave nothing else of it behind."""
+    location = scratch.folder(spark) if (scratch := _tidying.get()) else workspace.fresh_folder(spark, "corpus")
+    with tidy():
+        return write_table(job(), location)
 
 
 def join_side(stored: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -3,6 +3,9 @@
 In a uniformly random permutation, the numbers of rows that go from each input partition to each
 shard follow a multivariate hypergeometric law. Drawing that matrix first lets every partition deal
 out its own rows, with no global sort. Rows are handled by Spark's own functions only.
+
+If there are too many partitions and shards for one matrix, it is drawn for *groups* of neighbouring
+shards. A group is permuted like one large shard and then cut into its shards, which is just as uniform.
 """
 
 from __future__ import annotations
@@ -11,13 +14,14 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clipworks import storage
 from clipworks.functions.numbers import bisect
-from clipworks.llm.scratch import store
+from clipworks.llm.scratch import Scratch, store
 
-# Input partitions are merged, without a shuffle, until the broadcast matrix has no more entries than this.
+# Shards are grouped until the broadcast matrix has no more entries than this, or one for each partition.
 MATRIX_ENTRIES = 1 << 22
 # ``monotonically_increasing_id`` keeps the partition above this many bits, and the row's place in it below.
 _PLACE_BITS = 33
@@ -36,18 +40,38 @@ def draw_hypergeometric(generator: np.random.Generator, room: np.ndarray, n_draw
     return taken - np.sign(surplus) * np.bincount(pool.cumsum().searchsorted(corrected, "right"), minlength=len(room))
 
 
-def communication_matrix(partition_sizes: Sequence[int], n_shards: int, seed: int) -> np.ndarray:
-    """Rows to send from each partition to each shard. The first shards take one more if sizes do not divide."""
+def communication_matrix(partition_sizes: Sequence[int], n_shards: int, seed: int, group_size: int = 1) -> np.ndarray:
+    """Rows to send from each partition to each group. The first shards take one more if sizes do not divide."""
     generator = np.random.default_rng(seed)
     each, extra = divmod(sum(partition_sizes), n_shards)
-    room = each + (np.arange(n_shards) < extra)
-    matrix = np.zeros((len(partition_sizes), n_shards), np.int64)
+    first_shards = np.append(np.arange(0, n_shards, group_size), n_shards)
+    room = np.diff(first_shards * each + first_shards.clip(max=extra))
+    matrix = np.zeros((len(partition_sizes), len(room)), np.int64)
     for partition, size in enumerate(partition_sizes):
         matrix[partition] = draw_hypergeometric(generator, room, size)
         room -= matrix[partition]
     return matrix
 
 
+def _matrix_table(spark: SparkSession, sources: Sequence[int], matrix: np.ndarray) -> DataFrame:
+    """For each ``source`` partition, the ``bounds`` between the rows that it sends to one group and the next."""
+    rows = ({"source": source, "bounds": sent.cumsum().tolist()} for source, sent in zip(sources, matrix))
+    with Scratch() as scratch:
+        location = f"{scratch.folder(spark)}/matrix.json"
+        storage.write_bytes(location, (f"{json.dumps(row)}\n".encode() for row in rows))
+        return store(spark.read.json(location, "source bigint, bounds array<bigint>"))
+
+
+def _cut_groups(placed: DataFrame, n_rows: int, n_shards: int, group_size: int) -> DataFrame:
+    """Turn the ``shard`` and ``slot`` of a group into those of its shards, by way of the place among all rows."""
+    each, extra = divmod(n_rows, n_shards)
+    first_shard = f"bigint(shard) * {group_size}"
+    rows = placed.selectExpr("row", f"{first_shard} * {each} + least({first_shard}, {extra}) + slot AS place")
+    shard = f"IF(place < {extra * (each + 1)}, place div {each + 1}, (place - {extra}) div {max(each, 1)}) AS shard"
+    slot = f"place - shard * {each} - least(shard, {extra}) AS slot"
+    return rows.selectExpr("*", shard).selectExpr("row.*", "int(shard) AS shard", slot)
+
+
 def _permute_within_shards(dealt: DataFrame, lanes_per_shard: int, seed: int) -> DataFrame:
     """Exchange the rows and give them random slots. A shard is cut into lanes by its draws, one task for each."""
     drawn = dealt.withColumn("draw", F.xxhash64(F.lit(seed), "tag"))
@@ -66,23 +90,22 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int = 16, seed: int = 0) -> D
     stay empty. Columns with the two new names are replaced. The same seed and input partitions give
     the same result; the first permutation is stored, so a retried task cannot deal differently.
     """
-    if not 1 <= n_shards <= MATRIX_ENTRIES:
-        raise ValueError(f"n_shards must be from 1 to {MATRIX_ENTRIES}.")
+    if not 1 <= n_shards < 1 << 31:
+        raise ValueError("n_shards must be a positive 32-bit number.")
     spark = rows.sparkSession
-    wrapped = rows.drop("shard", "slot").select(F.struct("*").alias("row")).coalesce(MATRIX_ENTRIES // n_shards)
+    wrapped = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
     permuted = store(wrapped.sortWithinPartitions(F.rand(seed)).withColumn("tag", F.monotonically_increasing_id()))
     permuted = permuted.withColumn("source", F.shiftright("tag", _PLACE_BITS))
 
     sizes = dict(sorted(permuted.groupBy("source").count().collect()))
-    bounds = communication_matrix(list(sizes.values()), n_shards, seed).cumsum(axis=1).tolist()
-    literal = F.lit(json.dumps([{"source": source, "bounds": row} for source, row in zip(sizes, bounds)]))
-    matrix = spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(literal, "array<struct<source: bigint, bounds: array<bigint>>>"))
-    )
-    shard = bisect(F.col("bounds"), F.col("tag") % (1 << _PLACE_BITS), n_shards)
-    dealt = permuted.join(F.broadcast(matrix), "source").select("row", "tag", shard.alias("shard"))
+    group_size = -(-n_shards // max(MATRIX_ENTRIES // max(len(sizes), 1), 1))
+    matrix = communication_matrix(list(sizes.values()), n_shards, seed, group_size)
+    n_groups, bounds = matrix.shape[1], _matrix_table(spark, list(sizes), matrix)
+    group = bisect(F.col("bounds"), F.col("tag") % (1 << _PLACE_BITS), n_groups)
+    dealt = permuted.join(F.broadcast(bounds), "source").select("row", "tag", group.alias("shard"))
     n_lanes = max(len(sizes), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return _permute_within_shards(dealt, n_lanes // n_shards + 1, seed).select("row.*", "shard", "slot")
+    placed = _permute_within_shards(dealt, n_lanes // n_groups + 1, seed)
+    return _cut_groups(placed, sum(sizes.values()), n_shards, group_size)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -1,18 +1,30 @@
+import os
+import random
+import string
 from functools import partial
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from clipworks import workspace
 from clipworks.llm import language
-from clipworks.llm.scratch import Scratch, join_side, store
-from clipworks.workspace import fresh_folder
+from clipworks.llm.scratch import Scratch, join_side, store, store_alone
+from clipworks.llm.stages import run_stages
+from clipworks.sinks.versions import OutputFolder
 from tests.llm.corpora import ODD_ROWS, edited, frame
 from tests.support import executed_plan, local, read_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    """A shared folder that only this test writes to."""
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, sample_dir):
     words = np.array(" ".join(row["text"] for row in read_rows(sample_dir, "documents") if row["lang"] == "en").split())
     words = words[np.char.isalpha(words)]
@@ -23,7 +35,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, sample_dir)
     rows = [(i, text, "en", "web", len(text)) for i, text in enumerate(clean[:4] + planted)]
     rows[2] = (2, clean[2], None, None, None)
     rows += [(9, "かな カナ", None, None, None), (10, "qzkfj wmvxp zzyxw hjklq", None, None, None)]
-    rows += [(*row, "en", None, None) for row in ODD_ROWS]
+    rows += [(*row, f"language {ODD_ROWS.index(row)}", None, None) for row in ODD_ROWS]
     docs = frame(spark, rows, DOCUMENTS, language=1, spans=2, n_hit=3, document=4, length=5)
 
     columns, kept, gone = docs.columns, [row[0] for row in rows], []
@@ -51,17 +63,28 @@ def test_labelled_documents_stay_however_large_the_vocabulary(spark, sample_dir,
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(labelled)))
 
 
+@pytest.mark.parametrize("max_features", [24, 400_000])
+def test_a_label_saves_neither_junk_nor_its_copies_nor_a_foreign_text(spark, sample_dir, monkeypatch, max_features):
+    # The junk, the Russian text and the German without spaces are made up for the test.
+    draw, clean = random.Random(0), [(row["text"], row["lang"]) for row in read_rows(sample_dir, "documents")]
+    clean = [(text.replace(" ", "") if lang == "de" else text, lang) for text, lang in clean if len(text) > 100]
+    junk = ["".join(draw.choices(string.ascii_lowercase + " " * 5, k=600)) for _ in range(20)]
+    planted = [*junk, *junk[:1] * 3000, "Съешь же ещё этих мягких французских булок, да выпей чаю. " * 5]
+    rows = [(i, text, lang, None, None) for i, (text, lang) in enumerate([*clean, *((text, "en") for text in planted)])]
+    monkeypatch.setattr(language, "fit_languages", partial(language.fit_languages, max_features=max_features))
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, rows, DOCUMENTS), sample_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, sample_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, [], DOCUMENTS), sample_dir).collect() == []
 
 
-def test_the_sample_fills_its_sequences_and_leaves_no_texts_behind(spark, sample_dir):
-    shared = local(fresh_folder(spark, "unused")).parent
-    earlier = set(shared.glob("*/"))
-    sequences = corpus_pipeline.run(spark, sample_dir).collect()
-    left = {column for table in set(shared.glob("*/")) - earlier for column in spark.read.parquet(str(table)).columns}
-    assert "sequence_id" in left and not left & {"text", "feature", "passage", "places"}
+def test_the_sample_fills_its_sequences_and_leaves_nothing_else_behind(spark, sample_dir, shared, output):
+    sequences = corpus_pipeline.run(spark, sample_dir, output).collect()
+    assert shared.exists() and list(shared.glob("*/")) == []
+    assert OutputFolder(spark, output).table("sequences").count() == len(sequences)
     lengths = [len(row.ids) // 4 for row in sequences]
     assert max(lengths) == 4096 and np.mean(lengths) > 0.98 * 4096
     assert 0.75 < len({i for row in sequences for i in row.doc_ids}) / len(read_rows(sample_dir, "documents")) < 0.95
@@ -80,11 +103,29 @@ def test_a_scratch_block_removes_its_own_tables_only(spark):
     assert lasting.count() == 3
 
 
-def test_a_table_is_superseded_only_by_a_complete_one(spark):
-    with Scratch() as scratch:
-        first = scratch.supersede(spark.range(3))
-        files = first.inputFiles()
-        with pytest.raises(Exception, match="stopped"):
-            scratch.supersede(first.selectExpr("IF(id < 2, id, raise_error('stopped')) AS id"))
-        second = scratch.supersede(first.where("id > 0"))
-        assert second.count() == 2 and not any(local(file).exists() for file in files)
+def test_a_job_that_is_stored_alone_leaves_one_table(spark, shared):
+    result = store_alone(spark, lambda: store_alone(spark, lambda: store(spark.range(3))).where("id > 0"))
+    assert result.count() == 2 and len(list(shared.glob("*/"))) == 1
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_table_unless_its_input_changed(spark, tmp_path, output):
+    def run(stopping_at=None):
+        def stage(name, _, docs, __):
+            started.append(name)
+            text = f"IF(doc_id = 2 AND {name == stopping_at}, raise_error('stopped'), text || '{name}') AS text"
+            return docs.selectExpr("doc_id", text)
+
+        started.clear()
+        stages = [(name, partial(stage, name)) for name in "abc"]
+        return sorted(row.text for row in run_stages(spark, stages, str(tmp_path), ["documents"], output).collect())
+
+    started, expected = [], ["one abc", "two abc"]
+    frame(spark, [(1, "one "), (2, "two ")], partitions=1).write.parquet(f"{tmp_path}/documents.parquet")
+    for stopping_at in "bc":
+        pytest.raises(Exception, run, stopping_at).match("stopped")
+    assert started == ["b", "c"]
+    assert (run(), started) == (expected, ["c"])
+    pytest.raises(Exception, run, "c").match("stopped")
+    assert started == ["a", "b", "c"]
+    os.utime(next(tmp_path.glob("documents.parquet/*.parquet")), (0, 0))
+    assert (run(), started) == (expected, ["a", "b", "c"])
