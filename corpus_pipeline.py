@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks.llm import decontamination, jaccard, language, packing, personal_data
-from clipworks.llm.scratch import Scratch, store
-from clipworks.llm.tables import read_documents, read_table
+from clipworks.llm.stages import run_stages
+from clipworks.llm.tables import read_table
 
-MIN_LANGUAGE_SCORE = 0.5
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 
@@ -26,14 +25,11 @@ def _with_whole_row(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are not clearly in one of them.
 
+    A text is judged by what other texts say, so junk and foreign scripts go even if they have a label.
     Null texts and texts without a letter go. A missing label is no reason to go; if no document has
     one, there is nothing to learn and every text with a letter stays.
     """
-    with Scratch() as scratch:
-        model = language.fit_languages(docs, scratch=scratch)
-        identified = language.identify_languages(_with_whole_row(docs), model)
-    needed = MIN_LANGUAGE_SCORE if model.languages else 0
-    return identified.where(f"language.n_words > 0 AND language.score >= {needed}").select("document.*")
+    return language.drop_unfamiliar(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with marks such as ``<EMAIL>`` and measure ``n_chars`` anew. No document goes.
 
+    Whatever has the shape of an address, card or phone number is masked, even a version like 1.2.3.4.
     A null text stays null and has a null ``n_chars``. Repeated rows and rows without an id are masked like any other.
     """
     return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -79,13 +76,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a corpus folder, with a Parquet table between any two.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a corpus folder, and publish the table ``sequences`` in ``output``.
 
-    Each of those tables is removed once the next is complete, so at most two copies of the texts exist at a time.
+    A Parquet table lies between any two stages and is removed once the next is complete. After a stop,
+    a run with the same ``output`` and unchanged input goes on after the last finished stage.
     """
-    docs = read_documents(spark, sf_dir)
-    with Scratch() as scratch:
-        for _, stage in STAGES[:-1]:
-            docs = scratch.supersede(stage(spark, docs, sf_dir))
-        return store(STAGES[-1][1](spark, docs, sf_dir))
+    return run_stages(spark, STAGES, sf_dir, ["documents", "benchmark"], output, "sequences")
