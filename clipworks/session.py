@@ -88,6 +88,24 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], None]]:
+    """Gives a function that starts an action beside the caller's own work, once the action before it has finished.
+
+    An action's error is raised when the next one is due, or at the end of the block, which always waits for the last.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        last = pool.submit(lambda: None)
+
+        def start(action: Callable[[], Any]) -> None:
+            nonlocal last
+            last.result()
+            last = pool.submit(inheritable_thread_target(spark)(action))
+
+        yield start
+        last.result()
+
+
 @lru_cache(maxsize=1)
 def _freeze_imports(n_modules: int) -> None:
     gc.unfreeze()
