@@ -131,6 +131,18 @@ def test_an_lstm_that_forgets_never_needs_one_task_for_a_long_video(spark, awkwa
     assert_same_rows(sequences.summarize(gathered, "lstm", w), [("long0", 3000, naive.recurrent(w, vectors))])
 
 
+def test_a_chain_that_stays_open_is_run_in_legs_of_a_few_pieces(spark, awkward_dir, tmp_path, monkeypatch):
+    random = np.random.default_rng(0)
+    videos = {f"video{n}": random.normal(size=(n, 128)).astype(np.float32) for n in (1, 5, 14)}
+    rows = [(video_id, 3 * t, vector) for video_id, x in videos.items() for t, vector in enumerate(x)]
+    features = Collection(spark, write_collection(tmp_path, frame_features=rows))["frame_features"]
+    monkeypatch.setattr(recurrence, "_MAX_PASSES", 1)
+    monkeypatch.setattr(recurrence, "_PIECES_PER_LEG", 5)
+    w, gathered = naive.weights(awkward_dir), sequences.gather(features, piece_slots=2)
+    expected = [(video_id, len(x), naive.recurrent(w, x)) for video_id, x in videos.items()]
+    assert_same_rows(sequences.summarize(gathered, "lstm", w), expected)
+
+
 def test_comparing_heads(spark, data_dir):
     w, found, scored = naive.weights(data_dir), naive.sequences(data_dir), defaultdict(list)
     for entry in read_rows(data_dir, "clip_index"):
