@@ -1,6 +1,6 @@
 """Listing the files below a folder with many tasks, even if they all lie side by side.
 
-An object store lists names in order, a page at a time, from any name on. A task takes a bounded number
+Object stores and HDFS list names in order, a page at a time, from any name on. A task takes a bounded number
 from its range of names and cuts the rest into ranges for the next round, guided by the names that it saw.
 A mounted folder has no order. Its names are streamed by one task, and many tasks then ask for sizes and times.
 
@@ -9,11 +9,18 @@ No file is opened. Spark's own binary file source would leave out empty files, w
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial, reduce
+from http import HTTPStatus
 from importlib.util import find_spec
-from itertools import islice, pairwise, takewhile
+from itertools import accumulate, islice, pairwise, takewhile
+from urllib.error import HTTPError
+from urllib.parse import quote, urlencode
+from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,17 +35,24 @@ from clipworks.workspace import Scratch, materialize
 Lister = Callable[[str, str], Iterator[Entry]]
 
 NAMES_PER_TASK = 20_000
+WEBHDFS_SETTING = "spark.clipworks.webhdfs.address"
 
+_TIMEOUT_SECONDS = 120
 # A row is a file, or without a name a range that is still to be listed.
 _FOUND = "folder string, after string, upto string, name string, length bigint, modified_at timestamp"
 _FILE = "file_name string, length bigint, modified_at timestamp, location string"
 
 
+def _bucket_and_prefix(folder: str) -> tuple[str, str]:
+    bucket, _, prefix = f"{folder.partition('://')[2].rstrip('/')}/".partition("/")
+    return bucket, prefix
+
+
 def list_s3(folder: str, after: str) -> Iterator[Entry]:
     """The lister for S3, which needs the optional package ``boto3``."""
     import boto3
 
-    bucket, _, prefix = f"{folder.partition('://')[2].rstrip('/')}/".partition("/")
+    bucket, prefix = _bucket_and_prefix(folder)
     pages = boto3.client("s3").get_paginator("list_objects_v2")
     for page in pages.paginate(Bucket=bucket, Prefix=prefix, Delimiter="/", StartAfter=prefix + after):
         files = [Entry(x["Key"][len(prefix) :], x["Size"], x["LastModified"]) for x in page.get("Contents", [])]
@@ -46,6 +60,76 @@ def list_s3(folder: str, after: str) -> Iterator[Entry]:
         yield from sorted(entry for entry in files + folders if entry.name > after)
 
 
+def list_gcs(folder: str, after: str) -> Iterator[Entry]:
+    """The lister for Google Cloud Storage, which needs the optional package ``google-cloud-storage``."""
+    from google.cloud.storage import Client
+
+    bucket, prefix = _bucket_and_prefix(folder)
+    for page in Client().list_blobs(bucket, prefix=prefix, delimiter="/", start_offset=prefix + after).pages:
+        files = [Entry(blob.name[len(prefix) :], blob.size, blob.updated) for blob in page]
+        folders = [Entry(name[len(prefix) :]) for name in page.prefixes]
+        yield from sorted(entry for entry in files + folders if entry.name > after)
+
+
+@dataclass(frozen=True)
+class WebHdfs:
+    """The lister for HDFS without Kerberos. ``address`` is the name node's, such as ``http://namenode:9870``."""
+
+    address: str
+    user: str
+
+    def _ask(self, path: str, **query: str) -> dict:
+        url = f"{self.address}/webhdfs/v1/{quote(path)}?{urlencode(query | {'user.name': self.user})}"
+        try:
+            with urlopen(url, timeout=_TIMEOUT_SECONDS) as reply:
+                return json.load(reply)
+        except HTTPError as error:
+            if error.code != HTTPStatus.NOT_FOUND or b"FileNotFoundException" not in error.read():
+                raise
+            return {}
+
+    def _is_folder(self, path: str) -> bool:
+        return self._ask(path, op="GETFILESTATUS").get("FileStatus", {}).get("type") == "DIRECTORY"
+
+    def _statuses(self, path: str, after: str) -> Iterator[dict]:
+        while page := self._ask(path, op="LISTSTATUS_BATCH", startAfter=after).get("DirectoryListing"):
+            yield from (statuses := page["partialListing"]["FileStatuses"]["FileStatus"])
+            if not page["remainingEntries"]:
+                return
+            after = statuses[-1]["pathSuffix"]
+
+    def __call__(self, folder: str, after: str) -> Iterator[Entry]:
+        """HDFS lists a folder ``a`` before ``a.mp4``, but ``a/`` sorts after it. So folders wait for their turn."""
+        _, path = _bucket_and_prefix(folder)
+        passed = (after[:n] for n in range(1, len(after.rstrip("/")) + 1) if after[:n] + "/" > after)
+        waiting = [Entry(f"{name}/") for name in passed if name not in (".", "..") and self._is_folder(path + name)]
+        for status in self._statuses(path, after):
+            name = status["pathSuffix"]
+            while waiting and waiting[-1].name < name:
+                yield waiting.pop()
+            if status["type"] == "DIRECTORY":
+                waiting.append(Entry(f"{name}/"))
+            else:
+                yield Entry(name, status["length"], datetime.fromtimestamp(status["modificationTime"] / 1000, UTC))
+        yield from reversed(waiting)
+
+
+def _is_installed(module: str) -> bool:
+    return all(map(find_spec, accumulate(module.split("."), "{}.{}".format)))
+
+
+def choose_lister(spark: SparkSession, folder: str) -> Lister | None:
+    """The lister for the store of a qualified ``folder``, if its package is installed or its address is set."""
+    scheme = folder.partition(":")[0]
+    if scheme in ("s3", "s3a", "s3n") and _is_installed("boto3"):
+        return list_s3
+    if scheme == "gs" and _is_installed("google.cloud.storage"):
+        return list_gcs
+    if scheme == "hdfs" and (address := spark.conf.get(WEBHDFS_SETTING, None)):
+        return WebHdfs(address, spark.sparkContext.sparkUser())
+    return None
+
+
 def split_rest(seen: list[str], upto: str | None) -> list[tuple[str, str | None]]:
     """Cut the names after the last one ``seen``, as far as ``upto``, into ranges of (after, up to and with).
 
@@ -90,12 +174,11 @@ def list_files(
 ) -> DataFrame:
     """A stored table of ``file_name, length, modified_at, location`` for the files whose names end in ``suffix``.
 
-    S3 is listed by ranges if ``boto3`` is installed, and so is any store for which a ``lister`` is given.
+    A store is listed by ranges if a ``lister`` is given or ``choose_lister`` has one.
     For other stores that are not mounted, Arrow fetches each folder's list at once.
     """
     folder, cores = storage.qualify(spark, folder), spark.sparkContext.defaultParallelism
-    if lister is None and folder.startswith(("s3:", "s3a:", "s3n:")) and find_spec("boto3"):
-        lister = list_s3
+    lister = lister or choose_lister(spark, folder)
     waiting, n_waiting, rounds, n_files = small_table(spark, [{"folder": folder}], _FOUND), 1, [], 0
     with Scratch() as scratch:
         while n_waiting:
