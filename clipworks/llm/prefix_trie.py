@@ -28,6 +28,7 @@ from clipworks.llm.texts import utf8_bytes
 from clipworks.operators.joins import lookup
 
 _DIGEST_BYTES = 16
+_RANKS_AT_ONCE = 4096
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_chars")
 _FRAGMENT = (
     "name binary, parent_name binary, is_node boolean, depth bigint, conv_id bigint, parent_conv_id bigint, "
@@ -218,15 +219,41 @@ class PrefixTrie:
 
     ``ends`` lists the ``conv_ids`` that end at a node in ascending order, in bounded runs by ``part``.
     A run marked ``whole`` is its node's only one.
+
+    ``intervals`` gives each node's members as the ``n_convs`` ranks from its ``first_rank`` on, and
+    ``order`` names the ``member`` at each ``rank``.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    intervals: DataFrame
+    order: DataFrame
+
+    def members(self, min_convs: int = 1) -> DataFrame:
+        """``conv_id, depth, n_convs, member`` for the nodes with at least ``min_convs`` members.
+
+        Intervals are cut into runs before they are spelled out, so a popular prefix is shared among tasks.
+        """
+        large, last = self.intervals.where(F.col("n_convs") >= min_convs), "first_rank + n_convs - 1"
+        runs = large.selectExpr("*", f"explode(sequence(first_rank, {last}, {_RANKS_AT_ONCE})) AS start")
+        dealt = runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "start", "depth")
+        ranks = dealt.selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_AT_ONCE - 1}, {last}))) AS rank")
+        return ranks.join(self.order, "rank").select("conv_id", "depth", "n_convs", "member")
+
+    def deepest_shared(self, min_convs: int = 2) -> DataFrame:
+        """For each ``member`` the deepest node that has at least ``min_convs``. It may be the root.
+
+        Conversations that are batched by this node compute its turns once. With fewer than
+        ``min_convs`` conversations in all there are no rows.
+        """
+        deepest = self.members(min_convs).groupBy("member").agg(F.expr("max(struct(depth, conv_id, n_convs)) AS node"))
+        return deepest.select("member", "node.conv_id", "node.depth", "node.n_convs")
 
 
-def _unite(fragments: DataFrame) -> PrefixTrie:
+def _unite(fragments: DataFrame, order: DataFrame) -> PrefixTrie:
     alike = ("parent_name", "is_node", "depth", "n_chars")
-    figures = [F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in _SUMS)]
+    figures = [F.min(name).alias(name) for name in ("conv_id", "first_rank")]
+    figures += [F.sum(name).alias(name) for name in _SUMS]
     inner, crossing = fragments.where("name IS NULL"), fragments.where("name IS NOT NULL")
     united = crossing.groupBy("name", *alike).agg(*figures)
     parents = united.selectExpr("name AS parent_name", "conv_id AS parent_conv_id")
@@ -236,7 +263,9 @@ def _unite(fragments: DataFrame) -> PrefixTrie:
     nodes = settled.where("is_node").select(*columns).union(adopted.where("is_node").select(*columns))
     runs = inner.unionByName(lookup(crossing.drop("conv_id"), united.select("name", "conv_id"), "name"))
     ends = runs.selectExpr("conv_id", "depth", "first_rank AS part", "name IS NULL AS whole", "ends AS conv_ids")
-    return PrefixTrie(nodes, ends.where("size(conv_ids) > 0"))
+    spans = inner.select(united.columns).union(united).where("is_node")
+    intervals = spans.select("conv_id", "depth", "first_rank", "n_convs")
+    return PrefixTrie(nodes, ends.where("size(conv_ids) > 0"), intervals, order)
 
 
 def build_trie(
@@ -261,8 +290,9 @@ def build_trie(
     digests = plain_turns(turns).selectExpr("conv_id", "turn", digest, "length(text) AS size")
     entries = _entries(cut_into_pieces(digests, scratch, piece_turns).numbered(), conv_ids, band_turns)
     ranked, has_bands = _ranked(entries, scratch)
+    order = ranked.selectExpr("rank", "conv_id AS member")
     if has_bands:
         ranked = _with_deeper_bands(ranked, band_turns, block_size)
     else:
         ranked = ranked.selectExpr("*", "0L AS leaves_below", "0L AS saved_below")
-    return _unite(scratch.store(_by_block(ranked, block_size, partial(_fragments, band_turns), _FRAGMENT)))
+    return _unite(scratch.store(_by_block(ranked, block_size, partial(_fragments, band_turns), _FRAGMENT)), order)
