@@ -18,6 +18,9 @@ from clipworks import storage
 from clipworks.session import OPEN_WRITERS, preferring
 from clipworks.sinks.parquet import parquet_options
 
+# Left to itself, Spark reads by bucket only below a join or an aggregation.
+SCAN_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 _NOTE = "_buckets.json"
 _MARK = "n_buckets"
 _PARTITIONS_FROM_FOLDERS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
@@ -56,6 +59,19 @@ def write_bucketed(rows: DataFrame, path: str, buckets: Buckets, partition_by: S
     return read_media(spark, path, rows.schema.toNullable().toDDL())
 
 
+def read_bucketed(
+    spark: SparkSession, pattern: str, schema: str, buckets: Buckets, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """One scan of all tables that match a glob ``pattern``. They must have been written with these ``buckets``."""
+    folders = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    layout = f"{folders} CLUSTERED BY ({buckets.key}) INTO {buckets.count} BUCKETS"
+    location = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    options = f"path '{location}', ignoreInvalidPartitionPaths true"
+    with _catalog_entry(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} OPTIONS ({options})")
+        return spark.table(name).withMetadata(buckets.key, {_MARK: buckets.count})
+
+
 def read_media(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, as a bucketed one if it was written so."""
     system, note = storage.hadoop_path(spark, f"{path}/{_NOTE}")
@@ -63,11 +79,7 @@ def read_media(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     path = storage.qualify(spark, path)
     key, count, folders = json.loads(storage.read_bytes(f"{path}/{_NOTE}")).values()
-    layout = f"PARTITIONED BY ({', '.join(folders)}) " * bool(folders) + f"CLUSTERED BY ({key}) INTO {count} BUCKETS"
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
-    with _catalog_entry(spark) as name:
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} OPTIONS (path '{location}')")
-        return spark.table(name).withMetadata(key, {_MARK: count})
+    return read_bucketed(spark, path, schema, Buckets(key, count), folders)
 
 
 def bucket_count(rows: DataFrame, key: str) -> int | None:

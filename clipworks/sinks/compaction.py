@@ -2,6 +2,7 @@
 
 The merged rows are published as one more version, which names the versions that still count beside
 it. Publishing is a single step and nothing is deleted, so a stop at any moment loses and doubles no row.
+A bucketed table is merged bucket by bucket, and so stays one.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from clipworks.session import preferring
+from clipworks.sinks.buckets import SCAN_BY_BUCKET
 from clipworks.sinks.versions import Extent, OutputFolder, Version
 
 FILE_BYTES = 128 << 20
@@ -25,9 +28,11 @@ def _merge(folder: OutputFolder, latest: Version, extents: list[Extent], merged:
     """Rewrite the rows of the ``merged`` extents without a shuffle, leaving out those that were retracted."""
     rows = latest.read(latest.adds, [extent.number for extent in merged])
     n_tasks = max(1, math.ceil(sum(extent.n_bytes for extent in merged) / size))
-    with folder.new_version(adds=latest.adds) as version:
+    buckets = latest.buckets.get(latest.adds)
+    dealt = buckets.deal(rows) if buckets else rows.coalesce(n_tasks)
+    with preferring(folder.spark, SCAN_BY_BUCKET), folder.new_version(adds=latest.adds) as version:
         version.stand_in_for(latest, sorted(set(extents) - set(merged)))
-        version.save(latest.adds, rows.coalesce(n_tasks), partition_by=latest.partitions[latest.adds])
+        version.save(latest.adds, dealt, partition_by=latest.partitions[latest.adds], buckets=buckets)
     return version
 
 

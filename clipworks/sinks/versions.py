@@ -4,7 +4,8 @@ Every run of a job writes into a new numbered subfolder and ends by writing ``su
 Readers take the highest number that has a summary. So they see the old result until the new one
 is complete, a stopped run is never mistaken for a finished one, and no stale file can leak into a
 result. A version may also *add* to a table. Its summary then names the earlier versions whose rows still
-count, and it may *retract* some of those rows by key. Old versions are left to the owner's retention policy.
+count, and it may *retract* some of those rows by key. A bucketed table stays bucketed as it grows. Old
+versions are left to the owner's retention policy, which ``OutputFolder.unneeded`` tells what may go.
 
 One job at a time may write to a folder.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from clipworks import storage
 from clipworks.functions.digests import row_digest
-from clipworks.sinks.buckets import Buckets, read_media, write_bucketed
+from clipworks.sinks.buckets import Buckets, read_bucketed, read_media, write_bucketed
 from clipworks.sinks.parquet import write_parquet
 from clipworks.workspace import fresh_folder
 
@@ -82,6 +84,7 @@ class Version:
     report: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict, repr=False)
     partitions: dict[str, list[str]] = field(default_factory=dict, repr=False)
+    buckets: dict[str, Buckets] = field(default_factory=dict, repr=False)
     adds: str | None = None
     earlier: list[Extent] = field(default_factory=list, repr=False)
     retractions: Retractions | None = None
@@ -101,11 +104,18 @@ class Version:
             return read_media(self.spark, self.path(name), self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
 
+    def _scan(self, name: str, numbers: Iterable[int]) -> DataFrame:
+        folders = [self._sibling(number) for number in numbers]
+        if name not in self.buckets:
+            reader = self.spark.read.schema(self.schemas[name]).option("ignoreInvalidPartitionPaths", True)
+            return reader.parquet(*(f"{folder}/{name}" for folder in folders))
+        pattern = f"{posixpath.dirname(self.folder)}/{{{','.join(map(posixpath.basename, folders))}}}/{name}"
+        return read_bucketed(self.spark, pattern, self.schemas[name], self.buckets[name], self.partitions[name])
+
     def read(self, name: str, numbers: Iterable[int], *, numbered: bool = False) -> DataFrame:
         """One scan of the rows that some versions hold and that are not retracted, if asked with their ``_version``."""
-        reader = self.spark.read.schema(self.schemas[name]).option("ignoreInvalidPartitionPaths", True)
         number = F.regexp_extract("_metadata.file_path", f".*/v([0-9]+)/{name}/", 1).cast("int")
-        rows = reader.parquet(*(f"{self._sibling(n)}/{name}" for n in numbers)).withColumn("_version", number)
+        rows = self._scan(name, numbers).withColumn("_version", number)
         if self.retractions:
             gone = self._retracted().toDF("_key", "_before")
             is_gone = F.expr(f"`{self.retractions.key}` = _key AND _version < _before")
@@ -127,13 +137,17 @@ class Version:
     ) -> DataFrame:
         """Write a table and return these rows as read from storage.
 
-        ``figures`` are aggregates for the report. They are gathered during the write.
+        ``figures`` are aggregates for the report. They are gathered during the write. Rows that add to
+        a table have to come in the buckets that it has, if any.
         """
+        if name == self.adds and self.earlier and buckets != self.buckets.get(name):
+            raise ValueError(f"The table {name} has the buckets {self.buckets.get(name)}, not {buckets}.")
         if figures:
             observation = Observation()
             rows = rows.observe(observation, *(figure.alias(key) for key, figure in figures.items()))
         if buckets:
             stored = write_bucketed(rows, self.path(name), buckets, partition_by)
+            self.buckets[name] = buckets
         else:
             stored = write_parquet(rows, self.path(name), partition_by)
         if figures:
@@ -196,6 +210,7 @@ class OutputFolder:
                     raise ValueError(f"{version.folder} does not say which versions it adds to. Use a new folder.")
                 version.adds, version.stands_for = summary.get("adds") or None, summary.get("stands_for")
                 version.partitions = summary.get("partitions", {})
+                version.buckets = {name: Buckets(*noted) for name, noted in summary.get("buckets", {}).items()}
                 version.earlier = [Extent(*extent) for extent in summary.get("earlier", [])]
                 version.retractions = summary.get("retractions") and Retractions(*summary["retractions"])
                 yield version
@@ -210,6 +225,21 @@ class OutputFolder:
             raise FileNotFoundError(f"No job has published {name} in {self.folder}.")
         return latest.table(name)
 
+    def unneeded(self) -> Iterator[str]:
+        """The folders that the current result does not rest on, for the owner to remove once no job reads them.
+
+        They are whole earlier versions, and the rows that were compacted away in versions still needed otherwise.
+        """
+        if (latest := self.latest()) is None:
+            return
+        with_rows = {extent.number for extent in latest.earlier}
+        with_others = {latest.stands_for, latest.retractions and latest.retractions.number}
+        for version in (self._version(n) for n in self._numbers() if n < latest.number and n not in with_rows):
+            if version.number not in with_others:
+                yield version.folder
+            elif storage.exists(version.path(latest.adds)):
+                yield version.path(latest.adds)
+
     @contextmanager
     def new_version(self, *, resume: bool = False, adds: str | None = None) -> Iterator[Version]:
         """An empty version, published if the block ends without an error.
@@ -223,8 +253,9 @@ class OutputFolder:
         version.adds = adds
         if adds and (latest := self.latest()) and adds in latest.schemas:
             version.earlier, version.retractions = latest.extents(adds), latest.retractions
+            version.buckets = {name: buckets for name, buckets in latest.buckets.items() if name == adds}
         yield version
-        layout = "partitions", "adds", "earlier", "retractions", "stands_for"
+        layout = "partitions", "buckets", "adds", "earlier", "retractions", "stands_for"
         summary = {"report": version.report, "tables": version.schemas, **{x: getattr(version, x) for x in layout}}
         storage.write_bytes(f"{version.folder}/{_SUMMARY}", json.dumps(summary, indent=2).encode())
         logger.info("Published %s: %s", version.folder, version.report)

@@ -1,6 +1,7 @@
 """Tables that add up stay quick to read, and keep every row exactly once."""
 
 import os
+import shutil
 from unittest import mock
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from clipworks import storage
 from clipworks.sinks import versions
+from clipworks.sinks.buckets import Buckets
 from clipworks.sinks.compaction import compact, keep_compact
 from clipworks.sinks.versions import OutputFolder
 from clipworks.streaming.tables import ComputedTable
@@ -88,6 +90,47 @@ def test_retracted_rows_are_hidden_without_a_shuffle_and_at_last_dropped(spark,
     assert_same_rows(latest.table("notes"), [(b"third",)])
 
 
+def test_a_bucketed_table_is_compacted_bucket_by_bucket_without_a_shuffle(spark, folder):
+    buckets, context = Buckets("key", 3), spark.sparkContext
+    for first in (0, 15, 30):
+        rows = spark.range(first, first + 20).selectExpr("id AS key", f"binary('{first}') AS data", "'a' AS part")
+        with folder.new_version(adds="rows") as version:
+            version.save("rows", buckets.deal(rows), partition_by=["part"], buckets=buckets)
+            version.retract(rows.select("key"))
+    context.setLocalProperty("spark.jobGroup.id", "compacting")
+    compacted = compact(folder).table("rows")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(compacted, [(key, b"%d" % min(key - key % 15, 30), "a") for key in range(50)])
+    assert len(compacted.inputFiles()) == 3 and "Exchange" not in executed_plan(compacted.groupBy("key").count())
+    tracker = context.statusTracker()
+    assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("compacting")} == {1}
+    with pytest.raises(ValueError, match="has the buckets"), folder.new_version(adds="rows") as version:
+        version.save("rows", rows, partition_by=["part"])
+
+
+def test_the_result_is_whole_without_the_unneeded_folders(spark, folder, tmp_path):
+    assert list(folder.unneeded()) == []
+    commit(folder, [0, 2], os.urandom(1 << 20))
+    commit(folder, [1])
+    with folder.new_version(adds="rows") as version:
+        rows = spark.sql("SELECT 3L AS key, binary('') AS data, 'a' AS part")
+        version.save("rows", rows, partition_by=["part"])
+        version.save("notes", rows.select("key"))
+        version.retract(spark.sql("SELECT 2L AS key"))
+    compact(folder, file_bytes=1 << 20)
+    local(f"{folder.folder}/v000005/unfinished").mkdir(parents=True)
+    unneeded = [local(path) for path in folder.unneeded()]
+    assert unneeded == [local(folder.folder) / name for name in ("v000002", "v000003/rows")]
+
+    def left_out(parent, names):
+        return [name for name in names if local(f"{parent}/{name}") in unneeded]
+
+    rest = OutputFolder(spark, str(shutil.copytree(local(folder.folder), tmp_path / "rest", ignore=left_out)))
+    assert_same_rows(rest.table("rows").select("key"), zip([0, 1, 3]))
+    assert_same_rows(rest.table("notes"), [(3,)])
+    assert list(rest.unneeded()) == []
+
+
 def test_a_stream_compacts_its_own_output(spark, tmp_path, folder):
     (arrivals := tmp_path / "arrivals").mkdir()
     for first, end in ((0, 8), (8, 10)):
