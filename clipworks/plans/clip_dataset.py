@@ -37,11 +37,14 @@ _MANIFEST = ", ".join(f"{name} {'int' if name == 'class_id' else 'string'}" for
 def save_clips(
     version: Version, requests: DataFrame, videos: DataFrame, clip_format: ClipFormat, n_buckets: int = 0
 ) -> DataFrame:
-    """Save the table ``clips``. Videos go to their clips' buckets before they are decoded, so no pixel is shuffled."""
+    """Save the table ``clips``. Videos go to their clips' buckets before they are decoded, so no pixel is shuffled.
+
+    Clips that add to bucketed ones take their buckets.
+    """
     requested = attach_media(requests, video_columns(videos), "video_id")
     if "address" in requested.columns:
         requested = fetch(materialize(requested))
-    buckets = Buckets("tensor_path", n_buckets) if n_buckets else None
+    buckets = Buckets("tensor_path", n_buckets) if n_buckets else version.buckets.get("clips")
     prepared = clip_operators.prepare_clips(buckets.deal(requested) if buckets else requested, clip_format)
     figures = {"n_with_file": F.count("*"), **tally("status", STATUSES)}
     return version.save("clips", prepared, figures, CLIP_FOLDERS, buckets)
@@ -53,6 +56,19 @@ def save_ledger(version: Version, outcomes: DataFrame, clip_format: ClipFormat)
     return clip_entries(version.save("ledger", outcomes.select(StructType.fromDDL(LEDGER).names)))
 
 
+def clip_origins(dataset: Version) -> DataFrame | None:
+    """For each video an ``origin``, which changes with all that shapes its clip but not with its label or subset.
+
+    It is null for a file without a time. A dataset without a ledger gives None.
+    """
+    if "ledger" not in dataset.schemas:
+        return None
+    frames, clip_format = F.slice("action", 2, 2), F.lit(list(dataset.report["clip_format"].values()))
+    recipe = F.struct("stamp", frames.alias("frames"), "bbox", clip_format.alias("format"), "checksum")
+    origin = F.when(F.col("stamp").isNotNull(), F.to_json(recipe))
+    return dataset.table("ledger").select("video_id", origin.alias("origin"))
+
+
 def _prepare_index(
     version: Version, index: DataFrame, annotations: DataFrame, videos: DataFrame, form: ClipFormat, n_buckets: int
 ) -> DataFrame:

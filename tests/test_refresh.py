@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clipworks.operators.clips import ClipFormat
-from clipworks.operators.index import last_boxes
+from clipworks.operators.clips import ClipFormat, as_clip_table
+from clipworks.operators.index import clip_entries, last_boxes
 from clipworks.plans import refresh
-from clipworks.queries import clips
+from clipworks.queries import clips, models
 from clipworks.queries.sql import statements
+from clipworks.sinks.compaction import compact
 from clipworks.sinks.versions import OutputFolder, fingerprint
 from clipworks.sources.ledger import fetch, file_ledger, locate
 from clipworks.sources.media import scan_folder
@@ -22,6 +23,7 @@ from clipworks.sources.tables import Collection
 from tests import naive
 from tests.made_up import at, awkward_tables, instance, noise_frames, video_file
 from tests.support import LAYOUTS, assert_same_rows, csv_rows, local, read_rows, run_sql, write_collection, write_rows
+from tests.test_scaling import assert_joined_in_place
 
 
 def take(seed):
@@ -152,6 +154,19 @@ def test_only_what_changed_is_read_and_the_result_equals_a_fresh_run(spark, deli
     assert set(local(output).rglob("*")) == written
 
 
+def test_bucketed_clips_stay_where_they_lie_after_a_refresh_and_a_compaction(spark, delivered_dir, tmp_path, output):
+    applied, _ = with_deliveries_applied(delivered_dir, tmp_path / "applied")
+    expected = [(e["video_id"], n and naive.checksum(clip)) for e, _, n, clip in naive.clips(applied)]
+    clips.index_to_dataset(spark, delivered_dir, output, n_buckets=3)
+    clips.refresh_dataset(spark, delivered_dir, output)
+    folder = OutputFolder(spark, output)
+    for version, n_extents in ((folder.latest(), 2), (compact(folder), 1)):
+        assert len(version.extents("clips")) == n_extents
+        assert_same_rows(version.table("clips").select("video_id", "checksum"), expected)
+        requests = clip_entries(version.table("ledger")).selectExpr("tensor_path AS path", "class_id")
+        assert_joined_in_place(requests, as_clip_table(version.table("clips")), "path")
+
+
 def test_a_folder_of_files_is_followed_by_path_size_and_time(spark, tmp_path, output):
     def put(video_id, content, time=0):
         (folder / f"{video_id}.mp4").write_bytes(content)
@@ -179,6 +194,37 @@ def test_a_folder_of_files_is_followed_by_path_size_and_time(spark, tmp_path, ou
     assert run(size=6) == dict.fromkeys("abc", "new")
 
 
+def test_only_clips_that_changed_are_embedded_again(spark, awkward_dir, tmp_path, output):
+    def embed(name, backbone):
+        data_dir = write_collection(
+            tmp_path / name,
+            clip_index=[(video_id, *entry[:2], n) for n, (video_id, entry) in enumerate(videos.items())],
+            annotations=[(0, "any", [instance(video_id, box) for video_id, (*_, box, _) in videos.items()])],
+            videos=[(video_id, at(seed), take(seed)) for video_id, (*_, seed) in videos.items()],
+            backbone_weights=backbone,
+        )
+        features = models.dataset_to_features(spark, data_dir, output).where("t = 31").drop("t")
+        w, (_, labels) = naive.as_weights(backbone), outcomes_and_labels(data_dir)
+        expected = [
+            (e["video_id"], e["subset"], labels[e["video_id"]], naive.backbone(w, clip[31] / 255))
+            for e, _, _, clip in naive.clips(data_dir)
+        ]
+        assert_same_rows(features, expected, tolerance=1e-6)
+        return OutputFolder(spark, output).latest()
+
+    weights = read_rows(awkward_dir, "backbone_weights")
+    videos = {video_id: [naive.SUBSETS[n % 3], [5, 0, 9], [0, 0, 9, 9], n] for n, video_id in enumerate("abcdefgh")}
+    assert embed("first", weights).report["n_reused"] == 0
+
+    videos["a"][3], videos["b"][2], videos["c"][1] = 99, [1, 1, 7, 7], [5, 0, 4]
+    videos["d"][:2], videos["e"][:2], videos["f"][1] = ("val", [2, 0, 9]), ("train", [2, 0, 9]), [2, 0, 9]
+    videos["new"] = videos.pop("h")
+    assert_same_rows(embed("changed", weights).table("reused").select("video_id"), zip("defg"))
+
+    halved = [layer | {"weights": [value / 2 for value in layer["weights"]]} for layer in weights]
+    assert embed("other backbone", halved).report["n_reused"] == 0
+
+
 def test_a_restart_reads_no_finished_video_and_an_idle_one_writes_nothing(spark, delivered_dir, output):
     videos, file = read_rows(delivered_dir, "videos"), f"{delivered_dir}/videos.parquet"
     expected = [(e["video_id"], n and naive.checksum(clip)) for e, _, n, clip in naive.clips(delivered_dir)]
