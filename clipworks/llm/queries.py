@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from clipworks.llm import backoff, decontamination, jaccard, language, licenses, packing, personal_data, sharding
 from clipworks.llm.conversation_reports import prefix_report, structure_report
-from clipworks.llm.scratch import Scratch, store_alone
+from clipworks.llm.prefix_trie import build_trie
+from clipworks.llm.repair import repair_conversations, repaired_turns
+from clipworks.llm.scratch import Scratch, store, store_alone
 from clipworks.llm.tables import read_documents, read_table
 from clipworks.llm.token_counts import count_tokens
 from clipworks.llm.toxicity import fit_toxicity, score_toxicity
+from clipworks.llm.toxicity_models import load_model, save_model
 from clipworks.llm.vector_search import build_index, quantize, search
 
 # The notices that name a licence outright, whose places the licence report counts.
@@ -138,11 +141,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *verdict)
 
 
+def train_toxicity_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit a toxicity model on all documents and labels, save it, and report how far it trusts each voter."""
+    model = fit_toxicity(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    return save_model(spark, model, output).table("voters")
+
+
+def drop_toxic(spark: SparkSession, data_dir: str, model_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Keep the documents that a saved toxicity model scores below ``threshold``, with all their columns."""
+    documents = read_documents(spark, data_dir).select("text", F.struct("*").alias("document"))
+    scored = score_toxicity(documents, load_model(spark, model_dir))
+    return scored.where(F.col("toxicity") < threshold).select("document.*")
+
+
 def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct beginning of a conversation, with how many share it and what caching it would save."""
     return prefix_report(read_table(spark, data_dir, "conversations"))
 
 
+def prefix_groups(spark: SparkSession, data_dir: str, min_convs: int = 2) -> DataFrame:
+    """Give each conversation its longest beginning that at least ``min_convs`` have, to batch them by."""
+    with Scratch() as scratch:
+        return store(build_trie(read_table(spark, data_dir, "conversations"), scratch).deepest_shared(min_convs))
+
+
 def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each conversation's faults and the cheapest edits that make its roles alternate."""
     return structure_report(read_table(spark, data_dir, "conversations"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the cheapest repair of every conversation, and return its turns, each with its edit and former number."""
+    with Scratch() as scratch:
+        return store(repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations"), scratch)))

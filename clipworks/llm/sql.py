@@ -61,3 +61,79 @@ FROM (SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector
       FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0)
 QUALIFY rank <= 10
 """
+
+PLAIN_TURNS = """
+SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+FROM conversations WHERE conv_id IS NOT NULL
+"""
+
+SPOKEN_TURNS = f"""
+SELECT conv_id, list(struct_pack(digest, size := length(text)) ORDER BY turn NULLS FIRST, digest) AS said
+FROM (SELECT *, sha256(length(role) || ':' || role || text) AS digest FROM ({PLAIN_TURNS})) GROUP BY conv_id
+"""
+
+# Reads a relation ``spoken`` with the columns of ``SPOKEN_TURNS``.
+TRIE_NODES = """
+WITH members AS (SELECT *, unnest(range(len(said) + 1)) AS depth FROM spoken),
+nodes AS (
+    SELECT said[:depth] AS prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+           count(DISTINCT said[depth + 1].digest) AS n_children,
+           string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (depth = len(said)) AS ends
+    FROM members GROUP BY 1, 2),
+subtrees AS (
+    SELECT prefix[:above] AS prefix, count(*) FILTER (n_children = 0) AS n_leaves,
+           sum((n_convs - 1) * coalesce(prefix[-1].size, 0))::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS above FROM nodes) GROUP BY 1)
+SELECT node.conv_id, node.depth, parent.conv_id AS parent_conv_id, node.n_convs, node.n_children, n_leaves,
+       saved_tokens, sha256(coalesce(node.ends, '')) AS ends_sha256
+FROM nodes node JOIN subtrees ON node.prefix = subtrees.prefix
+LEFT JOIN nodes parent ON parent.depth = node.depth - 1 AND parent.prefix = node.prefix[:node.depth - 1]
+"""
+
+SHARED_PREFIXES = f"WITH spoken AS ({SPOKEN_TURNS}) SELECT * FROM ({TRIE_NODES})"
+
+# Reads a relation ``turns`` with the columns of ``PLAIN_TURNS``. A state is the initial of the last role so far.
+CHEAPEST_REPAIRS = r"""
+WITH RECURSIVE placed AS MATERIALIZED (
+    SELECT *, left(role, 1) AS initial, row_number() OVER talk AS place,
+           (lag(left(role, 1)) OVER talk || left(role, 1)) NOT IN ('su', 'ua', 'au') AS is_illegal
+    FROM turns WINDOW talk AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text)),
+judged AS MATERIALIZED (
+    SELECT *, CASE WHEN NOT regexp_matches(text, '[^\x20\x09-\x0D]') THEN 'blank'
+                   WHEN place > min(place) OVER (PARTITION BY conv_id, role, text) THEN 'duplicate'
+                   WHEN NOT regexp_matches(text, '[.!?][\x20\x09-\x0D]*$') THEN 'truncated' ELSE 'none' END AS fault
+    FROM placed),
+insertions AS MATERIALIZED (
+    SELECT state, n, (IF(state = 'u', ['assistant:', 'user:'], ['user:', 'assistant:']))[:n] AS inserted,
+           coalesce(left(inserted[-1], 1), state) AS reached, IF(reached = 'u', 'assistant', 'user') AS due
+    FROM unnest(['', 's', 'u', 'a']) states(state), range(3) counts(n)),
+faults AS MATERIALIZED (
+    SELECT conv_id, count(place) AS place, coalesce(max(turn) - min(turn) + 1 - count(DISTINCT turn), 0) AS gaps,
+           count(*) FILTER (fault = 'blank') AS blank, count(*) FILTER (fault = 'duplicate') AS duplicate,
+           count(*) FILTER (fault = 'truncated') AS truncated, count(*) FILTER (is_illegal) AS illegal
+    FROM (SELECT DISTINCT conv_id FROM conversations WHERE conv_id IS NOT NULL) LEFT JOIN judged USING (conv_id)
+    GROUP BY conv_id),
+paths AS (
+    SELECT conv_id, 0::BIGINT AS place, '' AS state, {cost: 0::BIGINT, audit: '', lines: []::VARCHAR[]} AS best
+    FROM faults
+    UNION ALL
+    SELECT judged.conv_id, judged.place, CASE edit WHEN 'D' THEN reached WHEN 'K' THEN initial ELSE left(due, 1) END,
+           min({cost: best.cost + 5 * n + IF(edit = 'D', 2, (edit = 'R')::INT + 5 * (fault = 'truncated')::INT),
+                audit: best.audit || repeat('I', n) || edit,
+                lines: best.lines || inserted || IF(edit = 'D', [], [IF(edit = 'K', role, due) || ':' || text])})
+    FROM paths JOIN judged ON judged.conv_id = paths.conv_id AND judged.place = paths.place + 1
+    JOIN insertions USING (state), unnest(['D', 'K', 'R']) edits(edit)
+    WHERE edit = 'D' OR fault IN ('none', 'truncated')
+          AND (edit = 'R' OR initial = left(due, 1) OR (initial = 's' AND reached = ''))
+    GROUP BY 1, 2, 3),
+finished AS (
+    SELECT conv_id,
+           min({cost: best.cost + 5 * n, audit: best.audit || repeat('I', n), lines: best.lines || inserted}) AS repair
+    FROM paths JOIN faults USING (conv_id, place) JOIN insertions USING (state)
+    WHERE reached IN ('', 'a') GROUP BY conv_id)
+SELECT conv_id, gaps, blank, duplicate, truncated, illegal, repair.cost, repair.audit,
+       sha256(coalesce(array_to_string(repair.lines, chr(10)), '')) AS repaired_sha256
+FROM faults JOIN finished USING (conv_id)
+"""
+
+CONVERSATION_REPAIRS = f"WITH turns AS ({PLAIN_TURNS}) SELECT * FROM ({CHEAPEST_REPAIRS})"

@@ -156,7 +156,7 @@ def mined_voters(ratios: dict[str, float]) -> Iterator[Voter]:
 
 
 @dataclass(frozen=True)
-class _Reader:
+class FeatureReader:
     """Finds the features of texts: the voters' terms and then their patterns."""
 
     voters: tuple[Voter, ...]
@@ -214,7 +214,7 @@ class ToxicityModel:
     """What ``fit_toxicity`` learns. Called with texts, it scores them."""
 
     label_model: LabelModel
-    reader: _Reader
+    reader: FeatureReader
     coefficients: np.ndarray
     intercept: float
 
@@ -276,7 +276,7 @@ def fit_toxicity(
     """
     with Scratch() as scratch:
         labelled = _with_labels(docs, labels, scratch)
-        reader = _Reader((*voters, *mined_voters(mine_terms(labelled, max_terms))))
+        reader = FeatureReader((*voters, *mined_voters(mine_terms(labelled, max_terms))))
         found = map_texts(docs.sparkSession, reader, "votes bigint, indices array<int>, values array<double>")
         voted = scratch.store(labelled.select("label", found.alias("found")).select("label", "found.*"))
         label_model = fit_label_model(voted, *zip(*((voter.name, voter.leaning) for voter in reader.voters)))

@@ -6,6 +6,9 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 ODD_TURNS = [
     (None, 0, "user", "A turn of no conversation."),
@@ -27,6 +30,12 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def write_turns(folder, rows):
+    columns = dict(zip(("conv_id", "turn", "role", "text"), zip(*rows)))
+    pq.write_table(pa.table(columns), folder / "conversations.parquet")
+    return str(folder)
+
+
 def by_conversation(rows):
     """For each id, its (turn, role, text) in order."""
     conversations = defaultdict(list)

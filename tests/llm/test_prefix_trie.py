@@ -1,19 +1,29 @@
 """All chat turns here are made up for the tests."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clipworks.llm import queries
+from clipworks.llm import prefix_trie, queries, sql
 from clipworks.llm.conversation_reports import prefix_report
 from clipworks.llm.conversations import cut_into_pieces
 from clipworks.llm.prefix_trie import SparseTable, build_trie
 from clipworks.llm.scratch import Scratch
 from tests.llm.corpora import frame
-from tests.llm.plain_conversations import ODD_TURNS, TURNS, branching_turns, by_conversation, sha256, trie_report
-from tests.support import assert_same_rows, read_rows, settings
+from tests.llm.plain_conversations import (
+    ODD_TURNS,
+    TURNS,
+    branching_turns,
+    by_conversation,
+    sha256,
+    trie_report,
+    write_turns,
+)
+from tests.support import assert_same_rows, read_rows, run_sql, settings
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -23,6 +33,15 @@ def plain_report(rows, turnless=()):
     return trie_report(dict.fromkeys(turnless, []) | spoken)
 
 
+def plain_members(rows):
+    """(smallest member, depth, number of members, member) for every prefix, the shortest first."""
+    members = defaultdict(list)
+    for conv_id, turns in by_conversation(rows).items():
+        for depth in range(len(turns) + 1):
+            members[depth, *(turn[1:] for turn in turns[:depth])].append(conv_id)
+    return [(min(ids), depth, len(ids), member) for (depth, *_), ids in sorted(members.items()) for member in ids]
+
+
 @given(st.lists(st.integers(-1, 4), max_size=40))
 def test_the_sparse_table_agrees_with_scanning(values):
     table, n = SparseTable(np.array(values, np.int64)), len(values)
@@ -47,6 +66,26 @@ def test_the_trie_equals_a_plain_one_however_the_work_is_cut(spark, sizes):
         assert_same_rows(prefix_report(turns, listed, **sizes), plain_report(rows, [-9, 10**6]))
 
 
+def test_intervals_hold_just_the_members_across_blocks_and_bands(spark, monkeypatch):
+    rows = [*branching_turns(1, 120, 9), *ODD_TURNS]
+    monkeypatch.setattr(prefix_trie, "_RANKS_AT_ONCE", 5)
+    with Scratch() as scratch:
+        trie = build_trie(frame(spark, rows, TURNS, member=1, rank=2), scratch, band_turns=3, block_size=7)
+        assert_same_rows(trie.members(), plain_members(rows))
+        assert trie.deepest_shared(1000).collect() == []
+
+
+def test_each_conversation_gets_its_longest_shared_beginning(spark, tmp_path):
+    rows = [*branching_turns(2, 200, 12), *ODD_TURNS]
+    deepest = {member: (member, *node) for *node, member in plain_members(rows) if node[-1] >= 3}
+    assert_same_rows(queries.prefix_groups(spark, write_turns(tmp_path, rows), 3), deepest.values())
+
+
+def test_the_sql_equals_a_plain_trie(tmp_path):
+    rows = [*branching_turns(0, 200, 12), *ODD_TURNS]
+    assert_same_rows(run_sql(sql.SHARED_PREFIXES, write_turns(tmp_path, rows)), plain_report(rows))
+
+
 def test_a_small_trie_by_hand(spark):
     said = {1: ["Hi", "Yes"], 2: ["Hi", "No"], 3: ["Hi"], 4: ["Hi", "Yes"]}
     rows = [(conv_id, turn, "user", text) for conv_id, texts in said.items() for turn, text in enumerate(texts)]
@@ -80,4 +119,6 @@ def test_one_conversation_of_equal_rows_is_shared_among_tasks(spark):
 
 def test_the_sample_conversations(spark, sample_dir):
     rows = [tuple(row.values()) for row in read_rows(sample_dir, "conversations")]
-    assert_same_rows(queries.shared_prefixes(spark, sample_dir), plain_report(rows))
+    report = queries.shared_prefixes(spark, sample_dir)
+    assert_same_rows(report, plain_report(rows))
+    assert_same_rows(report, run_sql(sql.SHARED_PREFIXES, sample_dir))

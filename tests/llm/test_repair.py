@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from clipworks.llm import queries
+from clipworks.llm import queries, sql
 from clipworks.llm.conversation_reports import structure_report
 from clipworks.llm.repair import repair_conversations, repaired_turns
 from clipworks.llm.scratch import Scratch
@@ -17,8 +17,9 @@ from tests.llm.plain_conversations import (
     faulty_turns,
     repair_row,
     sha256,
+    write_turns,
 )
-from tests.support import assert_same_rows, read_rows, settings
+from tests.support import assert_same_rows, read_rows, run_sql, settings
 
 
 def plain_report(rows):
@@ -65,6 +66,18 @@ def test_repaired_turns_are_numbered_across_pieces_and_gain_what_is_missing(spar
         assert_same_rows(repaired.select("conv_id", "turn", "role", "text"), expected)
 
 
+def test_a_corpus_is_rewritten_with_its_repaired_turns(spark, tmp_path):
+    rows = [*faulty_turns(2, 100, 14), *ODD_TURNS]
+    repairs = {conv_id: cheapest_repair(turns)[2] for conv_id, turns in by_conversation(rows).items()}
+    repaired = queries.repaired_conversations(spark, write_turns(tmp_path, rows)).drop("edit", "source_turn")
+    assert_same_rows(repaired, [(c, n, *turn) for c, turns in repairs.items() for n, turn in enumerate(turns)])
+
+
+def test_the_sql_equals_a_plain_search(tmp_path):
+    rows = [*faulty_turns(3, 300, 14), *ODD_TURNS]
+    assert_same_rows(run_sql(sql.CONVERSATION_REPAIRS, write_turns(tmp_path, rows)), plain_report(rows))
+
+
 def test_conversations_without_turns_need_no_edit(spark):
     nothing = frame(spark, [], TURNS)
     assert structure_report(nothing).collect() == []
@@ -74,4 +87,6 @@ def test_conversations_without_turns_need_no_edit(spark):
 
 def test_the_sample_conversations(spark, sample_dir):
     rows = [tuple(row.values()) for row in read_rows(sample_dir, "conversations")]
-    assert_same_rows(queries.conversation_repairs(spark, sample_dir), plain_report(rows))
+    report = queries.conversation_repairs(spark, sample_dir)
+    assert_same_rows(report, plain_report(rows))
+    assert_same_rows(report, run_sql(sql.CONVERSATION_REPAIRS, sample_dir))

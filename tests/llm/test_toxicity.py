@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clipworks.llm import label_model, queries
 from clipworks.llm.label_model import fit_label_model
 from clipworks.llm.toxicity import VOTERS, fit_toxicity, mine_terms, score_toxicity
+from clipworks.llm.toxicity_models import load_model, save_model
 from tests.llm.corpora import ODD_ROWS, frame, prose
 from tests.support import assert_same_rows, read_rows
 
@@ -99,6 +100,31 @@ def test_scores_equal_a_plain_calculation_on_odd_texts(spark, unsupervised):
     assert plain_score(model, None) < 0.1 and plain_score(model, rows[-1][1]) > 0.5
 
 
+def test_a_saved_model_scores_exactly_alike_and_reports_its_voters(spark, unsupervised, output):
+    rows, model = unsupervised
+    pytest.raises(FileNotFoundError, load_model, spark, output)
+    voters = {row.voter: row for row in save_model(spark, model, output).table("voters").collect()}
+    loaded, docs = load_model(spark, output), frame(spark, [*rows[:30], *ODD_ROWS])
+    assert_same_rows(score_toxicity(docs, loaded), score_toxicity(docs, model), rel=0, tolerance=0)
+    assert loaded.reader == model.reader
+    assert {name: row.accuracy for name, row in voters.items()} == loaded.label_model.accuracies
+    assert voters["stupidity"].toxic_rate > 0.5 and voters["stupidity"].clean_rate < 0.01
+    assert all((row.echoes in voters) == (row.correlation is not None) for row in voters.values())
+
+
+def test_a_model_trained_on_one_corpus_filters_another(spark, tmp_path, output):
+    rows = corpus([stem + ending for stem in ("zorbak", "größl") for ending in ("a", "en", "ig", "os", "um")])
+    frame(spark, rows[:300]).write.parquet(f"{tmp_path}/first/documents.parquet")
+    frame(spark, [(n, int(n % 6 == 0)) for n in range(200)], LABELS).write.parquet(f"{tmp_path}/first/labels.parquet")
+    frame(spark, [*rows[300:], *ODD_ROWS], toxicity=7, document=8).write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.train_toxicity_model(spark, f"{tmp_path}/first", output).count() > len(VOTERS)
+    model = load_model(spark, output)
+    kept = [row for row in rows[300:] if plain_score(model, row[1]) < 0.5]
+    assert_same_rows(queries.drop_toxic(spark, str(tmp_path), output), [(*row, 7, 8) for row in [*kept, *ODD_ROWS]])
+    n_kept = Counter("clean" if doc_id % 6 else "toxic" for doc_id, _ in kept)
+    assert n_kept["clean"] == 250 and n_kept["toxic"] <= 2
+
+
 def test_mined_ratios_equal_a_plain_count(spark):
     rows = [(text, int(doc_id % 6 == 0)) for doc_id, text in corpus(["größling", "größlich", "zorbak"], 120)]
     clean, toxic = uses = Counter(), Counter()
