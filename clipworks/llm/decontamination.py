@@ -62,12 +62,18 @@ def winnow(words: Column, gram: int, guarantee: int) -> Column:
     return let(_over_runs(words, gram, F.xxhash64), keep_minima)
 
 
-def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each distinct window as a ``passage``, with the sorted ``item_ids`` that have it.
+
+    An occurrence in a document thus meets one row, however many items share an instruction or a template.
+    """
+
     def cut(words: Column) -> Column:
         firsts = _starts(words, F.least(F.size(words), F.lit(window)))
         return F.transform(firsts, lambda _, i: F.array_join(F.slice(words, i + 1, window), " "))
 
-    return benchmark.select("item_id", F.explode(let(_words(), cut)).alias("passage")).distinct()
+    windows = benchmark.select("item_id", F.explode(let(_words(), cut)).alias("passage"))
+    return windows.groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _merge_into_spans(occurrences: Column) -> Column:
@@ -115,7 +121,7 @@ def _confirm(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> Dat
     occurrences = quoted.join(windows, "passage")
     return occurrences.groupBy("key").agg(
         _merge_into_spans(F.collect_set(F.struct("start", "length"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
 
 
@@ -140,7 +146,7 @@ def mark_overlaps(
     """
     texts = docs.select(row_identity().alias("key"), "text")
     with Scratch() as scratch:
-        windows = scratch.store(_benchmark_windows(benchmark, window))
+        windows = scratch.store(benchmark_windows(benchmark, window))
         candidates = scratch.store(_candidates(texts, windows, window, gram, broadcast_limit, scratch))
         overlaps = store(_confirm(texts, join_side(candidates, broadcast_limit), join_side(windows, broadcast_limit)))
     rows = docs.drop("n_words", "n_hit", "spans", "item_ids").select(

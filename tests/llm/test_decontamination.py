@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipworks.llm import queries, sql
-from clipworks.llm.decontamination import mark_overlaps, winnow
+from clipworks.llm.decontamination import benchmark_windows, mark_overlaps, winnow
 from tests.llm.corpora import ODD_ROWS, alphanumeric_words, frame, prose, run_sql, uses_python
 from tests.support import assert_same_rows, read_rows
 
@@ -54,6 +54,17 @@ def test_every_occurrence_of_every_window_is_found(spark, broadcast_limit):
     assert_same_rows(found, brute_force(rows, items))
 
 
+def test_a_passage_that_many_items_share_is_joined_as_one_row(spark):
+    instruction = prose(1, 12)
+    items = [(i, f"{instruction} question{i}") for i in range(2000)]
+    rows = [(1, f"{instruction} " * 500), (2, f"{instruction.split(maxsplit=3)[-1]} question7"), (3, prose(2, 50))]
+    benchmark = frame(spark, items, ITEMS)
+    assert benchmark_windows(benchmark, 10).count() == 3 + len(items)
+    marked = mark_overlaps(frame(spark, rows), benchmark)
+    found = marked.select("doc_id", "n_words", "n_hit", "spans.start", "spans.end", "item_ids")
+    assert_same_rows(found, brute_force(rows, items))
+
+
 def test_winnowing_keeps_few_fingerprints_and_leaves_no_long_gap(spark):
     words = F.split(F.lit(prose(0, 5000)), " ")
     kept = spark.range(1).select(F.explode(F.array(words))).select(winnow(F.col("col"), 5, 10).position).first()[0]
