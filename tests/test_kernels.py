@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clipworks.kernels import containers, networks, pixels
-from clipworks.kernels.layers import Layers, cross_entropy
+from clipworks.kernels.layers import Layers, _add_tiles, _cut_tiles, cross_entropy
 from clipworks.training.clip_models import ClipModel
 from tests import naive
 from tests.made_up import noise_frames, video_file
@@ -139,3 +139,11 @@ def test_gradients_agree_with_finite_differences(head):
         nudge = random.normal(0, 1e-7, value.shape)
         up, down = (total_loss(Layers(weights | {name: value + sign * nudge})) for sign in (1, -1))
         assert (gradients[name] * nudge).sum() == pytest.approx((up - down) / 2, rel=1e-4), name
+
+
+def test_tiles_lie_together_and_are_added_back_where_they_were_cut():
+    random = np.random.default_rng(2)
+    images, gradients = random.random((2, 10, 14, 3)), random.random((2, 2, 3, 6, 6, 3))
+    tiles = _cut_tiles(images)
+    assert tiles.flags.c_contiguous and (tiles[-1] == images[1, 4:, 8:].reshape(36, 3)).all()
+    assert (_add_tiles(gradients)[:, :10, :14] * images).sum() == pytest.approx(tiles.ravel() @ gradients.ravel())
