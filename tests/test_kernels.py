@@ -147,3 +147,12 @@ def test_tiles_lie_together_and_are_added_back_where_they_were_cut():
     tiles = _cut_tiles(images)
     assert tiles.flags.c_contiguous and (tiles[-1] == images[1, 4:, 8:].reshape(36, 3)).all()
     assert (_add_tiles(gradients)[:, :10, :14] * images).sum() == pytest.approx(tiles.ravel() @ gradients.ravel())
+
+
+@pytest.mark.parametrize("shape", [(3, 4, 4), (3, 15, 22), (2, 112, 112)])
+def test_scoring_encodes_frames_exactly_as_training_does(shape):
+    random, start = np.random.default_rng(3), ClipModel("pool", from_pixels=True).initial_weights(3, seed=0)
+    weights, frames = {name: w + random.normal(0, 0.01, w.shape) for name, w in start.items()}, random.random(shape)
+    scored, trained = (networks.encode_frames(Layers(weights, learning=x), frames) for x in (False, True))
+    assert (scored == trained).all()
+    np.testing.assert_allclose(scored, [naive.encode(weights, frame) for frame in frames], atol=1e-10)
