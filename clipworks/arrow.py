@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from typing import Any
 
 import numpy as np
@@ -43,13 +44,31 @@ def _output_schema(rows: DataFrame, carry: Sequence[str], adds: str) -> StructTy
     return StructType([rows.schema[name] for name in carry] + StructType.fromDDL(adds).fields).toNullable()
 
 
+def _side_by_side(
+    work: Callable[[Record], Iterable[Record]], records: Iterable[Record], at_once: int
+) -> Iterator[tuple[Record, Iterable[Record]]]:
+    """Each record with its results, as they finish. No more than ``at_once`` are open at a time."""
+    if at_once == 1:
+        yield from ((record, work(record)) for record in records)
+        return
+    with ThreadPoolExecutor(at_once) as pool:
+        running = set()
+        for record in records:
+            running.add(pool.submit(lambda given: (given, list(work(given))), record))
+            if len(running) == at_once:
+                finished, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in finished)
+        yield from (future.result() for future in as_completed(running))
+
+
 def map_records(
-    rows: DataFrame, work: Callable[[Record], Iterable[Record]], adds: str, carry: Sequence[str] = ()
+    rows: DataFrame, work: Callable[[Record], Iterable[Record]], adds: str, carry: Sequence[str] = (), at_once: int = 1
 ) -> DataFrame:
     """Turn each heavy row, such as a video, into any number of rows.
 
     ``work`` yields the columns declared in ``adds``; those it leaves out are null. The ``carry``
     columns are copied from the input row. Output leaves in small batches, however much one row gives.
+    For work that waits, a task can take ``at_once`` rows in threads; their results are then held until each is done.
     """
     schema = _output_schema(rows, carry, adds)
     layout = to_arrow_schema(schema)
@@ -57,9 +76,10 @@ def map_records(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settle_worker()
         pending, size = [], 0
-        for record in (record for batch in batches for record in batch.to_pylist()):
+        records = (record for batch in batches for record in batch.to_pylist())
+        for record, results in _side_by_side(work, records, at_once):
             carried = {name: record[name] for name in carry}
-            for result in work(record):
+            for result in results:
                 pending.append(carried | result)
                 size += sum(len(value) for value in pending[-1].values() if isinstance(value, bytes))
                 if size >= _OUTPUT_BYTES or len(pending) >= _OUTPUT_ROWS:

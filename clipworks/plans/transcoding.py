@@ -1,6 +1,7 @@
 """Running an outside transcoder on every listed video, from the tasks that hold the videos.
 
 Whatever the program does, fail, hang, write nothing or be absent, becomes the outcome of a row.
+A task has one program at work at a time, but does not wait for one that has stalled before it starts the next.
 """
 
 from __future__ import annotations
@@ -10,7 +11,10 @@ import os
 import re
 import signal
 import subprocess
+import threading
+import time
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
@@ -43,6 +47,11 @@ TIME_LIMIT_SECONDS = 300.0
 TOOL_MISSING = "Tool not installed"
 
 _BOXES_PER_TASK = 16
+# So many videos are open in a task: one being worked on, and the others stalled or waiting for their turn.
+_VIDEOS_AT_ONCE = 6
+_FIRST_LOOK_SECONDS = 0.1
+# Held for the program that is at work on this process's core.
+_CORE = threading.Lock()
 # A message up to this size is the error itself. A longer one is kept as a file, which the error names.
 _MESSAGE_BYTES = 1 << 18
 # An attempt's id has its run above this many bits, and its place in the run below.
@@ -64,6 +73,42 @@ def _message(messages: Path, log_folder: str) -> str:
     return f"The whole message is in {location}. It ends:\n{ending}"
 
 
+def _resting_ticks(session: int) -> int | None:
+    """The processor time that a session's processes have used, if all of them sleep. None too if it is not known."""
+    members = []
+    for status in Path("/proc").glob("[0-9]*"):
+        with suppress(OSError, IndexError):
+            fields = (status / "stat").read_bytes().rpartition(b")")[2].split()
+            if int(fields[3]) == session:
+                members.append(fields)
+    if not members or any(fields[0] in (b"R", b"D") for fields in members):
+        return None
+    return sum(int(ticks) for fields in members for ticks in fields[11:15])
+
+
+def _wait_while_working(session: int, waiter: threading.Thread, deadline: float) -> None:
+    """Return when a program ends, runs out of time, or has done nothing between two looks, which get ever rarer."""
+    pause, before = _FIRST_LOOK_SECONDS, None
+    while (left := deadline - time.monotonic()) > 0:
+        waiter.join(min(pause, left))
+        if not waiter.is_alive():
+            return
+        if (ticks := _resting_ticks(session)) is not None and ticks == before:
+            return
+        pause, before = pause * 1.5, ticks
+
+
+def _start(command: list[str], messages: Path) -> subprocess.Popen:
+    with messages.open("wb") as log:
+        try:
+            quiet = {"stdin": subprocess.DEVNULL, "stdout": subprocess.DEVNULL}
+            return subprocess.Popen(command, stderr=log, start_new_session=True, **quiet)
+        except (FileNotFoundError, PermissionError) as error:
+            raise ProgramFailure(TOOL_MISSING) from error
+        except OSError as error:
+            raise ProgramFailure(f"Tool did not start: {error.strerror}") from error
+
+
 @dataclass(frozen=True)
 class Program:
     """A command that is started without a shell, once for each video and box.
@@ -75,20 +120,19 @@ class Program:
     time_limit: float = TIME_LIMIT_SECONDS
 
     def _wait_for(self, command: list[str], messages: Path) -> int:
-        with messages.open("wb") as log:
-            try:
-                quiet = {"stdin": subprocess.DEVNULL, "stdout": subprocess.DEVNULL}
-                process = subprocess.Popen(command, stderr=log, start_new_session=True, **quiet)
-            except (FileNotFoundError, PermissionError) as error:
-                raise ProgramFailure(TOOL_MISSING) from error
-            except OSError as error:
-                raise ProgramFailure(f"Tool did not start: {error.strerror}") from error
-        try:
-            return process.wait(self.time_limit)
-        except subprocess.TimeoutExpired as error:
-            os.killpg(process.pid, signal.SIGKILL)
-            process.wait()
-            raise ProgramFailure("Processing timeout") from error
+        """The time limit counts from the program's start. A thread waits, since a wait with a limit would poll."""
+        with _CORE:
+            process = _start(command, messages)
+            deadline, waiter = time.monotonic() + self.time_limit, threading.Thread(target=process.wait, daemon=True)
+            waiter.start()
+            _wait_while_working(process.pid, waiter, deadline)
+        waiter.join(max(deadline - time.monotonic(), 0))
+        if waiter.is_alive():
+            with suppress(ProcessLookupError):
+                os.killpg(process.pid, signal.SIGKILL)
+            waiter.join()
+            raise ProgramFailure("Processing timeout")
+        return process.returncode
 
     def transcode(self, content: Content | None, box: Sequence[int], log_folder: str) -> bytes:
         """The program's output. It works in a folder that lasts only for this call, so nothing partial survives."""
@@ -130,7 +174,7 @@ def _attempt_boxes(
 
     adds = "box array<int>, last_row bigint, failure string, n_bytes bigint, location string, finished_at timestamp"
     bundles = box_bundles(rows, videos, _BOXES_PER_TASK)
-    return materialize(map_records(bundles, attempt, adds, carry=["video_id", "n_bundles"]))
+    return materialize(map_records(bundles, attempt, adds, carry=["video_id", "n_bundles"], at_once=_VIDEOS_AT_ONCE))
 
 
 def _final_files(attempts: DataFrame, folder: str) -> DataFrame:

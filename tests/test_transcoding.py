@@ -1,9 +1,11 @@
 """The transcoder here is a shell script made up for the tests. It acts on the first corner of its box."""
 
+import sys
 import time
 
 import pytest
 
+from clipworks.arrow import map_records
 from clipworks.plans.transcoding import Program, ProgramFailure, transcode_videos
 from clipworks.sources.tables import Collection
 from tests.made_up import at
@@ -56,3 +58,28 @@ def test_a_long_message_survives_whole(tmp_path, n_lines):
     whole = files[0].read_text() if files else error
     assert whole.split() == [str(n + 1) for n in range(n_lines)] and error.endswith(f"\n{n_lines}")
     assert [str(file) in error for file in files] == [True] * (n_lines == 100_000)
+
+
+def started_and_ended(spark, tmp_path, script, n_videos, time_limit):
+    """Run ``script`` on videos that one task holds. Returns the errors, and what the programs noted in ``$1``."""
+    program = Program(["sh", "-c", script, "sh", f"{tmp_path}/notes"], time_limit)
+
+    def attempt(_):
+        try:
+            program.transcode(b"video", [0, 0, 1, 1], str(tmp_path))
+        except ProgramFailure as failure:
+            yield {"error": str(failure)}
+
+    errors = map_records(spark.range(n_videos, numPartitions=1), attempt, "error string", at_once=4).collect()
+    return [row.error for row in errors], (tmp_path / "notes").read_text().split()
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="Stalled programs are recognized in /proc.")
+def test_stalled_programs_wait_out_their_time_together(spark, tmp_path):
+    errors, starts = started_and_ended(spark, tmp_path, 'date +%s >> "$1"; sleep 60', 3, time_limit=8)
+    assert errors == ["Processing timeout"] * 3 and int(starts[-1]) - int(starts[0]) < 8
+
+
+def test_working_programs_do_not_share_a_core(spark, tmp_path):
+    errors, notes = started_and_ended(spark, tmp_path, 'echo start >> "$1"; timeout 1 yes; echo end >> "$1"', 5, 4)
+    assert errors == [EMPTY] * 5 and notes == ["start", "end"] * 5
