@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ HEADS = ("pool", "tconv", "lstm")
 
 _PIXELS_AT_ONCE = 1 << 13
 _BACKBONE_SIDE = 16
+_BACKBONE_FRAMES_AT_ONCE = 3
 
 
 def head_shapes(head: str, n_features: int = N_FEATURES) -> dict[str, tuple[int, ...]]:
@@ -67,23 +69,31 @@ def encode_frames(layers: Layers, frames: np.ndarray) -> np.ndarray:
     return layers.repeat(features, np.diff(starts, append=len(frames)))
 
 
+@lru_cache(maxsize=256)
+def _cells(size: int, side: int) -> np.ndarray:
+    cell, place = np.ogrid[:side, :size]
+    touches = ((place + 1) * side > cell * size) & (place * side < (cell + 1) * size)
+    return touches / touches.sum(axis=1, keepdims=True)
+
+
 def _mean_pool(planes: np.ndarray, side: int) -> np.ndarray:
     """Bring the last two axes to ``side`` cells each. A cell is the mean of all the values that it touches."""
+    return _cells(planes.shape[-2], side) @ planes @ _cells(planes.shape[-1], side).T
 
-    def cells(size: int) -> np.ndarray:
-        cell, place = np.ogrid[:side, :size]
-        touches = ((place + 1) * side > cell * size) & (place * side < (cell + 1) * size)
-        return touches / touches.sum(axis=1, keepdims=True)
 
-    return cells(planes.shape[-2]) @ planes @ cells(planes.shape[-1]).T
+def backbone_features(layers: Layers, frames: np.ndarray) -> np.ndarray:
+    """The small frozen backbone: frames of shape [n, 3, height, width] to values by channel, row and column.
 
+    A single gray channel is shrunk first and fills all three afterwards.
+    """
 
-def backbone_features(layers: Layers, frames: np.ndarray) -> np.ndarray:
-    """The small frozen backbone: frames of shape [n, 3, height, width] to values by channel, row and column."""
-    x = np.moveaxis(_mean_pool(frames, _BACKBONE_SIDE), 1, -1)
-    for layer in BACKBONE_LAYERS:
-        x = layers.image_conv(x, layer, pad=1, pool=1)
-    return _mean_pool(np.moveaxis(x, -1, 1), _BACKBONE_SIDE // 2).reshape(len(frames), -1)
+    def embed(x: np.ndarray) -> np.ndarray:
+        for layer in BACKBONE_LAYERS:
+            x = layers.image_conv(x, layer, pad=1, pool=1)
+        return _mean_pool(np.moveaxis(x, -1, 1), _BACKBONE_SIDE // 2).reshape(len(x), -1)
+
+    shrunk = np.broadcast_to(_mean_pool(frames, _BACKBONE_SIDE), (len(frames), 3, _BACKBONE_SIDE, _BACKBONE_SIDE))
+    return layers.in_chunks(embed, np.moveaxis(shrunk, 1, -1), _BACKBONE_FRAMES_AT_ONCE)
 
 
 def motion_features(layers: Layers, packed: Packed) -> np.ndarray:

@@ -1,3 +1,4 @@
+import tracemalloc
 from fractions import Fraction
 from unittest.mock import MagicMock
 
@@ -156,3 +157,25 @@ def test_scoring_encodes_frames_exactly_as_training_does(shape):
     scored, trained = (networks.encode_frames(Layers(weights, learning=x), frames) for x in (False, True))
     assert (scored == trained).all()
     np.testing.assert_allclose(scored, [naive.encode(weights, frame) for frame in frames], atol=1e-10)
+
+
+def noise_backbone():
+    random, weights = np.random.default_rng(4), {}
+    for layer, (n_in, n_out) in zip(networks.BACKBONE_LAYERS, [(3, 24), (24, 32), (32, 8)]):
+        weights |= {f"{layer}.w": random.normal(0, 0.2, (n_out, n_in, 3, 3)), f"{layer}.b": random.random(n_out)}
+    return weights
+
+
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_backbone_embeds_a_clip_within_a_cache_sized_memory():
+    weights, frames = noise_backbone(), np.random.default_rng(5).random((33, 1, 16, 16)).repeat(3, axis=1)
+    features, peak = with_peak_bytes(lambda: networks.backbone_features(Layers(weights), frames))
+    np.testing.assert_allclose(features, [naive.backbone(weights, frame[0]) for frame in frames], atol=1e-10)
+    assert peak < 2 << 20
