@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from clipworks.kernels import containers, networks, pixels
 from clipworks.kernels.layers import Layers, _add_tiles, _cut_tiles, cross_entropy
+from clipworks.operators import embedding
 from clipworks.training.clip_models import ClipModel
 from tests import naive
 from tests.made_up import noise_frames, video_file
@@ -179,3 +180,12 @@ def test_the_backbone_embeds_a_clip_within_a_cache_sized_memory():
     features, peak = with_peak_bytes(lambda: networks.backbone_features(Layers(weights), frames))
     np.testing.assert_allclose(features, [naive.backbone(weights, frame[0]) for frame in frames], atol=1e-10)
     assert peak < 2 << 20
+
+
+def test_gray_frames_are_shrunk_before_they_fill_three_channels(spark):
+    weights, clip = noise_backbone(), np.random.default_rng(6).random((32, 112, 112), np.float32)
+    backbone = embedding.StoredBackbone(spark, weights)
+    record = {"shape": clip.shape, "data": clip.tobytes(), "dtype": "float32"}
+    features, peak = with_peak_bytes(lambda: embedding._run_backbone(backbone, 512, 32, record))
+    np.testing.assert_allclose(features, [naive.backbone(weights, frame.astype(float)) for frame in clip], atol=1e-10)
+    assert peak < 3 * clip.nbytes
